@@ -1,0 +1,31 @@
+"""Making stored tables visible to SQL."""
+
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from freightmart.sources.filesystem import escape_glob
+
+
+def quote_name(name: str) -> str:
+    """A name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def point_view_at(spark: SparkSession, view: str, schema: StructType, paths: Sequence[str]) -> None:
+    """Create or replace a typed view over Parquet paths that lie on one file system."""
+    columns = ", ".join(
+        f"CAST({quote_name(field.name) if paths else 'NULL'} AS {field.dataType.simpleString()})"
+        f" AS {quote_name(field.name)}"
+        for field in schema
+    )
+    source = f"FROM parquet.{quote_name(_one_pattern(paths))}" if paths else "WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")
+
+
+def _one_pattern(paths: Sequence[str]) -> str:
+    parent = posixpath.commonprefix(list(paths)).rpartition("/")[0]
+    choices = ",".join(escape_glob(path.removeprefix(f"{parent}/")).replace(",", r"\,") for path in paths)
+    return f"{escape_glob(parent)}/{{{choices}}}"
