@@ -61,7 +61,7 @@ def reprice_at_daily_rates(facts: DataFrame, quotes: DataFrame, pricing: Pricing
     # With at most 13 digits in the dividend, the quotient keeps enough places to decide the cent exactly.
     cost = surcharged(F.col("freight_cost_local"), pricing).cast("decimal(13,2)")
     repriced = (cost / F.col("units_per_usd")).cast("decimal(22,2)")
-    return join_lookup(keyed, daily, ["currency", "day"], "left", spread_by=["shipment_id"]).select(
+    return join_lookup(keyed, stage(daily), ["currency", "day"], "left", spread_by=["shipment_id"]).select(
         "shipment_id",
         "rate_date",
         "units_per_usd",

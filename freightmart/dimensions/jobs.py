@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from freightmart.dimensions import masters, versions
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE, Dimension
@@ -15,18 +15,20 @@ from freightmart.sources.star_schema import StarSchema
 
 def load_dimension(star: StarSchema, master_dir: str, kind: Dimension) -> DataFrame:
     """Add one open version per new id in the full master file. Returns the records left out, and why."""
-    return _update(star, master_dir, kind, masters.is_full_list(kind), versions.review_full_list, versions.add_versions)
+    records = masters.scan_full_list(star.spark, master_dir, kind)
+    return _update(star, records, kind, versions.review_full_list, versions.add_versions)
 
 
 def load_carrier_history(star: StarSchema, master_dir: str) -> DataFrame:
     """Add the ready-made versions of the carrier history file. Returns the records left out, and why."""
-    files = masters.is_history_file(CARRIER)
-    return _update(star, master_dir, CARRIER, files, versions.review_history, versions.add_versions)
+    records = masters.scan_carrier_history(star.spark, master_dir)
+    return _update(star, records, CARRIER, versions.review_history, versions.add_versions)
 
 
 def apply_changes(star: StarSchema, master_dir: str, kind: Dimension) -> DataFrame:
     """Merge the change files into the dimension as new versions. Returns the changes left out, and why."""
-    return _update(star, master_dir, kind, masters.is_change_file(kind), versions.review_changes, versions.apply_scd2)
+    records = masters.scan_changes(star.spark, master_dir, kind)
+    return _update(star, records, kind, versions.review_changes, versions.apply_scd2)
 
 
 def load_dim_currency(star: StarSchema, quotes: DataFrame) -> None:
@@ -63,14 +65,13 @@ def rekey_facts(star: StarSchema) -> DataFrame:
 
 def _update(
     star: StarSchema,
-    master_dir: str,
+    records: DataFrame,
     kind: Dimension,
-    files: Column,
     review: Callable[[DataFrame, DataFrame, Dimension], DataFrame],
     merge: Callable[[DataFrame, DataFrame, Dimension], DataFrame],
 ) -> DataFrame:
     table = star[kind.table]
     stored = table.read()
-    reviewed = stage(review(masters.scan_master(star.spark, master_dir, kind, files), stored, kind))
+    reviewed = stage(review(records, stored, kind))
     table.replace(merge(stored, versions.accepted(reviewed), kind))
     return versions.left_out(reviewed)

@@ -2,9 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
-
-from freightmart.schemas import INCOMING_TABLES, STAR_TABLES
+from freightmart.schemas import STAR_TABLES
 
 
 @dataclass(frozen=True)
@@ -47,8 +45,8 @@ class Dimension:
         return f"{self.entity}_master"
 
     @property
-    def master_schema(self) -> StructType:
-        return INCOMING_TABLES[self.master]
+    def master_cells(self) -> tuple[str, ...]:
+        return self.id, *self.tracked, "valid_from", "is_current"
 
 
 CARRIER = Dimension("carrier", "service_tier")

@@ -1,29 +1,45 @@
 """Master files: the full lists, changes and histories from which dimensions are built."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightmart.dimensions.kinds import Dimension
 from freightmart.functions.cells import as_day, as_flag, null_missing_cells
-from freightmart.schemas import FEED_ORDER, TEXT_SIZES
-from freightmart.sources.csv_reader import list_folder, read_csv_files
+from freightmart.schemas import CARRIER_CELLS, FEED_ORDER, TEXT_SIZES
+from freightmart.sources.csv_records import FILE_NAME
+from freightmart.sources.filesystem import escape_glob
+
+CARRIER_HISTORY_FILE = "carrier_history.csv"
+
 
+def scan_master(spark: SparkSession, folder: str, pattern: str, cells: Sequence[str]) -> DataFrame:
+    """The records of the folder's CSV files whose names match a glob pattern, with their file and line.
 
-def is_full_list(kind: Dimension) -> Column:
-    return F.col("file_name") == f"{kind.master}.csv"
+    Unlike shipment files, master files have one fixed layout: a header other than ``cells`` is an error.
+    """
+    reader = spark.read.schema(", ".join(f"{name} string" for name in cells)).options(
+        header=True, enforceSchema=False, multiLine=True, escape='"', pathGlobFilter=pattern
+    )
+    return (
+        reader.csv(escape_glob(str(folder)))
+        .selectExpr(f"{FILE_NAME} AS source_file", "monotonically_increasing_id() AS line_no", *cells)
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("source_file").orderBy("line_no")).cast("long"))
+    )
 
 
-def is_change_file(kind: Dimension) -> Column:
-    return F.col("file_name").startswith(f"{kind.master}_update")
+def scan_full_list(spark: SparkSession, folder: str, kind: Dimension) -> DataFrame:
+    return scan_master(spark, folder, f"{kind.master}.csv", kind.master_cells)
 
 
-def is_history_file(kind: Dimension) -> Column:
-    return F.col("file_name") == f"{kind.entity}_history.csv"
+def scan_changes(spark: SparkSession, folder: str, kind: Dimension) -> DataFrame:
+    return scan_master(spark, folder, f"{kind.master}_update*", kind.master_cells)
 
 
-def scan_master(spark: SparkSession, folder: str, kind: Dimension, files: Column) -> DataFrame:
-    """The records of the folder's CSV files whose ``file_name`` passes ``files``, in the master's schema."""
-    return read_csv_files(list_folder(spark, folder).where(files), folder, kind.master_schema).records
+def scan_carrier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history file is the only master file with a ``valid_to``."""
+    return scan_master(spark, folder, CARRIER_HISTORY_FILE, CARRIER_CELLS)
 
 
 def parse_master(records: DataFrame, kind: Dimension, with_ranges: bool = False) -> DataFrame:

@@ -43,8 +43,14 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})
 
 def null_missing_cells(records: DataFrame, cells: Sequence[str] = FEED_CELLS) -> DataFrame:
     """Turn every missing cell into null."""
-    tokens = sql_strings(MISSING_TOKENS)
-    return records.withColumns({cell: F.expr(f"IF(`{cell}` IN ({tokens}), NULL, `{cell}`)") for cell in cells})
+    tokens, longest = sql_strings(MISSING_TOKENS), max(map(len, MISSING_TOKENS))
+    # Most cells are longer than any token, and testing that first spares hashing them.
+    return records.withColumns(
+        {
+            cell: F.expr(f"IF(octet_length(`{cell}`) <= {longest} AND `{cell}` IN ({tokens}), NULL, `{cell}`)")
+            for cell in cells
+        }
+    )
 
 
 def as_number(cell: str) -> Column:

@@ -1,20 +1,29 @@
 """Graph algorithms as repeated joins. Every pass is stored, so a lost executor costs only that pass."""
 
+from collections.abc import Hashable, Iterator
+from itertools import batched
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.operators.groups import mark_repeats
+from freightmart.operators.joins import join_lookup
 from freightmart.sources.scratch import stage_and_measure
 
+_MAX_HOPS = 2**22
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, local_edges: int = 500_000) -> DataFrame:
     """Map the nodes of undirected edges ``(node, neighbour)`` to the smallest node of their component.
 
     Returns ``(node, component)`` for every node but those smallest ones. Large-star and small-star steps
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) alternate until each component
-    is a star, which takes a logarithmic number of passes even on a long chain.
+    is a star, which takes a logarithmic number of passes even on a long chain. To save passes, each task
+    first turns its own edges into stars, ``local_edges`` at a time.
     """
-    links = _downward(edges, F.col("node"), F.col("neighbour"))
+    ends = F.col("node"), F.col("neighbour")
+    links = _downward(_local_stars(_downward(edges, *ends), local_edges), *ends)
     while True:
         # Large star: each node hands its larger neighbours to the smallest node that it knows.
         both_ways = links.unionByName(links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
@@ -30,6 +39,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _downward(_with_smallest(lowered), moved, F.col("smallest"))
 
 
+def _local_stars(edges: DataFrame, at_a_time: int) -> DataFrame:
+    def contract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node: Hashable) -> Hashable:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for chunk in batched((edge for frame in frames for edge in frame.itertuples(index=False)), at_a_time):
+            parents.clear()
+            for edge in chunk:
+                smaller, larger = sorted(map(root, edge))
+                parents[larger] = smaller
+            yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "neighbour"])
+
+    return edges.mapInPandas(contract, edges.schema)
+
+
 def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """Each edge once, pointing from its larger end to its smaller."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
@@ -45,27 +74,22 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The shortest path between all connected nodes of directed edges ``(source, target, length)``.
 
-    Lengths must be positive. Returns ``(source, target, length, hops)``; of equally short paths, the one
-    with the fewest hops counts. Both parts of a best path are best paths themselves, so once all those of
-    up to n hops are known, extending the ones with exactly n finds all those of up to 2n.
+    Lengths must be positive whole numbers. Returns ``(source, target, length, hops)``; of equally short
+    paths, the one with the fewest hops counts. Both parts of a best path are best paths themselves, so once
+    all those of up to n hops are known, extending the ones with exactly n finds all those of up to 2n.
     """
-    candidates, reach = edges.select("source", "target", "length", F.lit(1).alias("hops")), 1
+    # Length and hops share one number, which adds and compares like the pair and aggregates much faster.
+    cost, hops = F.col("cost"), (F.col("cost") % _MAX_HOPS).cast("int")
+    candidates = edges.select("source", "target", (F.col("length").cast("long") * _MAX_HOPS + 1).alias("cost"))
+    reach = 1
     while True:
-        best = (
-            candidates.where(F.col("source") != F.col("target"))
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("length", "hops")).alias("best"))
-            .select("source", "target", "best.*")
-        )
-        best, extendable = stage_and_measure(best, F.count_if(F.col("hops") == reach))
+        best = candidates.where("source <> target").groupBy("source", "target").agg(F.min(cost).alias("cost"))
+        best, extendable = stage_and_measure(best, F.count_if(hops == reach))
         if not extendable:
-            return best
-        heads = best.where(F.col("hops") == reach).toDF("source", "via", "head_length", "head_hops")
-        tails = best.withColumnRenamed("source", "via")
-        longer = heads.join(tails, "via").select(
-            "source",
-            "target",
-            (F.col("head_length") + F.col("length")).alias("length"),
-            (F.col("head_hops") + F.col("hops")).alias("hops"),
-        )
-        candidates, reach = best.unionByName(longer), reach * 2
+            return best.select("source", "target", F.expr(f"cost DIV {_MAX_HOPS} AS length"), hops.alias("hops"))
+        # Each head fans out to many paths, so even few heads are worth spreading over all tasks.
+        heads = best.where(hops == reach).toDF("source", "via", "head_cost")
+        heads = heads.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+        longer = join_lookup(heads, best.withColumnRenamed("source", "via"), ["via"], "inner", spread_by=["source"])
+        candidates = best.union(longer.select("source", "target", F.col("head_cost") + cost))
+        reach *= 2

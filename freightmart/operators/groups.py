@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightmart.operators.joins import SALTS, join_null_safe, salt
+from freightmart.sources.scratch import stage
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -24,6 +25,7 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], summary: Column, *, sprea
     Rows that are alone in their group get null. A window would do this in one task per group. Here the
     groups are pre-aggregated, each noting the salts of its rows as bits, and a summary is then sent to
     just those salts. A hot group is thus joined in many tasks, and a pair costs at most two copies.
+    The summaries are staged, so Spark sees when they are few enough to leave the rows where they are.
     """
     salted = rows.withColumn("_salt", salt(spread_by))
     repeated = (
@@ -34,4 +36,4 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], summary: Column, *, sprea
         .where(F.getbit("_salts", "_salt") == 1)
         .drop("_rows", "_salts")
     )
-    return join_null_safe(salted, repeated, [*keys, "_salt"], "left").drop("_salt")
+    return join_null_safe(salted, stage(repeated), [*keys, "_salt"], "left").drop("_salt")

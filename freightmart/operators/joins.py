@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Spark estimates sizes from compressed files; this allows for what they expand to.
+_COMPRESSION = 64
+
 # A hot key is spread over this many tasks; adaptive execution splits those that are still too large.
 SALTS = 64
 
@@ -24,7 +27,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table with a Spark job and say whether every executor can hold a copy."""
+    """Whether every executor can hold a copy of the table.
+
+    A table that Spark already knows to be far below the limit passes at once; any other is measured. Spark's
+    estimate does not see the rows that an ``explode`` adds, so such a table should be staged first.
+    """
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION <= BROADCAST_LIMIT_BYTES:
+        return True
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 

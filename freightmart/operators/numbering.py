@@ -1,30 +1,38 @@
 """Row numbers and running totals over a whole table, without moving it into one task.
 
 The rows are sorted into ranges and stored, which pins the sampled range boundaries. Each range is then
-handled on its own and shifted by the total of the ranges before it. ``order`` must have no ties.
+handled on its own and shifted by the total of the ranges before it. Only those totals are collected: one
+row per shuffle partition, whatever the size of the table. ``order`` must have no ties.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightmart.sources.scratch import stage
 
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest bits.
+_ROWS_PER_PARTITION = 2**33
+
 
 def with_row_number(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows from 1 without gaps."""
-    return _numbered(_sorted_ranges(rows, order), name).drop("_range")
+    ranges = _sorted_ranges(rows, order)
+    (rows_before,) = _before_each_range(ranges, F.count("*"))
+    return ranges.withColumn(name, rows_before + F.col("_place")).drop("_range", "_place")
 
 
 def with_running_total(
     rows: DataFrame, order: Sequence[str | Column], value: str, *, number: str, total: str
 ) -> DataFrame:
     """Add each row's ``number`` and the ``total`` of the non-null column ``value`` through that row."""
-    numbered = _numbered(_sorted_ranges(rows, order), number, _total_before=F.sum(value))
-    so_far = Window.partitionBy("_range").orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_total_before") + F.sum(value).over(so_far)
-    return numbered.withColumn(total, running).drop("_range", "_total_before")
+    ranges = _sorted_ranges(rows, order)
+    rows_before, total_before = _before_each_range(ranges, F.count("*"), F.sum(value))
+    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    added = {number: rows_before + F.col("_place"), total: total_before + F.sum(value).over(so_far)}
+    return ranges.withColumns(added).drop("_range", "_place")
 
 
 def assign_surrogate_keys(new: DataFrame, existing: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
@@ -34,19 +42,16 @@ def assign_surrogate_keys(new: DataFrame, existing: DataFrame, key: str, order:
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-
-
-def _numbered(ranges: DataFrame, name: str, **carried: Column) -> DataFrame:
-    """Number the rows, and add each ``carried`` aggregate summed over all earlier ranges."""
-    carried = {"_rows_before": F.count("*"), **carried}
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shuffle partition, whatever the size of the table.
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.min("_place").alias("_start"), *(total.alias(alias) for alias, total in carried.items()))
-        .withColumns({alias: F.coalesce(F.sum(alias).over(earlier), F.lit(0)) for alias in carried})
-    )
-    number = F.col("_rows_before") + F.col("_place") - F.col("_start") + 1
-    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, number).drop("_place", "_start", "_rows_before")
+    return stage(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+
+
+def _before_each_range(ranges: DataFrame, *aggregates: Column) -> list[Column]:
+    """For each aggregate, its sum over all ranges before the row's own."""
+    totals = {range_id: values for range_id, *values in ranges.groupBy("_range").agg(*aggregates).collect()}
+    offsets = []
+    for index in range(len(aggregates)):
+        earlier = [totals[range_id][index] if range_id in totals else 0 for range_id in range(max(totals, default=0))]
+        offsets.append(F.expr(f"array({', '.join(map(str, accumulate(earlier, initial=0)))})[_range]"))
+    return offsets

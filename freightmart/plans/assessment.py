@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.facts import enrich
+from freightmart.operators.codegen import split_generated_code
 from freightmart.quality.constraints import fact_limits, passes
 from freightmart.quality.rules import CLEAN, clean_rows, tag_verdicts
 from freightmart.settings import STANDARD_LOAD, LoadSettings
@@ -17,8 +18,9 @@ def assess_rows(
     """All rows, keyed, enriched and tagged. A clean row that the fact table would refuse becomes ``unfit``."""
     verdict = F.col("verdict")
     is_unfit = (verdict == CLEAN) & ~passes(fact_limits(settings.calendar))
-    rows = enrich(tag_verdicts(feed, warehouses, carriers), settings.pricing)
-    return rows.withColumn("verdict", F.when(is_unfit, UNFIT).otherwise(verdict))
+    rows = enrich(split_generated_code(tag_verdicts(feed, warehouses, carriers)), settings.pricing)
+    rows = rows.withColumn("verdict", F.when(is_unfit, UNFIT).otherwise(verdict))
+    return rows.drop("first_line_no", "exchange_rate", "used_fallback", "surcharged_cost")
 
 
 def storable_rows(

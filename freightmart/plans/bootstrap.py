@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import run_together
 from freightmart.dimensions import jobs
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.schemas import STAR_TABLES
@@ -25,10 +26,13 @@ def bootstrap(
     ``master_dir`` holds the full carrier and warehouse lists as CSV; ``quotes`` names the currencies.
     """
     star = create_star_schema(spark, location, namespace)
-    for kind in CARRIER, WAREHOUSE:
-        jobs.load_dimension(star, master_dir, kind)
-    jobs.load_dim_currency(star, quotes)
-    jobs.load_dim_date(star, calendar)
+    run_together(
+        spark,
+        lambda: jobs.load_dimension(star, master_dir, CARRIER),
+        lambda: jobs.load_dimension(star, master_dir, WAREHOUSE),
+        lambda: jobs.load_dim_currency(star, quotes),
+        lambda: jobs.load_dim_date(star, calendar),
+    )
     return star
 
 

@@ -10,23 +10,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import run_together
 from freightmart.facts import project_fact
 from freightmart.functions.dates import local_time
 from freightmart.operators.numbering import assign_surrogate_keys
 from freightmart.quality.jobs import store_quarantine
 from freightmart.quality.rules import CLEAN, count_verdicts, for_every_file
-from freightmart.sources.scratch import stage, stage_and_measure
+from freightmart.sources.scratch import stage
 from freightmart.sources.star_schema import StarSchema
 
 
 def discard_leftover_facts(star: StarSchema) -> None:
     """Remove the facts whose ``source_file`` is null or not in the ledger."""
-    facts = star["fact_shipment"]
     ledgered = star["processed_files"].read().select(F.col("file_name").alias("source_file"))
-    unledgered = facts.read().select("source_file").distinct().join(ledgered, "source_file", "left_anti")
-    unledgered, file_count = stage_and_measure(unledgered, F.count("*"))
-    if file_count:
-        facts.replace_groups(unledgered, None, spread_by=["shipment_id"])
+    star["fact_shipment"].keep_groups(ledgered, spread_by=["shipment_id"])
 
 
 def append_fact(star: StarSchema, rows: DataFrame) -> DataFrame:
@@ -60,8 +57,11 @@ def record_processed(star: StarSchema, audit: DataFrame, run_time: datetime) ->
 
 def commit_files(star: StarSchema, rows: DataFrame, files: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Load the files from their enriched and tagged rows. Returns the appended facts and the audit rows."""
-    facts = append_fact(star, rows)
-    store_quarantine(star, rows, files, run_time)
-    audit = record_dq_summary(star, rows, files, run_time)
+    facts, audit, _ = run_together(
+        star.spark,
+        lambda: append_fact(star, rows),
+        lambda: record_dq_summary(star, rows, files, run_time),
+        lambda: store_quarantine(star, rows, files, run_time),
+    )
     record_processed(star, audit, run_time)
     return facts, audit

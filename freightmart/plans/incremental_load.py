@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import run_together
 from freightmart.functions.cells import as_number
 from freightmart.plans.assessment import UNFIT, assess_rows
 from freightmart.plans.commit import commit_files, discard_leftover_facts
@@ -56,12 +57,10 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     stops the load if it has an unreadable weight or cost anywhere, or a row that passes the row rules but
     does not fit the fact table or repeats a loaded id.
     """
-    discard_leftover_facts(star)
     listing = list_folder(star.spark, landing_dir)
-    pending = skip_processed(discover_files(listing, settings.file_prefix), star["processed_files"].read())
-    incoming = read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns)
-    headers = check_required_columns(incoming.headers, settings.required_columns)
-    rows = stage(assess_rows(incoming.records, star["dim_warehouse"].read(), star["dim_carrier"].read(), settings))
+    (headers, rows), _ = run_together(
+        star.spark, lambda: _read_pending(listing, landing_dir, star, settings), lambda: discard_leftover_facts(star)
+    )
 
     faults = _stopping_faults(rows, star["fact_shipment"].read(), settings.calendar)
     faults, failed_file = stage_and_measure(faults, F.min("source_file"))
@@ -75,6 +74,16 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     return LoadResult(facts, outcomes.join(audit, "file_name", "left"), failed_file, faults)
 
 
+def _read_pending(
+    listing: DataFrame, landing_dir: str, star: StarSchema, settings: LoadSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The checked headers of the pending shipment files, and the assessed rows of the accepted ones."""
+    pending = skip_processed(discover_files(listing, settings.file_prefix), star["processed_files"].read())
+    incoming = read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns)
+    rows = assess_rows(incoming.records, star["dim_warehouse"].read(), star["dim_carrier"].read(), settings)
+    return check_required_columns(incoming.headers, settings.required_columns), stage(rows)
+
+
 def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
     verdict = F.col("verdict")
     readable_amounts = [

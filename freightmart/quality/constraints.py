@@ -13,6 +13,7 @@ from freightmart.dimensions.lookups import star_join
 from freightmart.functions.cells import as_number
 from freightmart.functions.dates import in_calendar
 from freightmart.operators.groups import mark_repeats
+from freightmart.operators.joins import fits_broadcast
 from freightmart.schemas import FACT_SHIPMENT, FEED_ORDER, TEXT_SIZES
 from freightmart.settings import STANDARD_CALENDAR, Calendar
 
@@ -81,12 +82,11 @@ def list_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def check_primary_key(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates, one per file and ``shipment_id``, whose id is missing or held by another file.
 
-    A stored fact holds its id; otherwise the earliest file by name does. The stored facts are first cut
-    down to the candidates' ids, which for an ordinary batch takes no shuffle of the fact table.
+    A stored fact holds its id; otherwise the earliest file by name does.
     """
     candidates = candidates.select(*FEED_ORDER, "shipment_id")
-    taken = stored.join(candidates.select("shipment_id").distinct(), "shipment_id", "left_semi")
-    claims = candidates.unionByName(taken.select("source_file", "shipment_id"), allowMissingColumns=True)
+    stored = _near_ids(stored.select("source_file", "shipment_id"), candidates)
+    claims = candidates.unionByName(stored, allowMissingColumns=True)
 
     is_new, has_id = F.col("line_no").isNotNull(), F.col("shipment_id").isNotNull()
     first_claim = F.min(F.struct(is_new.alias("is_new"), "source_file")).alias("holder")
@@ -122,6 +122,19 @@ def check_foreign_keys(
     )
 
 
+def _near_ids(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, stored facts whose id cannot equal a candidate's.
+
+    Ids are handed out in sequence, so even a huge batch falls into few blocks of ids that differ only in their
+    last characters. If the blocks are too many to broadcast, all stored facts are kept.
+    """
+    block = F.expr("left(shipment_id, length(shipment_id) - 4)")
+    blocks = candidates.select(block.alias("block")).distinct()
+    if not fits_broadcast(blocks):
+        return stored
+    return stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")
+
+
 def _one_row_each(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
     return rows.withColumn("finding", F.explode(F.array(*findings))).where(F.col("finding").isNotNull())
 

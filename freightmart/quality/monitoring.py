@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightmart.functions.ratios import ratio
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import ROW_COUNTS
+from freightmart.sources.scratch import stage
 
 
 def ledger_totals(ledger: DataFrame, facts: DataFrame, earlier_ledger: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def dq_rate_alerts(audit: DataFrame, baseline_days: int = 28, factor: int = 3) -
         .agg(F.sum("read").alias("baseline_read"), F.sum("bad").alias("baseline_bad"))
     )
     exceeds = _exact("bad") * _exact("baseline_read") > _exact("baseline_bad") * _exact("read") * factor
-    return join_lookup(loads, baselines, ["day"], "left", spread_by=["run_id"]).select(
+    return join_lookup(loads, stage(baselines), ["day"], "left", spread_by=["run_id"]).select(
         "run_id",
         "source_file",
         ratio(F.col("bad"), F.col("read")).alias("bad_share"),

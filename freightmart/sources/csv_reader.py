@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightmart.functions.text import sql_strings, text_array
+from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
 from freightmart.sources.csv_records import SPLIT_ABOVE_BYTES, scan_records
@@ -98,12 +99,9 @@ def _describe_splits(records: DataFrame) -> DataFrame:
 def _bind_cells(records: DataFrame, splits: DataFrame, cells: Sequence[str]) -> DataFrame:
     indexes = f"transform(array({sql_strings(cells)}), name -> int(array_position(columns, name)) - 1)"
     layouts = splits.selectExpr("source_file", "split", "records_before - start AS shift", f"{indexes} AS indexes")
-    return (
-        join_lookup(records, layouts, ["source_file", "split"], "inner", spread_by=["place"])
-        .selectExpr(
-            "source_file",
-            "place + shift AS line_no",
-            *(f"nullif(get(cells, indexes[{index}]), '') AS `{name}`" for index, name in enumerate(cells)),
-        )
-        .where(F.col("line_no") > 0)
+    bound = join_lookup(records, layouts, ["source_file", "split"], "inner", spread_by=["place"]).selectExpr(
+        "source_file",
+        "place + shift AS line_no",
+        *(f"nullif(get(cells, indexes[{index}]), '') AS `{name}`" for index, name in enumerate(cells)),
     )
+    return split_generated_code(bound.where(F.col("line_no") > 0))

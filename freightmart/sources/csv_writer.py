@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.functions.text import sql_strings
+from freightmart.functions.text import sql_strings, text_array
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
 from freightmart.sources.text_files import write_text_files
 
 _HEADER_POSITION = -(2**63)
+_WRITER_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_lines(rows: DataFrame, file_name: Column, columns: Sequence[str], position: Column) -> DataFrame:
@@ -18,10 +19,9 @@ def csv_lines(rows: DataFrame, file_name: Column, columns: Sequence[str], positi
 
     ``position`` is a number that orders the rows of a file.
     """
-    text = F.expr(f"concat_ws(',', {', '.join(_quoted(f'string(`{name}`)') for name in columns)})")
-    header = F.expr(f"array_join(transform(array({sql_strings(columns)}), name -> {_quoted('name')}), ',')")
+    text = F.to_csv(F.struct(*columns), _WRITER_OPTIONS)
     files = rows.select(file_name.alias("file_name")).distinct()
-    return _lines(rows, file_name, position, text).union(_header_lines(files, header))
+    return _lines(rows, file_name, position, text).union(_header_lines(files.withColumn("columns", text_array(columns))))
 
 
 def export_csv(rows: DataFrame, folder: str, file_name: Column, columns: Sequence[str], position: Column) -> None:
@@ -40,23 +40,19 @@ def write_csv_files(records: DataFrame, headers: DataFrame, folder: str) -> None
         "file_name AS source_file",
         f"transform(columns, name -> int(array_position(array({sql_strings(cells)}), name))) AS _indexes",
     )
-    quoted = ", ".join(_quoted(f"`{name}`") for name in cells)
-    records = records.selectExpr(*FEED_ORDER, f"array('', {quoted}) AS _cells")
+    records = records.select(*FEED_ORDER, F.array(F.lit(None), *cells).alias("_cells"))
     records = join_lookup(records, layouts, ["source_file"], "inner", spread_by=["line_no"])
-    text = F.expr("array_join(transform(_indexes, index -> _cells[index]), ',')")
-    header = F.expr(f"nullif(array_join(transform(columns, name -> {_quoted('name')}), ','), '')")
+    # The number of cells differs from file to file, which rules out ``to_csv``. Quoting all of them is always safe.
+    escaped = F.expr("""transform(_indexes, index -> replace(_cells[index], '"', '""'))""")
+    text = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
     lines = _lines(records, F.col("source_file"), F.col("line_no"), text)
-    write_text_files(lines.union(_header_lines(headers, header)), folder)
+    write_text_files(lines.union(_header_lines(headers)), folder)
 
 
-def _quoted(cell: str) -> str:
-    """SQL for a cell as it stands in a file: empty for null, and in quotes where the text needs them."""
-    needs_quotes = " OR ".join(f"contains({cell}, '{mark}')" for mark in (",", '"', r"\n", r"\r"))
-    return f"""IF({needs_quotes}, concat('"', replace({cell}, '"', '""'), '"'), coalesce({cell}, ''))"""
-
-
-def _header_lines(files: DataFrame, header: Column) -> DataFrame:
-    return _lines(files, F.col("file_name"), F.lit(_HEADER_POSITION), header)
+def _header_lines(headers: DataFrame) -> DataFrame:
+    quoted = r"""IF(name RLIKE '[",\r\n]', concat('"', replace(name, '"', '""'), '"'), name)"""
+    text = F.expr(f"nullif(array_join(transform(columns, name -> {quoted}), ','), '')")
+    return _lines(headers, F.col("file_name"), F.lit(_HEADER_POSITION), text)
 
 
 def _lines(rows: DataFrame, file_name: Column, position: Column, text: Column) -> DataFrame:

@@ -44,7 +44,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = new_scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    # Dictionary encoding nearly doubles the cost of a write, which short-lived data does not repay.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from freightmart.operators.joins import join_lookup, join_null_safe
 from freightmart.sources.catalog import point_view_at
 from freightmart.sources.filesystem import FileSystem, escape_glob, path_of_uri
 
+_Filter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -79,28 +82,39 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Add rows, dropping the stored ones whose unique key is in ``replacing`` (by default, in the rows)."""
-        keys = (rows if replacing is None else replacing).select(*key)
-        self._swap(lambda stored, how: join_null_safe(stored, keys, key, how), rows)
+        join = partial(join_null_safe, right=(rows if replacing is None else replacing).select(*key), on=key)
+        self._rewrite(partial(join, how="left_semi"), partial(join, how="left_anti"), rows)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame | None, *, spread_by: Sequence[str]) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, *, spread_by: Sequence[str]) -> None:
         """Add rows, dropping all stored rows that equal a row of ``groups`` in its columns."""
-        self._swap(lambda stored, how: join_lookup(stored, groups, groups.columns, how, spread_by=spread_by), rows)
+        join = partial(join_lookup, lookup=groups, on=groups.columns, spread_by=spread_by)
+        self._rewrite(partial(join, how="left_semi"), partial(join, how="left_anti"), rows)
+
+    def keep_groups(self, groups: DataFrame, *, spread_by: Sequence[str]) -> None:
+        """Drop all stored rows that equal no row of ``groups`` in its columns."""
+        join = partial(join_lookup, lookup=groups, on=groups.columns, spread_by=spread_by)
+        self._rewrite(partial(join, how="left_anti"), partial(join, how="left_semi"))
 
-    def _swap(self, match: Callable[[DataFrame, str], DataFrame], additions: DataFrame | None) -> None:
-        """Drop the matching rows and add others, rewriting only the data files that hold a match."""
+    def _rewrite(self, dropped: _Filter, kept: _Filter, additions: DataFrame | None = None) -> None:
+        """Drop some rows and add others, rewriting only the data files that hold a dropped row."""
         version = self._current()
-        located = self._scan(version.paths).withColumn("_file", F.col("_metadata.file_path"))
-        # At most one name per data file: a part of the listing that Spark holds for the scan anyway.
-        touched = {path_of_uri(row[0]) for row in match(located, "left_semi").select("_file").distinct().collect()}
+        touched = self._files_holding(dropped, version.paths)
         if not touched:
             if additions is not None:
                 self.append(additions)
             return
-        rows = match(self._scan(sorted(touched)), "left_anti")
+        rows = kept(self._scan(sorted(touched)))
         if additions is not None:
             rows = rows.unionByName(additions.select(*self.schema.names))
         self._publish(version, [*self._paths_without(version.paths, touched), self._write(rows)])
 
+    def _files_holding(self, wanted: _Filter, paths: Sequence[str]) -> set[str]:
+        if not paths:
+            return set()
+        located = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
+        # At most one name per data file: a part of the listing that Spark holds for the scan anyway.
+        return {path_of_uri(uri) for (uri,) in wanted(located).select("_file").distinct().collect()}
+
     def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         broken_up = [path for path in paths if any(f"{file}/".startswith(f"{path}/") for file in files)]
         siblings = {path_of_uri(uri) for uri in self._scan(broken_up).inputFiles()} - files
