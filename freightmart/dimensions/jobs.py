@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from freightmart.dimensions import masters, versions
+from freightmart.dimensions import masters, static, versions
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE, Dimension
 from freightmart.dimensions.lookups import outdated_facts
-from freightmart.dimensions.static import billed_currencies, build_dim_date, calendar_of_facts, quoted_currencies
 from freightmart.settings import Calendar
 from freightmart.sources.scratch import stage
 from freightmart.sources.star_schema import StarSchema
@@ -31,21 +30,22 @@ def apply_changes(star: StarSchema, master_dir: str, kind: Dimension) -> DataFra
     return _update(star, records, kind, versions.review_changes, versions.apply_scd2)
 
 
-def load_dim_currency(star: StarSchema, quotes: DataFrame) -> None:
-    """Add the unseen currencies of the rate service, and then those that only facts use."""
+def load_dim_currency(star: StarSchema, quotes: DataFrame | None = None) -> None:
+    """Add the unseen currencies of the rate service, or else the standard ones, and then those only facts use."""
     table = star["dim_currency"]
-    table.insert_missing(quoted_currencies(quotes), ["currency_code"])
-    table.insert_missing(billed_currencies(star["fact_shipment"].read()), ["currency_code"])
+    named = static.standard_currencies(star.spark) if quotes is None else static.quoted_currencies(quotes)
+    table.insert_missing(named, ["currency_code"])
+    table.insert_missing(static.billed_currencies(star["fact_shipment"].read()), ["currency_code"])
 
 
 def load_dim_date(star: StarSchema, calendar: Calendar, pad_names: bool = False) -> None:
     """Add the calendar's unseen days."""
-    star["dim_date"].insert_missing(build_dim_date(star.spark, calendar, pad_names), ["date_key"])
+    star["dim_date"].insert_missing(static.build_dim_date(star.spark, calendar, pad_names), ["date_key"])
 
 
 def extend_dim_date(star: StarSchema, pad_names: bool = False) -> None:
     """Add the unseen days from the first stored fact through the last."""
-    if calendar := calendar_of_facts(star["fact_shipment"].read()):
+    if calendar := static.calendar_of_facts(star["fact_shipment"].read()):
         load_dim_date(star, calendar, pad_names)
 
 

@@ -18,7 +18,7 @@ def bootstrap(
     namespace: str | None,
     location: str,
     master_dir: str,
-    quotes: DataFrame,
+    quotes: DataFrame | None = None,
     calendar: Calendar = STANDARD_CALENDAR,
 ) -> StarSchema:
     """Create the tables that are absent and seed the four dimensions. Stored rows win, so a rerun is safe.

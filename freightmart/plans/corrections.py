@@ -32,7 +32,7 @@ def upsert_corrections(
     nor written, so this keeps a table *instead of* the ledgered loads, which discard unledgered facts.
     """
     table = star["fact_shipment"]
-    rows = _storable(feed, accepted_files(headers, settings), star, settings)
+    rows = storable_rows(rows_of_files(feed, accepted_files(headers, settings)), *star.dimensions(), settings)
     winners = stage(project_fact(first_per_group(rows, ["shipment_id"], [F.desc("source_file")])))
     stored_ids = table.read().select("shipment_id", F.lit("updated").alias("merge_action"))
     actions = winners.select("shipment_id").join(stored_ids, "shipment_id", "left").fillna({"merge_action": "inserted"})
@@ -53,7 +53,7 @@ def reload_files(
     files = accepted_files(headers, settings).join(ledger.read(), "file_name", "left_semi")
     names = files.select(F.col("file_name").alias("source_file"))
 
-    rows = stage(_storable(feed, files, star, settings))
+    rows = stage(storable_rows(rows_of_files(feed, files), *star.dimensions(), settings))
     held_elsewhere = check_primary_key(rows, stored).where(~F.col("held_by").eqNullSafe(F.col("source_file")))
     new = stage(project_fact(rows.join(held_elsewhere, list(FEED_ORDER), "left_anti")))
     counts = for_every_file(new.groupBy("source_file").agg(F.count("*").alias("rows_loaded")), files)
@@ -63,10 +63,6 @@ def reload_files(
     return _differences(join_lookup(stored, names, ["source_file"], "left_semi", spread_by=["shipment_id"]), new)
 
 
-def _storable(feed: DataFrame, files: DataFrame, star: StarSchema, settings: LoadSettings) -> DataFrame:
-    return storable_rows(rows_of_files(feed, files), star["dim_warehouse"].read(), star["dim_carrier"].read(), settings)
-
-
 def _differences(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     key = ["source_file", "shipment_id"]
     values = F.struct(*_COMPARED.values())

@@ -20,7 +20,7 @@ from freightmart.quality.files import check_required_columns, discover_files, is
 from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FEED_ORDER, ROW_COUNTS, SHIPMENT_FEED
 from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
-from freightmart.sources.csv_reader import list_folder, read_csv_files
+from freightmart.sources.csv_reader import CsvFiles, list_folder, read_csv_files
 from freightmart.sources.scratch import stage, stage_and_measure
 from freightmart.sources.star_schema import StarSchema
 
@@ -58,9 +58,13 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     does not fit the fact table or repeats a loaded id.
     """
     listing = list_folder(star.spark, landing_dir)
-    (headers, rows), _ = run_together(
-        star.spark, lambda: _read_pending(listing, landing_dir, star, settings), lambda: discard_leftover_facts(star)
+    incoming, _ = run_together(
+        star.spark,
+        lambda: read_pending_files(listing, landing_dir, star, settings),
+        lambda: discard_leftover_facts(star),
     )
+    headers = check_required_columns(incoming.headers, settings.required_columns)
+    rows = stage(assess_rows(incoming.records, *star.dimensions(), settings))
 
     faults = _stopping_faults(rows, star["fact_shipment"].read(), settings.calendar)
     faults, failed_file = stage_and_measure(faults, F.min("source_file"))
@@ -74,14 +78,10 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     return LoadResult(facts, outcomes.join(audit, "file_name", "left"), failed_file, faults)
 
 
-def _read_pending(
-    listing: DataFrame, landing_dir: str, star: StarSchema, settings: LoadSettings
-) -> tuple[DataFrame, DataFrame]:
-    """The checked headers of the pending shipment files, and the assessed rows of the accepted ones."""
+def read_pending_files(listing: DataFrame, landing_dir: str, star: StarSchema, settings: LoadSettings) -> CsvFiles:
+    """The headers of the listed shipment files that the ledger lacks, and the records of the accepted ones."""
     pending = skip_processed(discover_files(listing, settings.file_prefix), star["processed_files"].read())
-    incoming = read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns)
-    rows = assess_rows(incoming.records, star["dim_warehouse"].read(), star["dim_carrier"].read(), settings)
-    return check_required_columns(incoming.headers, settings.required_columns), stage(rows)
+    return read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns)
 
 
 def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:

@@ -93,8 +93,8 @@ def generate_test_feed(spark: SparkSession, data_dir: str, days: int = 15, seed:
     """A made-up feed as large as the real one, with its names and cities, after writing it as daily files."""
     feed, warehouses, carriers = read_tables(spark, data_dir, "shipment_feed", *_DIMENSIONS)
     shipments = rehearsal.generate_shipments(
-        warehouses.where("is_current").select("warehouse_name"),
-        carriers.where("is_current").select("carrier_name"),
+        warehouses,
+        carriers,
         null_missing_cells(feed).select("destination_city"),
         days=days,
         rows_per_day=math.ceil(feed.count() / days),

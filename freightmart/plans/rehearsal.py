@@ -12,9 +12,11 @@ from freightmart.operators.numbering import with_row_number
 from freightmart.plans.exchange import daily_file_name
 from freightmart.schemas import STANDARD_CELLS
 from freightmart.sources.csv_writer import export_csv
-from freightmart.sources.scratch import stage_and_measure
 
-# The vehicle types of made-up shipments, and their statuses with each one's share in percent.
+FIRST_DAY = date(2026, 7, 1)
+
+# The default cities and the vehicle types of made-up shipments, and their statuses with each one's share in percent.
+CITIES = ("Delhi", "Mumbai", "Bengaluru", "Hyderabad", "Chennai", "Pune", "Kolkata", "Ahmedabad", "Jaipur", "Lucknow")
 VEHICLE_TYPES = ("Bike", "Van", "Mini Truck", "Truck")
 STATUS_PERCENTS = {"Delivered": 70, "In Transit": 20, "Delayed": 5, "Cancelled": 3, "Returned": 2}
 
@@ -26,16 +28,17 @@ def generate_shipments(
     *,
     days: int = 15,
     rows_per_day: int = 1000,
-    start: date = date(2026, 7, 1),
+    start: date = FIRST_DAY,
     seed: int = 0,
 ) -> DataFrame:
     """Make up shipments at list price, with the standard columns and their running ``number``.
 
-    Names are drawn uniformly from the distinct values of the three one-column tables. Every draw is a hash
-    of the seed, the row number and the field, so the rows do not depend on partitioning or on retries.
+    Names are drawn uniformly from the current versions of both dimensions and from the distinct values of the
+    one-column table ``cities``. Every draw is a hash of the seed, the row number and the field, so the rows do
+    not depend on partitioning or on retries.
     """
-    warehouses, warehouse_count = _name_pool(warehouses)
-    carriers, carrier_count = _name_pool(carriers)
+    warehouses, warehouse_count = _name_pool(warehouses.where("is_current").select("warehouse_name"))
+    carriers, carrier_count = _name_pool(carriers.where("is_current").select("carrier_name"))
     cities, city_count = _name_pool(cities)
     if days * rows_per_day > 0 and (warehouse_count < 1 or carrier_count < 1 or city_count < 2):
         raise ValueError("making shipments takes at least one warehouse, one carrier and two cities")
@@ -77,7 +80,7 @@ def write_daily_files(shipments: DataFrame, folder: str) -> None:
 def _name_pool(names: DataFrame) -> tuple[DataFrame, int]:
     """A table's distinct values as ``(name, index)``, counted from 1 in name order, and how many there are."""
     numbered = with_row_number(names.toDF("name").dropna().distinct(), ["name"], "index")
-    return stage_and_measure(numbered, F.count("*"))
+    return numbered, numbered.count()
 
 
 def _pick_name(rows: DataFrame, column: str, pool: DataFrame, index: Column) -> DataFrame:

@@ -31,8 +31,7 @@ def run_tolerant_load(
     """
     discard_leftover_facts(star)
     files = skip_processed(accepted_files(headers, settings), star["processed_files"].read())
-    dimensions = star["dim_warehouse"].read(), star["dim_carrier"].read()
-    rows = stage(assess_rows(rows_of_files(feed, files), *dimensions, settings))
+    rows = stage(assess_rows(rows_of_files(feed, files), *star.dimensions(), settings))
 
     verdict = F.col("verdict")
     taken = check_primary_key(rows.where(verdict == rules.CLEAN), star["fact_shipment"].read())

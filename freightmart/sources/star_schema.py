@@ -1,6 +1,6 @@
 """The eight tables of the freight star schema."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.functions.text import sql_strings
 from freightmart.schemas import STAR_TABLES
@@ -26,6 +26,10 @@ class StarSchema:
         view = f"{quote_name(self.namespace)}.{name}" if self.namespace else None
         return StoredTable(self.spark, f"{self.location}/{name}", STAR_TABLES[name], view)
 
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """All versions of the warehouses and of the carriers."""
+        return self["dim_warehouse"].read(), self["dim_carrier"].read()
+
 
 def create_star_schema(spark: SparkSession, location: str, namespace: str | None = None) -> StarSchema:
     """Create the namespace and those of the eight tables that are absent."""

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from freightmart.operators import joins
 from freightmart.session import build_session
 from freightmart.sources.scratch import scratch_scope
+from tests.awkward_data import awkward_tables, write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -40,3 +42,25 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: nothing is broadcast and no partitions are merged."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
