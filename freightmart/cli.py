@@ -14,11 +14,12 @@ from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.facts import ledgered_facts
 from freightmart.plans.bootstrap import bootstrap, describe_tables
 from freightmart.plans.defects import plant_defects
-from freightmart.plans.incremental_load import LoadStopped, read_pending_files, run_load
+from freightmart.plans.incremental_load import LoadStopped, run_load
 from freightmart.plans.publish import publish_reports
 from freightmart.plans.rehearsal import CITIES, FIRST_DAY, generate_shipments, write_daily_files
 from freightmart.plans.tolerant_load import run_tolerant_load
 from freightmart.plans.transfer import transfer_facts, transferred_files
+from freightmart.quality.files import pending_files
 from freightmart.quality.jobs import validate_folder
 from freightmart.schemas import SHIPMENT_FEED
 from freightmart.session import build_session
@@ -70,7 +71,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the new shipment files of a folder."""
     star, settings, now = _star(spark, options), LoadSettings(calendar=Calendar(*options.calendar)), datetime.now(UTC)
     if options.keep_going:
-        files = read_pending_files(list_folder(spark, options.landing), options.landing, star, settings)
+        pending = pending_files(list_folder(spark, options.landing), star["processed_files"].read())
+        files = read_csv_files(pending, options.landing, SHIPMENT_FEED)
         run_tolerant_load(files.headers, files.records, star, now, settings).groupBy("outcome").count().show()
     else:
         result = run_load(options.landing, star, now, settings)

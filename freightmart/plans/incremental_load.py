@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from freightmart.concurrency import run_together
 from freightmart.functions.cells import as_number
+from freightmart.functions.text import text_array
 from freightmart.plans.assessment import UNFIT, assess_rows
 from freightmart.plans.commit import commit_files, discard_leftover_facts
 from freightmart.quality.constraints import Check, check_primary_key, fact_limits, list_violations
-from freightmart.quality.files import check_required_columns, discover_files, is_shipment_file, skip_processed
+from freightmart.quality.files import check_required_columns, is_shipment_file, pending_files
 from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FEED_ORDER, ROW_COUNTS, SHIPMENT_FEED
 from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
-from freightmart.sources.csv_reader import CsvFiles, list_folder, read_csv_files
+from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.scratch import stage, stage_and_measure
 from freightmart.sources.star_schema import StarSchema
 
+_FAULTS = "source_file string, line_no long, column_name string, problem string, raw_value string"
+
 
 class LoadStopped(Exception):
     """A file has faults that no row rule absorbs. The files before it are loaded."""
@@ -58,30 +61,33 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     does not fit the fact table or repeats a loaded id.
     """
     listing = list_folder(star.spark, landing_dir)
+    pending = pending_files(listing, star["processed_files"].read(), settings.file_prefix)
+    if pending.isEmpty():
+        discard_leftover_facts(star)
+        return _nothing_pending(listing, star, settings)
+
     incoming, _ = run_together(
         star.spark,
-        lambda: read_pending_files(listing, landing_dir, star, settings),
+        lambda: read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns),
         lambda: discard_leftover_facts(star),
     )
-    headers = check_required_columns(incoming.headers, settings.required_columns)
     rows = stage(assess_rows(incoming.records, *star.dimensions(), settings))
-
     faults = _stopping_faults(rows, star["fact_shipment"].read(), settings.calendar)
     faults, failed_file = stage_and_measure(faults, F.min("source_file"))
-    outcomes = stage(_outcomes(listing, headers, failed_file, settings.file_prefix))
     if failed_file is not None:
         rows = rows.where(F.col("source_file") < failed_file)
         faults = faults.where(F.col("source_file") == failed_file)
 
+    outcomes = stage(_outcomes(listing, incoming.headers, failed_file, settings))
     facts, audit = commit_files(star, rows, outcomes.where(F.col("outcome") == "loaded"), run_time)
-    audit = audit.select(F.col("source_file").alias("file_name"), "run_id", *ROW_COUNTS)
-    return LoadResult(facts, outcomes.join(audit, "file_name", "left"), failed_file, faults)
+    return LoadResult(facts, _with_counts(outcomes, audit), failed_file, faults)
 
 
-def read_pending_files(listing: DataFrame, landing_dir: str, star: StarSchema, settings: LoadSettings) -> CsvFiles:
-    """The headers of the listed shipment files that the ledger lacks, and the records of the accepted ones."""
-    pending = skip_processed(discover_files(listing, settings.file_prefix), star["processed_files"].read())
-    return read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns)
+def _nothing_pending(listing: DataFrame, star: StarSchema, settings: LoadSettings) -> LoadResult:
+    facts, audit = (star[name].read().limit(0) for name in ("fact_shipment", "dq_run_summary"))
+    headers = listing.limit(0).withColumn("columns", text_array([]))
+    faults = star.spark.createDataFrame([], _FAULTS)
+    return LoadResult(facts, _with_counts(_outcomes(listing, headers, None, settings), audit), None, faults)
 
 
 def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
@@ -98,10 +104,11 @@ def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) ->
     )
 
 
-def _outcomes(listing: DataFrame, headers: DataFrame, failed_file: str | None, prefix: str) -> DataFrame:
+def _outcomes(listing: DataFrame, headers: DataFrame, failed_file: str | None, settings: LoadSettings) -> DataFrame:
+    headers = check_required_columns(headers, settings.required_columns)
     stop = F.lit(failed_file)
     outcome = (
-        F.when(~is_shipment_file(prefix), "ignored")
+        F.when(~is_shipment_file(settings.file_prefix), "ignored")
         .when(F.col("is_accepted").isNull(), "skipped")
         .when(~F.col("is_accepted"), "rejected")
         .when(F.col("file_name") > stop, "not_reached")
@@ -109,3 +116,8 @@ def _outcomes(listing: DataFrame, headers: DataFrame, failed_file: str | None, p
         .otherwise("loaded")
     )
     return listing.join(headers, "file_name", "left").select("file_name", outcome.alias("outcome"), "missing_columns")
+
+
+def _with_counts(outcomes: DataFrame, audit: DataFrame) -> DataFrame:
+    counts = audit.select(F.col("source_file").alias("file_name"), "run_id", *ROW_COUNTS)
+    return outcomes.join(counts, "file_name", "left")

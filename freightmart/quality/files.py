@@ -30,9 +30,14 @@ def skip_processed(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(ledger, "file_name", "left_anti")
 
 
+def pending_files(listing: DataFrame, ledger: DataFrame, prefix: str = SHIPMENT_FILE_PREFIX) -> DataFrame:
+    """The shipment files that the next load must read."""
+    return skip_processed(discover_files(listing, prefix), ledger)
+
+
 def load_queue(listing: DataFrame, ledger: DataFrame, prefix: str = SHIPMENT_FILE_PREFIX) -> DataFrame:
-    """The shipment files that the next load must read, numbered in the order in which they count."""
-    pending = with_row_number(skip_processed(discover_files(listing, prefix), ledger), ["file_name"], "load_order")
+    """The pending files, numbered in the order in which they count."""
+    pending = with_row_number(pending_files(listing, ledger, prefix), ["file_name"], "load_order")
     return pending.select("file_name", "load_order", load_batch_id("file_name").alias("load_batch_id"), "arrived_at")
 
 

@@ -8,6 +8,7 @@ file is instead read as lines in many splits, and the few records that span line
 """
 
 from collections.abc import Collection, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,15 +50,16 @@ def _load(reader: DataFrameReader, folder: str, names: Collection[str]) -> DataF
     return reader.load(escape_glob(str(folder))).where(chosen).selectExpr(*origin, "*")
 
 
+def _without_cr(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
 def _scan_whole_files(spark: SparkSession, folder: str, names: Collection[str], width: int) -> DataFrame:
     positions = [f"c{index}" for index in range(width + 1)]
     # Leaving a declared column unread makes the parser pad and cut records instead of calling them malformed.
     schema = ", ".join(f"{name} string" for name in [*positions, "unread"])
     # The CR of a CRLF ending stays on the record's last cell.
-    cells = ", ".join(
-        rf"IF({after} IS NULL AND endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
-        for cell, after in zip(positions, positions[1:])
-    )
+    cells = ", ".join(f"IF({after} IS NULL, {_without_cr(cell)}, {cell})" for cell, after in pairwise(positions))
     return (
         _load(spark.read.format("csv").schema(schema).options(**CSV_DIALECT), folder, names)
         .where(rf"NOT (c0 <=> '\r' AND coalesce({', '.join(positions[1:])}) IS NULL)")
@@ -119,6 +121,7 @@ def _join_lines(lines: DataFrame, width: int) -> DataFrame:
         lines.where(is_whole)
         .select("source_file", "split", "place", "value")
         .union(spanning)
+        .withColumn("value", F.expr(_without_cr("value")))
         .withColumn("parsed", F.when(has_quotes, parsed))
         .select("source_file", "split", "place", cells.alias("cells"))
     )
