@@ -1,13 +1,14 @@
 """Scoring how unusual each stored shipment is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.models.features import signed_log, size_band, with_business_ids
-from freightmart.operators.joins import join_lookup, join_null_safe
-from freightmart.sources.scratch import stage
+from freightmart.operators.joins import join_lookup
+from freightmart.sources.scratch import stage, stage_and_measure
 
 # A peer group's mean is pulled towards the overall mean as if by this many ordinary shipments.
 _PRIOR_SHIPMENTS = 5
@@ -19,27 +20,30 @@ _LEAST_SPREAD = 0.05
 def score_anomalies(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
     """Every fact with its ``anomaly_score`` and the ``main_reason`` for it, the strangest first.
 
-    The score is the length of three deviations, each in standard deviations:
+    The score is the Euclidean length of four deviations, each on the scale of standard deviations:
 
-    * ``cost_deviation``: the cost against the lane, and then against the carrier's prices for that weight;
-    * ``weight_deviation``: the weight against the vehicle type;
-    * ``route_deviation``: how much rarer than usual the destination is for the carrier.
+    * ``cost``: the size of the cost against the lane, and then against the carrier's prices for that weight;
+    * ``credit``: for a negative cost, how rare credits are, so that ordinary ones don't crowd out overbilling;
+    * ``weight``: the weight against the vehicle type;
+    * ``route``: how much rarer than usual the destination is for the carrier.
 
     A missing cost or weight has no deviation. Only statistics per peer group are joined to the facts.
     """
-    rows = with_business_ids(facts, warehouses, carriers).withColumns(
-        {"cost": signed_log("freight_cost_usd"), "weight": signed_log("weight_kg"), "band": size_band("weight_kg")}
-    )
+    measures = {"cost": F.abs(signed_log("freight_cost_usd")), "weight": signed_log("weight_kg")}
+    shipments = with_business_ids(facts, warehouses, carriers)
     rows = (
-        rows.transform(_subtract_peers, "cost", ["warehouse_id", "destination_code"])
+        shipments.withColumns({**measures, "band": size_band("weight_kg")})
+        .transform(_subtract_peers, "cost", ["warehouse_id", "destination_code"])
         .transform(_subtract_peers, "cost", ["carrier_id", "band"])
         .transform(_subtract_peers, "weight", ["service_level"])
-        .transform(_add_route_rarity)
+        .transform(_add_route_rarity, shipments)
     )
-    measures = ["cost", "weight", "route"]
-    spreads = rows.agg(*(F.stddev_pop(name) for name in measures)).first()
-    deviations = {name: F.col(name) / max(spread or 0, _LEAST_SPREAD) for name, spread in zip(measures, spreads)}
+    is_credit, scaled = F.col("freight_cost_usd") < 0, ("cost", "weight", "route")
+    credit_share, *spreads = rows.agg(F.avg(is_credit.cast("int")), *map(F.stddev_pop, scaled)).first()
+    deviations = {name: F.col(name) / max(spread or 0, _LEAST_SPREAD) for name, spread in zip(scaled, spreads)}
     deviations["route"] = F.greatest(deviations["route"], F.lit(0.0))
+    deviations["credit"] = is_credit.cast("int") * math.sqrt(2 * math.log(1 / (credit_share or 1)))
+
     sizes = {name: F.abs(F.zeroifnull(deviation)) for name, deviation in deviations.items()}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()))
     return rows.select(
@@ -58,17 +62,18 @@ def score_anomalies(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame
 def _subtract_peers(rows: DataFrame, measure: str, peers: Sequence[str]) -> DataFrame:
     """Replace the measure by its distance from the mean of the row's peers, leaving the row itself out."""
     value = F.col(measure)
-    groups = stage(rows.groupBy(*peers).agg(F.sum(value).alias("peer_sum"), F.count(value).alias("peer_count")))
-    overall = groups.agg(F.try_divide(F.sum("peer_sum"), F.sum("peer_count"))).first()[0] or 0.0
+    groups = rows.groupBy(*peers).agg(F.sum(value).alias("peer_sum"), F.count(value).alias("peer_count"))
+    groups, overall = stage_and_measure(groups, F.zeroifnull(F.try_divide(F.sum("peer_sum"), F.sum("peer_count"))))
     expected = (F.col("peer_sum") - value + overall * _PRIOR_SHIPMENTS) / (F.col("peer_count") - 1 + _PRIOR_SHIPMENTS)
     joined = join_lookup(rows, groups, peers, "inner", spread_by=["shipment_id"])
     return joined.withColumn(measure, value - expected).drop("peer_sum", "peer_count")
 
 
-def _add_route_rarity(rows: DataFrame) -> DataFrame:
+def _add_route_rarity(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``route``: the surprise of the destination given the carrier, above that carrier's mean surprise."""
     pair = ["carrier_id", "destination_code"]
-    routes = stage(rows.groupBy(*pair).count())
+    routes = stage(history.groupBy(*pair).count())
     usual = routes.groupBy("carrier_id").agg(F.expr("sum(count * ln(count)) / sum(count)").alias("usual"))
-    rarity = join_null_safe(routes, usual, ["carrier_id"], "inner").selectExpr(*pair, "usual - ln(count) AS route")
+    routes = join_lookup(routes, usual, ["carrier_id"], "inner", spread_by=["destination_code"])
+    rarity = routes.selectExpr(*pair, "usual - ln(count) AS route")
     return join_lookup(rows, rarity, pair, "inner", spread_by=["shipment_id"])

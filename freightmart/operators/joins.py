@@ -26,6 +26,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Leave out the rows that cannot match ``others`` because ``column`` lies outside their range.
+
+    Ids and file names rise over time, so for a recent batch this lets Parquet skip most of a stored table.
+    """
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(lowest, highest) | F.col(column).isNull())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether every executor can hold a copy of the table.
 

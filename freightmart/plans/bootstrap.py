@@ -11,6 +11,7 @@ from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.schemas import STAR_TABLES
 from freightmart.settings import STANDARD_CALENDAR, Calendar
 from freightmart.sources.star_schema import StarSchema, create_star_schema
+from freightmart.sources.stored_table import StoredTable
 
 
 def bootstrap(
@@ -37,8 +38,8 @@ def bootstrap(
 
 
 def describe_tables(star: StarSchema) -> DataFrame:
-    """The columns and the row count of each stored table."""
-    tables = {name: star[name].read() for name in STAR_TABLES}
+    """The columns and the row count of each table, as they are stored."""
+    tables = {name: StoredTable(star.spark, star[name].location).read() for name in STAR_TABLES}
     descriptions = [
         rows.agg(
             F.lit(name).alias("table_name"),

@@ -22,7 +22,7 @@ from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FEED_ORDER, ROW_COUNTS, SHIPMENT_FEED
 from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.scratch import stage, stage_and_measure
+from freightmart.sources.scratch import scratch_scope, stage, stage_and_measure
 from freightmart.sources.star_schema import StarSchema
 
 _FAULTS = "source_file string, line_no long, column_name string, problem string, raw_value string"
@@ -53,7 +53,9 @@ class LoadResult:
         raise LoadStopped(f"{self.failed_file}: {'; '.join(sorted(details))}")
 
 
-def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: LoadSettings = STANDARD_LOAD) -> LoadResult:
+def run_load(
+    landing_dir: str, star: StarSchema, run_time: datetime, settings: LoadSettings = STANDARD_LOAD
+) -> LoadResult:
     """Load the folder's pending shipment files: validate, key, price, append, audit and record.
 
     Ledgered files are not opened. A file that lacks a required column is rejected and stays pending. A file
@@ -65,7 +67,21 @@ def run_load(landing_dir: str, star: StarSchema, run_time: datetime, settings: L
     if pending.isEmpty():
         discard_leftover_facts(star)
         return _nothing_pending(listing, star, settings)
-
+    with scratch_scope(star.spark) as scope:
+        result = _load_pending(listing, pending, landing_dir, star, run_time, settings)
+        scope.keep(result.files)
+        scope.keep(result.faults)
+    return result
+
+
+def _load_pending(
+    listing: DataFrame,
+    pending: DataFrame,
+    landing_dir: str,
+    star: StarSchema,
+    run_time: datetime,
+    settings: LoadSettings,
+) -> LoadResult:
     incoming, _ = run_together(
         star.spark,
         lambda: read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns),

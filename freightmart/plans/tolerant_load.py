@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.feed import rows_of_files
+from freightmart.operators.joins import fits_broadcast
 from freightmart.plans.assessment import assess_rows
 from freightmart.plans.commit import commit_files, discard_leftover_facts
 from freightmart.quality import rules
@@ -35,7 +36,12 @@ def run_tolerant_load(
 
     verdict = F.col("verdict")
     taken = check_primary_key(rows.where(verdict == rules.CLEAN), star["fact_shipment"].read())
-    rows = rows.join(stage(taken.select(*FEED_ORDER, "violation")), list(FEED_ORDER), "left")
+    taken = stage(taken.select(*FEED_ORDER, "violation"))
+    if fits_broadcast(taken):
+        rows = rows.join(F.broadcast(taken), list(FEED_ORDER), "left")
+    else:
+        # Several writes read these rows, and each would repeat the shuffle.
+        rows = stage(rows.join(taken, list(FEED_ORDER), "left"))
     rows = rows.withColumn("verdict", F.when(F.col("violation").isNotNull(), "id_taken").otherwise(verdict))
 
     outcome = (

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import run_together
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.quality import rules
 from freightmart.quality.files import check_required_columns
@@ -14,7 +15,7 @@ from freightmart.schemas import FEED_CELLS, FEED_ORDER, SHIPMENT_FEED
 from freightmart.settings import CORE_COLUMNS, SHIPMENT_FILE_PREFIX
 from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.csv_writer import export_csv
-from freightmart.sources.scratch import stage
+from freightmart.sources.scratch import scratch_scope, stage
 from freightmart.sources.star_schema import StarSchema
 from freightmart.sources.stored_table import write_table
 
@@ -29,11 +30,16 @@ _RULE_COUNTS = {
 
 def split_feed(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows with their verdicts to the tables ``clean`` and ``removed``, and return both as stored."""
-    tagged = rules.tag_verdicts(feed, warehouses, carriers)
-    tagged = stage(tagged.select(*FEED_ORDER, *FEED_CELLS, "verdict", "first_line_no"))
     is_clean = F.col("verdict") == rules.CLEAN
-    clean = write_table(tagged.where(is_clean), f"{output_dir}/clean")
-    return clean.unionByName(write_table(tagged.where(~is_clean), f"{output_dir}/removed"))
+    with scratch_scope(feed.sparkSession):
+        tagged = rules.tag_verdicts(feed, warehouses, carriers)
+        tagged = stage(tagged.select(*FEED_ORDER, *FEED_CELLS, "verdict", "first_line_no"))
+        clean, removed = run_together(
+            feed.sparkSession,
+            lambda: write_table(tagged.where(is_clean), f"{output_dir}/clean"),
+            lambda: write_table(tagged.where(~is_clean), f"{output_dir}/removed"),
+        )
+    return clean.unionByName(removed)
 
 
 def validate_folder(
@@ -49,17 +55,15 @@ def validate_folder(
     Returns per file what each rule removes; the counts are null where columns are missing. The rows
     themselves go to ``output_dir`` as in ``split_feed``.
     """
-    files = read_csv_files(list_folder(spark, folder), folder, SHIPMENT_FEED, required)
-    counts = (
-        split_feed(files.records, warehouses, carriers, output_dir)
-        .groupBy(F.col("source_file").alias("file_name"))
-        .agg(
-            F.count("*").alias("rows_read"),
-            *(F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in _RULE_COUNTS.items()),
-        )
+    with scratch_scope(spark) as scope:
+        files = read_csv_files(list_folder(spark, folder), folder, SHIPMENT_FEED, required)
+        checked = scope.keep(check_required_columns(files.headers, required))
+        tagged = split_feed(files.records, warehouses, carriers, output_dir)
+    counts = tagged.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count("*").alias("rows_read"),
+        *(F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in _RULE_COUNTS.items()),
     )
     shown = [F.when(F.col("is_accepted"), F.zeroifnull(name)).alias(name) for name in ("rows_read", *_RULE_COUNTS)]
-    checked = check_required_columns(files.headers, required)
     return checked.join(counts, "file_name", "left").select("file_name", "missing_columns", *shown)
 
 

@@ -71,8 +71,7 @@ def quarantine_unknown_masters(spark: SparkSession, data_dir: str, run_time: dat
     """The rows of pending files that go to the quarantine table."""
     feed, ledger = read_tables(spark, data_dir, "shipment_feed", "processed_files")
     pending = files.skip_processed(_accepted_files(spark, data_dir), ledger)
-    tagged = rules.tag_verdicts(rows_of_files(feed, pending), *_dimensions(spark, data_dir))
-    unknown = stage(tagged.where(F.col("verdict") == rules.UNKNOWN_MASTER))
+    unknown = stage(rules.unknown_master_rows(rows_of_files(feed, pending), *_dimensions(spark, data_dir)))
     return jobs.store_quarantine(working_copy(spark, data_dir), unknown, pending, run_time)
 
 

@@ -81,14 +81,14 @@ def tag_own_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame
 
 def tag_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add keys, the ``verdict`` of all four rules, and the ``first_line_no`` of the row's id in its file."""
-    rows = tag_own_verdicts(feed, warehouses, carriers)
-    rows = mark_repeats(rows, SHIPMENT_IN_FILE, F.min("line_no").alias("first_line_no"), spread_by=["line_no"])
-    return rows.withColumns(
-        {
-            "verdict": F.when(F.col("line_no") > F.col("first_line_no"), DUPLICATE).otherwise(F.col("verdict")),
-            "first_line_no": F.coalesce("first_line_no", "line_no"),
-        }
-    )
+    verdict = F.when(F.col("line_no") > F.col("first_line_no"), DUPLICATE).otherwise(F.col("verdict"))
+    return _with_first_line(tag_own_verdicts(feed, warehouses, carriers)).withColumn("verdict", verdict)
+
+
+def unknown_master_rows(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The rows that fail only the last rule. Just these few are matched with the repeated ids."""
+    rows = _with_first_line(tag_own_verdicts(feed, warehouses, carriers))
+    return rows.where((F.col("verdict") == UNKNOWN_MASTER) & (F.col("line_no") == F.col("first_line_no")))
 
 
 def first_copies(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -121,3 +121,8 @@ def dq_summary(feed: DataFrame, files: DataFrame, warehouses: DataFrame, carrier
     """What a load would count for each of the files, from one pass over the feed."""
     counts = count_verdicts(first_copies(feed, warehouses, carriers), F.sum("copies"))
     return for_every_file(counts, files).select("source_file", *ROW_COUNTS)
+
+
+def _with_first_line(rows: DataFrame) -> DataFrame:
+    marked = mark_repeats(rows, SHIPMENT_IN_FILE, F.min("line_no").alias("first_line_no"), spread_by=["line_no"])
+    return marked.withColumn("first_line_no", F.coalesce("first_line_no", "line_no"))

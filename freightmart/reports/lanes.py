@@ -8,7 +8,7 @@ from freightmart.feed import latest_shipments
 from freightmart.functions.cells import as_number, is_exception, null_missing_cells
 from freightmart.functions.ratios import ratio
 from freightmart.operators.graphs import shortest_paths
-from freightmart.sources.scratch import stage
+from freightmart.sources.scratch import scratch_scope, stage
 
 _LANE = ["origin_city", "destination_city"]
 _LONGEST_CREDIBLE_KM = 100_000
@@ -45,5 +45,6 @@ def served_lanes(feed: DataFrame) -> DataFrame:
 def shortest_routes(feed: DataFrame) -> DataFrame:
     """The shortest chain of served lanes between any two connected cities, beside their direct lane."""
     lanes = stage(served_lanes(feed))
-    routes = shortest_paths(lanes.toDF("source", "target", "length")).toDF(*_LANE, "shortest_km", "legs")
-    return routes.join(lanes, _LANE, "left")
+    with scratch_scope(feed.sparkSession) as scope:
+        routes = scope.keep(shortest_paths(lanes.toDF("source", "target", "length")))
+    return routes.toDF(*_LANE, "shortest_km", "legs").join(lanes, _LANE, "left")

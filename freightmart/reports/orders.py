@@ -8,6 +8,7 @@ from freightmart.functions.cells import as_day, is_exception, null_missing_cells
 from freightmart.operators.graphs import connected_components
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import join_lookup
+from freightmart.schemas import FEED_ORDER
 from freightmart.sources.scratch import stage
 
 
@@ -39,15 +40,16 @@ def linked_groups(feed: DataFrame) -> DataFrame:
     Nearly all shipments have a single order, and only the reassigned ones join two orders. So the iterative
     search runs on the small graph of such orders, and every shipment follows its smallest order.
     """
-    pairs = null_missing_cells(feed).select("shipment_id", "order_id").dropna(subset="shipment_id").distinct()
-    pairs = mark_repeats(pairs, ["shipment_id"], F.min("order_id").alias("home"), spread_by=["order_id"])
-    pairs = stage(pairs.withColumn("home", F.coalesce("home", "order_id")))
-    merged = connected_components(pairs.selectExpr("order_id AS node", "home AS neighbour"))
+    rows = null_missing_cells(feed).where(F.col("shipment_id").isNotNull())
+    home = F.min("order_id")
+    shipments = stage(rows.groupBy("shipment_id").agg(home.alias("home"), (home < F.max("order_id")).alias("moved")))
+    reassigned = join_lookup(rows, shipments.where("moved"), ["shipment_id"], "inner", spread_by=FEED_ORDER)
+    merged = connected_components(reassigned.selectExpr("order_id AS node", "home AS neighbour"))
 
     merged_counts = merged.groupBy("component").agg(F.count("*").alias("merged_orders"))
     group = F.struct(F.min("shipment_id").alias("id"), F.count("*").alias("shipments"))
     grouped = (
-        pairs.where(F.col("order_id") == F.col("home"))
+        shipments.where(F.col("home").isNotNull())
         .transform(join_lookup, merged.withColumnRenamed("node", "home"), ["home"], "left", spread_by=["shipment_id"])
         .withColumn("component", F.coalesce("component", "home"))
         .transform(join_lookup, merged_counts, ["component"], "left", spread_by=["shipment_id"])
@@ -59,5 +61,5 @@ def linked_groups(feed: DataFrame) -> DataFrame:
             "coalesce(merged_orders, 0) + 1 AS group_orders",
         )
     )
-    without_order = pairs.where(F.col("home").isNull())
+    without_order = shipments.where(F.col("home").isNull())
     return grouped.union(without_order.selectExpr("shipment_id", "shipment_id", "1", "0"))

@@ -17,7 +17,7 @@ from freightmart.functions.text import sql_strings, text_array
 from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
-from freightmart.sources.csv_records import SPLIT_ABOVE_BYTES, scan_records
+from freightmart.sources.csv_records import scan_records
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.scratch import stage, stage_and_measure
 
@@ -49,7 +49,7 @@ def read_csv_files(
     folder: str,
     schema: StructType,
     required: Sequence[str] = (),
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    split_above_bytes: int | None = None,
 ) -> CsvFiles:
     """Read the files in ``listing``, which is all or part of ``list_folder(folder)``; others are not opened.
 

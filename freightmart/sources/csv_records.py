@@ -18,7 +18,9 @@ from freightmart.operators.joins import join_lookup
 from freightmart.sources.filesystem import escape_glob
 from freightmart.sources.scratch import stage
 
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+_NEVER_SPLIT_BYTES = 32 * 1024 * 1024
+_ALWAYS_SPLIT_BYTES = 1024 * 1024 * 1024
+
 CSV_DIALECT = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 # Spark reports file names in URI encoding, where a plus sign stands for itself.
@@ -28,12 +30,16 @@ _ENDS_IN_QUOTED_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\
 
 
 def scan_records(
-    spark: SparkSession, folder: str, sizes: Mapping[str, int], width: int, split_above_bytes: int
+    spark: SparkSession, folder: str, sizes: Mapping[str, int], width: int, split_above_bytes: int | None = None
 ) -> DataFrame:
     """``(source_file, split, place, cells)`` for each record of the named files, headers included.
 
     ``place`` counts up without gaps within a split. ``cells`` holds at least the first ``width`` cells.
+    By default a file counts as large if it is more than twice one core's share of the work.
     """
+    if split_above_bytes is None:
+        fair_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+        split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
     large = {name for name, size in sizes.items() if size > split_above_bytes}
     if not large:
         return _scan_whole_files(spark, folder, sizes, width)

@@ -12,27 +12,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from freightmart.session import is_local
 from freightmart.sources.filesystem import FileSystem, escape_glob
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
+class ScratchScope:
+    """The scratch folders made inside one ``scratch_scope`` block."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.folders: set[str] = set()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let a DataFrame outlive the block, by handing the folders that it reads to the enclosing scope."""
+        names = {name for uri in rows.inputFiles() for name in uri.split("/")}
+        needed = {folder for folder in self.folders if folder.rpartition("/")[2] in names}
+        self.folders -= needed
+        if self._outer:
+            self._outer.folders |= needed
+        return rows
+
+
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("current_scope", default=None)
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{_shared_folder(spark).rstrip('/')}/freightmart-{label}-{uuid.uuid4().hex}"
-    if (folders := _scope_folders.get()) is not None:
-        folders.append(path)
+    if scope := _current_scope.get():
+        scope.folders.add(path)
     return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
     """On exit, remove the scratch folders made inside the block. DataFrames that read them end with it."""
-    folders: list[str] = []
-    token = _scope_folders.set(folders)
+    scope = ScratchScope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scope_folders.reset(token)
-        for folder in folders:
+        _current_scope.reset(token)
+        for folder in scope.folders:
             FileSystem(spark, folder).remove_folder(folder)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightmart.operators.joins import join_lookup, join_null_safe
+from freightmart.operators.joins import join_lookup, join_null_safe, within_range_of
 from freightmart.sources.catalog import point_view_at
 from freightmart.sources.filesystem import FileSystem, escape_glob, path_of_uri
 
@@ -82,8 +82,12 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Add rows, dropping the stored ones whose unique key is in ``replacing`` (by default, in the rows)."""
-        join = partial(join_null_safe, right=(rows if replacing is None else replacing).select(*key), on=key)
-        self._rewrite(partial(join, how="left_semi"), partial(join, how="left_anti"), rows)
+        keys = (rows if replacing is None else replacing).select(*key)
+        self._rewrite(
+            lambda stored: join_null_safe(within_range_of(stored, keys, key[0]), keys, key, "left_semi"),
+            lambda stored: join_null_safe(stored, keys, key, "left_anti"),
+            rows,
+        )
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, *, spread_by: Sequence[str]) -> None:
         """Add rows, dropping all stored rows that equal a row of ``groups`` in its columns."""

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from freightmart.sources.scratch import scratch_scope, stage
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream. By default a batch takes all that are new."""
+    options = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
 def start_stream(

@@ -15,7 +15,7 @@ from freightmart.dimensions.versions import history_of_states
 from freightmart.feed import rows_of_files
 from freightmart.functions.cells import as_timestamp, is_exception, null_missing_cells
 from freightmart.functions.dates import month_of
-from freightmart.operators.joins import join_lookup
+from freightmart.operators.joins import join_lookup, within_range_of
 from freightmart.quality.files import accepted_files
 from freightmart.quality.rules import SHIPMENT_IN_FILE, count_verdicts, first_copies
 from freightmart.reports.totals import fact_totals
@@ -37,7 +37,8 @@ def start_dq_summary(
         copies = _table_for(changed, f"{output_dir}/first_copies")
         copies.upsert(changed, SHIPMENT_IN_FILE)
         files = changed.select("source_file").distinct()
-        touched = join_lookup(copies.read(), files, ["source_file"], "left_semi", spread_by=["shipment_id"])
+        nearby = within_range_of(copies.read(), changed, "source_file")
+        touched = join_lookup(nearby, files, ["source_file"], "left_semi", spread_by=["shipment_id"])
         counts = count_verdicts(touched, F.sum("copies"))
         _table_for(counts, f"{output_dir}/counts").upsert(counts, ["source_file"], replacing=files)
 

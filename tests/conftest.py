@@ -19,7 +19,8 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)

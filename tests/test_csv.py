@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from freightmart.plans.exchange import scan_shipments
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.csv_records import SPLIT_ABOVE_BYTES, scan_records
+from freightmart.sources.csv_records import scan_records
 from freightmart.sources.csv_writer import export_csv, write_csv_files
 from tests.brute_force import parse_csv
 from tests.builders import frame, rows_of, write_shipments
@@ -55,7 +55,7 @@ def read_folder(spark, folder, **options):
     return read_csv_files(list_folder(spark, str(folder)), str(folder), StructType.fromDDL(RECORDS), **options)
 
 
-@pytest.mark.parametrize("split_above_bytes", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"])
+@pytest.mark.parametrize("split_above_bytes", [None, 0], ids=["whole", "split"])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, small_splits, split_above_bytes):
     contents = ODD_FILES | {"random.csv": random_file(random.Random(0), 800)}
     for name, content in contents.items():

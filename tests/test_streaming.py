@@ -24,7 +24,7 @@ class Stream:
         if commits:
             commits[-1].unlink()
             commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
-        source = stream_folder(self._spark, str(self._inbox), rows.schema, files_per_batch=1)
+        source = stream_folder(self._spark, str(self._inbox), rows.schema, max_files=1)
         self._start(source, str(self._output)).awaitTermination()
 
     def table(self, name, *columns):
