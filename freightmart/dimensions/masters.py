@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.dimensions.kinds import Dimension
 from freightmart.functions.cells import as_day, as_flag, null_missing_cells
 from freightmart.schemas import CARRIER_CELLS, FEED_ORDER, TEXT_SIZES
-from freightmart.sources.csv_records import FILE_NAME
+from freightmart.sources.csv_records import FILE_NAME, text_schema
 from freightmart.sources.filesystem import escape_glob
 
 CARRIER_HISTORY_FILE = "carrier_history.csv"
@@ -17,9 +17,9 @@ CARRIER_HISTORY_FILE = "carrier_history.csv"
 def scan_master(spark: SparkSession, folder: str, pattern: str, cells: Sequence[str]) -> DataFrame:
     """The records of the folder's CSV files whose names match a glob pattern, with their file and line.
 
-    Unlike shipment files, master files have one fixed layout: a header other than ``cells`` is an error.
+    Unlike shipment files, master files are small and have one layout: a header other than ``cells`` is an error.
     """
-    reader = spark.read.schema(", ".join(f"{name} string" for name in cells)).options(
+    reader = spark.read.schema(text_schema(cells)).options(
         header=True, enforceSchema=False, multiLine=True, escape='"', pathGlobFilter=pattern
     )
     return (

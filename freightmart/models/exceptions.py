@@ -17,7 +17,9 @@ _HASHED_FEATURES = 2**14
 _PRIOR_SPREAD = 0.25
 
 
-def predict_exceptions(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame, first_scored_day: date) -> DataFrame:
+def predict_exceptions(
+    facts: DataFrame, warehouses: DataFrame, carriers: DataFrame, first_scored_day: date
+) -> DataFrame:
     """Learn from the facts before a day, and give each fact from that day on its ``exception_probability``.
 
     The model is a logistic regression on hashed categories, so null and unseen values need no special care.

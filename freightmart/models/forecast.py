@@ -33,7 +33,8 @@ def forecast_volume(facts: DataFrame, warehouses: DataFrame, cut_off: date, days
 
     # These windows see seven rows per warehouse.
     own_total = F.sum("volume").over(Window.partitionBy("warehouse_id"))
-    network_share = F.try_divide(F.sum("volume").over(Window.partitionBy("weekday")), history.agg(F.sum("volume")).scalar())
+    network_total = history.agg(F.sum("volume")).scalar()
+    network_share = F.try_divide(F.sum("volume").over(Window.partitionBy("weekday")), network_total)
     share = (F.col("volume") + F.zeroifnull(network_share) * _NETWORK_WEIGHT) / (own_total + _NETWORK_WEIGHT)
     level = own_total * (1 - _WEEKLY_DECAY) / (1 - F.pow(_WEEKLY_DECAY, "weeks"))
     horizon = F.sequence(F.date_add(F.lit(cut_off), 1), F.date_add(F.lit(cut_off), days))

@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, local_edges: int = 500_000) -> DataFr
 
 
 def _local_stars(edges: DataFrame, at_a_time: int) -> DataFrame:
-    def contract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def union_find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parents = {}
 
         def root(node: Hashable) -> Hashable:
@@ -56,7 +56,7 @@ def _local_stars(edges: DataFrame, at_a_time: int) -> DataFrame:
                 parents[larger] = smaller
             yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "neighbour"])
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(union_find, edges.schema)
 
 
 def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:

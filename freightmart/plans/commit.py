@@ -55,7 +55,9 @@ def record_processed(star: StarSchema, audit: DataFrame, run_time: datetime) ->
     star["processed_files"].append(ledger_rows(audit, run_time))
 
 
-def commit_files(star: StarSchema, rows: DataFrame, files: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+def commit_files(
+    star: StarSchema, rows: DataFrame, files: DataFrame, run_time: datetime
+) -> tuple[DataFrame, DataFrame]:
     """Load the files from their enriched and tagged rows. Returns the appended facts and the audit rows."""
     facts, audit, _ = run_together(
         star.spark,

@@ -7,7 +7,7 @@ from freightmart.functions.cells import as_day, as_number, as_timestamp, null_mi
 from freightmart.schemas import CARRIER_CELLS, FEED_ORDER, SHIPMENT_FEED, STANDARD_CELLS, WAREHOUSE_CELLS
 from freightmart.settings import SHIPMENT_FILE_PREFIX
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.csv_records import CSV_DIALECT, FILE_NAME
+from freightmart.sources.csv_records import CSV_DIALECT, FILE_NAME, positions, text_schema
 from freightmart.sources.csv_writer import csv_lines
 from freightmart.sources.filesystem import escape_glob
 from freightmart.sources.text_files import write_text_files
@@ -50,10 +50,10 @@ def export_feed(feed: DataFrame, carrier_master: DataFrame, warehouse_master: Da
 
 def measure_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back and count each file's rows and the characters in their cells."""
-    positions = [f"c{index}" for index in range(len(STANDARD_CELLS))]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in positions)).options(header=True, **CSV_DIALECT)
+    cells = positions(len(STANDARD_CELLS))
+    reader = spark.read.schema(text_schema(cells)).options(header=True, **CSV_DIALECT)
     return (
         reader.csv(escape_glob(str(folder)))
         .groupBy(F.expr(FILE_NAME).alias("file_name"))
-        .agg(F.count("*").alias("row_count"), F.sum(F.length(F.concat_ws("", *positions))).alias("cell_characters"))
+        .agg(F.count("*").alias("row_count"), F.sum(F.length(F.concat_ws("", *cells))).alias("cell_characters"))
     )

@@ -94,18 +94,24 @@ def _load_pending(
         rows = rows.where(F.col("source_file") < failed_file)
         faults = faults.where(F.col("source_file") == failed_file)
 
-    outcomes = stage(_outcomes(listing, incoming.headers, failed_file, settings))
-    facts, audit = commit_files(star, rows, outcomes.where(F.col("outcome") == "loaded"), run_time)
+    is_loaded = F.col("outcome") == "loaded"
+    outcomes = _outcomes(listing, incoming.headers, failed_file, settings)
+    outcomes, loaded_files = stage_and_measure(outcomes, F.count_if(is_loaded))
+    facts, audit = commit_files(star, rows, outcomes.where(is_loaded), run_time) if loaded_files else _no_commit(star)
     return LoadResult(facts, _with_counts(outcomes, audit), failed_file, faults)
 
 
 def _nothing_pending(listing: DataFrame, star: StarSchema, settings: LoadSettings) -> LoadResult:
-    facts, audit = (star[name].read().limit(0) for name in ("fact_shipment", "dq_run_summary"))
+    facts, audit = _no_commit(star)
     headers = listing.limit(0).withColumn("columns", text_array([]))
     faults = star.spark.createDataFrame([], _FAULTS)
     return LoadResult(facts, _with_counts(_outcomes(listing, headers, None, settings), audit), None, faults)
 
 
+def _no_commit(star: StarSchema) -> tuple[DataFrame, DataFrame]:
+    return star["fact_shipment"].read().limit(0), star["dq_run_summary"].read().limit(0)
+
+
 def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
     verdict = F.col("verdict")
     readable_amounts = [

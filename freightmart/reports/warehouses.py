@@ -50,9 +50,10 @@ def monthly_growth(facts: DataFrame, warehouses: DataFrame) -> DataFrame:
 def silent_days(facts: DataFrame, warehouses: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Runs of days without shipments between two days with some: a sign of missing files or closures."""
     day_before = F.lag("date_key").over(Window.partitionBy("warehouse_id").orderBy("date_key"))
+    ends = F.date_add(day_before, 1).alias("first_day"), F.date_sub("date_key", 1).alias("last_day")
     return (
         daily_totals(facts.where(in_calendar(calendar)), warehouses)
-        .select("warehouse_id", F.date_add(day_before, 1).alias("first_day"), F.date_sub("date_key", 1).alias("last_day"))
+        .select("warehouse_id", *ends)
         .withColumn("silent_days", F.datediff("last_day", "first_day") + 1)
         .where(F.col("silent_days") > 0)
     )

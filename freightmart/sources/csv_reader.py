@@ -5,11 +5,11 @@ files are read once as plain positions, with the header as their first record. E
 cells by the positions of its own file, so the plan is the same however many layouts there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from freightmart.functions.text import sql_strings, text_array
 from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
-from freightmart.sources.csv_records import scan_records
+from freightmart.sources.csv_records import positions, scan_records
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.scratch import stage, stage_and_measure
 
@@ -62,10 +62,12 @@ def read_csv_files(
     # Spark plans a scan from a local list of its files, so their names are needed here.
     sizes = dict(listing.select("file_name", "size_bytes").collect())
 
+    # Over all files: the widest header, and the positions at which each wanted cell occurs.
+    layouts = F.struct(F.max(F.size("columns")), *(F.collect_set(_position_of(name)) for name in cells))
     width = len(cells) + _SPARE_POSITIONS
     while True:
         records = stage(scan_records(spark, folder, sizes, width, split_above_bytes))
-        splits, widest = stage_and_measure(_describe_splits(records), F.max(F.size("columns")))
+        splits, (widest, *found) = stage_and_measure(_describe_splits(records, width), layouts)
         if (widest or 0) + _SPARE_POSITIONS <= width:
             break
         width *= 4
@@ -75,17 +77,18 @@ def read_csv_files(
         "file_name", F.coalesce("columns", text_array([])).alias("columns")
     )
     complete = splits.where(F.size(F.array_except(text_array(required), "columns")) == 0)
-    return CsvFiles(headers, _bind_cells(records, complete, cells))
+    return CsvFiles(headers, _bind_cells(records, complete, dict(zip(cells, found))))
 
 
-def _describe_splits(records: DataFrame) -> DataFrame:
+def _describe_splits(records: DataFrame, width: int) -> DataFrame:
     """One row per split of a file: its first place, the number of records before it, and the file's header."""
     in_file = Window.partitionBy("source_file").orderBy("split")
+    first_record = F.min_by(F.struct(*positions(width)), "place")
     named = F.expr("array_max(transform(header, (name, index) -> IF(name <> '', index + 1, 0)))")
     return (
         records.groupBy("source_file", "split")
-        .agg(F.min("place").alias("start"), F.count("*").alias("records"), F.min_by("cells", "place").alias("cells"))
-        .withColumn("header", F.first("cells").over(in_file))
+        .agg(F.min("place").alias("start"), F.count("*").alias("records"), first_record.alias("first_record"))
+        .withColumn("header", F.first(F.array("first_record.*")).over(in_file))
         .select(
             "source_file",
             "split",
@@ -96,12 +99,27 @@ def _describe_splits(records: DataFrame) -> DataFrame:
     )
 
 
-def _bind_cells(records: DataFrame, splits: DataFrame, cells: Sequence[str]) -> DataFrame:
-    indexes = f"transform(array({sql_strings(cells)}), name -> int(array_position(columns, name)) - 1)"
-    layouts = splits.selectExpr("source_file", "split", "records_before - start AS shift", f"{indexes} AS indexes")
-    bound = join_lookup(records, layouts, ["source_file", "split"], "inner", spread_by=["place"]).selectExpr(
+def _position_of(cell: str) -> Column:
+    """The position, from 0, of a cell in the header ``columns``; null if the header lacks it."""
+    return F.expr(f"int(nullif(array_position(columns, {sql_strings([cell])}), 0)) - 1")
+
+
+def _bind_cells(records: DataFrame, splits: DataFrame, found: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Pick each cell from among the few positions where it is ``found``, so that unused ones are never read."""
+    layouts = splits.select(
         "source_file",
-        "place + shift AS line_no",
-        *(f"nullif(get(cells, indexes[{index}]), '') AS `{name}`" for index, name in enumerate(cells)),
+        "split",
+        (F.col("records_before") - F.col("start")).alias("shift"),
+        *(_position_of(name).alias(f"_{name}_at") for name in found),
+    )
+    cells = []
+    for name, places in found.items():
+        choices = " ".join(f"WHEN {place} THEN c{place}" for place in sorted(places))
+        cells.append(f"CASE `_{name}_at` {choices} END AS `{name}`" if places else f"string(NULL) AS `{name}`")
+    return (
+        join_lookup(records, layouts, ["source_file", "split"], "inner", spread_by=["place"])
+        .selectExpr("source_file", "place + shift AS line_no", *cells)
+        .where(F.col("line_no") > 0)
+        .withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in found})
+        .transform(split_generated_code)
     )
-    return split_generated_code(bound.where(F.col("line_no") > 0))

@@ -7,7 +7,7 @@ Spark reads quoted line breaks only by giving a whole file to one task. That sui
 file is instead read as lines in many splits, and the few records that span lines are put back together.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -24,17 +24,27 @@ _ALWAYS_SPLIT_BYTES = 1024 * 1024 * 1024
 CSV_DIALECT = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 # Spark reports file names in URI encoding, where a plus sign stands for itself.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+FILE_NAME = """IF(contains(_metadata.file_name, '%'),
+    url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"""
 
 _ENDS_IN_QUOTED_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
 
+def positions(width: int) -> list[str]:
+    """Column names for cells that are known only by their position."""
+    return [f"c{index}" for index in range(width)]
+
+
+def text_schema(columns: Iterable[str]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
 def scan_records(
     spark: SparkSession, folder: str, sizes: Mapping[str, int], width: int, split_above_bytes: int | None = None
 ) -> DataFrame:
-    """``(source_file, split, place, cells)`` for each record of the named files, headers included.
+    """``(source_file, split, place, c0, c1, ...)`` for each record of the named files, headers included.
 
-    ``place`` counts up without gaps within a split. ``cells`` holds at least the first ``width`` cells.
+    ``place`` counts up without gaps within a split. The first ``width`` cells are kept.
     By default a file counts as large if it is more than twice one core's share of the work.
     """
     if split_above_bytes is None:
@@ -57,19 +67,19 @@ def _load(reader: DataFrameReader, folder: str, names: Collection[str]) -> DataF
 
 
 def _without_cr(text: str) -> str:
-    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    return rf"trim(TRAILING '\r' FROM {text})"
 
 
 def _scan_whole_files(spark: SparkSession, folder: str, names: Collection[str], width: int) -> DataFrame:
-    positions = [f"c{index}" for index in range(width + 1)]
+    read = positions(width + 1)
     # Leaving a declared column unread makes the parser pad and cut records instead of calling them malformed.
-    schema = ", ".join(f"{name} string" for name in [*positions, "unread"])
+    reader = spark.read.format("csv").schema(text_schema([*read, "unread"])).options(**CSV_DIALECT)
     # The CR of a CRLF ending stays on the record's last cell.
-    cells = ", ".join(f"IF({after} IS NULL, {_without_cr(cell)}, {cell})" for cell, after in pairwise(positions))
+    cells = [f"IF({after} IS NULL, {_without_cr(cell)}, {cell}) AS {cell}" for cell, after in pairwise(read)]
     return (
-        _load(spark.read.format("csv").schema(schema).options(**CSV_DIALECT), folder, names)
-        .where(rf"NOT (c0 <=> '\r' AND coalesce({', '.join(positions[1:])}) IS NULL)")
-        .selectExpr("source_file", "split", "monotonically_increasing_id() AS place", f"array({cells}) AS cells")
+        _load(reader, folder, names)
+        .where(rf"NOT (c0 <=> '\r' AND coalesce({', '.join(read[1:])}) IS NULL)")
+        .selectExpr("source_file", "split", "monotonically_increasing_id() AS place", *cells)
     )
 
 
@@ -119,15 +129,12 @@ def _join_lines(lines: DataFrame, width: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("split", "line", "place", "value"))).alias("parts"))
         .selectExpr("source_file", "parts[0].split", "parts[0].place", r"array_join(parts.value, '\n')")
     )
-    positions = [f"c{index}" for index in range(width)]
-    parsed = F.from_csv("value", ", ".join(f"{name} string" for name in positions), CSV_DIALECT)
-    has_quotes = F.col("value").contains('"')
-    cells = F.when(has_quotes, F.array(*(f"parsed.{name}" for name in positions))).otherwise(F.split("value", ","))
+    # The parser is much slower on short records than on long ones, so all are padded.
+    padded = F.concat(F.expr(rf"IF(endswith(value, '\r'), {_without_cr('value')}, value)"), F.lit("," * width))
     return (
         lines.where(is_whole)
         .select("source_file", "split", "place", "value")
         .union(spanning)
-        .withColumn("value", F.expr(_without_cr("value")))
-        .withColumn("parsed", F.when(has_quotes, parsed))
-        .select("source_file", "split", "place", cells.alias("cells"))
+        .withColumn("cells", F.from_csv(padded, text_schema(positions(width)), CSV_DIALECT))
+        .select("source_file", "split", "place", "cells.*")
     )

@@ -20,8 +20,8 @@ def csv_lines(rows: DataFrame, file_name: Column, columns: Sequence[str], positi
     ``position`` is a number that orders the rows of a file.
     """
     text = F.to_csv(F.struct(*columns), _WRITER_OPTIONS)
-    files = rows.select(file_name.alias("file_name")).distinct()
-    return _lines(rows, file_name, position, text).union(_header_lines(files.withColumn("columns", text_array(columns))))
+    files = rows.select(file_name.alias("file_name")).distinct().withColumn("columns", text_array(columns))
+    return _lines(rows, file_name, position, text).union(_header_lines(files))
 
 
 def export_csv(rows: DataFrame, folder: str, file_name: Column, columns: Sequence[str], position: Column) -> None:

@@ -31,7 +31,8 @@ def start_shipment_load(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         landing, warehouses, carriers = read_tables(spark, data_dir, "landing_files", "dim_warehouse", "dim_carrier")
-        files = accepted_files(split_headers(landing), settings).selectExpr("file_name AS source_file", "true AS accepted")
+        files = accepted_files(split_headers(landing), settings)
+        files = files.selectExpr("file_name AS source_file", "true AS accepted")
         rows = join_lookup(batch, files, ["source_file"], "left", spread_by=["line_no"])
         reason = F.when(F.col("accepted"), F.col("verdict")).otherwise("file_not_accepted")
         rows = stage(assess_rows(rows, warehouses, carriers, settings).withColumn("reason", reason))

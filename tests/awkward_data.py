@@ -111,7 +111,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         + tuple(pick([None, 0, 0, 1, 1, 3, 9]) for _ in range(4))
         for run_id in range(1, 300, 3)
     ]
-    audit += [(300 + slip, name, None, stored[name] + slip, stored[name], 0, 0, 0) for slip, name in enumerate(old_files[2:4])]
+    for slip, name in enumerate(old_files[2:4]):
+        audit.append((300 + slip, name, None, stored[name] + slip, stored[name], 0, 0, 0))
 
     def versions(count: int, names: list[str], attributes: list[str]) -> list[tuple]:
         return [
@@ -161,7 +162,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "processed_files": [*((name, moment(), count) for name, count in stored.items()), ("gone.csv", None, None)],
         "dq_run_summary": audit,
         "shipment_quarantine": [
-            (pick([None, f"Q{draw.randrange(80)}"]), "old", raw_row(), pick([None, *old_files]), pick([None, moment(2)]))
+            (
+                pick([None, f"Q{draw.randrange(80)}"]),
+                "old",
+                raw_row(),
+                pick([None, *old_files]),
+                pick([None, moment(2)]),
+            )
             for _ in range(300)
         ],
     }

@@ -72,7 +72,8 @@ def test_standard_prices(spark):
 
 @pytest.mark.parametrize(("currency", "rate"), [("INR", 85.0), ("EUR", 98.0), ("USD", 1.0)])
 def test_every_cost_is_priced_as_in_floating_point(spark, currency, rate):
-    costs = spark.range(200_000).selectExpr("id", "string(id * 0.01) AS shipping_cost", f"'{currency}' AS currency_code")
+    costs = spark.range(200_000).selectExpr("id", "string(id * 0.01) AS shipping_cost")
+    costs = costs.withColumn("currency_code", F.lit(currency))
     cents = price_rows(costs).orderBy("id").selectExpr("bigint(freight_cost_usd * 100)").toArrow().column(0)
     surcharged = [(cost * Decimal("0.0108")).quantize(Decimal("0.01"), ROUND_HALF_UP) for cost in range(200_000)]
     assert np.array_equal(cents.to_numpy(), np.rint(np.array(surcharged, dtype=float) / rate * 100))
@@ -81,7 +82,8 @@ def test_every_cost_is_priced_as_in_floating_point(spark, currency, rate):
 def test_rates_fallback_and_surcharge_are_parameters(spark):
     pricing = Pricing({"GBP": Decimal("0.8"), "USD": Decimal(1)}, "GBP", "USD", fuel_surcharge=Decimal("0.1"))
     priced = price_rows(feed_of(spark, {}, {"currency_code": "INR"}), pricing)
-    assert rows_of(priced, "currency", "used_fallback", "freight_cost_usd") == [("GBP", False, 1375), ("INR", True, 1100)]
+    expected = [("GBP", False, 1375), ("INR", True, 1100)]
+    assert rows_of(priced, "currency", "used_fallback", "freight_cost_usd") == expected
 
 
 def test_rows_without_a_currency_column_are_in_the_default_currency(spark):

@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -120,7 +121,7 @@ def renamed_warehouse(spark):
 
 def test_the_version_of_the_day_is_found_under_any_name(spark, renamed_warehouse):
     keys = {date(2026, 6, 30): None, july(9): 2, july(10): 6, july(16): None, july(24): 7, july(25): 8, None: None}
-    rows = frame(spark, "warehouse string, date_key date", [(name, day) for name in ("Old Name", "New Name") for day in keys])
+    rows = frame(spark, "warehouse string, date_key date", product(["Old Name", "New Name"], keys))
     found = lookup_keys_as_of(rows, renamed_warehouse, WAREHOUSE).collect()
     assert len(found) == 2 * len(keys)
     assert all(row.warehouse_key == keys[row.date_key] for row in found)
@@ -131,7 +132,8 @@ def test_rekeying_changes_only_outdated_keys_and_then_finds_nothing(spark, tmp_p
     star["dim_warehouse"].replace(renamed_warehouse)
     star["fact_shipment"].append(facts_of(spark, *({"warehouse_key": 2, "date_key": july(day)} for day in (9, 10, 16))))
     assert rows_of(jobs.rekey_facts(star)) == [("F0002", 2, 6, 1, 1)]
-    expected = facts_of(spark, *({"warehouse_key": key, "date_key": july(day)} for key, day in ((2, 9), (6, 10), (2, 16))))
+    keys = {july(9): 2, july(10): 6, july(16): 2}
+    expected = facts_of(spark, *({"warehouse_key": key, "date_key": day} for day, key in keys.items()))
     assert rows_of(star["fact_shipment"].read()) == rows_of(expected)
     assert jobs.rekey_facts(star).count() == 0
 

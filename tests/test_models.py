@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -82,17 +83,17 @@ def test_predictions_without_anything_to_learn(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
-    daily = "SELECT warehouse_id, date_key, count(*) FROM fact_shipment JOIN dim_warehouse USING (warehouse_key) GROUP BY ALL"
-    counts = {(warehouse, day): count for warehouse, day, count in zip(*run_sql(sample_dir, daily).to_pydict().values())}
+    keyed = run_sql(sample_dir, "SELECT * FROM fact_shipment JOIN dim_warehouse USING (warehouse_key)")
+    counts = Counter((row["warehouse_id"], row["date_key"]) for row in keyed.to_pylist())
     forecast = queries.forecast_warehouse_volume(spark, sample_dir).collect()
     assert len(forecast) == 28 * len({warehouse for warehouse, day in counts if day and day <= CUT_OFF})
     model_error = baseline_error = 0
     for warehouse, day, expected, actual in forecast:
         assert expected >= 0
-        assert actual == counts.get((warehouse, day), 0)
+        assert actual == counts[warehouse, day]
         last_week = CUT_OFF - timedelta(days=(CUT_OFF - day).days % 7)
         model_error += (expected - actual) ** 2
-        baseline_error += (counts.get((warehouse, last_week), 0) - actual) ** 2
+        baseline_error += (counts[warehouse, last_week] - actual) ** 2
     assert model_error < baseline_error
 
 
@@ -119,7 +120,8 @@ def test_segments_are_tight(spark, data_root, scale):
 def test_equal_customers_share_a_segment(spark):
     twins = {"customer_id": "a", "weight_kg": None}, {"customer_id": "b", "weight_kg": Decimal(-3)}
     assert rows_of(segment_customers(facts_of(spark, *twins))) == [("a", 1, 0, 0, 0), ("b", 1, 0, 0, 0)]
-    first, second, third = rows_of(segment_customers(facts_of(spark, *twins, {"customer_id": "c"}, {"customer_id": None})))
+    facts = facts_of(spark, *twins, {"customer_id": "c"}, {"customer_id": None})
+    first, second, third = rows_of(segment_customers(facts))
     assert first[-1] == second[-1] != third[-1]
 
 
@@ -136,14 +138,17 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
     ]
     planted = [
         {"shipment_id": "dear", "destination_code": "Near", "freight_cost_usd": Decimal(100)},
-        {"shipment_id": "heavy", "destination_code": "Far", "freight_cost_usd": Decimal(100), "weight_kg": Decimal(900)},
+        {"shipment_id": "heavy", "destination_code": "Near", "weight_kg": Decimal(900)},
+        {"shipment_id": "refund", "destination_code": "Far", "freight_cost_usd": Decimal(-100)},
         {"shipment_id": "stray", "destination_code": "Elsewhere", "freight_cost_usd": Decimal(32)},
         {"destination_code": "Far", "freight_cost_usd": None, "weight_kg": None, "carrier_key": None},
     ]
     scored = score_anomalies(facts_of(spark, *ordinary, *planted), *dimensions(spark)).collect()
-    assert {row.shipment_id: row.main_reason for row in scored[:3]} == {"dear": "cost", "heavy": "weight", "stray": "route"}
-    assert len(scored) == 604
-    assert all(0 <= row.anomaly_score < 3 for row in scored[3:])
+    reasons = {row.shipment_id: row.main_reason for row in scored[:3]}
+    assert reasons == {"dear": "cost", "heavy": "weight", "stray": "route"}
+    assert (scored[3].shipment_id, scored[3].main_reason) == ("refund", "credit")
+    assert len(scored) == len(ordinary) + len(planted)
+    assert all(0 <= row.anomaly_score < 3 for row in scored[4:])
 
 
 @pytest.mark.parametrize(

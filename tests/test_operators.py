@@ -40,7 +40,9 @@ def test_mark_repeats_spreads_a_hot_group_over_tasks(skewed, as_if_huge):
     assert largest_partition_share(marked) < 0.25
 
 
-@pytest.mark.parametrize(("how", "count"), [("inner", 10_001), ("left", 20_000), ("left_semi", 10_001), ("left_anti", 9999)])
+@pytest.mark.parametrize(
+    ("how", "count"), [("inner", 10_001), ("left", 20_000), ("left_semi", 10_001), ("left_anti", 9999)]
+)
 def test_lookup_join_gives_the_same_rows_when_it_cannot_broadcast(spark, skewed, request, how, count):
     lookup = frame(spark, "key long, label string", [(None, "hot"), (1, "one"), (2, "unused")])
     broadcast = rows_of(joins.join_lookup(skewed, lookup, ["key"], how, spread_by=["id"]))
@@ -81,7 +83,8 @@ def test_percentiles_are_exact(spark, bucket_width):
     counts = with_cumulative_counts(rows.groupBy("size", "value").count(), ["size"], "value", bucket_width)
     found = counts.groupBy("size").agg(*(percentile_of("value", percent).alias(str(percent)) for percent in (50, 95)))
     assert rows_of(found) == [
-        (size, *(values[math.ceil(size * percent / 100) - 1] for percent in (50, 95))) for size, values in groups.items()
+        (size, *(values[math.ceil(size * percent / 100) - 1] for percent in (50, 95)))
+        for size, values in groups.items()
     ]
 
 

@@ -50,7 +50,8 @@ def test_a_made_up_feed_has_the_standard_shape(spark, sample_dir):
 def test_the_seed_decides_the_rows(spark):
     cities = frame(spark, "city string", [("Aton",), ("Beeton",), (None,)])
     first, again, other = (
-        rows_of(generate_shipments(*dimensions(spark), cities, days=2, rows_per_day=20, seed=seed)) for seed in (1, 1, 2)
+        rows_of(generate_shipments(*dimensions(spark), cities, days=2, rows_per_day=20, seed=seed))
+        for seed in (1, 1, 2)
     )
     assert first == again != other
     with pytest.raises(ValueError, match="two cities"):
@@ -58,7 +59,8 @@ def test_the_seed_decides_the_rows(spark):
 
 
 def test_fifteen_damaged_days_from_bootstrap_to_reports(spark, tmp_path):
-    star, masters, sound, landing, reports = (tmp_path / name for name in ("star", "masters", "sound", "landing", "reports"))
+    masters, sound, landing = tmp_path / "masters", tmp_path / "sound", tmp_path / "landing"
+    star, reports = tmp_path / "star", tmp_path / "reports"
     masters.mkdir()
     header = "warehouse_id,warehouse_name,region,valid_from,is_current\n"
     (masters / "warehouse_master.csv").write_text(f"{header}W1,Depot,North,2026-07-01,True\n")

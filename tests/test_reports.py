@@ -41,7 +41,9 @@ def test_distinct_customers_are_close_at_every_level(spark, data_dir):
 
 def test_sketches_stay_close_for_many_customers(spark):
     facts = spark.range(400_000).selectExpr(
-        "1L AS warehouse_key", "date_add(DATE '2026-01-01', int(id % 59)) AS date_key", "string(id DIV 2) AS customer_id"
+        "1L AS warehouse_key",
+        "date_add(DATE '2026-01-01', int(id % 59)) AS date_key",
+        "string(id DIV 2) AS customer_id",
     )
     estimates = customers.distinct_customers(customers.customer_sketches(facts, dimensions(spark)[0]))
     assert estimates.where("rollup_level = 'total'").first().approx_customers == pytest.approx(200_000, rel=0.03)

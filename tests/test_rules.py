@@ -61,7 +61,8 @@ def test_validating_a_folder_counts_each_rule_and_keeps_the_rows(spark, tmp_path
 
 def test_quarantined_rows_load_once_their_carrier_is_known(spark, tmp_path):
     star, landing = seeded_star(spark, tmp_path / "star"), str(tmp_path / "landing")
-    feed = feed_of(spark, {"carrier": "Newcomer", "remarks": "N/A"}, {"carrier": "Newcomer", "warehouse": "Nowhere"}, {})
+    newcomers = {"carrier": "Newcomer", "remarks": "N/A"}, {"carrier": "Newcomer", "warehouse": "Nowhere"}
+    feed = feed_of(spark, *newcomers, {})
     tagged = tag_verdicts(feed, *star.dimensions())
     for _ in range(2):
         jobs.store_quarantine(star, tagged, headers_of(spark, "shipments_a.csv"), RUN_TIME)

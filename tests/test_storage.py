@@ -90,3 +90,14 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
     assert outer.count() == 3
+
+
+def test_a_kept_result_lives_until_the_enclosing_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        with scratch_scope(spark) as scope:
+            kept = scope.keep(stage(stage(spark.range(3))).where("id > 0"))
+        assert len(set(shared.iterdir()) - before) == 1
+        assert kept.count() == 2
+    assert set(shared.iterdir()) == before

@@ -55,7 +55,7 @@ def test_an_earlier_line_that_arrives_later_displaces_the_counted_copy(spark, tm
 
 def test_a_late_fact_corrects_its_old_month(spark, tmp_path):
     warehouses, _ = dimensions(spark)
-    stream = Stream(spark, tmp_path, lambda facts, output: views.start_warehouse_monthly_cost(facts, warehouses, output))
+    stream = Stream(spark, tmp_path, lambda rows, output: views.start_warehouse_monthly_cost(rows, warehouses, output))
     stream.deliver(facts_of(spark, {}, {"date_key": None, "freight_cost_usd": None}, {"warehouse_key": 99}))
     stream.deliver(facts_of(spark, {"shipment_id": "late", "exception_flag": True}))
     assert stream.table("report") == [
