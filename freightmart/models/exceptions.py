@@ -45,7 +45,7 @@ def predict_exceptions(
         penalty = 1 / (_PRIOR_SPREAD**2 * shipments)
         regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
         scored = regression.fit(hasher.transform(counts)).transform(hasher.transform(scored))
-        probability = vector_to_array("probability")[1]
+        probability = F.round(vector_to_array("probability")[1], 6)
     else:
         # With one outcome or none there is nothing to tell apart, so all get the same smoothed share.
         probability = F.lit(((exceptions or 0) + 1) / ((shipments or 0) + 2))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightmart.reports.warehouses import daily_totals
+from freightmart.sources.scratch import stage
 
 # A week weighs this much of the week after it, which halves its weight about every three weeks.
 _WEEKLY_DECAY = 0.8
@@ -20,7 +21,7 @@ def forecast_volume(facts: DataFrame, warehouses: DataFrame, cut_off: date, days
     The forecast is an exponentially smoothed weekly level, shared out over the weekdays. A small warehouse
     borrows most of its weekday pattern from the whole network. Facts after the cut-off play no part in it.
     """
-    daily = daily_totals(facts, warehouses)
+    daily = stage(daily_totals(facts, warehouses))
     weeks_ago = F.floor(F.datediff(F.lit(cut_off), "date_key") / 7)
     weekday = F.col("weekday")
     weighted = F.when(F.weekday("date_key") == weekday, F.col("total_shipments") * F.pow(_WEEKLY_DECAY, weeks_ago))
@@ -39,7 +40,7 @@ def forecast_volume(facts: DataFrame, warehouses: DataFrame, cut_off: date, days
     level = own_total * (1 - _WEEKLY_DECAY) / (1 - F.pow(_WEEKLY_DECAY, "weeks"))
     horizon = F.sequence(F.date_add(F.lit(cut_off), 1), F.date_add(F.lit(cut_off), days))
     return (
-        history.withColumn("forecast_shipments", level * share)
+        history.withColumn("forecast_shipments", F.round(level * share, 4))
         .withColumn("date_key", F.explode(horizon))
         .where(F.weekday("date_key") == weekday)
         .join(daily.where(F.col("date_key") > cut_off), ["warehouse_id", "date_key"], "left")

@@ -6,6 +6,7 @@ row per shuffle partition, whatever the size of the table. ``order`` must have n
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,5 +54,6 @@ def _before_each_range(ranges: DataFrame, *aggregates: Column) -> list[Column]:
     offsets = []
     for index in range(len(aggregates)):
         earlier = [totals[range_id][index] if range_id in totals else 0 for range_id in range(max(totals, default=0))]
-        offsets.append(F.expr(f"array({', '.join(map(str, accumulate(earlier, initial=0)))})[_range]"))
+        literals = ", ".join(f"{Decimal(before):f}" for before in accumulate(earlier, initial=0))
+        offsets.append(F.expr(f"array({literals})[_range]"))
     return offsets

@@ -9,6 +9,7 @@ from freightmart.functions.dates import month_of
 from freightmart.functions.ratios import ratio, share_percentage
 from freightmart.operators.quantiles import percentile_of, with_cumulative_counts
 from freightmart.reports.totals import add_up, dated, exception_rate, fact_totals
+from freightmart.sources.scratch import stage
 
 # A bucket of this many dollars holds at most 100,000 different costs.
 _COST_BUCKET_USD = 1000
@@ -26,15 +27,22 @@ def scorecard(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     rows = star_join(dated(facts), carriers, CARRIER).withColumn("month", month_of())
     cost, weight = F.col("freight_cost_usd"), F.col("weight_kg")
     is_weighed = cost.isNotNull() & (weight > 0)
-    totals = rows.groupBy(*keys).agg(
-        F.count("*").alias("total_shipments"),
-        F.count_if("exception_flag").alias("exception_count"),
-        ratio(F.sum(F.when(is_weighed, cost)), F.sum(F.when(is_weighed, weight))).alias("usd_per_kg"),
+    by_cost = stage(
+        rows.groupBy(*keys, cost).agg(
+            F.count("*").alias("count"),
+            F.count_if("exception_flag").alias("exceptions"),
+            F.sum(F.when(is_weighed, cost)).alias("weighed_usd"),
+            F.sum(F.when(is_weighed, weight)).alias("weighed_kg"),
+        )
+    )
+    totals = by_cost.groupBy(*keys).agg(
+        F.sum("count").alias("total_shipments"),
+        F.sum("exceptions").alias("exception_count"),
+        ratio(F.sum("weighed_usd"), F.sum("weighed_kg")).alias("usd_per_kg"),
     )
     reach = rows.groupBy(*keys).agg(F.count_distinct("customer_id").alias("customers"))
-    costs = rows.where(cost.isNotNull()).groupBy(*keys, "freight_cost_usd").count()
     medians = (
-        with_cumulative_counts(costs, keys, "freight_cost_usd", _COST_BUCKET_USD)
+        with_cumulative_counts(by_cost.where(cost.isNotNull()), keys, "freight_cost_usd", _COST_BUCKET_USD)
         .groupBy(*keys)
         .agg(percentile_of("freight_cost_usd", 50).alias("median_cost_usd"))
     )

@@ -25,9 +25,9 @@ def spend_ranking(facts: DataFrame) -> DataFrame:
     ranked = with_running_total(
         customers, [F.desc("spend_usd"), "customer_id"], "spend_usd", number="spend_rank", total="running_spend_usd"
     )
-    running = F.col("running_spend_usd")
+    running, everyone = F.col("running_spend_usd"), ranked.agg(F.sum("spend_usd")).scalar()
     return ranked.withColumns(
-        {"running_spend_usd": running.cast(MONEY_TOTAL), "running_share": ratio(running, billed.agg(spend).scalar())}
+        {"running_spend_usd": running.cast(MONEY_TOTAL), "running_share": ratio(running, everyone)}
     )
 
 

@@ -13,7 +13,12 @@ MONEY_TOTAL = "decimal(22,2)"
 
 
 def fact_totals(facts: DataFrame, *keys: str | Column) -> DataFrame:
-    """Shipments, exceptions and USD cost per group. The cost is null if no fact of the group has one."""
+    """Shipments, exceptions and USD cost per group. The cost is null if no fact of the group has one.
+
+    ``facts`` may itself be such totals by finer keys, so that several reports can share one scan.
+    """
+    if "total_shipments" in facts.columns:
+        return add_up(facts.groupBy(*keys))
     return facts.groupBy(*keys).agg(
         F.count("*").alias("total_shipments"),
         F.count_if("exception_flag").alias("exception_count"),

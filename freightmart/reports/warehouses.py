@@ -9,12 +9,13 @@ from freightmart.functions.dates import in_calendar, is_weekend, month_of, weekd
 from freightmart.functions.ratios import growth_percentage, ratio
 from freightmart.reports.totals import add_up, dated, fact_totals
 from freightmart.settings import STANDARD_CALENDAR, Calendar
+from freightmart.sources.scratch import stage
 
 
 def daily_totals(facts: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Fact totals per ``warehouse_id`` and ``date_key``, for the days that have facts."""
+    """Shipments and exceptions per ``warehouse_id`` and ``date_key``, for the days that have facts."""
     totals = star_join(fact_totals(dated(facts), "warehouse_key", "date_key"), warehouses, WAREHOUSE)
-    return add_up(totals.groupBy("warehouse_id", "date_key"))
+    return add_up(totals.groupBy("warehouse_id", "date_key")).drop("total_freight_cost_usd")
 
 
 def region_cost_rollup(facts: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def silent_days(facts: DataFrame, warehouses: DataFrame, calendar: Calendar = ST
 
 def weekday_profile(facts: DataFrame, warehouses: DataFrame, calendar: Calendar = STANDARD_CALENDAR) -> DataFrame:
     """Each warehouse's mean volume per weekday over the network's whole period, counting empty days too."""
-    daily = daily_totals(facts.where(in_calendar(calendar)), warehouses)
+    daily = stage(daily_totals(facts.where(in_calendar(calendar)), warehouses))
     period = daily.agg(F.struct(F.min("date_key").alias("first"), F.max("date_key").alias("last"))).scalar()
     weekday = F.col("weekday")
     days_until_weekday = F.pmod(weekday - F.weekday("period.first"), F.lit(7))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.text import sql_strings
 from freightmart.operators.joins import join_lookup
-from freightmart.sources.filesystem import escape_glob
+from freightmart.sources.filesystem import FileSystem, escape_glob
 from freightmart.sources.scratch import stage
 
 _NEVER_SPLIT_BYTES = 32 * 1024 * 1024
@@ -23,9 +23,10 @@ _ALWAYS_SPLIT_BYTES = 1024 * 1024 * 1024
 
 CSV_DIALECT = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
-# Spark reports file names in URI encoding, where a plus sign stands for itself.
-FILE_NAME = """IF(contains(_metadata.file_name, '%'),
-    url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"""
+# Spark reports names and paths in URI encoding, where a plus sign stands for itself.
+_DECODED = "IF(contains({0}, '%'), url_decode(replace({0}, '+', '%2B')), {0})"
+FILE_NAME = _DECODED.format("_metadata.file_name")
+_FILE_PATH = _DECODED.format("_metadata.file_path")
 
 _ENDS_IN_QUOTED_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
@@ -47,6 +48,7 @@ def scan_records(
     ``place`` counts up without gaps within a split. The first ``width`` cells are kept.
     By default a file counts as large if it is more than twice one core's share of the work.
     """
+    folder = FileSystem(spark, folder).qualify(folder)
     if split_above_bytes is None:
         fair_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
         split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
@@ -61,9 +63,11 @@ def scan_records(
 
 def _load(reader: DataFrameReader, folder: str, names: Collection[str]) -> DataFrame:
     """Scan just the named files. Spark applies a filter on file metadata to the listing, before any read."""
-    chosen = f"{FILE_NAME} IN ({sql_strings(sorted(names))})" if names else "false"
+    paths = sql_strings(f"{folder}/{name}" for name in sorted(names))
+    # Without recursion, a subfolder named like ``year=2026`` would be taken for a partition and hide these files.
+    files = reader.option("recursiveFileLookup", "true").load(escape_glob(folder))
     origin = f"{FILE_NAME} AS source_file", "_metadata.file_block_start AS split"
-    return reader.load(escape_glob(str(folder))).where(chosen).selectExpr(*origin, "*")
+    return files.where(f"{_FILE_PATH} IN ({paths})" if names else "false").selectExpr(*origin, "*")
 
 
 def _without_cr(text: str) -> str:

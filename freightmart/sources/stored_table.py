@@ -41,7 +41,7 @@ class StoredTable:
         self._files = FileSystem(spark, location)
         self._view = view
         self.location = self._files.qualify(location)
-        self.schema = schema or StructType.fromJson(self._existing().schema)
+        self.schema = schema.toNullable() if schema else StructType.fromJson(self._existing().schema)
 
     def create(self, adopt: Sequence[str] = ()) -> "StoredTable":
         """Create the table if it is absent, starting from the Parquet paths in ``adopt``, which stay as they are."""

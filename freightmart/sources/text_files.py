@@ -5,6 +5,7 @@ import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.sources.filesystem import FileSystem
-from freightmart.sources.scratch import new_scratch_path, scratch_scope
 
 _ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -25,38 +25,39 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     in parallel. Executors then chain each file's pieces as plain bytes and give the result its name in one
     rename, which replaces an earlier file of that name. Other files in the folder are left alone.
 
-    Every task attempt writes under names of its own, so a lost or repeated task does no harm.
+    Every task attempt writes under names of its own in a hidden work folder, so a lost or repeated task does
+    no harm.
     """
     spark = lines.sparkSession
-    target = FileSystem(spark, folder)
-    target.make_folder(folder)
-    with scratch_scope(spark):
-        workshop = new_scratch_path(spark, "pieces")
-        scratch = FileSystem(spark, workshop)
-        scratch.make_folder(workshop)
-        pieces_at, files_at = _arrow_location(scratch.qualify(workshop)), _arrow_location(target.qualify(folder))
+    files = FileSystem(spark, folder)
+    work_folder = f"{files.qualify(folder)}/_pieces-{uuid.uuid4().hex}"
+    files.make_folder(work_folder)
+    try:
+        location = _arrow_location(work_folder)
         (
             lines.repartitionByRange("file_name", "position")
             .sortWithinPartitions("file_name", "position")
-            .mapInArrow(_piece_writer(*pieces_at), "file_name string, position long, piece string")
+            .mapInArrow(_piece_writer(*location), "file_name string, position long, piece string")
             # The rows are tiny but stand for much work, so they must not be merged into few tasks.
             .repartition(spark.sparkContext.defaultParallelism, "file_name")
             .groupBy("file_name")
             .agg(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"].alias("pieces"))
-            .mapInArrow(_file_assembler(*pieces_at, *files_at), "file_name string")
+            .mapInArrow(_file_assembler(*location), "file_name string")
             .write.format("noop")
             .mode("append")
             .save()
         )
+    finally:
+        files.remove_folder(work_folder)
 
 
 def _arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     if path.startswith("file:"):
         return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
+    return arrow_fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))
 
 
-def _piece_writer(files: arrow_fs.FileSystem, folder: str) -> _ArrowTask:
+def _piece_writer(files: arrow_fs.FileSystem, work_folder: str) -> _ArrowTask:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             encoded = pc.run_end_encode(batch["file_name"])
@@ -68,8 +69,8 @@ def _piece_writer(files: arrow_fs.FileSystem, folder: str) -> _ArrowTask:
         for name, parts in groupby(runs(batches), key=lambda run: run[0]):
             if name in (None, "", ".", "..") or "/" in name:
                 raise ValueError(f"{name!r} is not a plain file name")
-            piece = uuid.uuid4().hex
-            with files.open_output_stream(f"{folder}/{piece}") as stream:
+            piece = f"{work_folder}/{uuid.uuid4().hex}"
+            with files.open_output_stream(piece) as stream:
                 for _, part in parts:
                     stream.write("".join(part["text"].to_numpy(zero_copy_only=False)).encode())
                     position = part["position"][0].as_py()
@@ -78,16 +79,16 @@ def _piece_writer(files: arrow_fs.FileSystem, folder: str) -> _ArrowTask:
     return write_pieces
 
 
-def _file_assembler(
-    piece_files: arrow_fs.FileSystem, piece_folder: str, files: arrow_fs.FileSystem, folder: str
-) -> _ArrowTask:
+def _file_assembler(files: arrow_fs.FileSystem, work_folder: str) -> _ArrowTask:
+    folder = work_folder.rpartition("/")[0]
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+                draft = f"{work_folder}/{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
                     for piece in file["pieces"]:
-                        with piece_files.open_input_stream(f"{piece_folder}/{piece}") as source:
+                        with files.open_input_stream(piece) as source:
                             shutil.copyfileobj(source, stream)
                 files.move(draft, f"{folder}/{file['file_name']}")
             yield batch.select(["file_name"])

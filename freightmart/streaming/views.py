@@ -131,4 +131,4 @@ def start_carrier_versions(master: DataFrame, output_dir: str, interval: str | N
 
 
 def _table_for(rows: DataFrame, location: str) -> StoredTable:
-    return StoredTable(rows.sparkSession, location, rows.schema.toNullable())
+    return StoredTable(rows.sparkSession, location, rows.schema)

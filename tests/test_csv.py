@@ -87,6 +87,8 @@ def test_files_left_out_of_the_listing_are_not_opened(spark, tmp_path):
     (tmp_path / "wanted.csv").write_text("a\n1\n")
     # Not really compressed, so opening it would fail.
     (tmp_path / "broken.csv.gz").write_text("a\n2\n")
+    (tmp_path / "year=2025").mkdir()
+    (tmp_path / "year=2025/wanted.csv").write_text("a\n3\n")
     listing = list_folder(spark, str(tmp_path)).where("file_name = 'wanted.csv'")
     assert rows_of(read_csv_files(listing, str(tmp_path), StructType.fromDDL(RECORDS)).records, "a") == [("1",)]
 
