@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from freightmart.functions.text import sql_strings
 from freightmart.sources.filesystem import escape_glob
 
 
@@ -14,6 +15,10 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {sql_strings([location])}")
+
+
 def point_view_at(spark: SparkSession, view: str, schema: StructType, paths: Sequence[str]) -> None:
     """Create or replace a typed view over Parquet paths that lie on one file system."""
     columns = ", ".join(
@@ -26,6 +31,8 @@ def point_view_at(spark: SparkSession, view: str, schema: StructType, paths: Seq
 
 
 def _one_pattern(paths: Sequence[str]) -> str:
+    if len(paths) == 1:
+        return escape_glob(paths[0])
     parent = posixpath.commonprefix(list(paths)).rpartition("/")[0]
     choices = ",".join(escape_glob(path.removeprefix(f"{parent}/")).replace(",", r"\,") for path in paths)
     return f"{escape_glob(parent)}/{{{choices}}}"

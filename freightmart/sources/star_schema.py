@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightmart.functions.text import sql_strings
 from freightmart.schemas import STAR_TABLES
-from freightmart.sources.catalog import quote_name
+from freightmart.sources.catalog import create_namespace, quote_name
 from freightmart.sources.dataset import table_path
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.scratch import new_scratch_path
@@ -14,13 +13,15 @@ from freightmart.sources.stored_table import StoredTable
 class StarSchema:
     """The tables under ``location``, by name: ``star["fact_shipment"].read()``.
 
-    With a ``namespace`` they can also be queried in SQL as ``<namespace>.<table>``.
+    With a ``namespace``, which is created if absent, they can also be queried in SQL as ``<namespace>.<table>``.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
         self.spark = spark
         self.location = FileSystem(spark, location).qualify(location)
         self.namespace = namespace
+        if namespace:
+            create_namespace(spark, namespace, self.location)
 
     def __getitem__(self, name: str) -> StoredTable:
         view = f"{quote_name(self.namespace)}.{name}" if self.namespace else None
@@ -34,8 +35,6 @@ class StarSchema:
 def create_star_schema(spark: SparkSession, location: str, namespace: str | None = None) -> StarSchema:
     """Create the namespace and those of the eight tables that are absent."""
     star = StarSchema(spark, location, namespace)
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {sql_strings([star.location])}")
     for name in STAR_TABLES:
         star[name].create()
     return star

@@ -125,6 +125,8 @@ class StoredTable:
         return [path for path in paths if path not in broken_up] + sorted(siblings)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._spark.createDataFrame([], self.schema).limit(0)
         return self._spark.read.schema(self.schema).parquet(*map(escape_glob, paths))
 
     def _write(self, rows: DataFrame) -> str:

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightmart.sources.scratch import new_scratch_path, scratch_scope, stage
+from freightmart.sources.star_schema import StarSchema, create_star_schema
 from freightmart.sources.stored_table import StoredTable
-from tests.builders import frame, rows_of
+from tests.builders import facts_of, frame, rows_of
 
 COLUMNS = "key long, label string"
 
@@ -80,6 +81,12 @@ def test_a_view_follows_the_table(spark, table):
     assert rows_of(spark.sql("SELECT * FROM followed")) == [(1, "a"), (2, "new"), (3, None)]
 
 
+def test_a_star_schema_can_be_written_under_a_namespace_that_the_catalog_lacks(spark, tmp_path):
+    star = StarSchema(spark, create_star_schema(spark, str(tmp_path)).location, "reopened")
+    star["fact_shipment"].append(facts_of(spark, {}))
+    assert spark.table("reopened.fact_shipment").count() == 1
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(new_scratch_path(spark, "probe")).parent == shared
