@@ -1,15 +1,20 @@
-"""Jobs that write the dimension tables. Running one again changes nothing."""
+"""Jobs that write the dimension tables. Running one again changes nothing.
+
+The master records that the latest job left out are kept beside their dimension, in ``<dimension>_left_out``.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from freightmart.concurrency import run_together
 from freightmart.dimensions import masters, static, versions
-from freightmart.dimensions.kinds import CARRIER, WAREHOUSE, Dimension
+from freightmart.dimensions.kinds import CARRIER, Dimension
 from freightmart.dimensions.lookups import outdated_facts
 from freightmart.settings import Calendar
-from freightmart.sources.scratch import stage
+from freightmart.sources.scratch import scratch_scope, stage
 from freightmart.sources.star_schema import StarSchema
+from freightmart.sources.stored_table import write_table
 
 
 def load_dimension(star: StarSchema, master_dir: str, kind: Dimension) -> DataFrame:
@@ -52,7 +57,7 @@ def extend_dim_date(star: StarSchema, pad_names: bool = False) -> None:
 def rekey_facts(star: StarSchema) -> DataFrame:
     """Point stored facts at the versions valid on their dates. Returns the old and new keys of those changed."""
     table = star["fact_shipment"]
-    corrected = stage(outdated_facts(table.read(), star[WAREHOUSE.table].read(), star[CARRIER.table].read()))
+    corrected = stage(outdated_facts(table.read(), *star.dimensions()))
     table.upsert(corrected, ["shipment_id"])
     return corrected.selectExpr(
         "shipment_id",
@@ -72,6 +77,11 @@ def _update(
 ) -> DataFrame:
     table = star[kind.table]
     stored = table.read()
-    reviewed = stage(review(records, stored, kind))
-    table.replace(merge(stored, versions.accepted(reviewed), kind))
-    return versions.left_out(reviewed)
+    with scratch_scope(star.spark):
+        reviewed = stage(review(records, stored, kind))
+        left_out, _ = run_together(
+            star.spark,
+            lambda: write_table(versions.left_out(reviewed), f"{table.location}_left_out"),
+            lambda: table.replace(merge(stored, versions.accepted(reviewed), kind)),
+        )
+    return left_out

@@ -1,18 +1,18 @@
 """Finding the dimension version that a shipment belongs to.
 
-Every lookup is derived from one dimension table without joining it to itself, so Spark knows from the
-table's size that it can be broadcast, and the shipments are not shuffled.
+Dimensions pass the size check for a broadcast by a wide margin, so no lookup shuffles the shipments.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE, Dimension
+from freightmart.operators.joins import broadcast_if_small
 
 
 def star_join(facts: DataFrame, versions: DataFrame, kind: Dimension, how: str = "inner") -> DataFrame:
     """Add the id, name and attribute of the keyed version, current or not. By default, unknown keys drop out."""
-    return facts.join(versions.select(kind.key, kind.id, *kind.tracked), kind.key, how)
+    return facts.join(broadcast_if_small(versions.select(kind.key, kind.id, *kind.tracked)), kind.key, how)
 
 
 def lookup_keys(rows: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def lookup_keys(rows: DataFrame, warehouses: DataFrame, carriers: DataFrame) ->
     columns = rows.columns
     for kind, versions in (WAREHOUSE, warehouses), (CARRIER, carriers):
         keys = versions.groupBy(F.col(kind.name).alias(kind.entity)).agg(F.max(kind.key).alias(kind.key))
-        rows = rows.join(keys, kind.entity, "left")
+        rows = rows.join(broadcast_if_small(keys), kind.entity, "left")
     return rows.select(*columns, WAREHOUSE.key, CARRIER.key)
 
 
@@ -31,7 +31,7 @@ def lookup_keys_as_of(rows: DataFrame, versions: DataFrame, kind: Dimension, day
     version after the rename.
     """
     ids = versions.groupBy(F.col(kind.name).alias(kind.entity)).agg(F.max_by(kind.id, kind.key).alias(kind.id))
-    return _version_on_day(rows.join(ids, kind.entity, "left"), versions, kind, day)
+    return _version_on_day(rows.join(broadcast_if_small(ids), kind.entity, "left"), versions, kind, day)
 
 
 def follow_keys_as_of(facts: DataFrame, versions: DataFrame, kind: Dimension) -> DataFrame:
@@ -39,7 +39,7 @@ def follow_keys_as_of(facts: DataFrame, versions: DataFrame, kind: Dimension) ->
 
     The stored key stays as ``old_<key>``, and the version's attribute is added.
     """
-    identified = facts.join(versions.select(kind.key, kind.id), kind.key, "left")
+    identified = facts.join(broadcast_if_small(versions.select(kind.key, kind.id)), kind.key, "left")
     return _version_on_day(identified.withColumnRenamed(kind.key, f"old_{kind.key}"), versions, kind, "date_key")
 
 
@@ -55,7 +55,8 @@ def outdated_facts(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame)
 
 def _version_on_day(rows: DataFrame, versions: DataFrame, kind: Dimension, day: str) -> DataFrame:
     in_span = (F.col(day) >= F.col("_start")) & (F.col("_next_start").isNull() | (F.col(day) < F.col("_next_start")))
-    joined = rows.join(_timeline(versions, kind), (F.col(kind.id) == F.col("_id")) & in_span, "left")
+    spans = broadcast_if_small(_timeline(versions, kind))
+    joined = rows.join(spans, (F.col(kind.id) == F.col("_id")) & in_span, "left")
     return joined.drop(kind.id, "_id", "_start", "_next_start")
 
 

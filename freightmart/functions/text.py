@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped too, because Spark would substitute ``${name}`` even inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def sql_strings(values: Iterable[str]) -> str:
     """The values as comma-separated SQL literals, so that a long list reaches Spark in one call."""
-    return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return ", ".join(f"'{value.translate(_ESCAPES)}'" for value in values)
 
 
 def text_array(values: Iterable[str]) -> Column:

@@ -43,7 +43,7 @@ def predict_exceptions(
     if shipments and 0 < exceptions < shipments:
         hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
         penalty = 1 / (_PRIOR_SPREAD**2 * shipments)
-        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
+        regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=25)
         scored = regression.fit(hasher.transform(counts)).transform(hasher.transform(scored))
         probability = F.round(vector_to_array("probability")[1], 6)
     else:

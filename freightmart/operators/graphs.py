@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import join_lookup
-from freightmart.sources.scratch import stage_and_measure
+from freightmart.sources.scratch import stage, stage_and_measure
 
 _MAX_HOPS = 2**22
 
@@ -25,6 +25,8 @@ def connected_components(edges: DataFrame, local_edges: int = 500_000) -> DataFr
     ends = F.col("node"), F.col("neighbour")
     links = _downward(_local_stars(_downward(edges, *ends), local_edges), *ends)
     while True:
+        links = stage(links)
+
         # Large star: each node hands its larger neighbours to the smallest node that it knows.
         both_ways = links.unionByName(links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
         is_star_edge = F.col("smallest") == F.least("node", "neighbour")

@@ -47,6 +47,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits. Otherwise its joins shuffle, and adaptive execution handles skew."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

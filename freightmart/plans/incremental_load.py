@@ -5,6 +5,7 @@ needs no loop over files. Whether a file is the first faulty one depends only on
 the ids of earlier files, so all pending files are assessed together and the stop is a minimum over names.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,8 +25,11 @@ from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
 from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.scratch import scratch_scope, stage, stage_and_measure
 from freightmart.sources.star_schema import StarSchema
+from freightmart.sources.stored_table import write_table
 
-_FAULTS = "source_file string, line_no long, column_name string, problem string, raw_value string"
+FAULTS_TABLE = "load_faults"
+
+_log = logging.getLogger(__name__)
 
 
 class LoadStopped(Exception):
@@ -37,7 +41,8 @@ class LoadResult:
     """What a load did.
 
     ``facts`` are the appended facts. ``files`` has the outcome of every file in the folder, and the audit
-    counts of the loaded ones. ``faults`` lists the cells that made ``failed_file`` stop the load.
+    counts of the loaded ones. ``faults`` lists the cells that made ``failed_file`` stop the load;
+    those of the latest stop are also kept in the table ``load_faults`` beside the star schema.
     """
 
     facts: DataFrame
@@ -70,7 +75,6 @@ def run_load(
     with scratch_scope(star.spark) as scope:
         result = _load_pending(listing, pending, landing_dir, star, run_time, settings)
         scope.keep(result.files)
-        scope.keep(result.faults)
     return result
 
 
@@ -90,9 +94,12 @@ def _load_pending(
     rows = stage(assess_rows(incoming.records, *star.dimensions(), settings))
     faults = _stopping_faults(rows, star["fact_shipment"].read(), settings.calendar)
     faults, failed_file = stage_and_measure(faults, F.min("source_file"))
-    if failed_file is not None:
+    if failed_file is None:
+        faults = _no_faults(star)
+    else:
         rows = rows.where(F.col("source_file") < failed_file)
-        faults = faults.where(F.col("source_file") == failed_file)
+        faults = write_table(faults.where(F.col("source_file") == failed_file), f"{star.location}/{FAULTS_TABLE}")
+        _log.warning("The load stops before %s; its faults are in %s/%s", failed_file, star.location, FAULTS_TABLE)
 
     is_loaded = F.col("outcome") == "loaded"
     outcomes = _outcomes(listing, incoming.headers, failed_file, settings)
@@ -104,8 +111,12 @@ def _load_pending(
 def _nothing_pending(listing: DataFrame, star: StarSchema, settings: LoadSettings) -> LoadResult:
     facts, audit = _no_commit(star)
     headers = listing.limit(0).withColumn("columns", text_array([]))
-    faults = star.spark.createDataFrame([], _FAULTS)
-    return LoadResult(facts, _with_counts(_outcomes(listing, headers, None, settings), audit), None, faults)
+    return LoadResult(facts, _with_counts(_outcomes(listing, headers, None, settings), audit), None, _no_faults(star))
+
+
+def _no_faults(star: StarSchema) -> DataFrame:
+    columns = "source_file string, line_no long, column_name string, problem string, raw_value string"
+    return star.spark.createDataFrame([], columns)
 
 
 def _no_commit(star: StarSchema) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from freightmart.dimensions.kinds import Dimension
 from freightmart.dimensions.masters import usable_records
 from freightmart.functions.cells import null_missing_cells
 from freightmart.functions.dates import local_time
+from freightmart.operators.joins import broadcast_if_small
 from freightmart.quality.rules import SHIPMENT_IN_FILE, UNKNOWN_MASTER
 from freightmart.schemas import FEED_CELLS, FEED_ORDER
 
@@ -50,8 +51,8 @@ def recheck_quarantine(quarantine: DataFrame, warehouse_names: DataFrame, carrie
         .withColumn("cells", F.when(F.size("cells") == 2, F.get("cells", 0)))
         .withColumns({name: F.col("cells")[name] for name in ("warehouse", "carrier")})
         .transform(null_missing_cells, ["warehouse", "carrier"])
-        .join(warehouse_names, F.col("warehouse") == F.col("warehouse_name"), "left")
-        .join(carrier_names, F.col("carrier") == F.col("carrier_name"), "left")
+        .join(broadcast_if_small(warehouse_names), F.col("warehouse") == F.col("warehouse_name"), "left")
+        .join(broadcast_if_small(carrier_names), F.col("carrier") == F.col("carrier_name"), "left")
         .withColumn("outcome", outcome)
         .drop("warehouse_name", "carrier_name")
     )

@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from freightmart.session import is_local
 from freightmart.sources.filesystem import FileSystem, escape_glob
 
+# Dictionary encoding nearly doubles the cost of a write, which short-lived data does not repay.
+# Small row groups let the next step divide the rows evenly, however uneven the tasks that wrote them.
+STAGING_OPTIONS = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 1024 * 1024}
+
 
 class ScratchScope:
     """The scratch folders made inside one ``scratch_scope`` block."""
@@ -62,8 +66,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = new_scratch_path(spark, "stage")
-    # Dictionary encoding nearly doubles the cost of a write, which short-lived data does not repay.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

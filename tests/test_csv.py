@@ -19,7 +19,7 @@ RECORDS = "source_file string, line_no long, a string, b string"
 # Made-up files, each odd in its own way.
 ODD_FILES = {
     "plain.csv": "a,b\n1,2\n3,4\n",
-    "reordered [+%20] 'é'.csv": "extra,b,a\r\nx,2,1\r\n\r\ny,4,3",
+    "reordered [+%20] 'é' ${spark.master}.csv": "extra,b,a\r\nx,2,1\r\n\r\ny,4,3",
     "byte_order_mark.csv": '\ufeff"a",b\n1,2\r\n',
     "blank_lines.csv": '\n\r\na,b\n\n1,2\n\r\n,\n \n""\n',
     "ragged.csv": "a,b\r\n1\r\n1,2,3\r\n1,\r\n" + "1," * 99 + "\r\n",
