@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.billing.pricing import currency_of, in_default_currency, in_usd, rate_of, surcharged
 from freightmart.feed import latest_shipments
 from freightmart.functions.cells import as_number
+from freightmart.operators.codegen import where_computed
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import join_lookup
 from freightmart.operators.numbering import with_row_number
@@ -82,19 +83,19 @@ def freight_tariff_audit(
 
     Only shipments billed in the default currency, with a usable weight, distance and cost, are checked.
     """
-    weight, distance, cost = map(as_number, ("weight_kg", "distance_km", "shipping_cost"))
-    return (
+    amounts = "weight_kg", "distance_km", "shipping_cost"
+    weight, distance, cost = map(F.col, amounts)
+    compared = (
         latest_shipments(feed)
-        .where(in_default_currency() & (weight >= 0) & (distance > 0) & (cost > 0))
-        .select(
-            "shipment_id",
-            "carrier",
-            cost.cast("decimal(22,2)").alias("billed_cost"),
-            list_price(weight, distance, tariff).cast("decimal(22,2)").alias("list_cost"),
-        )
+        .where(in_default_currency())
+        .withColumns({name: as_number(name) for name in amounts})
+        .withColumn("billed_cost", cost.cast("decimal(22,2)"))
+        .withColumn("list_cost", list_price(weight, distance, tariff).cast("decimal(22,2)"))
         .withColumn("difference", (F.col("billed_cost") - F.col("list_cost")).cast("decimal(22,2)"))
-        .where(F.abs("difference") > F.col("list_cost") * F.lit(allowed_deviation))
     )
+    deviates = F.abs("difference") > F.col("list_cost") * F.lit(allowed_deviation)
+    flagged = where_computed(compared, (weight >= 0) & (distance > 0) & (cost > 0) & deviates)
+    return flagged.select("shipment_id", "carrier", "billed_cost", "list_cost", "difference")
 
 
 def suspected_double_billing(facts: DataFrame, max_days_apart: int = 3) -> DataFrame:

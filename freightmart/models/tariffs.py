@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from freightmart.billing.pricing import in_default_currency
 from freightmart.feed import latest_shipments
 from freightmart.functions.cells import as_number
+from freightmart.operators.codegen import where_computed
 
 # Larger values are taken for typing errors.
 _CREDIBLE_UP_TO = {"weight_kg": 10_000, "distance_km": 10_000, "shipping_cost": 1_000_000}
@@ -25,8 +26,8 @@ def fit_tariffs(feed: DataFrame, min_shipments: int = 30) -> DataFrame:
     """
     values = {name: as_number(name).try_cast("decimal(13,6)") for name in _CREDIBLE_UP_TO}
     rows = latest_shipments(feed).where(F.col("carrier").isNotNull() & in_default_currency()).withColumns(values)
-    for name, limit in _CREDIBLE_UP_TO.items():
-        rows = rows.where((F.col(name) > 0) & (F.col(name) <= limit))
+    credible = " AND ".join(f"{name} > 0 AND {name} <= {limit}" for name, limit in _CREDIBLE_UP_TO.items())
+    rows = where_computed(rows, F.expr(credible))
 
     terms = ["1", *_CREDIBLE_UP_TO]
     sums = [F.expr(f"CAST(sum({' * '.join(sorted(pair))}) AS DECIMAL(38,12))") for pair in product(terms, terms)]

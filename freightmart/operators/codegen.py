@@ -1,6 +1,7 @@
 """Keeping long chains of row-by-row steps fast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_JOB_HAS = 2**31 - 1
 
@@ -12,3 +13,12 @@ def split_generated_code(rows: DataFrame) -> DataFrame:
     of more than 8,000 bytes, several times slower. A coalesce ends the fusing, and this one merges nothing.
     """
     return rows.coalesce(_MORE_THAN_ANY_JOB_HAS)
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter below those columns and parse their cells again for every mention. It cannot
+    push one on the output of an ``explode``.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")

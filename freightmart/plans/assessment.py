@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.facts import enrich
-from freightmart.operators.codegen import split_generated_code
+from freightmart.operators.codegen import split_generated_code, where_computed
 from freightmart.quality.constraints import fact_limits, passes
 from freightmart.quality.rules import CLEAN, clean_rows, tag_verdicts
 from freightmart.settings import STANDARD_LOAD, LoadSettings
@@ -28,4 +28,4 @@ def storable_rows(
 ) -> DataFrame:
     """Just the rows that pass the row rules and fit the fact table, keyed and enriched."""
     rows = enrich(clean_rows(feed, warehouses, carriers), settings.pricing)
-    return rows.where(passes(fact_limits(settings.calendar)))
+    return where_computed(rows, passes(fact_limits(settings.calendar)))

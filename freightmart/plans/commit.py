@@ -31,14 +31,16 @@ def append_fact(star: StarSchema, rows: DataFrame) -> DataFrame:
     return star["fact_shipment"].append(project_fact(rows.where(F.col("verdict") == CLEAN)))
 
 
-def record_dq_summary(star: StarSchema, rows: DataFrame, files: DataFrame, run_time: datetime) -> DataFrame:
-    """Write one audit row per file, numbered in name order after the highest stored, and return them."""
-    table = star["dq_run_summary"]
+def prepare_audit(star: StarSchema, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """One row of counts per file, with a ``run_id`` in name order after the highest stored."""
     counts = stage(for_every_file(count_verdicts(rows, F.count("*")), files))
-    audit = assign_surrogate_keys(counts, table.read(), "run_id", ["source_file"])
-    audit = audit.withColumn("run_timestamp", local_time(run_time))
-    table.replace_groups(counts.select("source_file"), audit, spread_by=["run_id"])
-    return audit
+    return assign_surrogate_keys(counts, star["dq_run_summary"].read(), "run_id", ["source_file"])
+
+
+def record_dq_summary(star: StarSchema, audit: DataFrame, run_time: datetime) -> None:
+    """Make these the audit rows of their files."""
+    stamped = audit.withColumn("run_timestamp", local_time(run_time))
+    star["dq_run_summary"].replace_groups(audit.select("source_file"), stamped, spread_by=["run_id"])
 
 
 def ledger_rows(counts: DataFrame, run_time: datetime) -> DataFrame:
@@ -55,15 +57,15 @@ def record_processed(star: StarSchema, audit: DataFrame, run_time: datetime) ->
     star["processed_files"].append(ledger_rows(audit, run_time))
 
 
-def commit_files(
-    star: StarSchema, rows: DataFrame, files: DataFrame, run_time: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Load the files from their enriched and tagged rows. Returns the appended facts and the audit rows."""
-    facts, audit, _ = run_together(
+def commit_files(star: StarSchema, rows: DataFrame, audit: DataFrame, run_time: datetime) -> DataFrame:
+    """Load the audited files from their enriched and tagged rows, and return the appended facts."""
+    if audit.isEmpty():
+        return star["fact_shipment"].read().limit(0)
+    facts, *_ = run_together(
         star.spark,
         lambda: append_fact(star, rows),
-        lambda: record_dq_summary(star, rows, files, run_time),
-        lambda: store_quarantine(star, rows, files, run_time),
+        lambda: record_dq_summary(star, audit, run_time),
+        lambda: store_quarantine(star, rows, audit.withColumnRenamed("source_file", "file_name"), run_time),
     )
     record_processed(star, audit, run_time)
-    return facts, audit
+    return facts

@@ -16,9 +16,9 @@ from freightmart.concurrency import run_together
 from freightmart.functions.cells import as_number
 from freightmart.functions.text import text_array
 from freightmart.plans.assessment import UNFIT, assess_rows
-from freightmart.plans.commit import commit_files, discard_leftover_facts
+from freightmart.plans.commit import commit_files, discard_leftover_facts, prepare_audit
 from freightmart.quality.constraints import Check, check_primary_key, fact_limits, list_violations
-from freightmart.quality.files import check_required_columns, is_shipment_file, pending_files
+from freightmart.quality.files import accepted_files, check_required_columns, is_shipment_file, pending_files
 from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FEED_ORDER, ROW_COUNTS, SHIPMENT_FEED
 from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
@@ -92,26 +92,32 @@ def _load_pending(
         lambda: discard_leftover_facts(star),
     )
     rows = stage(assess_rows(incoming.records, *star.dimensions(), settings))
-    faults = _stopping_faults(rows, star["fact_shipment"].read(), settings.calendar)
-    faults, failed_file = stage_and_measure(faults, F.min("source_file"))
-    if failed_file is None:
-        faults = _no_faults(star)
-    else:
-        rows = rows.where(F.col("source_file") < failed_file)
-        faults = write_table(faults.where(F.col("source_file") == failed_file), f"{star.location}/{FAULTS_TABLE}")
-        _log.warning("The load stops before %s; its faults are in %s/%s", failed_file, star.location, FAULTS_TABLE)
-
-    is_loaded = F.col("outcome") == "loaded"
-    outcomes = _outcomes(listing, incoming.headers, failed_file, settings)
-    outcomes, loaded_files = stage_and_measure(outcomes, F.count_if(is_loaded))
-    facts, audit = commit_files(star, rows, outcomes.where(is_loaded), run_time) if loaded_files else _no_commit(star)
-    return LoadResult(facts, _with_counts(outcomes, audit), failed_file, faults)
+    (failed_file, faults), audit = run_together(
+        star.spark,
+        lambda: _find_stop(rows, star, settings.calendar),
+        lambda: prepare_audit(star, rows, accepted_files(incoming.headers, settings)),
+    )
+    if failed_file is not None:
+        rows, audit = (table.where(F.col("source_file") < failed_file) for table in (rows, audit))
+    facts = commit_files(star, rows, audit, run_time)
+    return LoadResult(facts, _outcomes(listing, incoming.headers, audit, failed_file, settings), failed_file, faults)
 
 
 def _nothing_pending(listing: DataFrame, star: StarSchema, settings: LoadSettings) -> LoadResult:
-    facts, audit = _no_commit(star)
+    facts, audit = (star[name].read().limit(0) for name in ("fact_shipment", "dq_run_summary"))
     headers = listing.limit(0).withColumn("columns", text_array([]))
-    return LoadResult(facts, _with_counts(_outcomes(listing, headers, None, settings), audit), None, _no_faults(star))
+    return LoadResult(facts, _outcomes(listing, headers, audit, None, settings), None, _no_faults(star))
+
+
+def _find_stop(rows: DataFrame, star: StarSchema, calendar: Calendar) -> tuple[str | None, DataFrame]:
+    """The first file with faults, if there is one, and those faults."""
+    faults = _stopping_faults(rows, star["fact_shipment"].read(), calendar)
+    faults, failed_file = stage_and_measure(faults, F.min("source_file"))
+    if failed_file is None:
+        return None, _no_faults(star)
+    location = f"{star.location}/{FAULTS_TABLE}"
+    _log.warning("The load stops before %s; its faults are in %s", failed_file, location)
+    return failed_file, write_table(faults.where(F.col("source_file") == failed_file), location)
 
 
 def _no_faults(star: StarSchema) -> DataFrame:
@@ -119,10 +125,6 @@ def _no_faults(star: StarSchema) -> DataFrame:
     return star.spark.createDataFrame([], columns)
 
 
-def _no_commit(star: StarSchema) -> tuple[DataFrame, DataFrame]:
-    return star["fact_shipment"].read().limit(0), star["dq_run_summary"].read().limit(0)
-
-
 def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) -> DataFrame:
     verdict = F.col("verdict")
     readable_amounts = [
@@ -137,7 +139,9 @@ def _stopping_faults(rows: DataFrame, stored: DataFrame, calendar: Calendar) ->
     )
 
 
-def _outcomes(listing: DataFrame, headers: DataFrame, failed_file: str | None, settings: LoadSettings) -> DataFrame:
+def _outcomes(
+    listing: DataFrame, headers: DataFrame, audit: DataFrame, failed_file: str | None, settings: LoadSettings
+) -> DataFrame:
     headers = check_required_columns(headers, settings.required_columns)
     stop = F.lit(failed_file)
     outcome = (
@@ -148,9 +152,8 @@ def _outcomes(listing: DataFrame, headers: DataFrame, failed_file: str | None, s
         .when(F.col("file_name") == stop, "failed")
         .otherwise("loaded")
     )
-    return listing.join(headers, "file_name", "left").select("file_name", outcome.alias("outcome"), "missing_columns")
-
-
-def _with_counts(outcomes: DataFrame, audit: DataFrame) -> DataFrame:
-    counts = audit.select(F.col("source_file").alias("file_name"), "run_id", *ROW_COUNTS)
-    return outcomes.join(counts, "file_name", "left")
+    return (
+        listing.join(headers, "file_name", "left")
+        .join(audit.withColumnRenamed("source_file", "file_name"), "file_name", "left")
+        .select("file_name", outcome.alias("outcome"), "missing_columns", "run_id", *ROW_COUNTS)
+    )

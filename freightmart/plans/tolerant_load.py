@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.concurrency import run_together
 from freightmart.feed import rows_of_files
 from freightmart.operators.joins import fits_broadcast
 from freightmart.plans.assessment import assess_rows
-from freightmart.plans.commit import commit_files, discard_leftover_facts
+from freightmart.plans.commit import commit_files, discard_leftover_facts, prepare_audit
 from freightmart.quality import rules
 from freightmart.quality.constraints import check_primary_key
 from freightmart.quality.files import accepted_files, skip_processed
@@ -53,6 +54,10 @@ def run_tolerant_load(
     outcomes = rows.select(*FEED_ORDER, *FEED_CELLS, outcome.alias("outcome"))
     set_aside = StoredTable(star.spark, f"{star.location}/{SET_ASIDE_TABLE}", outcomes.schema).create()
     names = files.select(F.col("file_name").alias("source_file"))
-    set_aside.replace_groups(names, outcomes.where(F.col("outcome") != "loaded"), spread_by=["line_no"])
-    commit_files(star, rows, files, run_time)
+    audit, _ = run_together(
+        star.spark,
+        lambda: prepare_audit(star, rows, files),
+        lambda: set_aside.replace_groups(names, outcomes.where(F.col("outcome") != "loaded"), spread_by=["line_no"]),
+    )
+    commit_files(star, rows, audit, run_time)
     return outcomes

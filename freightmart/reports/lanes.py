@@ -7,6 +7,7 @@ from freightmart.billing.pricing import in_default_currency
 from freightmart.feed import latest_shipments
 from freightmart.functions.cells import as_number, is_exception, null_missing_cells
 from freightmart.functions.ratios import ratio
+from freightmart.operators.codegen import where_computed
 from freightmart.operators.graphs import shortest_paths
 from freightmart.sources.scratch import scratch_scope, stage
 
@@ -36,7 +37,8 @@ def served_lanes(feed: DataFrame) -> DataFrame:
     return (
         null_missing_cells(feed)
         .withColumn("km", F.round(as_number("distance_km")).cast("long"))
-        .where((F.col("origin_city") != F.col("destination_city")) & F.col("km").between(1, _LONGEST_CREDIBLE_KM))
+        .where(F.col("origin_city") != F.col("destination_city"))
+        .transform(where_computed, F.col("km").between(1, _LONGEST_CREDIBLE_KM))
         .groupBy(*_LANE)
         .agg(F.min("km").alias("direct_km"))
     )

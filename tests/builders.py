@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,3 +109,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     tuples = map(tuple, rows.select(*columns or "*").collect())
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces. Hashing them keeps Spark from pruning any join."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("hash"))
+    sizes = [size for _, size, _ in tasks.groupBy("task").agg(F.count("*"), F.max("hash")).collect()]
+    return max(sizes) / sum(sizes)

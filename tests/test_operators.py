@@ -14,7 +14,7 @@ from freightmart.operators.groups import first_per_group, mark_repeats
 from freightmart.operators.numbering import assign_surrogate_keys, with_row_number, with_running_total
 from freightmart.operators.quantiles import percentile_of, with_cumulative_counts
 from tests import brute_force
-from tests.builders import frame, rows_of
+from tests.builders import frame, largest_partition_share, rows_of
 
 
 @pytest.fixture
@@ -23,11 +23,6 @@ def skewed(spark):
     return spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS key")
 
 
-def largest_partition_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*"))).collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_first_per_group_treats_null_as_a_key(skewed):
     firsts = first_per_group(skewed, ["key"], [F.desc("id")])
     assert firsts.count() == 10_001

@@ -1,5 +1,7 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,24 +89,33 @@ def test_a_star_schema_can_be_written_under_a_namespace_that_the_catalog_lacks(s
     assert spark.table("reopened.fact_shipment").count() == 1
 
 
+def is_stored(staged):
+    return Path(urlparse(staged.inputFiles()[0]).path).exists()
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(new_scratch_path(spark, "probe")).parent == shared
     outer = stage(spark.range(3))
-    before = set(shared.iterdir())
     with scratch_scope(spark):
-        stage(outer)
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        inner = stage(outer)
+        assert is_stored(inner)
+    assert not is_stored(inner)
     assert outer.count() == 3
 
 
 def test_a_kept_result_lives_until_the_enclosing_scope_ends(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
     with scratch_scope(spark):
         with scratch_scope(spark) as scope:
-            kept = scope.keep(stage(stage(spark.range(3))).where("id > 0"))
-        assert len(set(shared.iterdir()) - before) == 1
+            step = stage(spark.range(3))
+            kept = scope.keep(stage(step).where("id > 0"))
+        assert not is_stored(step)
         assert kept.count() == 2
-    assert set(shared.iterdir()) == before
+    assert not is_stored(kept)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    settings = {"spark.checkpoint.dir": "hdfs:/shared/"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    assert new_scratch_path(cluster, "stage").startswith("hdfs:/shared/freightmart-stage-")
+    settings.clear()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_scratch_path(cluster, "stage")
