@@ -1,29 +1,24 @@
 """Graph algorithms as repeated joins. Every pass is stored, so a lost executor costs only that pass."""
 
-from collections.abc import Hashable, Iterator
-from itertools import batched
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import join_lookup
-from freightmart.sources.scratch import stage, stage_and_measure
+from freightmart.sources.scratch import stage, stage_and_measure, tidies_up
 
 _MAX_HOPS = 2**22
 
 
-def connected_components(edges: DataFrame, local_edges: int = 500_000) -> DataFrame:
+@tidies_up
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map the nodes of undirected edges ``(node, neighbour)`` to the smallest node of their component.
 
     Returns ``(node, component)`` for every node but those smallest ones. Large-star and small-star steps
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) alternate until each component
-    is a star, which takes a logarithmic number of passes even on a long chain. To save passes, each task
-    first turns its own edges into stars, ``local_edges`` at a time.
+    is a star, which takes a logarithmic number of passes even on a long chain.
     """
-    ends = F.col("node"), F.col("neighbour")
-    links = _downward(_local_stars(_downward(edges, *ends), local_edges), *ends)
+    links = _downward(edges, F.col("node"), F.col("neighbour"))
     while True:
         links = stage(links)
 
@@ -41,26 +36,6 @@ def connected_components(edges: DataFrame, local_edges: int = 500_000) -> DataFr
         links = _downward(_with_smallest(lowered), moved, F.col("smallest"))
 
 
-def _local_stars(edges: DataFrame, at_a_time: int) -> DataFrame:
-    def union_find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node: Hashable) -> Hashable:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for chunk in batched((edge for frame in frames for edge in frame.itertuples(index=False)), at_a_time):
-            parents.clear()
-            for edge in chunk:
-                smaller, larger = sorted(map(root, edge))
-                parents[larger] = smaller
-            yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "neighbour"])
-
-    return edges.mapInPandas(union_find, edges.schema)
-
-
 def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """Each edge once, pointing from its larger end to its smaller."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
@@ -73,6 +48,7 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
     return marked.withColumn("smallest", F.least("smallest", "node", "neighbour"))
 
 
+@tidies_up
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The shortest path between all connected nodes of directed edges ``(source, target, length)``.
 
@@ -89,6 +65,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         best, extendable = stage_and_measure(best, F.count_if(hops == reach))
         if not extendable:
             return best.select("source", "target", F.expr(f"cost DIV {_MAX_HOPS} AS length"), hops.alias("hops"))
+        if 2 * reach >= _MAX_HOPS:
+            raise OverflowError(f"a shortest path may have {_MAX_HOPS} hops or more")
         # Each head fans out to many paths, so even few heads are worth spreading over all tasks.
         heads = best.where(hops == reach).toDF("source", "via", "head_cost")
         heads = heads.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.sources.scratch import stage_and_measure
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 # Spark estimates sizes from compressed files; this allows for what they expand to.
@@ -52,16 +54,36 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys whose ``count`` would fill over a quarter of a shuffle partition, with the ``_salts`` they need.
+
+    There are at most four such keys per partition, so the result can always be broadcast.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions_filled = F.col("count") / (counts.agg(F.sum("count")).first()[0] or 1) * partitions
+    return counts.where(partitions_filled > 0.25).withColumn("_salts", F.ceil(partitions_filled * 8)).drop("count")
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to a far smaller table that still grows with the data, such as one row per file.
+    """Join many rows to a smaller table that still grows with the data, such as one row per file.
 
-    The lookup is broadcast if it measures small enough. Otherwise it is copied once per salt, and the
-    rows of each key are spread over the copies by their ``spread_by`` columns. Null keys match each
-    other. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled: the rows of each
+    hot key are spread over several tasks by their ``spread_by`` columns, and only the lookup rows of those
+    keys are copied. Finding them takes a pass over the keys, unless ``counts`` already has each key's ``count``.
+    Null keys match each other. ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
-    return join_null_safe(rows.withColumn("_salt", salt(spread_by)), copies, [*on, "_salt"], how).drop("_salt")
+    hot = F.broadcast(hot_keys(stage(rows.groupBy(*on).count()) if counts is None else counts))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = join_null_safe(lookup, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")

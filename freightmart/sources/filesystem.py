@@ -82,3 +82,6 @@ class FileSystem:
 
     def remove_folder(self, folder: str) -> None:
         self._fs.delete(self._path(folder), True)
+
+    def remove_on_exit(self, folder: str) -> None:
+        self._fs.deleteOnExit(self._path(folder))

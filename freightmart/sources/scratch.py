@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,15 @@ class ScratchScope:
         self.folders: set[str] = set()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Let a DataFrame outlive the block, by handing the folders that it reads to the enclosing scope."""
-        names = {name for uri in rows.inputFiles() for name in uri.split("/")}
+        """Let a DataFrame outlive the block: the folders it reads end with the enclosing scope, or with Spark."""
+        names = {name for root in _scanned_roots(rows) for name in root.split("/")}
         needed = {folder for folder in self.folders if folder.rpartition("/")[2] in names}
         self.folders -= needed
         if self._outer:
             self._outer.folders |= needed
+        else:
+            for folder in needed:
+                FileSystem(rows.sparkSession, folder).remove_on_exit(folder)
         return rows
 
 
@@ -58,6 +62,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
             FileSystem(spark, folder).remove_folder(folder)
 
 
+def tidies_up[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Give a job a scratch scope of its own, so that only what its result reads is left afterwards.
+
+    The job's first argument is a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def scoped(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        first = [*arguments, *options.values()][0]
+        with scratch_scope(first if isinstance(first, SparkSession) else first.sparkSession) as scope:
+            result = job(*arguments, **options)
+            return scope.keep(result) if isinstance(result, DataFrame) else result
+
+    return scoped
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, store them as Parquet and read them back, by default in their own session.
 
@@ -76,6 +96,14 @@ def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return staged, staged.agg(aggregate).collect()[0][0]
 
 
+def _scanned_roots(rows: DataFrame) -> Iterator[str]:
+    """The paths that the DataFrame's file scans were given."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield from leaf.relation().location().rootPaths().mkString("\0").split("\0")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

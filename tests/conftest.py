@@ -36,6 +36,8 @@ def spark(session: SparkSession) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

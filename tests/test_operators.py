@@ -48,6 +48,10 @@ def test_lookup_join_gives_the_same_rows_when_it_cannot_broadcast(spark, skewed,
     assert largest_partition_share(salted) < 0.25
 
 
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark, skewed):
+    assert rows_of(joins.hot_keys(skewed.groupBy("key").count())) == [(None, 32)]
+
+
 def test_broadcast_size_is_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(100))
@@ -83,14 +87,13 @@ def test_percentiles_are_exact(spark, bucket_width):
     ]
 
 
-@pytest.mark.parametrize("local_edges", [1, 1000])
-def test_components_of_a_chain_a_hub_and_a_tangle(spark, local_edges):
+def test_components_of_a_chain_a_hub_and_a_tangle(spark):
     draw = random.Random(0)
     chain = list(pairwise(draw.sample(range(100), 100)))
     hub = [(150, spoke) for spoke in range(100, 200)]
     tangle = [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
     edges = chain + hub + tangle + hub[:3]
-    found = connected_components(frame(spark, "node long, neighbour long", edges), local_edges)
+    found = connected_components(frame(spark, "node long, neighbour long", edges))
     groups = brute_force.components(edges)
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group - {min(group)})
 
