@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from freightmart.llm.arrays import offsets_of, pack_lists
 from freightmart.llm.corpus import corpus_job, keyed_texts
 from freightmart.operators.joins import broadcast_if_small
+from freightmart.session import session_setting
 from freightmart.sources.scratch import stage
 
 # A word is a stretch whose tokens do not depend on its neighbours: Latin-1 letters before another ASCII character,
@@ -83,6 +84,16 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
+def store_tokenized(rows: DataFrame) -> DataFrame:
+    """Stage the result of encoding or decoding. Evaluating it in any other way gives the same, but more slowly.
+
+    Spark measures an Arrow batch after every row, which costs several times more than a row of one token does.
+    The usual limit on the number of rows stays.
+    """
+    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
+        return stage(rows)
+
+
 def ids_sha256(ids: Column) -> Column:
     """The SHA-256 digest, in hexadecimal, of a list of ids written as little-endian 32-bit integers."""
 

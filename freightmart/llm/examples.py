@@ -25,4 +25,5 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = first_per_group(texts.withColumn("order", F.xxhash64("text")), ["doc_id"], ["order"])
+    texts = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "order")
     return stage(first_per_group(texts, ["order"], [F.desc("label")]).drop("doc_id"))

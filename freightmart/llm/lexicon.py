@@ -17,8 +17,10 @@ _SHORTEST_TERM, _LONGEST_TERM = 3, 12
 _LEAST_STRENGTH = 2.0
 _LEAST_MENTIONS = 2.0
 
-# A mention counts fully in a text of up to so many distinct words, and less in a longer one.
+# A mention counts fully in a text of up to so many distinct words, and less in a longer one. Weights are whole
+# thousandths, so that their sums do not depend on the order of the rows.
 _FULL_WEIGHT_WORDS = 200
+_PER_MILLE = 1000
 
 Lexicon = dict[str, float]
 
@@ -28,20 +30,19 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
 
     ``examples`` has ``(tokens, label, fold)``. A lexicon holds the ``max_terms`` terms with the most evidence.
     """
-    words = F.array_distinct(F.transform("tokens", lambda token: F.lower(token)))
-    mentions = examples.select("label", "fold", words.alias("words")).select(
-        "label",
-        "fold",
-        (_FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(_FULL_WEIGHT_WORDS))).cast("decimal(5,4)").alias("weight"),
-        F.explode_outer("words").alias("word"),
+    words = F.array_distinct(F.split(F.lower(F.array_join("tokens", " ")), " "))
+    weight = F.ceil(_PER_MILLE * _FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(_FULL_WEIGHT_WORDS)))
+    by_word = stage(
+        examples.select("label", "fold", words.alias("words"))
+        .select("label", "fold", weight.alias("weight"), F.explode_outer("words").alias("word"))
+        .groupBy("word", "label", "fold")
+        .agg(F.sum("weight").alias("weight"))
     )
-    columns = {
-        f"{name}_{left_out}": F.sum(F.when((F.col("label") == label) & (F.col("fold") != left_out), F.col("weight")).otherwise(0))
+    sums = [
+        F.expr(f"sum(IF(label = {label} AND fold <> {left_out}, weight, 0)) / {_PER_MILLE} AS {name}_{left_out}")
         for left_out in range(folds + 1)
         for label, name in enumerate(["clean", "toxic"])
-    }
-    by_word = stage(mentions.groupBy("word", "label", "fold").agg(F.sum("weight").alias("weight")).dropna())
-    sums = [total.cast("double").alias(name) for name, total in columns.items()]
+    ]
     totals = by_word.agg(*sums).fillna(0).first()
 
     ended = F.concat("word", F.lit(WORD_END))

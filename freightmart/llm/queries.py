@@ -85,19 +85,21 @@ def summarize_secrets(docs: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of both results."""
-    return encode_and_decode(_documents(spark, data_dir)).drop("ids")
+    return encode_and_decode(_documents(spark, data_dir), keep_ids=False)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+@corpus_job
+def encode_and_decode(docs: DataFrame, keep_ids: bool = True, tokenizer_path: str | None = None) -> DataFrame:
     """Rows ``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``. The default tokenizer is in ``TOKENIZER_DIR``."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path).select(
+    digests = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
+    return store_tokenized(digests if keep_ids else digests.drop("ids"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
