@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm.bpe import decode_ids, encode_texts, ids_sha256
+from freightmart.llm.bpe import decode_ids, encode_texts, ids_sha256, store_tokenized
 from freightmart.llm.corpus import corpus_job, read_corpus_table, with_findings
 from freightmart.llm.decontamination import flag_contamination
 from freightmart.llm.near_duplicates import near_duplicate_classes
