@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightmart.llm.arrays import pack_lists, slices_by_size
+from freightmart.llm.arrays import owners_of, pack_lists, slices_by_size, unpack_lists
 from freightmart.llm.corpus import corpus_job, keyed_texts, with_findings, word_hashes
 from freightmart.llm.probminhash import band_hashes, probability_jaccard, shingles_of, signatures, similarity_ceilings
 from freightmart.operators.graphs import connected_components
@@ -119,7 +119,7 @@ def _sketch(words: Column, similarity: Similarity) -> Column:
 
 
 def _families(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``(doc_key, shingles, family, anchor, blocks)`` such that all members of a bucket share a family.
+    """Rows ``(doc_key, shingles, family, anchor, blocks, ranges)`` such that all members of a bucket share a family.
 
     A bucket joins the family named after the fullest bucket that any of its members is in.
     """
@@ -134,8 +134,9 @@ def _families(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     members = mark_repeats(entries, ["bucket"], F.max("fullest")["bucket"].alias("family"), spread_by=["doc_key"])
     members = stage(members.select("doc_key", "shingles", "family", "centrality").distinct())
     anchor = F.max(F.struct("centrality", "doc_key"))["doc_key"]
-    shape = F.struct(anchor.alias("anchor"), _blocks_needed(similarity).alias("blocks")).alias("shape")
-    members = mark_repeats(members, ["family"], shape, spread_by=["doc_key"])
+    ranges = F.ceil(F.sum("shingles") / similarity.block_shingles)
+    shape = F.struct(anchor.alias("anchor"), _blocks_needed(similarity).alias("blocks"), ranges.alias("ranges"))
+    members = mark_repeats(members, ["family"], shape.alias("shape"), spread_by=["doc_key"])
     return stage(members.select("doc_key", "shingles", "family", "shape.*"))
 
 
@@ -178,24 +179,33 @@ def _links_across_blocks(candidates: DataFrame, links: DataFrame, similarity: Si
 def _too_singular(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts with so much weight on shingles found nowhere else in their family that they can have no link.
 
-    This clears, in linear time, the large families that mere boilerplate brings together.
+    This clears, in linear time, the large families that mere boilerplate brings together. A family's shingles are
+    counted in hash ranges of bounded size, and travel there as one list per text and range.
     """
 
-    @F.arrow_udf("array<struct<shingle: long, share: double>>")
-    def weighted_shingles(word_lists: pa.Array) -> pa.Array:
-        texts = shingles_of(word_lists, similarity.shingle_words)
-        fields = {
-            "shingle": np.concatenate([text.hashes for text in texts]).view(np.int64),
-            "share": np.concatenate([text.weights / text.weights.sum() for text in texts]),
-        }
-        return pack_lists(pa.record_batch(fields).to_struct_array(), [len(text.hashes) for text in texts])
-
-    only_holder = [F.min(f"doc_key.{field}").alias(field) for field in ("doc_id", "text_hash")]
+    @F.arrow_udf("array<struct<range: long, hashes: array<long>, shares: array<double>>>")
+    def by_range(word_lists: pa.Array, range_counts: pa.Array) -> pa.Array:
+        lists, lists_per_text = [], []
+        for text, count in zip(shingles_of(word_lists, similarity.shingle_words), range_counts.to_pylist()):
+            order = np.argsort(text.hashes % count)
+            ranges, sizes = np.unique(text.hashes % count, return_counts=True)
+            hashes, shares = text.hashes[order].view(np.int64), text.weights[order] / text.weights.sum()
+            columns = ranges.view(np.int64), pack_lists(hashes, sizes), pack_lists(shares, sizes)
+            lists.append(pa.StructArray.from_arrays(columns, ["range", "hashes", "shares"]))
+            lists_per_text.append(len(ranges))
+        return pack_lists(pa.concat_arrays(lists), lists_per_text)
+
+    def own_shares(rows: pa.Table) -> pa.Table:
+        (hashes, sizes), (shares, _) = (unpack_lists(rows[name].combine_chunks()) for name in ("hashes", "shares"))
+        _, places, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        own = np.bincount(owners_of(sizes), shares * (holders[places] == 1))
+        return rows.select(["family", "doc_key"]).append_column("share", pa.array(own))
+
+    key_type = candidates.schema["doc_key"].dataType.simpleString()
     return (
-        candidates.select("family", "doc_key", F.inline_outer(weighted_shingles("words")))
-        .groupBy("family", "shingle")
-        .agg(F.count("*").alias("holders"), F.struct(*only_holder).alias("doc_key"), F.min("share").alias("share"))
-        .where("holders = 1")
+        candidates.select("family", "doc_key", F.inline_outer(by_range("words", "ranges")))
+        .groupBy("family", "range")
+        .applyInArrow(own_shares, f"family long, doc_key {key_type}, share double")
         .groupBy("family", "doc_key")
         .agg(F.sum("share").alias("own_share"))
         .where(1 - F.col("own_share") < similarity.threshold - 2 * _ROUNDING)

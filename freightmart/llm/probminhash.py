@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from freightmart.llm.arrays import offsets_of, owners_of, unpack_lists
+from freightmart.llm.arrays import owners_of, unpack_lists
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
