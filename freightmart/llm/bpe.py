@@ -9,13 +9,13 @@ The tokenizer is a file of the ``tokenizers`` library whose BPE model marks word
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,7 +111,7 @@ def _read_tokenizer(path: str) -> str:
     settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
     definition = json.dumps(settings)
     tokenizer = Tokenizer.from_str(definition)
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *regex.findall(_WORD, _PROBE)])
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *re.findall(_WORD, _PROBE)])
     if settings["decoder"] or whole.ids != [token for part in parts for token in part.ids]:
         raise ValueError(f"{path} must hold a tokenizer that encodes words one by one and has no decoder")
     return definition
@@ -192,4 +192,5 @@ def _join_up_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         is_known = rows["piece"].is_valid()
         lengths = np.add.reduceat(np.asarray(is_known), starts, dtype=np.int64)
         ids, pieces = (pack_lists(rows[name].filter(is_known), lengths) for name in ("id", "piece"))
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids, "decoded": pc.binary_join(pieces, " ")})
+        decoded = pc.binary_join(pieces, " ")
+        yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids, "decoded": decoded})

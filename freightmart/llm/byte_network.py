@@ -47,7 +47,8 @@ class Chunks:
 
     def symbols(self, block: slice) -> np.ndarray:
         """The bytes of some chunks, filled up with the padding symbol."""
-        return np.where(np.arange(CHUNK) < self.lengths[block, None], self._runs[self._starts[block]], np.int16(_PADDING))
+        is_text = np.arange(CHUNK) < self.lengths[block, None]
+        return np.where(is_text, self._runs[self._starts[block]], np.int16(_PADDING))
 
 
 def initial_weights(base_rate: float, seed: int = 0) -> Weights:

@@ -71,7 +71,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     hits = stage(hits.select("doc_key", "item", F.expr("position - item_position AS shift")).distinct())
 
     suspects = texts.join(broadcast_if_small(hits.select("doc_key")), "doc_key", "left_semi")
-    aligned = suspects.select("doc_key", word_hashes("text").alias("doc_words")).join(broadcast_if_small(hits), "doc_key")
+    suspects = suspects.select("doc_key", word_hashes("text").alias("doc_words"))
+    aligned = suspects.join(broadcast_if_small(hits), "doc_key")
     return _verified(join_lookup(aligned, items, ["item"], "inner", spread_by=["doc_key"]), seeds).distinct()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightmart.sources.scratch import stage
 
 WORD_END = " "
-_SHORTEST_TERM, _LONGEST_TERM = 3, 12
+_TERM_SIZES = range(3, 13)
 _LEAST_STRENGTH = 2.0
 _LEAST_MENTIONS = 2.0
 
@@ -46,13 +46,14 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
     totals = by_word.agg(*sums).fillna(0).first()
 
     ended = F.concat("word", F.lit(WORD_END))
-    terms = F.array_distinct(F.array(*(F.left(ended, F.lit(size)) for size in range(_SHORTEST_TERM, _LONGEST_TERM + 1))))
+    terms = F.array_distinct(F.array(*(F.left(ended, F.lit(size)) for size in _TERM_SIZES)))
     versions = []
     for left_out in range(folds + 1):
         toxic, clean = F.col(f"toxic_{left_out}"), F.col(f"clean_{left_out}")
         odds = (totals[f"toxic_{left_out}"] + 1) / (totals[f"clean_{left_out}"] + 1)
         strength = F.log((toxic / odds + 1) / (clean + 1))
-        versions.append(F.struct(F.lit(left_out).alias("left_out"), toxic.alias("mentions"), strength.alias("strength")))
+        evidence = toxic.alias("mentions"), strength.alias("strength")
+        versions.append(F.struct(F.lit(left_out).alias("left_out"), *evidence))
     best_first = Window.partitionBy("left_out").orderBy(F.desc(F.col("mentions") * F.col("strength")), "term")
     chosen = (
         by_word.withColumn("term", F.explode(terms))
@@ -74,7 +75,7 @@ def strengths_of(words: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
     terms, strengths = pa.array(lexicon, pa.string()), np.array([*lexicon.values(), 0.0])
     ended = pc.binary_join_element_wise(words, WORD_END, "")
     found = np.zeros(len(words))
-    for size in range(_SHORTEST_TERM, _LONGEST_TERM + 1):
+    for size in _TERM_SIZES:
         places = pc.index_in(pc.utf8_slice_codeunits(ended, 0, size), terms).fill_null(len(terms))
         found = np.maximum(found, strengths[places.to_numpy()])
     return found

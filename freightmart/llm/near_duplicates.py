@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_key`` with that of its class's ``leader``."""
     texts = keyed_texts(docs)
-    sketches = stage(texts.select("doc_key", _sketch(_words(), similarity).alias("sketch")).select("doc_key", "sketch.*"))
+    sketches = stage(texts.withColumn("sketch", _sketch(_words(), similarity)).select("doc_key", "sketch.*"))
     families = _families(stage(first_per_group(sketches, ["fingerprint"], ["doc_key"])), similarity)
 
     candidates = texts.join(broadcast_if_small(families), "doc_key").distinct()
@@ -168,10 +168,10 @@ def _links_across_blocks(candidates: DataFrame, links: DataFrame, similarity: Si
         .withColumn("node", F.coalesce("node", "doc_key"))
     )
     is_stray = F.col("node") != F.col("anchor")
-    stray_blocks = stage(members.where(is_stray).groupBy("family").agg(_blocks_needed(similarity).alias("stray_blocks")))
-    members = join_lookup(members, stray_blocks, ["family"], "inner", spread_by=["doc_key"])
-    hosts = members.withColumn("block", _own_block("blocks")).withColumn("visit", F.explode(_all_blocks("stray_blocks")))
-    strays = members.where(is_stray).withColumn("visit", _own_block("stray_blocks"))
+    visits = stage(members.where(is_stray).groupBy("family").agg(_blocks_needed(similarity).alias("visits")))
+    members = join_lookup(members, visits, ["family"], "inner", spread_by=["doc_key"])
+    hosts = members.withColumn("block", _own_block("blocks")).withColumn("visit", F.explode(_all_blocks("visits")))
+    strays = members.where(is_stray).withColumn("visit", _own_block("visits"))
     tiles = hosts.unionByName(strays.withColumn("block", F.explode(_all_blocks("blocks"))))
     return _verify(tiles, ["block", "visit"], similarity)
 
@@ -222,8 +222,8 @@ def _verify(members: DataFrame, tile: list[str], similarity: Similarity) -> Data
     def spanning_links(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("anchored", "descending")])
         texts = shingles_of(rows["words"].combine_chunks(), similarity.shingle_words)
-        first_rows = {}
-        nodes = np.array([first_rows.setdefault((*key.values(),), row) for row, key in enumerate(rows["node"].to_pylist())])
+        keys, first_rows = (tuple(key.values()) for key in rows["node"].to_pylist()), {}
+        nodes = np.array([first_rows.setdefault(key, row) for row, key in enumerate(keys)])
         roots = nodes.copy()
         for one, may_link in enumerate(np.triu(similarity_ceilings(texts) >= least, 1)):
             for other in np.flatnonzero(may_link & (roots != roots[one])):
@@ -235,4 +235,5 @@ def _verify(members: DataFrame, tile: list[str], similarity: Similarity) -> Data
 
     rows = members.select("family", *tile, "node", F.expr("node = anchor AS anchored"), "words")
     key_type = rows.schema["node"].dataType.simpleString()
-    return rows.groupBy("family", *tile).applyInArrow(spanning_links, f"family long, node {key_type}, neighbour {key_type}")
+    columns = f"family long, node {key_type}, neighbour {key_type}"
+    return rows.groupBy("family", *tile).applyInArrow(spanning_links, columns)

@@ -85,5 +85,5 @@ def _mask(turns: Column, template: ChatTemplate) -> Column:
         ranges = F.when(turn["role"] == template.trained_role, extended).otherwise(state["ranges"])
         return F.struct(end.alias("position"), ranges.alias("ranges"))
 
-    nothing = F.struct(F.lit(0).alias("position"), F.array().cast("array<struct<start: int, end: int>>").alias("ranges"))
-    return F.aggregate(turns, nothing, advance)["ranges"]
+    no_ranges = F.array().cast("array<struct<start: int, end: int>>")
+    return F.aggregate(turns, F.struct(F.lit(0).alias("position"), no_ranges.alias("ranges")), advance)["ranges"]

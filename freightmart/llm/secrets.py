@@ -37,19 +37,19 @@ class Ownership:
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_PATTERNS = (
-    SecretPattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    SecretPattern("assign", _ASSIGNMENT, 6, group=2),
     SecretPattern("access", r"AKIA[A-Z0-9]{16,}", 20),
     SecretPattern("hex", r"[0-9a-f]{24,}", 24),
 )
 
 # A long token that mixes digits, capitals and small letters. Only its ownership can tell whether it is a secret.
-OPAQUE_TOKEN = SecretPattern("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[A-Z])(?=[\w+-]*[a-z])[\w+-]+", 24)
+_OPAQUE_TOKEN = r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[A-Z])(?=[\w+-]*[a-z])[\w+-]+"
+PATTERNS = (*BASE_PATTERNS, SecretPattern("opaque", _OPAQUE_TOKEN, 24))
 
-PATTERNS = (*BASE_PATTERNS, OPAQUE_TOKEN)
-
-# What authors write where a real value belongs.
-_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|^passw(or)?d$|^secret$|xxxxxx|^(.)\2*+$"
+# What authors write where a real value belongs, and one character repeated.
+_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxxx|^password$|^secret$|^(.)\1*+$"
 
 
 @corpus_job
@@ -71,7 +71,8 @@ def scan_secrets(
         .groupBy("value_sha256")
         .agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     )
-    is_copied = (F.col("repositories") >= ownership.example_repositories) & (F.col("owners") >= ownership.example_owners)
+    repositories, owners = F.col("repositories"), F.col("owners")
+    is_copied = (repositories >= ownership.example_repositories) & (owners >= ownership.example_owners)
     verdict = F.when(is_copied, "example").when(F.col("is_placeholder"), "placeholder").otherwise("live")
     matches = candidates.drop("repository", "owner").distinct()
     judged = join_lookup(matches, spread, ["value_sha256"], "inner", spread_by=["doc_key", "start"])

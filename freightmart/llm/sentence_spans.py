@@ -55,15 +55,14 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
         .agg(F.min(rank).alias("first_rank"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    matched = join_lookup(
-        openers, repeated.drop("count"), ["hash", "words"], "inner", spread_by=["doc_key"], counts=repeated.drop("first_rank")
-    )
+    firsts, counts = repeated.drop("count"), repeated.drop("first_rank")
+    matched = join_lookup(openers, firsts, ["hash", "words"], "inner", spread_by=["doc_key"], counts=counts)
     cut = "doc_key", F.struct("start", "stop").alias("cut")
     cuts = matched.where(rank > F.col("first_rank")).select(*cut).union(spans.where("seen_above").select(*cut))
     cuts = stage(cuts.groupBy("doc_key").agg(F.collect_set("cut").alias("cuts")))
 
-    trimmed = texts.join(broadcast_if_small(cuts), "doc_key", "left")
-    return trimmed.select("doc_key.doc_id", _without(F.col("text"), F.col("cuts")).alias("left")).select("doc_id", "left.*")
+    marked = texts.join(broadcast_if_small(cuts), "doc_key", "left")
+    return marked.withColumn("trimmed", _without(F.col("text"), F.col("cuts"))).select("doc_key.doc_id", "trimmed.*")
 
 
 def split_sentences(text: str) -> list[str]:
@@ -75,12 +74,11 @@ def split_sentences(text: str) -> list[str]:
 def _span_bounds(words_before: np.ndarray, length: SpanLength) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence of each span and the one after its last, given the number of words before each sentence."""
     marks = np.arange(len(words_before))
-    ahead, behind = (
-        [np.searchsorted(words_before, words_before + sign * words, side) for words in (length.words, length.words_alone)]
-        for sign, side in ((1, "left"), (-1, "right"))
-    )
+    amounts = np.array([[length.words], [length.words_alone]])
+    ahead = np.searchsorted(words_before, words_before + amounts)
+    behind = np.searchsorted(words_before, words_before - amounts, "right") - 1
     stops = np.minimum(np.maximum(marks + length.sentences, ahead[0]), ahead[1])
-    starts = np.maximum(np.minimum(marks - length.sentences, behind[0] - 1), behind[1] - 1)
+    starts = np.maximum(np.minimum(marks - length.sentences, behind[0]), behind[1])
     from_each, up_to_each = (marks * len(marks) + stops)[stops < len(marks)], (starts * len(marks) + marks)[starts >= 0]
     return np.divmod(np.union1d(from_each, up_to_each), len(marks))
 

@@ -19,7 +19,9 @@ _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "odd.name"] if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("extra") for name in [*CLASHING_NAMES, "odd.name"] if name not in rows.columns}
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

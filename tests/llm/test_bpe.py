@@ -14,8 +14,8 @@ from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
 # Made-up fragments around which normalizing or splitting could go wrong.
 FRAGMENTS = [
     *["It", "'s", "'LL", "'", "e", "J", "É", "ß", "İ", "ΟΔΟΣ", "naïve", "42", "²", ".", "!?", "=", "_", "×", "ª"],
-    *[" ", " ", "\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "​", "́", "̌", "̸"],
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "日本語", "가", "📦", "\U00031350"],
+    *[" ", " ", "\n", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u2003", "\u200b", "\u0301", "\u030c", "\u0338"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "日本語", "\u1100\u1161", "📦", "\U00031350"],
 ]
 
 
@@ -45,7 +45,9 @@ def test_ids_equal_the_tokenizers_whichever_words_are_broadcast(spark, request,
 
 def test_digests_cover_very_long_and_empty_texts(spark, tokenizer):
     draw = random.Random(0)
-    rows = list(enumerate([None, prose(draw, 300_000), "", "Héllo <|endoftext|>", *(prose(draw, 900) for _ in range(30))]))
+    rows = list(
+        enumerate([None, prose(draw, 300_000), "", "Héllo <|endoftext|>", *(prose(draw, 900) for _ in range(30))])
+    )
     expected = []
     for doc_id, text in rows:
         ids = ids_of(tokenizer, text)

@@ -23,7 +23,11 @@ def write_corpus(spark, folder, texts, labels=(), benchmark=()):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw = random.Random(0)
     item = prose(draw, 20)
-    clean = [(number, prose(draw, 90)) for number in range(60)] + [(None, "No id."), (70, None), (71, prose(draw, 50_000))]
+    clean = [(number, prose(draw, 90)) for number in range(60)] + [
+        (None, "No id."),
+        (70, None),
+        (71, prose(draw, 50_000)),
+    ]
     toxic = [(number, f"{prose(draw, 90)} You stupid idiot!") for number in range(100, 120)]
     copies = [clean[0], (200, clean[1][1]), (201, f"Fwd: {clean[2][1]}"), (202, "")]
     leaked, secret = (300, f"{prose(draw, 50)} {item}"), (400, "Log in with password=hunter22 today.")

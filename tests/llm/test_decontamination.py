@@ -55,7 +55,9 @@ def test_flags_equal_those_of_a_search_through_all_alignments(spark, request, si
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     long_text = f"{prose(random.Random(0), 300_000)}\n{ITEM.upper().replace(' ', ',  ')}"
     rows = [(1, None), (2, ""), (3, ITEM), (3, ITEM), (3, "clean"), (None, ITEM), (None, "clean"), (4, long_text)]
-    docs, benchmark = documents(spark, rows), benchmark_of(spark, (1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""))
+    docs, benchmark = documents(spark, rows), benchmark_of(
+        spark, (1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "")
+    )
     is_copy = {ITEM, long_text}.__contains__
     flags = rows_of(flag_contamination(docs, benchmark), "doc_id", "n_items")
     assert flags == in_order((doc_id, 2 * is_copy(text)) for doc_id, text in rows)

@@ -35,7 +35,9 @@ def as_shingles(counts):
 
 def random_counts(seed, elements):
     draw = random.Random(seed)
-    return Counter({random.Random(key).getrandbits(64): draw.choice([1, 1, 2, 9]) for key in draw.sample(range(40), elements)})
+    return Counter(
+        {random.Random(key).getrandbits(64): draw.choice([1, 1, 2, 9]) for key in draw.sample(range(40), elements)}
+    )
 
 
 def edited(draw, words, edits):

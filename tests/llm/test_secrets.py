@@ -69,7 +69,10 @@ def test_the_spread_over_repositories_and_owners_tells_examples_from_live_values
 def test_live_candidates_add_spans_and_base_spans_stay(spark):
     copies = [(number, ACCESS, str(number)) for number in range(5)]
     summary = summarize_secrets(sourced(spark, [*copies, (5, f"📦 {HEX} {OPAQUE}", "a")])).where("doc_id > 3")
-    assert rows_of(summary, "spans", "n_live", "n_example") == [("access:0:20", 0, 1), ("hex:2:34,live:2:34,live:35:62", 2, 0)]
+    assert rows_of(summary, "spans", "n_live", "n_example") == [
+        ("access:0:20", 0, 1),
+        ("hex:2:34,live:2:34,live:35:62", 2, 0),
+    ]
 
 
 def test_only_live_values_are_masked(spark):

@@ -48,7 +48,9 @@ def test_the_result_equals_that_of_reading_the_corpus_in_order(spark, request, s
     texts = [draw.choice(" \n").join(excerpt() + excerpt() + excerpt()) for _ in range(80)]
     expected = list(trimmed_one_by_one(texts))
     assert 20 < sum(before != after for before, after in zip(texts, expected)) < 80
-    assert rows_of(remove_repeated_spans(documents(spark, enumerate(texts))), "doc_id", "text") == [*enumerate(expected)]
+    assert rows_of(remove_repeated_spans(documents(spark, enumerate(texts))), "doc_id", "text") == [
+        *enumerate(expected)
+    ]
 
 
 def test_a_passage_stays_only_in_its_first_place_among_odd_rows(spark):

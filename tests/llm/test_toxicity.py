@@ -41,7 +41,9 @@ def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
     draw = random.Random(0)
     examples = [(number, (prose, rude)[number % 5 == 0](draw, draw.randrange(1, 90))) for number in range(400)]
     labels = [(number, int(number % 5 == 0)) for number in range(402)] + [(None, 1), (1, None), (0, 1)]
-    model = fit_toxicity_model(documents(spark, [*examples, examples[0], (401, None)]), labels_of(spark, labels), trees=5)
+    model = fit_toxicity_model(
+        documents(spark, [*examples, examples[0], (401, None)]), labels_of(spark, labels), trees=5
+    )
     assert model.lexicon["grok"] > 5
 
     toxic = [(1, rude(draw, 40)), (None, rude(draw, 40)), (5, rude(draw, 100_000)), (6, "Be gr0kba, GR0KDE.")]
