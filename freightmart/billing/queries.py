@@ -9,8 +9,10 @@ from freightmart.functions.cells import null_missing_cells
 from freightmart.schemas import FEED_ORDER
 from freightmart.settings import STANDARD_PRICING, Pricing
 from freightmart.sources.dataset import read_table, read_tables
+from freightmart.sources.scratch import tidies_up
 
 
+@tidies_up
 def price_shipments(spark: SparkSession, data_dir: str, pricing: Pricing = STANDARD_PRICING) -> DataFrame:
     """The currency, rate and three costs of every feed row, marking those priced at the fallback rate."""
     feed = null_missing_cells(read_table(spark, data_dir, "shipment_feed"))
@@ -25,21 +27,25 @@ def price_shipments(spark: SparkSession, data_dir: str, pricing: Pricing = STAND
     )
 
 
+@tidies_up
 def audit_usd_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts whose USD cost breaks the pricing rule."""
     return audits.audit_usd_pricing(read_table(spark, data_dir, "fact_shipment"))
 
 
+@tidies_up
 def reprice_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts restated at the daily quotes instead of the fixed rates."""
     return audits.reprice_at_daily_rates(*read_tables(spark, data_dir, "fact_shipment", "exchange_rates"))
 
 
+@tidies_up
 def freight_tariff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments billed more than a quarter above or below the list tariff."""
     return audits.freight_tariff_audit(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def suspected_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored shipments that were booked again under a new id within three days."""
     return audits.suspected_double_billing(read_table(spark, data_dir, "fact_shipment"))

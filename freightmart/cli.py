@@ -12,23 +12,26 @@ from pyspark.sql import SparkSession
 from freightmart.dimensions import jobs as dimension_jobs
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.facts import ledgered_facts
+from freightmart.plans import maintenance
 from freightmart.plans.bootstrap import bootstrap, describe_tables
 from freightmart.plans.defects import plant_defects
 from freightmart.plans.incremental_load import LoadStopped, run_load
 from freightmart.plans.publish import publish_reports
 from freightmart.plans.rehearsal import CITIES, FIRST_DAY, generate_shipments, write_daily_files
+from freightmart.plans.replication import replicate_star, report_from_database
 from freightmart.plans.tolerant_load import run_tolerant_load
 from freightmart.plans.transfer import transfer_facts, transferred_files
 from freightmart.quality.files import pending_files
 from freightmart.quality.jobs import validate_folder
-from freightmart.schemas import SHIPMENT_FEED
+from freightmart.schemas import SHIPMENT_FEED, STAR_TABLES
 from freightmart.session import build_session
-from freightmart.settings import STANDARD_CALENDAR, Calendar, LoadSettings
+from freightmart.settings import ISO_DATE, STANDARD_CALENDAR, Calendar, LoadSettings
 from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.database import Database
-from freightmart.sources.scratch import scratch_scope
+from freightmart.sources.dataset import read_table
+from freightmart.sources.filesystem import escape_glob
+from freightmart.sources.scratch import scratch_scope, stage
 from freightmart.sources.star_schema import StarSchema
-from freightmart.sources.stored_table import StoredTable
 
 _Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -69,10 +72,11 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the new shipment files of a folder."""
-    star, settings, now = _star(spark, options), LoadSettings(calendar=Calendar(*options.calendar)), datetime.now(UTC)
+    star, now = _star(spark, options), datetime.now(UTC)
+    settings = LoadSettings(date_formats=tuple(options.date_formats))
     if options.keep_going:
         pending = pending_files(list_folder(spark, options.landing), star["processed_files"].read())
-        files = read_csv_files(pending, options.landing, SHIPMENT_FEED)
+        files = read_csv_files(pending, options.landing, SHIPMENT_FEED, settings.required_columns)
         run_tolerant_load(files.headers, files.records, star, now, settings).groupBy("outcome").count().show()
     else:
         result = run_load(options.landing, star, now, settings)
@@ -89,12 +93,42 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _transfer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the committed facts to a relational database."""
-    star = _star(spark, options)
-    database = Database(spark, options.url, json.loads(options.properties.read_text()) if options.properties else {})
+    star, database = _star(spark, options), _database(spark, options)
     transfer_facts(star["fact_shipment"].read(), star["processed_files"].read(), database)
     transferred_files(database).orderBy("file_name", ascending=False).show(truncate=False)
 
 
+def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the whole star schema to a relational database, and write the five reports from there."""
+    star, database = _star(spark, options), _database(spark, options)
+    replicate_star({name: star[name].read() for name in STAR_TABLES}, database, options.output)
+    report_from_database(database, options.output).orderBy("object_name").show(truncate=False)
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move tables from a dataset folder into the catalog tables of a star schema."""
+    sources = {name: read_table(spark, options.dataset, name) for name in options.tables}
+    star = maintenance.migrate_to_catalog(sources, options.namespace or "freight", options.star)
+    maintenance.take_inventory(star, sources).orderBy("table_name", "month").show(options.rows, truncate=False)
+
+
+def _extend_calendar(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add days to the date dimension, so that the files that wait for them can be loaded."""
+    dimension_jobs.extend_calendar(_star(spark, options), options.through)
+
+
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo all loads since a time, so that their files are pending again."""
+    files = maintenance.roll_back_loads(_star(spark, options), options.since)
+    files.where("is_undone").orderBy("file_name").show(options.rows, truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small data files of the fact table, month by month."""
+    months = maintenance.compact_facts(_star(spark, options)["fact_shipment"], options.rows_per_file)
+    months.orderBy("month", ascending=False).show(options.rows, truncate=False)
+
+
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Make up daily shipment files for the current warehouses and carriers."""
     warehouses, carriers = _star(spark, options).dimensions()
@@ -113,18 +147,22 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _damage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a folder of shipment files, planting the five standard defects."""
     files = read_csv_files(list_folder(spark, options.landing), options.landing, SHIPMENT_FEED)
-    plant_defects(files.records, options.output)
+    plant_defects(stage(files.records), options.output)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of a stored table or report."""
-    StoredTable(spark, options.table).read().show(options.rows, truncate=False)
+    spark.read.parquet(escape_glob(options.table)).show(options.rows, truncate=False)
 
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> StarSchema:
     return StarSchema(spark, options.star, options.namespace)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    return Database(spark, options.url, json.loads(options.properties.read_text()) if options.properties else {})
+
+
 _OPTIONS = {
     "star": {"required": True, "help": "folder of the star schema"},
     "namespace": {"help": "catalog namespace in which SQL sees the star schema"},
@@ -139,6 +177,12 @@ _OPTIONS = {
         "metavar": ("FIRST_DAY", "LAST_DAY"),
         "help": "the days on which shipments may lie",
     },
+    "date-formats": {"nargs": "+", "default": [ISO_DATE], "help": "formats of which each file uses one for its dates"},
+    "through": {"required": True, "type": date.fromisoformat, "help": "the last day to add"},
+    "since": {"required": True, "type": datetime.fromisoformat, "help": "time in UTC of the first load to undo"},
+    "rows-per-file": {"type": int, "default": 1_000_000},
+    "dataset": {"required": True, "help": "folder that holds each table as <name>.parquet"},
+    "tables": {"required": True, "nargs": "+", "choices": list(STAR_TABLES), "metavar": "TABLE"},
     "keep-going": {"action": "store_true", "help": "set faulty rows aside instead of stopping at their file"},
     "url": {"required": True, "help": "JDBC URL of the database"},
     "properties": {"type": Path, "help": "local JSON file with JDBC properties such as user and password"},
@@ -165,9 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     add("bootstrap", _bootstrap, *star, "masters", "rates", "calendar")
     add("update-dimensions", _update_dimensions, *star, "masters")
     add("validate", _validate, *star, "landing", "output")
-    add("load", _load, *star, "landing", "calendar", "keep-going")
+    add("load", _load, *star, "landing", "date-formats", "keep-going")
+    add("extend-calendar", _extend_calendar, *star, "through")
+    add("roll-back", _roll_back, *star, "since", "rows")
+    add("compact", _compact, *star, "rows-per-file", "rows")
+    add("migrate", _migrate, *star, "dataset", "tables", "rows")
     add("publish", _publish, *star, "output")
     add("transfer", _transfer, *star, "url", "properties")
+    add("replicate", _replicate, *star, "url", "properties", "output")
     add("generate", _generate, *star, "output", "days", "rows-per-day", "start", "seed")
     add("damage", _damage, "landing", "output")
     add("show", _show, "table", "rows")

@@ -4,6 +4,7 @@ The master records that the latest job left out are kept beside their dimension,
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from freightmart.concurrency import run_together
 from freightmart.dimensions import masters, static, versions
 from freightmart.dimensions.kinds import CARRIER, Dimension
 from freightmart.dimensions.lookups import outdated_facts
-from freightmart.settings import Calendar
+from freightmart.settings import STANDARD_CALENDAR, Calendar
 from freightmart.sources.scratch import scratch_scope, stage
 from freightmart.sources.star_schema import StarSchema
 from freightmart.sources.stored_table import write_table
@@ -39,8 +40,8 @@ def load_dim_currency(star: StarSchema, quotes: DataFrame | None = None) -> None
     """Add the unseen currencies of the rate service, or else the standard ones, and then those only facts use."""
     table = star["dim_currency"]
     named = static.standard_currencies(star.spark) if quotes is None else static.quoted_currencies(quotes)
-    table.insert_missing(named, ["currency_code"])
-    table.insert_missing(static.billed_currencies(star["fact_shipment"].read()), ["currency_code"])
+    billed_only = static.billed_currencies(star["fact_shipment"].read()).join(named, "currency_code", "left_anti")
+    table.insert_missing(named.unionByName(billed_only), ["currency_code"])
 
 
 def load_dim_date(star: StarSchema, calendar: Calendar, pad_names: bool = False) -> None:
@@ -54,6 +55,12 @@ def extend_dim_date(star: StarSchema, pad_names: bool = False) -> None:
         load_dim_date(star, calendar, pad_names)
 
 
+def extend_calendar(star: StarSchema, last_day: date) -> None:
+    """Add the unseen days from the first stored one through ``last_day``, so that later shipments can be loaded."""
+    calendar = static.stored_calendar(star["dim_date"].read()) or STANDARD_CALENDAR
+    load_dim_date(star, Calendar(calendar.first_day, last_day))
+
+
 def rekey_facts(star: StarSchema) -> DataFrame:
     """Point stored facts at the versions valid on their dates. Returns the old and new keys of those changed."""
     table = star["fact_shipment"]

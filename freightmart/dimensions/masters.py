@@ -9,7 +9,7 @@ from freightmart.dimensions.kinds import Dimension
 from freightmart.functions.cells import as_day, as_flag, null_missing_cells
 from freightmart.schemas import CARRIER_CELLS, FEED_ORDER, TEXT_SIZES
 from freightmart.sources.csv_records import FILE_NAME, text_schema
-from freightmart.sources.filesystem import escape_glob
+from freightmart.sources.filesystem import FileSystem, escape_glob
 
 CARRIER_HISTORY_FILE = "carrier_history.csv"
 
@@ -30,6 +30,9 @@ def scan_master(spark: SparkSession, folder: str, pattern: str, cells: Sequence[
 
 
 def scan_full_list(spark: SparkSession, folder: str, kind: Dimension) -> DataFrame:
+    """Change files and the history are optional, but a dimension without its full list is an error."""
+    if not FileSystem(spark, folder).exists(f"{folder}/{kind.master}.csv"):
+        raise FileNotFoundError(f"{folder} has no {kind.master}.csv")
     return scan_master(spark, folder, f"{kind.master}.csv", kind.master_cells)
 
 

@@ -12,11 +12,13 @@ from freightmart.functions.cells import null_missing_cells
 from freightmart.schemas import FEED_ORDER
 from freightmart.settings import Calendar
 from freightmart.sources.dataset import read_table, read_tables
+from freightmart.sources.scratch import tidies_up
 from freightmart.sources.star_schema import working_copy
 
 OPENING_MONTH = Calendar(date(2026, 7, 1), date(2026, 7, 31))
 
 
+@tidies_up
 def load_dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency dimension, built from the rate service's quotes and the stored facts."""
     star = working_copy(spark, data_dir, "fact_shipment")
@@ -24,6 +26,7 @@ def load_dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return star["dim_currency"].read()
 
 
+@tidies_up
 def extend_dim_date(
     spark: SparkSession, data_dir: str, first_calendar: Calendar = OPENING_MONTH, pad_first: bool = True
 ) -> DataFrame:
@@ -34,6 +37,7 @@ def extend_dim_date(
     return star["dim_date"].read()
 
 
+@tidies_up
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse and carrier keys that a load would give each feed row."""
     feed, warehouses, carriers = read_tables(spark, data_dir, "shipment_feed", "dim_warehouse", "dim_carrier")
@@ -41,6 +45,7 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(*FEED_ORDER, "warehouse", "warehouse_key", "carrier", "carrier_key")
 
 
+@tidies_up
 def lookup_keys_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse and carrier versions valid on each feed row's date, under present or former names."""
     feed, warehouses, carriers = read_tables(spark, data_dir, "shipment_feed", "dim_warehouse", "dim_carrier")
@@ -52,11 +57,13 @@ def lookup_keys_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidies_up
 def rekey_facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that carried an outdated version, after correcting them."""
     return jobs.rekey_facts(working_copy(spark, data_dir, "fact_shipment", "dim_warehouse", "dim_carrier"))
 
 
+@tidies_up
 def audit_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, wrong flags and shared names in both dimensions, with each version's facts."""
     facts, warehouses, carriers = read_tables(spark, data_dir, "fact_shipment", "dim_warehouse", "dim_carrier")

@@ -5,6 +5,7 @@ spreadsheets and export tools write for "no value". Any other text is *present*,
 A present cell that does not have the strict form of a number or date is *unreadable* and reads as null.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freightmart.functions.text import sql_strings
 from freightmart.schemas import FEED_CELLS
+from freightmart.settings import ISO_DATE
 
 # Texts that mean "no value"; these are the defaults of pandas' CSV reader.
 MISSING_TOKENS = (
@@ -59,9 +61,12 @@ def as_number(cell: str) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("decimal(21,6)"))
 
 
-def as_timestamp(cell: str) -> Column:
-    """The cell as a time without zone: ``yyyy-MM-dd``, optionally followed by a space or T and ``HH:mm:ss``."""
-    text = F.col(cell)
+def as_timestamp(cell: str, date_format: str = ISO_DATE) -> Column:
+    """The cell as a time without zone: a day, optionally followed by a space or T and ``HH:mm:ss``.
+
+    The day's format has ``yyyy``, ``MM`` and ``dd`` in any order, with any text between them.
+    """
+    text = F.col(cell) if date_format == ISO_DATE else _respelled_as_iso(F.col(cell), date_format)
     return F.when(text.rlike(_DATE), text.try_cast("timestamp_ntz"))
 
 
@@ -79,3 +84,12 @@ def as_flag(cell: str) -> Column:
 def is_exception(status: str = "status") -> Column:
     """Anything but an exact ``Delivered`` is an exception, including a missing status."""
     return ~F.col(status).eqNullSafe(DELIVERED)
+
+
+def _respelled_as_iso(text: Column, date_format: str) -> Column:
+    fields = "yyyy", "MM", "dd"
+    if any(date_format.count(field) != 1 for field in fields):
+        raise ValueError(f"the date format {date_format!r} must have each of yyyy, MM and dd once")
+    shape = re.sub("|".join(fields), lambda field: "." * len(field[0]), re.escape(date_format))
+    day = F.concat_ws("-", *(F.substring(text, date_format.index(field) + 1, len(field)) for field in fields))
+    return F.when(text.rlike(rf"\A{shape}"), F.concat(day, F.substr(text, F.lit(len(date_format) + 1))))

@@ -1,6 +1,8 @@
 """Calendar expressions."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ def is_weekend(weekday: Column) -> Column:
 
 def in_calendar(calendar: Calendar, day: str = "date_key") -> Column:
     """Whether the date lies in the calendar; null for a null date."""
-    return F.col(day).between(calendar.first_day, calendar.last_day)
+    outside_gaps = (~in_calendar(gap, day) for gap in calendar.gaps)
+    return reduce(and_, outside_gaps, F.col(day).between(calendar.first_day, calendar.last_day))
 
 
 def local_time(moment: datetime) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from freightmart.models.features import signed_log, size_band, with_business_ids
 from freightmart.operators.joins import join_lookup
-from freightmart.sources.scratch import stage, stage_and_measure
+from freightmart.sources.scratch import stage
+
+_LANE, _PRICE_BAND = ("warehouse_id", "destination_code"), ("carrier_id", "band")
+_VEHICLE, _ROUTE = ("service_level",), ("carrier_id", "destination_code")
+_PEER_COLUMNS = *_LANE, *_PRICE_BAND, *_VEHICLE
+_SHOWN = "warehouse_name", "carrier_name", "destination_code", "weight_kg", "freight_cost_usd"
 
 # A peer group's mean is pulled towards the overall mean as if by this many ordinary shipments.
 _PRIOR_SHIPMENTS = 5
@@ -30,14 +35,13 @@ def score_anomalies(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame
     A missing cost or weight has no deviation. Only statistics per peer group are joined to the facts.
     """
     measures = {"cost": F.abs(signed_log("freight_cost_usd")), "weight": signed_log("weight_kg")}
-    shipments = with_business_ids(facts, warehouses, carriers)
-    rows = (
-        shipments.withColumns({**measures, "band": size_band("weight_kg")})
-        .transform(_subtract_peers, "cost", ["warehouse_id", "destination_code"])
-        .transform(_subtract_peers, "cost", ["carrier_id", "band"])
-        .transform(_subtract_peers, "weight", ["service_level"])
-        .transform(_add_route_rarity, shipments)
-    )
+    features = with_business_ids(facts, warehouses, carriers).withColumns({**measures, "band": size_band("weight_kg")})
+    features = stage(features.select("shipment_id", *measures, *dict.fromkeys([*_SHOWN, *_PEER_COLUMNS])))
+    lanes, vehicles, routes = _peer_totals(features, _LANE, _VEHICLE, _ROUTE)
+    rows = _subtract_peers(_subtract_peers(features, "cost", lanes, _LANE), "weight", vehicles, _VEHICLE)
+    rows = _subtract_peers(rows, "cost", *_peer_totals(rows, _PRICE_BAND), _PRICE_BAND)
+    rows = stage(_add_route_rarity(rows, routes).select("shipment_id", *measures, "route", *_SHOWN))
+
     is_credit, scaled = F.col("freight_cost_usd") < 0, ("cost", "weight", "route")
     credit_share, *spreads = rows.agg(F.avg(is_credit.cast("int")), *map(F.stddev_pop, scaled)).first()
     deviations = {name: F.col(name) / max(spread or 0, _LEAST_SPREAD) for name, spread in zip(scaled, spreads)}
@@ -51,29 +55,33 @@ def score_anomalies(facts: DataFrame, warehouses: DataFrame, carriers: DataFrame
         F.sqrt(sum(size * size for size in sizes.values())).alias("anomaly_score"),
         largest["name"].alias("main_reason"),
         *(deviation.alias(f"{name}_deviation") for name, deviation in deviations.items()),
-        "warehouse_name",
-        "carrier_name",
-        "destination_code",
-        "weight_kg",
-        "freight_cost_usd",
+        *_SHOWN,
     ).orderBy(F.desc("anomaly_score"), "shipment_id")
 
 
-def _subtract_peers(rows: DataFrame, measure: str, peers: Sequence[str]) -> DataFrame:
+def _peer_totals(rows: DataFrame, *groupings: Sequence[str]) -> list[DataFrame]:
+    """For each grouping, its groups' rows and the sums and counts of both measures, all from one pass."""
+    columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    totals = [F.expr(f"{total}({name}) AS {name}_{total}") for name in ("cost", "weight") for total in ("sum", "count")]
+    grouped = rows.groupingSets(groupings, *columns)
+    staged = stage(grouped.agg(F.grouping_id().alias("grouping"), F.count("*").alias("count"), *totals))
+    ids = (int("".join("0" if name in grouping else "1" for name in columns), 2) for grouping in groupings)
+    return [staged.where(F.col("grouping") == grouping_id) for grouping_id in ids]
+
+
+def _subtract_peers(rows: DataFrame, measure: str, totals: DataFrame, peers: Sequence[str]) -> DataFrame:
     """Replace the measure by its distance from the mean of the row's peers, leaving the row itself out."""
     value = F.col(measure)
-    groups = rows.groupBy(*peers).agg(F.sum(value).alias("peer_sum"), F.count(value).alias("peer_count"))
-    groups, overall = stage_and_measure(groups, F.zeroifnull(F.try_divide(F.sum("peer_sum"), F.sum("peer_count"))))
+    groups = totals.selectExpr(*peers, f"{measure}_sum AS peer_sum", f"{measure}_count AS peer_count")
+    overall = groups.agg(F.zeroifnull(F.try_divide(F.sum("peer_sum"), F.sum("peer_count")))).first()[0]
     expected = (F.col("peer_sum") - value + overall * _PRIOR_SHIPMENTS) / (F.col("peer_count") - 1 + _PRIOR_SHIPMENTS)
     joined = join_lookup(rows, groups, peers, "inner", spread_by=["shipment_id"])
     return joined.withColumn(measure, value - expected).drop("peer_sum", "peer_count")
 
 
-def _add_route_rarity(rows: DataFrame, history: DataFrame) -> DataFrame:
+def _add_route_rarity(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Add ``route``: the surprise of the destination given the carrier, above that carrier's mean surprise."""
-    pair = ["carrier_id", "destination_code"]
-    routes = stage(history.groupBy(*pair).count())
     usual = routes.groupBy("carrier_id").agg(F.expr("sum(count * ln(count)) / sum(count)").alias("usual"))
-    routes = join_lookup(routes, usual, ["carrier_id"], "inner", spread_by=["destination_code"])
-    rarity = routes.selectExpr(*pair, "usual - ln(count) AS route")
-    return join_lookup(rows, rarity, pair, "inner", spread_by=["shipment_id"])
+    rows = join_lookup(rows, routes.select(*_ROUTE, "count"), _ROUTE, "inner", spread_by=["shipment_id"])
+    rows = join_lookup(rows, usual, ["carrier_id"], "inner", spread_by=["shipment_id"])
+    return rows.withColumn("route", F.expr("usual - ln(count)"))

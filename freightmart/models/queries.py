@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.models import anomalies, exceptions, forecast, segments, tariffs
 from freightmart.sources.dataset import read_table, read_tables
+from freightmart.sources.scratch import tidies_up
 
 _STAR = ("fact_shipment", "dim_warehouse", "dim_carrier")
 
 
+@tidies_up
 def fit_carrier_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's base fee and prices per kilogram and kilometre, learnt from the feed."""
     return tariffs.fit_tariffs(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def predict_shipment_exceptions(
     spark: SparkSession, data_dir: str, first_scored_day: date = date(2026, 4, 1)
 ) -> DataFrame:
@@ -22,16 +25,19 @@ def predict_shipment_exceptions(
     return exceptions.predict_exceptions(*read_tables(spark, data_dir, *_STAR), first_scored_day)
 
 
+@tidies_up
 def forecast_warehouse_volume(spark: SparkSession, data_dir: str, cut_off: date = date(2026, 6, 2)) -> DataFrame:
     """Each warehouse's forecast and actual shipments for the four weeks after the cut-off."""
     return forecast.forecast_volume(*read_tables(spark, data_dir, "fact_shipment", "dim_warehouse"), cut_off)
 
 
+@tidies_up
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's volume, parcel weight and exception share, and its segment among five."""
     return segments.segment_customers(read_table(spark, data_dir, "fact_shipment"))
 
 
+@tidies_up
 def detect_shipment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored shipments by how unusual their cost, weight and route are, the strangest first."""
     return anomalies.score_anomalies(*read_tables(spark, data_dir, *_STAR))

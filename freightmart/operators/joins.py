@@ -65,24 +65,27 @@ def hot_keys(counts: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    spread_by: Sequence[str],
-    counts: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join many rows to a smaller table that still grows with the data, such as one row per file.
 
-    The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled: the rows of each
-    hot key are spread over several tasks by their ``spread_by`` columns, and only the lookup rows of those
-    keys are copied. Finding them takes a pass over the keys, unless ``counts`` already has each key's ``count``.
+    The lookup is broadcast if it measures small enough. Otherwise the rows' keys are counted for ``join_salted``.
     Null keys match each other. ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
-    hot = F.broadcast(hot_keys(stage(rows.groupBy(*on).count()) if counts is None else counts))
+    return join_salted(rows, lookup, stage(rows.groupBy(*on).count()), how, spread_by=spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, counts: DataFrame, how: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A shuffled join on the key columns of ``counts``, which has the ``count`` of rows for each frequent key.
+
+    The rows of a hot key are spread over several tasks by their ``spread_by`` columns, and only the lookup rows of
+    such keys are copied.
+    """
+    on, hot = counts.drop("count").columns, F.broadcast(hot_keys(counts))
     salts = F.coalesce("_salts", F.lit(1))
     salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = join_null_safe(lookup, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -37,9 +37,9 @@ def with_running_total(
 
 
 def assign_surrogate_keys(new: DataFrame, existing: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """Give new rows consecutive keys after the highest existing one, or from 1."""
+    """Give the new rows of a dimension, few enough for one task, consecutive keys after the highest one or from 1."""
     highest = existing.agg(F.max(key)).first()[0] or 0
-    return with_row_number(new, order, key).withColumn(key, F.col(key) + highest)
+    return new.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long") + highest)
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -1,31 +1,44 @@
 """Deciding which feed rows can become facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.dimensions.static import stored_calendar
 from freightmart.facts import enrich
 from freightmart.operators.codegen import split_generated_code, where_computed
 from freightmart.quality.constraints import fact_limits, passes
-from freightmart.quality.rules import CLEAN, clean_rows, tag_verdicts
+from freightmart.quality.rules import CLEAN, clean_rows, tag_duplicates, tag_own_verdicts
 from freightmart.settings import STANDARD_LOAD, LoadSettings
+from freightmart.sources.scratch import stage
+from freightmart.sources.star_schema import StarSchema
 
 UNFIT = "unfit"
 
 
+def with_stored_calendar(settings: LoadSettings, star: StarSchema) -> LoadSettings:
+    """Allow exactly the days of the star schema's ``dim_date``, unless that is empty."""
+    return replace(settings, calendar=stored_calendar(star["dim_date"].read()) or settings.calendar)
+
+
 def assess_rows(
     feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, settings: LoadSettings = STANDARD_LOAD
 ) -> DataFrame:
-    """All rows, keyed, enriched and tagged. A clean row that the fact table would refuse becomes ``unfit``."""
+    """All rows, keyed, enriched and tagged. A clean row that the fact table would refuse becomes ``unfit``.
+
+    The feed is read and staged once, and repeated ids are then found from the staged keys alone.
+    """
     verdict = F.col("verdict")
     is_unfit = (verdict == CLEAN) & ~passes(fact_limits(settings.calendar))
-    rows = enrich(split_generated_code(tag_verdicts(feed, warehouses, carriers)), settings.pricing)
+    rows = enrich(split_generated_code(tag_own_verdicts(feed, warehouses, carriers)), settings)
     rows = rows.withColumn("verdict", F.when(is_unfit, UNFIT).otherwise(verdict))
-    return rows.drop("first_line_no", "exchange_rate", "used_fallback", "surcharged_cost")
+    return tag_duplicates(stage(rows.drop("exchange_rate", "used_fallback", "surcharged_cost"))).drop("first_line_no")
 
 
 def storable_rows(
     feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, settings: LoadSettings = STANDARD_LOAD
 ) -> DataFrame:
     """Just the rows that pass the row rules and fit the fact table, keyed and enriched."""
-    rows = enrich(clean_rows(feed, warehouses, carriers), settings.pricing)
+    rows = enrich(clean_rows(feed, warehouses, carriers), settings)
     return where_computed(rows, passes(fact_limits(settings.calendar)))

@@ -1,14 +1,18 @@
 """Building a fact table from a whole archive of files at once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightmart.facts import project_fact
 from freightmart.feed import rows_of_files
-from freightmart.operators.groups import first_per_group
-from freightmart.plans.assessment import storable_rows
+from freightmart.operators.groups import mark_repeats
+from freightmart.plans.assessment import assess_rows
 from freightmart.quality.files import accepted_files
+from freightmart.quality.rules import CLEAN
+from freightmart.schemas import FACT_SHIPMENT
 from freightmart.settings import STANDARD_LOAD, LoadSettings
-from freightmart.sources.stored_table import write_table
+from freightmart.sources.star_schema import BY_MONTH
+from freightmart.sources.stored_table import StoredTable
 
 
 def backfill_facts(
@@ -22,7 +26,10 @@ def backfill_facts(
     """Write the facts of all accepted files as the table at ``location``, and return them as stored.
 
     There is no ledger and nothing stops the job: rows that cannot be stored are dropped, and an id that
-    several files report belongs to the first.
+    several files report belongs to the first. The few losing copies are found from the key columns alone.
     """
-    rows = storable_rows(rows_of_files(feed, accepted_files(headers, settings)), warehouses, carriers, settings)
-    return write_table(project_fact(first_per_group(rows, ["shipment_id"], ["source_file"])), location)
+    rows = assess_rows(rows_of_files(feed, accepted_files(headers, settings)), warehouses, carriers, settings)
+    first_file = F.min("source_file").alias("first_file")
+    rows = mark_repeats(rows.where(F.col("verdict") == CLEAN), ["shipment_id"], first_file, spread_by=["source_file"])
+    facts = project_fact(rows.where("first_file IS NULL OR first_file = source_file"))
+    return StoredTable(feed.sparkSession, location, FACT_SHIPMENT, BY_MONTH).replace(facts)

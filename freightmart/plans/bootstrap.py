@@ -10,8 +10,7 @@ from freightmart.dimensions import jobs
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.schemas import STAR_TABLES
 from freightmart.settings import STANDARD_CALENDAR, Calendar
-from freightmart.sources.star_schema import StarSchema, create_star_schema
-from freightmart.sources.stored_table import StoredTable
+from freightmart.sources.star_schema import BY_MONTH, StarSchema, create_star_schema
 
 
 def bootstrap(
@@ -38,8 +37,11 @@ def bootstrap(
 
 
 def describe_tables(star: StarSchema) -> DataFrame:
-    """The columns and the row count of each table, as they are stored."""
-    tables = {name: StoredTable(star.spark, star[name].location).read() for name in STAR_TABLES}
+    """The columns and the row count of each table, as the catalog has them but for the partition column."""
+    tables = {
+        name: star.spark.table(star.sql_name(name)).drop(BY_MONTH.column) if star.namespace else star[name].read()
+        for name in STAR_TABLES
+    }
     descriptions = [
         rows.agg(
             F.lit(name).alias("table_name"),

@@ -1,8 +1,11 @@
 """Writing a load's results so that it can stop at any point and be run again.
 
 The ledger is the commit record: a file is loaded once ``processed_files`` has its name, and that row is
-written last. Facts of any other file are leftovers and go before the next load starts. Quarantine and audit
-rows replace whatever an earlier attempt wrote for the same file.
+written last. Facts of any other file are leftovers and go before the next load starts, as do the audit rows of an
+unfinished attempt. Quarantine rows replace whatever an earlier attempt wrote for the same file.
+
+A short note beside the tables says whether a load is under way, or else how large facts and ledger were when the
+last one ended. While they still are, there can be no leftovers, and no fact is read to look for them.
 """
 
 from datetime import datetime
@@ -13,28 +16,43 @@ from pyspark.sql import functions as F
 from freightmart.concurrency import run_together
 from freightmart.facts import project_fact
 from freightmart.functions.dates import local_time
-from freightmart.operators.numbering import assign_surrogate_keys
+from freightmart.operators.numbering import with_row_number
 from freightmart.quality.jobs import store_quarantine
 from freightmart.quality.rules import CLEAN, count_verdicts, for_every_file
 from freightmart.sources.scratch import stage
 from freightmart.sources.star_schema import StarSchema
 
+_NOTE = "_last_load"
+_UNDER_WAY = "under way from run_id "
+
 
-def discard_leftover_facts(star: StarSchema) -> None:
-    """Remove the facts whose ``source_file`` is null or not in the ledger."""
+def discard_leftovers(star: StarSchema) -> None:
+    """Remove the facts whose ``source_file`` is null or not in the ledger, and an unfinished load's audit rows."""
+    note = star.files.read_text(f"{star.location}/{_NOTE}")
+    if note == _settled_note(star):
+        return
     ledgered = star["processed_files"].read().select(F.col("file_name").alias("source_file"))
     star["fact_shipment"].keep_groups(ledgered, spread_by=["shipment_id"])
+    if note.startswith(_UNDER_WAY):
+        audit = star["dq_run_summary"]
+        attempted = audit.read().where(F.col("run_id") >= int(note.removeprefix(_UNDER_WAY)))
+        unfinished = attempted.join(ledgered, "source_file", "left_anti").select("run_id")
+        audit.replace_groups(unfinished, None, spread_by=["source_file"])
+    star.files.write_text(f"{star.location}/{_NOTE}", _settled_note(star))
 
 
 def append_fact(star: StarSchema, rows: DataFrame) -> DataFrame:
-    """Append the enriched rows whose verdict is clean, and return them as stored."""
-    return star["fact_shipment"].append(project_fact(rows.where(F.col("verdict") == CLEAN)))
+    """Append the enriched rows whose verdict is clean, and return them as facts."""
+    facts = project_fact(rows.where(F.col("verdict") == CLEAN))
+    star["fact_shipment"].append(facts)
+    return facts
 
 
 def prepare_audit(star: StarSchema, rows: DataFrame, files: DataFrame) -> DataFrame:
     """One row of counts per file, with a ``run_id`` in name order after the highest stored."""
     counts = stage(for_every_file(count_verdicts(rows, F.count("*")), files))
-    return assign_surrogate_keys(counts, star["dq_run_summary"].read(), "run_id", ["source_file"])
+    highest = star["dq_run_summary"].read().agg(F.max("run_id")).first()[0] or 0
+    return with_row_number(counts, ["source_file"], "run_id").withColumn("run_id", F.col("run_id") + highest)
 
 
 def record_dq_summary(star: StarSchema, audit: DataFrame, run_time: datetime) -> None:
@@ -59,8 +77,10 @@ def record_processed(star: StarSchema, audit: DataFrame, run_time: datetime) ->
 
 def commit_files(star: StarSchema, rows: DataFrame, audit: DataFrame, run_time: datetime) -> DataFrame:
     """Load the audited files from their enriched and tagged rows, and return the appended facts."""
-    if audit.isEmpty():
+    first_run_id = audit.agg(F.min("run_id")).first()[0]
+    if first_run_id is None:
         return star["fact_shipment"].read().limit(0)
+    star.files.write_text(f"{star.location}/{_NOTE}", f"{_UNDER_WAY}{first_run_id}")
     facts, *_ = run_together(
         star.spark,
         lambda: append_fact(star, rows),
@@ -68,4 +88,9 @@ def commit_files(star: StarSchema, rows: DataFrame, audit: DataFrame, run_time:
         lambda: store_quarantine(star, rows, audit.withColumnRenamed("source_file", "file_name"), run_time),
     )
     record_processed(star, audit, run_time)
+    star.files.write_text(f"{star.location}/{_NOTE}", _settled_note(star))
     return facts
+
+
+def _settled_note(star: StarSchema) -> str:
+    return f"settled with facts of {star['fact_shipment'].size()} and a ledger of {star['processed_files'].size()}"

@@ -9,12 +9,10 @@ from freightmart.facts import project_fact
 from freightmart.feed import rows_of_files
 from freightmart.operators.groups import first_per_group
 from freightmart.operators.joins import join_lookup
-from freightmart.plans.assessment import storable_rows
+from freightmart.plans.assessment import storable_rows, with_stored_calendar
 from freightmart.plans.commit import ledger_rows
-from freightmart.quality.constraints import check_primary_key
 from freightmart.quality.files import accepted_files
 from freightmart.quality.rules import for_every_file
-from freightmart.schemas import FEED_ORDER
 from freightmart.settings import STANDARD_LOAD, LoadSettings
 from freightmart.sources.scratch import stage
 from freightmart.sources.star_schema import StarSchema
@@ -24,18 +22,22 @@ _COMPARED = {"weight_kg": "weight_kg", "cost_local": "freight_cost_local", "exce
 
 
 def upsert_corrections(
-    headers: DataFrame, feed: DataFrame, star: StarSchema, settings: LoadSettings = STANDARD_LOAD
+    headers: DataFrame, feed: DataFrame, star: StarSchema, run_time: datetime, settings: LoadSettings = STANDARD_LOAD
 ) -> DataFrame:
     """Let each shipment's last storable row in the accepted files insert or replace its fact.
 
-    Returns the merged table with a ``merge_action`` of inserted, updated or kept. The ledger is neither read
-    nor written, so this keeps a table *instead of* the ledgered loads, which discard unledgered facts.
+    Returns the merged table with a ``merge_action`` of inserted, updated or kept. Files that the ledger lacks are
+    added to it first, so that no load takes their facts for leftovers; after a stop, run the job again.
     """
-    table = star["fact_shipment"]
-    rows = storable_rows(rows_of_files(feed, accepted_files(headers, settings)), *star.dimensions(), settings)
+    table, ledger = star["fact_shipment"], star["processed_files"]
+    files, stored = accepted_files(headers, settings), table.read().select("shipment_id", "source_file")
+    rows = storable_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
     winners = stage(project_fact(first_per_group(rows, ["shipment_id"], [F.desc("source_file")])))
-    stored_ids = table.read().select("shipment_id", F.lit("updated").alias("merge_action"))
-    actions = winners.select("shipment_id").join(stored_ids, "shipment_id", "left").fillna({"merge_action": "inserted"})
+    was_stored = stored.select("shipment_id", F.lit("updated").alias("merge_action"))
+    actions = stage(winners.select("shipment_id").join(was_stored, "shipment_id", "left").fillna("inserted"))
+
+    merged = stored.join(winners, "shipment_id", "left_anti").union(winners.select(*stored.columns))
+    ledger.insert_missing(ledger_rows(_facts_per_file(merged, files), run_time), ["file_name"])
     table.upsert(winners, ["shipment_id"])
     return table.read().join(actions, "shipment_id", "left").fillna({"merge_action": "kept"})
 
@@ -45,22 +47,30 @@ def reload_files(
 ) -> DataFrame:
     """Replace the facts of accepted files whose names the ledger has already, and return what changed.
 
-    An id that a stored fact of another file holds stays with that file. Running the job again repairs a
-    stop between the write of the facts and that of the ledger.
+    An id that a fact outside these files holds stays there. Among them, it stays with its stored file if that still
+    has it, and otherwise goes to the first. Running the job again repairs a stop between its two writes.
     """
     facts, ledger = star["fact_shipment"], star["processed_files"]
-    stored = facts.read()
-    files = accepted_files(headers, settings).join(ledger.read(), "file_name", "left_semi")
-    names = files.select(F.col("file_name").alias("source_file"))
-
-    rows = stage(storable_rows(rows_of_files(feed, files), *star.dimensions(), settings))
-    held_elsewhere = check_primary_key(rows, stored).where(~F.col("held_by").eqNullSafe(F.col("source_file")))
-    new = stage(project_fact(rows.join(held_elsewhere, list(FEED_ORDER), "left_anti")))
-    counts = for_every_file(new.groupBy("source_file").agg(F.count("*").alias("rows_loaded")), files)
+    files = stage(accepted_files(headers, settings).join(ledger.read(), "file_name", "left_semi").select("file_name"))
+    names = files.toDF("source_file")
+    old, others = (
+        join_lookup(facts.read(), names, ["source_file"], how, spread_by=["shipment_id"])
+        for how in ("left_semi", "left_anti")
+    )
+    rows = storable_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
+    homes = old.select("shipment_id", "source_file", F.lit(True).alias("is_home"))
+    claims = project_fact(rows).join(homes, ["shipment_id", "source_file"], "left")
+    winners = first_per_group(claims, ["shipment_id"], [F.col("is_home").isNull(), "source_file"])
+    new = stage(winners.join(others, "shipment_id", "left_anti"))
+    changes = stage(_differences(old, new))
 
     facts.replace_groups(names, new, spread_by=["shipment_id"])
-    ledger.upsert(ledger_rows(counts, run_time), ["file_name"], replacing=files)
-    return _differences(join_lookup(stored, names, ["source_file"], "left_semi", spread_by=["shipment_id"]), new)
+    ledger.upsert(ledger_rows(_facts_per_file(new, files), run_time), ["file_name"])
+    return changes
+
+
+def _facts_per_file(facts: DataFrame, files: DataFrame) -> DataFrame:
+    return for_every_file(facts.groupBy("source_file").agg(F.count("*").alias("rows_loaded")), files)
 
 
 def _differences(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exchanging shipments with other systems as CSV."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from freightmart.settings import SHIPMENT_FILE_PREFIX
 from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.csv_records import CSV_DIALECT, FILE_NAME, positions, text_schema
 from freightmart.sources.csv_writer import csv_lines
-from freightmart.sources.filesystem import escape_glob
+from freightmart.sources.filesystem import RETIRED_FOLDER, FileSystem, escape_glob
 from freightmart.sources.text_files import write_text_files
 
+_EXPORT_LIST = "_exported_files"
+
 
 def scan_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a folder's shipment files as one typed table, each with its file and record number.
@@ -37,23 +41,30 @@ def daily_file_name(day: Column) -> Column:
 def export_feed(feed: DataFrame, carrier_master: DataFrame, warehouse_master: DataFrame, folder: str) -> None:
     """Write the feed's standard cells as one file per shipment day, and each master table as one file.
 
-    Cells keep their raw text. The order of a file's rows is arbitrary, but the same on every run.
+    Cells keep their raw text. The order of a file's rows is arbitrary, but the same on every run. The folder keeps
+    a list of the exported files; those of an earlier export that this one lacks move to its subfolder ``_retired``.
     """
     position = F.xxhash64(*FEED_ORDER)
-    write_text_files(
+    names = write_text_files(
         csv_lines(feed, daily_file_name(as_day("shipment_date")), STANDARD_CELLS, position)
         .union(csv_lines(carrier_master, F.lit("carriers.csv"), CARRIER_CELLS, position))
         .union(csv_lines(warehouse_master, F.lit("warehouses.csv"), WAREHOUSE_CELLS, position)),
         folder,
     )
+    files, retired = FileSystem(feed.sparkSession, folder), f"{folder}/{RETIRED_FOLDER}/{uuid.uuid4().hex}"
+    for name in set(files.read_text(f"{folder}/{_EXPORT_LIST}").split()) - set(names):
+        if files.exists(f"{folder}/{name}"):
+            files.move(f"{folder}/{name}", f"{retired}/{name}")
+    files.write_text(f"{folder}/{_EXPORT_LIST}", "\n".join(sorted(names)))
 
 
 def measure_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back and count each file's rows and the characters in their cells."""
+    """Read the latest export back and count each file's rows and the characters in their cells."""
     cells = positions(len(STANDARD_CELLS))
+    names = FileSystem(spark, folder).read_text(f"{folder}/{_EXPORT_LIST}").split()
     reader = spark.read.schema(text_schema(cells)).options(header=True, **CSV_DIALECT)
     return (
-        reader.csv(escape_glob(str(folder)))
+        reader.csv(escape_glob(str(folder)), pathGlobFilter="{" + ",".join(names) + "}")
         .groupBy(F.expr(FILE_NAME).alias("file_name"))
         .agg(F.count("*").alias("row_count"), F.sum(F.length(F.concat_ws("", *cells))).alias("cell_characters"))
     )

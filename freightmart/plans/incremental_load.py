@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from freightmart.concurrency import run_together
 from freightmart.functions.cells import as_number
 from freightmart.functions.text import text_array
-from freightmart.plans.assessment import UNFIT, assess_rows
-from freightmart.plans.commit import commit_files, discard_leftover_facts, prepare_audit
+from freightmart.plans.assessment import UNFIT, assess_rows, with_stored_calendar
+from freightmart.plans.commit import commit_files, discard_leftovers, prepare_audit
 from freightmart.quality.constraints import Check, check_primary_key, fact_limits, list_violations
 from freightmart.quality.files import accepted_files, check_required_columns, is_shipment_file, pending_files
 from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FEED_ORDER, ROW_COUNTS, SHIPMENT_FEED
 from freightmart.settings import STANDARD_LOAD, Calendar, LoadSettings
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.scratch import scratch_scope, stage, stage_and_measure
+from freightmart.sources.scratch import scratch_scope, stage_and_measure
 from freightmart.sources.star_schema import StarSchema
 from freightmart.sources.stored_table import write_table
 
@@ -70,11 +70,12 @@ def run_load(
     listing = list_folder(star.spark, landing_dir)
     pending = pending_files(listing, star["processed_files"].read(), settings.file_prefix)
     if pending.isEmpty():
-        discard_leftover_facts(star)
+        discard_leftovers(star)
         return _nothing_pending(listing, star, settings)
     with scratch_scope(star.spark) as scope:
         result = _load_pending(listing, pending, landing_dir, star, run_time, settings)
-        scope.keep(result.files)
+        for rows in result.facts, result.files, result.faults:
+            scope.keep(rows)
     return result
 
 
@@ -86,12 +87,13 @@ def _load_pending(
     run_time: datetime,
     settings: LoadSettings,
 ) -> LoadResult:
-    incoming, _ = run_together(
+    incoming, settings, _ = run_together(
         star.spark,
         lambda: read_csv_files(pending, landing_dir, SHIPMENT_FEED, settings.required_columns),
-        lambda: discard_leftover_facts(star),
+        lambda: with_stored_calendar(settings, star),
+        lambda: discard_leftovers(star),
     )
-    rows = stage(assess_rows(incoming.records, *star.dimensions(), settings))
+    rows = assess_rows(incoming.records, *star.dimensions(), settings)
     (failed_file, faults), audit = run_together(
         star.spark,
         lambda: _find_stop(rows, star, settings.calendar),
@@ -117,7 +119,9 @@ def _find_stop(rows: DataFrame, star: StarSchema, calendar: Calendar) -> tuple[s
         return None, _no_faults(star)
     location = f"{star.location}/{FAULTS_TABLE}"
     _log.warning("The load stops before %s; its faults are in %s", failed_file, location)
-    return failed_file, write_table(faults.where(F.col("source_file") == failed_file), location)
+    faults = faults.where(F.col("source_file") == failed_file)
+    write_table(faults, location)
+    return failed_file, faults
 
 
 def _no_faults(star: StarSchema) -> DataFrame:

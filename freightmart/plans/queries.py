@@ -1,6 +1,7 @@
 """The batch jobs, tried on a dataset folder. They write to scratch space and leave the dataset as it is."""
 
 import math
+import uuid
 from contextlib import nullcontext
 from datetime import datetime
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightmart import facts
+from freightmart.dimensions import static
 from freightmart.functions.cells import null_missing_cells
-from freightmart.plans import corrections, exchange, publish, rehearsal, transfer
+from freightmart.plans import corrections, exchange, maintenance, publish, rehearsal, replication, transfer
 from freightmart.plans.assessment import storable_rows
 from freightmart.plans.backfill import backfill_facts
 from freightmart.plans.defects import plant_defects
@@ -17,20 +19,23 @@ from freightmart.plans.tolerant_load import run_tolerant_load
 from freightmart.quality.files import split_headers
 from freightmart.reports.standard import warehouse_monthly_cost
 from freightmart.schemas import FEED_ORDER
-from freightmart.settings import TRIAL_RUN_TIME
+from freightmart.settings import STANDARD_CALENDAR, TRIAL_RUN_TIME
 from freightmart.sources.database import Database, embedded_database
 from freightmart.sources.dataset import read_table, read_tables
-from freightmart.sources.scratch import new_scratch_path, stage
+from freightmart.sources.scratch import new_scratch_path, stage, tidies_up
 from freightmart.sources.star_schema import working_copy
 
 _DIMENSIONS = ("dim_warehouse", "dim_carrier")
+_STORED_TABLES = ("fact_shipment", *_DIMENSIONS, "processed_files", "dq_run_summary", "shipment_quarantine")
 
 
+@tidies_up
 def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that each storable feed row would become, before any ids are compared across files."""
     return facts.project_fact(storable_rows(*read_tables(spark, data_dir, "shipment_feed", *_DIMENSIONS)))
 
 
+@tidies_up
 def feed_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly warehouse report of a fact table backfilled from the whole feed."""
     warehouses, carriers = read_tables(spark, data_dir, *_DIMENSIONS)
@@ -38,16 +43,18 @@ def feed_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_monthly_cost(stored, warehouses)
 
 
+@tidies_up
 def load_past_bad_rows(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The outcome of every pending row in a load that sets bad rows aside instead of stopping."""
     star = working_copy(spark, data_dir, "fact_shipment", "processed_files", *_DIMENSIONS)
     return run_tolerant_load(*_incoming(spark, data_dir), star, run_time).select(*FEED_ORDER, "shipment_id", "outcome")
 
 
-def upsert_shipment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidies_up
+def upsert_shipment_corrections(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The fact table after each shipment's latest valid row has inserted or replaced its fact."""
-    star = working_copy(spark, data_dir, "fact_shipment", *_DIMENSIONS)
-    return corrections.upsert_corrections(*_incoming(spark, data_dir), star).select(
+    star = working_copy(spark, data_dir, "fact_shipment", "processed_files", *_DIMENSIONS)
+    return corrections.upsert_corrections(*_incoming(spark, data_dir), star, run_time).select(
         "shipment_id",
         "merge_action",
         "date_key",
@@ -60,18 +67,21 @@ def upsert_shipment_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@tidies_up
 def reload_resent_files(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """What changes when files sent again under a loaded name replace their facts."""
     star = working_copy(spark, data_dir, "fact_shipment", "processed_files", *_DIMENSIONS)
     return corrections.reload_files(*_incoming(spark, data_dir), star, run_time)
 
 
+@tidies_up
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts and control totals of the five standard reports, after writing them."""
     tables = read_tables(spark, data_dir, "fact_shipment", *_DIMENSIONS, "dq_run_summary")
     return publish.publish_reports(*tables, new_scratch_path(spark, "reports"))
 
 
+@tidies_up
 def append_facts_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Per-file figures from a database after the committed facts were copied to it.
 
@@ -82,6 +92,37 @@ def append_facts_to_database(spark: SparkSession, data_dir: str, database: Datab
         return stage(transfer.transferred_files(target))
 
 
+@tidies_up
+def replicate_star_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The size of each table in a database that the star schema was copied to, and of the reports made from there.
+
+    Without a ``database``, a local session uses one in its own memory.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in _STORED_TABLES}
+    tables["dim_date"] = static.build_dim_date(spark, STANDARD_CALENDAR)
+    tables["dim_currency"] = static.quoted_currencies(read_table(spark, data_dir, "exchange_rates"))
+    output_dir = new_scratch_path(spark, "replica")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        replication.replicate_star(tables, target, output_dir)
+        return replication.report_from_database(target, output_dir)
+
+
+@tidies_up
+def migrate_star_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL and a plain Parquet reader find after the dataset's star schema was moved into catalog tables."""
+    sources = {name: read_table(spark, data_dir, name) for name in _STORED_TABLES}
+    star = maintenance.migrate_to_catalog(sources, f"freight_{uuid.uuid4().hex}", new_scratch_path(spark, "star"))
+    return maintenance.take_inventory(star, sources)
+
+
+@tidies_up
+def roll_back_loads(spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 6, 1)) -> DataFrame:
+    """What becomes of each ledgered file when all loads since a given time are undone."""
+    star = working_copy(spark, data_dir, "processed_files", "fact_shipment", "dq_run_summary", "shipment_quarantine")
+    return maintenance.roll_back_loads(star, since)
+
+
+@tidies_up
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each file in an export of the feed by day and of the master data."""
     folder = new_scratch_path(spark, "export")
@@ -89,6 +130,7 @@ def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.measure_export(spark, folder)
 
 
+@tidies_up
 def generate_test_feed(spark: SparkSession, data_dir: str, days: int = 15, seed: int = 0) -> DataFrame:
     """A made-up feed as large as the real one, with its names and cities, after writing it as daily files."""
     feed, warehouses, carriers = read_tables(spark, data_dir, "shipment_feed", *_DIMENSIONS)
@@ -104,6 +146,7 @@ def generate_test_feed(spark: SparkSession, data_dir: str, days: int = 15, seed:
     return shipments.drop("number")
 
 
+@tidies_up
 def plant_feed_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a copy of the feed with the five standard defects, after writing it as files."""
     damaged = plant_defects(read_table(spark, data_dir, "shipment_feed"), new_scratch_path(spark, "damaged"))

@@ -44,9 +44,9 @@ RELOAD_RESENT_FILES = f"""{WITH_FEED}, resent AS (
     SELECT * FROM fact_shipment SEMI JOIN resent USING (source_file)
 ), new_facts AS (
     SELECT * FROM storable s SEMI JOIN resent USING (source_file)
-    WHERE NOT EXISTS (SELECT 1 FROM fact_shipment f
-                      WHERE f.shipment_id = s.shipment_id AND f.source_file IS DISTINCT FROM s.source_file)
-    QUALIFY source_file = min(source_file) OVER (PARTITION BY shipment_id)
+    LEFT JOIN (SELECT shipment_id, source_file AS home FROM old_facts) USING (shipment_id)
+    WHERE home IS NOT NULL OR shipment_id NOT IN (SELECT shipment_id FROM fact_shipment)
+    QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY source_file IS DISTINCT FROM home, source_file) = 1
 )
 SELECT source_file, shipment_id,
        CASE WHEN o.shipment_id IS NULL THEN 'added' WHEN n.shipment_id IS NULL THEN 'removed' ELSE 'changed' END
@@ -116,3 +116,65 @@ FROM (SELECT * FROM numbered
       UNION ALL
       SELECT * REPLACE (row_no + file_rows AS row_no) FROM numbered WHERE defect = 1 AND row_no <= 10)
 """
+
+# The text columns of each table that is migrated.
+_TEXT_COLUMNS = {
+    "fact_shipment": """shipment_id, customer_id, destination_code, service_level, currency_code, source_file,
+                        load_batch_id""",
+    "dim_carrier": "carrier_id, carrier_name, service_tier",
+    "dim_warehouse": "warehouse_id, warehouse_name, region",
+    "processed_files": "file_name",
+    "dq_run_summary": "source_file",
+    "shipment_quarantine": "shipment_id, reason, raw_row, source_file",
+}
+
+MIGRATE_STAR_TO_CATALOG = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS table_name, {month("date_key") if name == "fact_shipment" else "NULL::DATE"} AS month,
+           count(*) AS sql_rows, count(*) AS file_rows,
+           CAST(coalesce(sum(len(list_filter([*COLUMNS('^as_text')], lambda v: v IS NULL))), 0) AS BIGINT)
+               AS null_values,
+           CAST(coalesce(sum(length(concat({texts}))), 0) AS BIGINT) AS text_characters
+    FROM (SELECT *, CAST(COLUMNS('(.*)') AS VARCHAR) AS "as_text_\\1" FROM {name})
+    {"GROUP BY month" if name == "fact_shipment" else ""}
+    """
+    for name, texts in _TEXT_COLUMNS.items()
+)
+
+REPLICATE_STAR_TO_DATABASE = f"""
+WITH sent AS (
+    SELECT *, {month("date_key")} AS month
+    FROM fact_shipment LEFT JOIN dim_warehouse USING (warehouse_key) LEFT JOIN dim_carrier USING (carrier_key)
+    WHERE source_file IN (SELECT file_name FROM processed_files)
+      AND (warehouse_key IS NULL OR warehouse_id IS NOT NULL)
+      AND (carrier_key IS NULL OR carrier_id IS NOT NULL)
+      AND (date_key IS NULL OR year(date_key) IN (2025, 2026))
+), by_warehouse AS (
+    SELECT * FROM sent WHERE warehouse_key IS NOT NULL
+)
+SELECT 'fact_shipment' AS object_name, count(*) AS row_count, {USD_TOTAL} AS total_freight_cost_usd FROM sent
+UNION ALL SELECT 'warehouse_monthly_cost', count(DISTINCT (warehouse_name, month)), {USD_TOTAL} FROM by_warehouse
+UNION ALL SELECT 'warehouse_exception_rate', count(DISTINCT warehouse_name), {USD_TOTAL} FROM by_warehouse
+UNION ALL SELECT 'top_carriers', count(DISTINCT carrier_name), {USD_TOTAL} FROM sent WHERE carrier_key IS NOT NULL
+UNION ALL SELECT 'month_over_month_growth', count(DISTINCT [month]), {USD_TOTAL} FROM sent
+UNION ALL SELECT 'dq_breakdown', count(*), NULL FROM dq_run_summary
+UNION ALL SELECT 'dq_run_summary', count(*), NULL FROM dq_run_summary
+UNION ALL SELECT 'dim_carrier', count(*), NULL FROM dim_carrier
+UNION ALL SELECT 'dim_warehouse', count(*), NULL FROM dim_warehouse
+UNION ALL SELECT 'processed_files', count(*), NULL FROM processed_files
+UNION ALL SELECT 'shipment_quarantine', count(*), NULL FROM shipment_quarantine
+UNION ALL SELECT 'dim_date', 730, NULL
+UNION ALL
+SELECT 'dim_currency', count(DISTINCT upper(currency_code)), NULL FROM exchange_rates WHERE length(currency_code) <= 3
+"""
+
+ROLL_BACK_LOADS = f"""
+SELECT file_name, is_undone,
+       (SELECT count(*) FROM fact_shipment WHERE source_file = file_name AND is_undone) AS facts_removed,
+       (SELECT count(*) FROM dq_run_summary WHERE source_file = file_name AND is_undone) AS audit_rows_removed,
+       (SELECT count(*) FROM shipment_quarantine WHERE source_file = file_name AND is_undone)
+           AS quarantine_rows_removed,
+       (SELECT count(*) FROM fact_shipment WHERE source_file = file_name AND NOT is_undone) AS facts_left,
+       (SELECT {USD_TOTAL} FROM fact_shipment WHERE source_file = file_name AND is_undone) AS cost_removed_usd
+FROM (SELECT file_name, coalesce(processed_at >= TIMESTAMP '2026-06-01', false) AS is_undone FROM processed_files)
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from freightmart.concurrency import run_together
 from freightmart.feed import rows_of_files
 from freightmart.operators.joins import fits_broadcast
-from freightmart.plans.assessment import assess_rows
-from freightmart.plans.commit import commit_files, discard_leftover_facts, prepare_audit
+from freightmart.plans.assessment import assess_rows, with_stored_calendar
+from freightmart.plans.commit import commit_files, discard_leftovers, prepare_audit
 from freightmart.quality import rules
 from freightmart.quality.constraints import check_primary_key
 from freightmart.quality.files import accepted_files, skip_processed
@@ -31,9 +31,9 @@ def run_tolerant_load(
     go to the table ``shipment_set_aside`` beside the star schema. Unfit rows and taken ids count as rejected
     in the audit rows.
     """
-    discard_leftover_facts(star)
+    discard_leftovers(star)
     files = skip_processed(accepted_files(headers, settings), star["processed_files"].read())
-    rows = stage(assess_rows(rows_of_files(feed, files), *star.dimensions(), settings))
+    rows = assess_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
 
     verdict = F.col("verdict")
     taken = check_primary_key(rows.where(verdict == rules.CLEAN), star["fact_shipment"].read())

@@ -12,10 +12,12 @@ from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.dimensions.lookups import star_join
 from freightmart.functions.cells import as_number
 from freightmart.functions.dates import in_calendar
+from freightmart.operators.codegen import where_computed
 from freightmart.operators.groups import mark_repeats
-from freightmart.operators.joins import fits_broadcast
+from freightmart.operators.joins import fits_broadcast, within_range_of
 from freightmart.schemas import FACT_SHIPMENT, FEED_ORDER, TEXT_SIZES
 from freightmart.settings import STANDARD_CALENDAR, Calendar
+from freightmart.sources.scratch import stage
 
 
 class Check(NamedTuple):
@@ -76,7 +78,7 @@ def list_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         for check in checks
     ]
-    return _one_row_each(rows.where(~passes(checks)), findings).select(*FEED_ORDER, "finding.*")
+    return _one_row_each(where_computed(rows, ~passes(checks)), findings).select(*FEED_ORDER, "finding.*")
 
 
 def check_primary_key(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -125,11 +127,13 @@ def check_foreign_keys(
 def _near_ids(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Leave out, before any shuffle, stored facts whose id cannot equal a candidate's.
 
-    Ids are handed out in sequence, so even a huge batch falls into few blocks of ids that differ only in their
-    last characters. If the blocks are too many to broadcast, all stored facts are kept.
+    Ids are handed out in sequence, so the candidates' range lets Parquet skip most of the stored ones, and even a
+    huge batch falls into few blocks of ids that differ only in their last characters. If the blocks are too many to
+    broadcast, the whole range is kept.
     """
+    stored = within_range_of(stored, candidates, "shipment_id")
     block = F.expr("left(shipment_id, length(shipment_id) - 4)")
-    blocks = candidates.select(block.alias("block")).distinct()
+    blocks = stage(candidates.select(block.alias("block")).distinct())
     if not fits_broadcast(blocks):
         return stored
     return stored.join(F.broadcast(blocks), block == F.col("block"), "left_semi")

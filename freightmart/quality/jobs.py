@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from freightmart.concurrency import run_together
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
+from freightmart.functions.text import text_array
+from freightmart.operators.groups import mark_repeats
+from freightmart.operators.joins import join_lookup
 from freightmart.quality import rules
 from freightmart.quality.files import check_required_columns
 from freightmart.quality.quarantine import RELEASED, listed_names, quarantine_rows, recheck_quarantine
 from freightmart.schemas import FEED_CELLS, FEED_ORDER, SHIPMENT_FEED
 from freightmart.settings import CORE_COLUMNS, SHIPMENT_FILE_PREFIX
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.csv_writer import export_csv
+from freightmart.sources.csv_writer import write_csv_files
 from freightmart.sources.scratch import scratch_scope, stage
 from freightmart.sources.star_schema import StarSchema
 from freightmart.sources.stored_table import write_table
@@ -32,8 +35,8 @@ def split_feed(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, outp
     """Write the rows with their verdicts to the tables ``clean`` and ``removed``, and return both as stored."""
     is_clean = F.col("verdict") == rules.CLEAN
     with scratch_scope(feed.sparkSession):
-        tagged = rules.tag_verdicts(feed, warehouses, carriers)
-        tagged = stage(tagged.select(*FEED_ORDER, *FEED_CELLS, "verdict", "first_line_no"))
+        tagged = stage(rules.tag_own_verdicts(feed, warehouses, carriers).select(*FEED_ORDER, *FEED_CELLS, "verdict"))
+        tagged = rules.tag_duplicates(tagged)
         clean, removed = run_together(
             feed.sparkSession,
             lambda: write_table(tagged.where(is_clean), f"{output_dir}/clean"),
@@ -55,9 +58,9 @@ def validate_folder(
     Returns per file what each rule removes; the counts are null where columns are missing. The rows
     themselves go to ``output_dir`` as in ``split_feed``.
     """
-    with scratch_scope(spark) as scope:
+    with scratch_scope(spark):
         files = read_csv_files(list_folder(spark, folder), folder, SHIPMENT_FEED, required)
-        checked = scope.keep(check_required_columns(files.headers, required))
+        checked = check_required_columns(files.headers, required)
         tagged = split_feed(files.records, warehouses, carriers, output_dir)
     counts = tagged.groupBy(F.col("source_file").alias("file_name")).agg(
         F.count("*").alias("rows_read"),
@@ -76,11 +79,11 @@ def store_quarantine(star: StarSchema, tagged: DataFrame, files: DataFrame, run_
 
 
 def replay_quarantine(
-    star: StarSchema, warehouse_master: DataFrame, carrier_master: DataFrame, landing_dir: str, run_time: datetime
+    star: StarSchema, warehouse_master: DataFrame, carrier_master: DataFrame, landing_dir: str
 ) -> DataFrame:
     """Release the quarantined rows whose names the master data now lists, and return every row's outcome.
 
-    Released rows go to a new shipment file in ``landing_dir`` before they leave the quarantine, so a failure
+    Released rows go to new shipment files in ``landing_dir`` before they leave the quarantine, so a failure
     in between loses none. The others stay, one per file and shipment, under their present reason.
     """
     quarantine = star["shipment_quarantine"]
@@ -89,10 +92,30 @@ def replay_quarantine(
     rechecked = stage(recheck_quarantine(quarantine.read(), warehouse_names, carrier_names))
 
     is_released = F.col("outcome") == RELEASED
-    released = rechecked.where(is_released).select(
-        F.xxhash64(*rules.SHIPMENT_IN_FILE).alias("position"), *(f"cells.{name}" for name in FEED_CELLS)
-    )
-    file_name = F.lit(f"{SHIPMENT_FILE_PREFIX}released_{run_time:%Y_%m_%d_%H%M%S}.csv")
-    export_csv(released, landing_dir, file_name, FEED_CELLS, F.col("position"))
+    _write_released(rechecked.where(is_released), landing_dir)
     quarantine.replace(rechecked.where(~is_released).withColumn("reason", F.col("outcome")))
     return rechecked.select(*rules.SHIPMENT_IN_FILE, "copies", "warehouse", "carrier", "outcome")
+
+
+def _write_released(released: DataFrame, landing_dir: str) -> None:
+    """One file per source file, with all cells of its rows and a name that only these very rows give.
+
+    A load can take an id only once. So of several released rows with one id the last in feed order, the correction,
+    goes to ``shipments_released_*.csv``, and the earlier ones to ``superseded_*.csv``, which loads ignore.
+    """
+    source, no_id = F.struct("source_file"), F.col("shipment_id").isNull()
+    released = mark_repeats(released, ["shipment_id"], F.max(source).alias("last"), spread_by=["source_file"])
+    prefix = F.when(~no_id & (source < F.col("last")), "superseded_").otherwise(f"{SHIPMENT_FILE_PREFIX}released_")
+    released = released.withColumn("prefix", prefix)
+
+    content = F.bit_xor(F.xxhash64(*rules.SHIPMENT_IN_FILE, "raw_row", "quarantined_at"))
+    members = F.sort_array(F.flatten(F.collect_set(F.map_keys("cells"))))
+    files = stage(
+        released.groupBy("source_file", "prefix").agg(
+            F.format_string("%s%016x.csv", "prefix", content).alias("file_name"),
+            F.array_union(text_array(FEED_CELLS), members).alias("columns"),
+        )
+    )
+    named = join_lookup(released, files.drop("columns"), ["source_file", "prefix"], "inner", spread_by=["shipment_id"])
+    records = named.selectExpr("file_name AS source_file", "hash(shipment_id) AS line_no", "cells")
+    write_csv_files(records, files, landing_dir)

@@ -25,10 +25,10 @@ def suggest_matches(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame,
     )
     length = F.length(_folded("suggested_name"))
     candidates = known.withColumn("length", F.explode(F.sequence(length - max_distance, length + max_distance)))
-    match = F.when(F.col("edit_distance") <= max_distance, F.struct("edit_distance", "suggested_name"))
+    match = F.when(F.col("edit_distance") >= 0, F.struct("edit_distance", "suggested_name"))
     return (
         unknown.join(candidates, ["column_name", "length"], "left")
-        .withColumn("edit_distance", F.levenshtein(_folded("raw_name"), _folded("suggested_name")))
+        .withColumn("edit_distance", F.levenshtein(_folded("raw_name"), _folded("suggested_name"), max_distance))
         .groupBy("column_name", "raw_name", "row_count")
         .agg(F.min(match).alias("best"))
         .select("column_name", "raw_name", "row_count", "best.suggested_name", "best.edit_distance")

@@ -10,7 +10,7 @@ from freightmart.dimensions.masters import usable_records
 from freightmart.functions.cells import null_missing_cells
 from freightmart.functions.dates import local_time
 from freightmart.operators.joins import broadcast_if_small
-from freightmart.quality.rules import SHIPMENT_IN_FILE, UNKNOWN_MASTER
+from freightmart.quality.rules import SHIPMENT_IN_FILE, UNKNOWN_MASTER, has_known_masters
 from freightmart.schemas import FEED_CELLS, FEED_ORDER
 
 RELEASED = "released"
@@ -19,7 +19,8 @@ UNREADABLE = "unreadable"
 
 def quarantine_rows(tagged: DataFrame, run_time: datetime) -> DataFrame:
     """The rows whose verdict is an unknown master, with the reason and all cells as a JSON object."""
-    return tagged.where(F.col("verdict") == UNKNOWN_MASTER).select(
+    # The verdict may come from a join; the test of the keys reaches the scan below it.
+    return tagged.where(~has_known_masters() & (F.col("verdict") == UNKNOWN_MASTER)).select(
         *FEED_ORDER,
         "shipment_id",
         "warehouse",

@@ -13,15 +13,17 @@ from freightmart.quality import constraints, files, jobs, matching, monitoring,
 from freightmart.schemas import FEED_ORDER
 from freightmart.settings import REQUIRED_COLUMNS, SHIPMENT_FILE_PREFIX, TRIAL_RUN_TIME
 from freightmart.sources.dataset import read_table, read_tables
-from freightmart.sources.scratch import new_scratch_path, stage
+from freightmart.sources.scratch import new_scratch_path, stage, tidies_up
 from freightmart.sources.star_schema import working_copy
 
 
+@tidies_up
 def discover_pending_files(spark: SparkSession, data_dir: str, prefix: str = SHIPMENT_FILE_PREFIX) -> DataFrame:
     """The shipment files that the ledger lacks, in load order."""
     return files.load_queue(*read_tables(spark, data_dir, "landing_files", "processed_files"), prefix)
 
 
+@tidies_up
 def check_required_columns(spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The required columns that each shipment file lacks."""
     headers = files.split_headers(files.discover_files(read_table(spark, data_dir, "landing_files")))
@@ -29,31 +31,37 @@ def check_required_columns(spark: SparkSession, data_dir: str, required: Sequenc
     return checked.select("file_name", "missing_columns", "missing_count", "is_accepted")
 
 
+@tidies_up
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file layouts that arrive, and how they differ from the standard one."""
     return files.header_drift(*read_tables(spark, data_dir, "landing_files", "shipment_feed"))
 
 
+@tidies_up
 def remove_duplicate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with only the first row of each shipment in each file."""
     return rules.remove_duplicate_shipments(_cells(spark, data_dir))
 
 
+@tidies_up
 def remove_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that name a customer."""
     return rules.remove_missing_customer(_cells(spark, data_dir))
 
 
+@tidies_up
 def remove_negative_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose weight is a number of at least zero."""
     return rules.remove_negative_weight(_cells(spark, data_dir))
 
 
+@tidies_up
 def validate_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose warehouse and carrier are known, with their keys."""
     return rules.validate_master_data(_cells(spark, data_dir), *_dimensions(spark, data_dir))
 
 
+@tidies_up
 def tag_row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every row of an accepted file, after splitting the feed into clean and removed rows."""
     feed = rows_of_files(read_table(spark, data_dir, "shipment_feed"), _accepted_files(spark, data_dir))
@@ -61,12 +69,14 @@ def tag_row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select(*FEED_ORDER, "shipment_id", "verdict", "first_line_no")
 
 
+@tidies_up
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would count for each accepted file."""
     feed = read_table(spark, data_dir, "shipment_feed")
     return rules.dq_summary(feed, _accepted_files(spark, data_dir), *_dimensions(spark, data_dir))
 
 
+@tidies_up
 def quarantine_unknown_masters(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The rows of pending files that go to the quarantine table."""
     feed, ledger = read_tables(spark, data_dir, "shipment_feed", "processed_files")
@@ -75,18 +85,21 @@ def quarantine_unknown_masters(spark: SparkSession, data_dir: str, run_time: dat
     return jobs.store_quarantine(working_copy(spark, data_dir), unknown, pending, run_time)
 
 
-def replay_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
+@tidies_up
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of rechecking each quarantined shipment against the newest master data."""
     star = working_copy(spark, data_dir, "shipment_quarantine", "dim_warehouse", "dim_carrier")
     masters = read_tables(spark, data_dir, "warehouse_master", "carrier_master")
-    return jobs.replay_quarantine(star, *masters, new_scratch_path(spark, "released"), run_time)
+    return jobs.replay_quarantine(star, *masters, new_scratch_path(spark, "released"))
 
 
+@tidies_up
 def suggest_master_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest known name for each unknown warehouse or carrier name in the feed."""
     return matching.suggest_matches(read_table(spark, data_dir, "shipment_feed"), *_dimensions(spark, data_dir))
 
 
+@tidies_up
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipment ids of pending files that would break the fact table's primary key."""
     facts, ledger = read_tables(spark, data_dir, "fact_shipment", "processed_files")
@@ -95,43 +108,51 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_primary_key(stage(candidates), ledgered_facts(facts, ledger))
 
 
+@tidies_up
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse, carrier and date keys of stored facts that have no dimension row."""
     return constraints.check_foreign_keys(read_table(spark, data_dir, "fact_shipment"), *_dimensions(spark, data_dir))
 
 
+@tidies_up
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed cells that the fact table's types, sizes or not-null rule would refuse."""
     return constraints.list_violations(enrich(_cells(spark, data_dir)), constraints.column_limits())
 
 
+@tidies_up
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety, length and the commonest value of each feed column."""
     return profiling.profile_columns(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def count_silent_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency and flag repairs that a load makes in each accepted file."""
     feed = read_table(spark, data_dir, "shipment_feed")
     return profiling.count_silent_repairs(feed, _accepted_files(spark, data_dir))
 
 
+@tidies_up
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where keeping the first copy of a repeated shipment discards different or better data."""
     return profiling.duplicate_conflicts(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's shipments take to arrive in an accepted file."""
     return profiling.late_arrivals(read_table(spark, data_dir, "shipment_feed"), _accepted_files(spark, data_dir))
 
 
+@tidies_up
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ledger, audit rows and facts agree for each file."""
     tables = read_tables(spark, data_dir, "processed_files", "dq_run_summary", "fact_shipment")
     return monitoring.reconcile_ledger(*tables)
 
 
+@tidies_up
 def dq_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's share of bad rows against that of the four weeks before it."""
     return monitoring.dq_rate_alerts(read_table(spark, data_dir, "dq_run_summary"))

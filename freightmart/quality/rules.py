@@ -81,8 +81,13 @@ def tag_own_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame
 
 def tag_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add keys, the ``verdict`` of all four rules, and the ``first_line_no`` of the row's id in its file."""
+    return tag_duplicates(tag_own_verdicts(feed, warehouses, carriers))
+
+
+def tag_duplicates(rows: DataFrame) -> DataFrame:
+    """Add ``first_line_no`` and overrule the ``verdict`` of later copies. This reads the rows' keys once more."""
     verdict = F.when(F.col("line_no") > F.col("first_line_no"), DUPLICATE).otherwise(F.col("verdict"))
-    return _with_first_line(tag_own_verdicts(feed, warehouses, carriers)).withColumn("verdict", verdict)
+    return _with_first_line(rows).withColumn("verdict", verdict)
 
 
 def unknown_master_rows(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:

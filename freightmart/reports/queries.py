@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightmart.reports import carriers, customers, lanes, orders, standard, warehouses
 from freightmart.sources.dataset import read_table, read_tables
-from freightmart.sources.scratch import new_scratch_path
+from freightmart.sources.scratch import new_scratch_path, tidies_up
 from freightmart.sources.stored_table import write_table
 
 _WITH_WAREHOUSES = ("fact_shipment", "dim_warehouse")
@@ -12,118 +12,141 @@ _WITH_CARRIERS = ("fact_shipment", "dim_carrier")
 _WITH_BOTH = ("fact_shipment", "dim_warehouse", "dim_carrier")
 
 
+@tidies_up
 def warehouse_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and USD cost per warehouse and month."""
     return standard.warehouse_monthly_cost(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All carriers by volume, with their USD cost."""
     return standard.top_carriers(*read_tables(spark, data_dir, *_WITH_CARRIERS))
 
 
+@tidies_up
 def warehouse_exception_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each warehouse's shipments that were not delivered."""
     return standard.warehouse_exception_rate(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's volume and USD cost per month."""
     return standard.monthly_summary(read_table(spark, data_dir, "fact_shipment"))
 
 
+@tidies_up
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's volume and its growth over the previous month with data."""
     return standard.month_over_month_growth(read_table(spark, data_dir, "fact_shipment"))
 
 
+@tidies_up
 def dq_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts of every file load, newest first."""
     return standard.dq_breakdown(read_table(spark, data_dir, "dq_run_summary"))
 
 
+@tidies_up
 def shipment_star_extract(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The wide shipment table for reporting tools, written to ``location`` or to scratch space."""
     extract = standard.star_extract(*read_tables(spark, data_dir, *_WITH_BOTH))
     return write_table(extract, location or new_scratch_path(spark, "extract"))
 
 
+@tidies_up
 def region_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and cost by region, warehouse and month, with subtotals."""
     return warehouses.region_cost_rollup(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def warehouse_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's growth over its previous month and over the same month a year before."""
     return warehouses.monthly_growth(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def warehouse_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a warehouse shipped nothing."""
     return warehouses.silent_days(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def weekday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's mean volume per weekday, for staffing."""
     return warehouses.weekday_profile(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
 
 
+@tidies_up
 def carrier_tier_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals by the carrier's service tier on the day of shipment."""
     return carriers.tier_monthly_cost(*read_tables(spark, data_dir, *_WITH_CARRIERS))
 
 
+@tidies_up
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reliability, reach and price per carrier and month."""
     return carriers.scorecard(*read_tables(spark, data_dir, *_WITH_CARRIERS))
 
 
+@tidies_up
 def top_carriers_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's three busiest carriers per month."""
     return carriers.top_per_warehouse(*read_tables(spark, data_dir, *_WITH_BOTH))
 
 
+@tidies_up
 def rolling_exception_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's exception rate at each warehouse over the trailing 28 days."""
     return carriers.rolling_exception_rate(*read_tables(spark, data_dir, *_WITH_BOTH))
 
 
+@tidies_up
 def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of USD cost per carrier and service level."""
     return carriers.approx_cost_percentiles(*read_tables(spark, data_dir, *_WITH_CARRIERS))
 
 
+@tidies_up
 def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by spend, with a running total."""
     return customers.spend_ranking(read_table(spark, data_dir, "fact_shipment"))
 
 
+@tidies_up
 def approx_distinct_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Estimated distinct customers at three levels, from sketches stored at ``location`` or in scratch space."""
     sketches = customers.customer_sketches(*read_tables(spark, data_dir, *_WITH_WAREHOUSES))
     return customers.distinct_customers(write_table(sketches, location or new_scratch_path(spark, "sketches")))
 
 
+@tidies_up
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with at least one percent of the feed's rows."""
     return customers.heavy_customers(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def lane_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, exceptions and cost per kilometre for each carrier on each lane."""
     return lanes.cost_summary(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def shortest_lane_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of served lanes between any two connected cities."""
     return lanes.shortest_routes(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all, some or none of each order's shipments were delivered."""
     return orders.fulfilment(read_table(spark, data_dir, "shipment_feed"))
 
 
+@tidies_up
 def linked_shipment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of shipments tied together by shared or reassigned orders."""
     return orders.linked_groups(read_table(spark, data_dir, "shipment_feed"))

@@ -137,6 +137,7 @@ STAR_TABLES = {
     "dq_run_summary": DQ_RUN_SUMMARY,
     "processed_files": PROCESSED_FILES,
 }
+PRIMARY_KEYS = {name: schema.names[0] for name, schema in STAR_TABLES.items() if name != "shipment_quarantine"}
 
 # The most characters that a stored text column may hold. Parquet has no such limits, so the jobs check them.
 TEXT_SIZES = {

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 SHIPMENT_FILE_PREFIX = "shipments_"
+ISO_DATE = "yyyy-MM-dd"
 
 # A file that lacks any of these columns cannot be loaded.
 REQUIRED_COLUMNS = (
@@ -50,10 +51,11 @@ class Pricing:
 
 @dataclass(frozen=True)
 class Calendar:
-    """A range of days with both ends included."""
+    """A range of days with both ends included. Dates within any of the ``gaps`` count as outside it."""
 
     first_day: date = date(2025, 1, 1)
     last_day: date = date(2026, 12, 31)
+    gaps: tuple["Calendar", ...] = ()
 
     @property
     def days(self) -> int:
@@ -71,12 +73,17 @@ class Tariff:
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """Which files a load takes, which dates it allows and how it prices shipments."""
+    """Which files a load takes, which dates it allows and how it prices shipments.
+
+    Each file writes its dates in one of the ``date_formats``. A load into a star schema allows the days that its
+    ``dim_date`` holds; ``calendar`` applies where there are none.
+    """
 
     file_prefix: str = SHIPMENT_FILE_PREFIX
     required_columns: tuple[str, ...] = REQUIRED_COLUMNS
     calendar: Calendar = Calendar()
     pricing: Pricing = field(default_factory=Pricing)
+    date_formats: tuple[str, ...] = (ISO_DATE,)
 
 
 STANDARD_PRICING = Pricing()

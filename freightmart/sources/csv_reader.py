@@ -1,33 +1,45 @@
 """Reading a folder of CSV files that do not share a header.
 
-Spark binds CSV columns by position, so one read over such a folder silently shifts values. Here all
-files are read once as plain positions, with the header as their first record. Each record then picks its
+Spark binds CSV columns by position, so one read over such a folder silently shifts values. Here a first pass reads
+nothing but each file's header. The records of all accepted files are then scanned together, and each picks its
 cells by the positions of its own file, so the plan is the same however many layouts there are.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+import re
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freightmart.functions.text import sql_strings, text_array
+from freightmart.functions.text import sql_strings
 from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
-from freightmart.sources.csv_records import positions, scan_records
-from freightmart.sources.filesystem import FileSystem
-from freightmart.sources.scratch import stage, stage_and_measure
+from freightmart.sources.csv_records import parse_cells, scan_large_files, scan_small_files
+from freightmart.sources.filesystem import FileSystem, arrow_location
+from freightmart.sources.scratch import new_scratch_path
 
-# A header counts as read in full once this many positions after its last name are empty.
-_SPARE_POSITIONS = 8
+# Spark hides files whose names start with _ or a dot, fails on a colon, and takes other endings for compression.
+_SCANNABLE_NAME = re.compile(r"[^_.:][^:]*\.csv", re.IGNORECASE)
+
+# Spark's parser raises an error for a record with so many more cells than the widest header has names.
+_SURPLUS_CELLS = 20_480
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """``headers`` has ``(file_name, columns)`` for every file; ``records`` has the declared schema."""
+    """``headers`` has ``(file_name, columns)`` for every file; ``records`` has the declared schema.
+
+    Evaluating ``records`` scans the files, so a job that needs them twice stages them.
+    """
 
     headers: DataFrame
     records: DataFrame
@@ -35,11 +47,14 @@ class CsvFiles:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, size_bytes, arrived_at)`` of the files directly in a folder. No file is opened."""
-    entries = FileSystem(spark, folder).list_files(folder)
+    files, path = arrow_location(FileSystem(spark, folder).qualify(folder))
+    entries = {info.base_name: info for info in files.get_file_info(arrow_fs.FileSelector(path)) if info.is_file}
+    checksums = {f".{name}.crc" for name in entries}
+    entries = [info for name, info in entries.items() if name not in checksums]
     listing = {
-        "file_name": pa.array([entry.name for entry in entries], pa.string()),
-        "size_bytes": pa.array([entry.size_bytes for entry in entries], pa.int64()),
-        "arrived_at": pa.array([entry.modified_millis * 1000 for entry in entries], pa.timestamp("us")),
+        "file_name": pa.array([info.base_name for info in entries], pa.string()),
+        "size_bytes": pa.array([info.size for info in entries], pa.int64()),
+        "arrived_at": pa.array([info.mtime_ns // 1000 for info in entries], pa.timestamp("us")),
     }
     return spark.createDataFrame(pa.table(listing), "file_name string, size_bytes long, arrived_at timestamp_ntz")
 
@@ -49,77 +64,82 @@ def read_csv_files(
     folder: str,
     schema: StructType,
     required: Sequence[str] = (),
-    split_above_bytes: int | None = None,
+    split_above_bytes: int = 32 * 1024 * 1024,
 ) -> CsvFiles:
     """Read the files in ``listing``, which is all or part of ``list_folder(folder)``; others are not opened.
 
     ``schema`` declares ``source_file``, ``line_no`` (the record's number, from 1) and the text cells to
     keep. Names match exactly, and a repeated name means its first column. Empty cells, absent columns and
-    the end of a short record give null. Files that lack a ``required`` column give no records.
+    the end of a short record give null. Of a file that lacks a ``required`` column, only the header is read.
+    A file of more than ``split_above_bytes`` is shared among tasks, with the same result.
     """
     spark = listing.sparkSession
     cells = [name for name in schema.names if name not in FEED_ORDER]
-    # Spark plans a scan from a local list of its files, so their names are needed here.
-    sizes = dict(listing.select("file_name", "size_bytes").collect())
-
-    # Over all files: the widest header, and the positions at which each wanted cell occurs.
-    layouts = F.struct(F.max(F.size("columns")), *(F.collect_set(_position_of(name)) for name in cells))
-    width = len(cells) + _SPARE_POSITIONS
-    while True:
-        records = stage(scan_records(spark, folder, sizes, width, split_above_bytes))
-        splits, (widest, *found) = stage_and_measure(_describe_splits(records, width), layouts)
-        if (widest or 0) + _SPARE_POSITIONS <= width:
-            break
-        width *= 4
-
-    headers = splits.where(F.col("records_before") == 0).select(F.col("source_file").alias("file_name"), "columns")
-    headers = listing.join(headers, "file_name", "left").select(
-        "file_name", F.coalesce("columns", text_array([])).alias("columns")
-    )
-    complete = splits.where(F.size(F.array_except(text_array(required), "columns")) == 0)
-    return CsvFiles(headers, _bind_cells(records, complete, dict(zip(cells, found))))
-
-
-def _describe_splits(records: DataFrame, width: int) -> DataFrame:
-    """One row per split of a file: its first place, the number of records before it, and the file's header."""
-    in_file = Window.partitionBy("source_file").orderBy("split")
-    first_record = F.min_by(F.struct(*positions(width)), "place")
-    named = F.expr("array_max(transform(header, (name, index) -> IF(name <> '', index + 1, 0)))")
-    return (
-        records.groupBy("source_file", "split")
-        .agg(F.min("place").alias("start"), F.count("*").alias("records"), first_record.alias("first_record"))
-        .withColumn("header", F.first(F.array("first_record.*")).over(in_file))
-        .select(
-            "source_file",
-            "split",
-            "start",
-            (F.sum("records").over(in_file) - F.col("records")).alias("records_before"),
-            F.slice("header", 1, named).alias("columns"),
-        )
-    )
+    # Spark plans a scan from a local list of its files, so one row per file is needed here.
+    files = _read_headers(listing, folder).toArrow()
+    headers = spark.createDataFrame(files.select(["file_name", "columns", "stored_name"]))
+    accepted = [file for file in files.to_pylist() if file["columns"] and set(required) <= set(file["columns"])]
+    if not accepted:
+        return CsvFiles(headers.drop("stored_name"), spark.createDataFrame([], schema).limit(0))
 
+    small = [file["path"] for file in accepted if file["size_bytes"] <= split_above_bytes]
+    large = [file["path"] for file in accepted if file["size_bytes"] > split_above_bytes]
+    scans = [scan(spark, paths) for scan, paths in ((scan_small_files, small), (scan_large_files, large)) if paths]
+    layouts = {tuple(file["columns"]) for file in accepted}
+    return CsvFiles(headers.drop("stored_name"), _bind_cells(reduce(DataFrame.union, scans), headers, layouts, cells))
 
-def _position_of(cell: str) -> Column:
-    """The position, from 0, of a cell in the header ``columns``; null if the header lacks it."""
-    return F.expr(f"int(nullif(array_position(columns, {sql_strings([cell])}), 0)) - 1")
 
+def _read_headers(listing: DataFrame, folder: str) -> DataFrame:
+    """Add each file's ``columns``, and the ``path`` and ``stored_name`` under which Spark can scan it.
 
-def _bind_cells(records: DataFrame, splits: DataFrame, found: Mapping[str, Sequence[int]]) -> DataFrame:
-    """Pick each cell from among the few positions where it is ``found``, so that unused ones are never read."""
-    layouts = splits.select(
-        "source_file",
-        "split",
-        (F.col("records_before") - F.col("start")).alias("shift"),
-        *(_position_of(name).alias(f"_{name}_at") for name in found),
+    For a name that Spark would not read as it stands, these are of a copy in scratch space.
+    """
+    spark = listing.sparkSession
+    folder, copies = (FileSystem(spark, path).qualify(path) for path in (folder, new_scratch_path(spark, "renamed")))
+    (sources, source_folder), (targets, target_folder) = arrow_location(folder), arrow_location(copies)
+
+    def describe(name: str) -> tuple[list[str], str, str]:
+        with sources.open_input_file(f"{source_folder}/{name}") as source:
+            text = io.TextIOWrapper(source, "utf-8-sig", errors="replace", newline="")
+            csv.field_size_limit(2**31 - 1)
+            columns = next(filter(None, csv.reader(text)), [])
+            if _SCANNABLE_NAME.fullmatch(name):
+                return columns, f"{folder}/{name}", name
+            stored_name = f"{uuid.uuid4().hex}.csv"
+            targets.create_dir(target_folder)
+            source.seek(0)
+            with targets.open_output_stream(f"{target_folder}/{stored_name}") as target:
+                shutil.copyfileobj(source, target)
+            return columns, f"{copies}/{stored_name}", stored_name
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, paths, names = zip(*map(describe, batch["file_name"].to_pylist()))
+            found = {"columns": pa.array(columns, pa.list_(pa.string())), "path": paths, "stored_name": names}
+            yield pa.record_batch(batch.to_pydict() | found)
+
+    result = "file_name string, size_bytes long, columns array<string>, path string, stored_name string"
+    return listing.select("file_name", "size_bytes").mapInArrow(read, result)
+
+
+def _bind_cells(
+    records: DataFrame, headers: DataFrame, layouts: set[tuple[str, ...]], cells: Sequence[str]
+) -> DataFrame:
+    """Pick each cell from among the few positions that it has in any of the layouts."""
+    found = {name: sorted({layout.index(name) for layout in layouts if name in layout}) for name in cells}
+    width = 1 + max((places[-1] for places in found.values() if places), default=0)
+    places = headers.selectExpr(
+        "stored_name",
+        "file_name AS source_file",
+        *(f"int(array_position(columns, {sql_strings([name])})) - 1 AS `{name}`" for name in cells),
     )
-    cells = []
-    for name, places in found.items():
-        choices = " ".join(f"WHEN {place} THEN c{place}" for place in sorted(places))
-        cells.append(f"CASE `_{name}_at` {choices} END AS `{name}`" if places else f"string(NULL) AS `{name}`")
+    picked = []
+    for name, candidates in found.items():
+        choices = " ".join(f"WHEN {place} THEN _cells.c{place}" for place in candidates)
+        picked.append(f"nullif(CASE `{name}` {choices} END, '') `{name}`" if choices else f"string(NULL) `{name}`")
     return (
-        join_lookup(records, layouts, ["source_file", "split"], "inner", spread_by=["place"])
-        .selectExpr("source_file", "place + shift AS line_no", *cells)
-        .where(F.col("line_no") > 0)
-        .withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in found})
+        join_lookup(records.where("line_no > 0"), places, ["stored_name"], "inner", spread_by=["line_no"])
+        .withColumn("_cells", parse_cells("record", width, max(map(len, layouts)) + _SURPLUS_CELLS))
+        .selectExpr("source_file", "bigint(line_no) AS line_no", *picked)
         .transform(split_generated_code)
     )

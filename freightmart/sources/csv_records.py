@@ -1,34 +1,30 @@
-"""Cutting CSV files into records of positional cells.
+"""Finding where the records of CSV files end. Spark's CSV parser then reads the cells of each.
 
-Records end with LF or CRLF. A cell in double quotes may hold commas, line breaks and doubled quotes.
-A byte-order mark and empty lines are not data.
-
-Spark reads quoted line breaks only by giving a whole file to one task. That suits ordinary files. A large
-file is instead read as lines in many splits, and the few records that span lines are put back together.
+Records end with LF or CRLF, but not inside a quoted cell. A byte-order mark and empty lines are not data. Spark's
+file reader cannot do this: it takes one kind of line end per file, and one task per file if cells hold line breaks.
 """
 
-from collections.abc import Collection, Iterable, Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from freightmart.functions.text import sql_strings
 from freightmart.operators.joins import join_lookup
-from freightmart.sources.filesystem import FileSystem, escape_glob
+from freightmart.operators.numbering import with_row_number, with_running_total
+from freightmart.session import session_setting
+from freightmart.sources.filesystem import escape_glob
 from freightmart.sources.scratch import stage
 
-_NEVER_SPLIT_BYTES = 32 * 1024 * 1024
-_ALWAYS_SPLIT_BYTES = 1024 * 1024 * 1024
-
 CSV_DIALECT = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
-# Spark reports names and paths in URI encoding, where a plus sign stands for itself.
-_DECODED = "IF(contains({0}, '%'), url_decode(replace({0}, '+', '%2B')), {0})"
-FILE_NAME = _DECODED.format("_metadata.file_name")
-_FILE_PATH = _DECODED.format("_metadata.file_path")
+# Spark reports names in URI encoding, where a plus sign stands for itself.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
-_ENDS_IN_QUOTED_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+# Only a quote at the start of a cell opens it, so an inch mark is ordinary text.
+_OPENED = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}"?)?+[^,\n]*+'
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
+_ENDS_IN_QUOTES = rf"\A(?:{_CELL},)*+{_OPENED}\z"
 
 
 def positions(width: int) -> list[str]:
@@ -40,105 +36,77 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 
-def scan_records(
-    spark: SparkSession, folder: str, sizes: Mapping[str, int], width: int, split_above_bytes: int | None = None
-) -> DataFrame:
-    """``(source_file, split, place, c0, c1, ...)`` for each record of the named files, headers included.
-
-    ``place`` counts up without gaps within a split. The first ``width`` cells are kept.
-    By default a file counts as large if it is more than twice one core's share of the work.
-    """
-    folder = FileSystem(spark, folder).qualify(folder)
-    if split_above_bytes is None:
-        fair_share = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-        split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
-    large = {name for name, size in sizes.items() if size > split_above_bytes}
-    if not large:
-        return _scan_whole_files(spark, folder, sizes, width)
-    lines = stage(_scan_lines(spark, folder, large))
-    misquoted = _misquoted_files(lines)
-    whole = _scan_whole_files(spark, folder, (sizes.keys() - large) | misquoted, width)
-    return whole.unionByName(_join_lines(lines.where(~F.col("source_file").isin(misquoted)), width))
-
-
-def _load(reader: DataFrameReader, folder: str, names: Collection[str]) -> DataFrame:
-    """Scan just the named files. Spark applies a filter on file metadata to the listing, before any read."""
-    paths = sql_strings(f"{folder}/{name}" for name in sorted(names))
-    # Without recursion, a subfolder named like ``year=2026`` would be taken for a partition and hide these files.
-    files = reader.option("recursiveFileLookup", "true").load(escape_glob(folder))
-    origin = f"{FILE_NAME} AS source_file", "_metadata.file_block_start AS split"
-    return files.where(f"{_FILE_PATH} IN ({paths})" if names else "false").selectExpr(*origin, "*")
-
-
-def _without_cr(text: str) -> str:
-    return rf"trim(TRAILING '\r' FROM {text})"
-
-
-def _scan_whole_files(spark: SparkSession, folder: str, names: Collection[str], width: int) -> DataFrame:
-    read = positions(width + 1)
-    # Leaving a declared column unread makes the parser pad and cut records instead of calling them malformed.
-    reader = spark.read.format("csv").schema(text_schema([*read, "unread"])).options(**CSV_DIALECT)
-    # The CR of a CRLF ending stays on the record's last cell.
-    cells = [f"IF({after} IS NULL, {_without_cr(cell)}, {cell}) AS {cell}" for cell, after in pairwise(read)]
-    return (
-        _load(reader, folder, names)
-        .where(rf"NOT (c0 <=> '\r' AND coalesce({', '.join(read[1:])}) IS NULL)")
-        .selectExpr("source_file", "split", "monotonically_increasing_id() AS place", *cells)
+def parse_cells(record: str, width: int, max_columns: int) -> Column:
+    """A struct of the record's first ``width`` cells. The CR of its line end goes before any cell is unquoted."""
+    bare = F.expr(rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})")
+    # The parser is much slower on short records than on long ones, so all are padded.
+    padded = F.concat(bare, F.lit("," * width))
+    return F.from_csv(padded, text_schema(positions(width)), CSV_DIALECT | {"maxColumns": str(max_columns + width)})
+
+
+def scan_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(stored_name, line_no, record)`` for files that each fit a task. The header is record 0."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1)).alias("line_no", "record")
+    return _load_text(spark, paths, wholetext=True).select("stored_name", records)
+
+
+def scan_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The same records for files of any size, which are read as lines in many splits."""
+    order = ["stored_name", "split", "line"]
+    lines = _load_text(spark, paths, lineSep="\n").withColumn("line", F.monotonically_increasing_id())
+    lines = _mark_record_bounds(lines)
+    is_whole = F.col("starts") & F.col("ends")
+    parts = lines.where(~is_whole).withColumn("starts", F.col("starts").cast("int"))
+    rejoined = (
+        with_running_total(parts, order, "starts", number="part_no", total="record_no")
+        .groupBy("record_no")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("parts"))
+        .select(*(F.col("parts")[0][name] for name in order), F.array_join("parts.value", "\n"))
     )
+    whole = lines.where(is_whole & ~F.col("value").isin("", "\r")).select(*order, "value")
+    records = with_row_number(whole.union(rejoined), order, "place")
+    headers = stage(records.groupBy("stored_name").agg(F.min("place").alias("header_place")))
+    placed = join_lookup(records, headers, ["stored_name"], "inner", spread_by=["place"])
+    return placed.selectExpr("stored_name", "place - header_place AS line_no", "value AS record")
 
 
-def _scan_lines(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    """The files' lines, each knowing how often a quoted cell was opened or closed across lines before it.
+def _load_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """Scan exactly these files. Their paths reach Spark in one call, and it looks them up in a few tasks."""
+    reader = spark.read.format("text").options(**options)
+    as_array = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(map(escape_glob, paths)))
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        text = DataFrame(reader._jreader.load(as_array), spark)
+    return text.selectExpr(f"{FILE_NAME} AS stored_name", "_metadata.file_block_start AS split", "value")
 
-    A line with an odd number of quotes does one of the two, so a line starts a record if that count is even.
-    """
-    lines = _load(spark.read.format("text").option("lineSep", "\n"), folder, names).withColumn(
-        "toggles", F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
-    )
-    in_file = Window.partitionBy("source_file").orderBy("split")
-    splits = (
-        lines.groupBy("source_file", "split")
-        .agg(F.sum("toggles").alias("toggles"))
-        .select("source_file", "split", (F.sum("toggles").over(in_file) - F.col("toggles")).alias("before_split"))
-    )
-    in_split = Window.partitionBy("source_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    return (
-        join_lookup(numbered, splits, ["source_file", "split"], "inner", spread_by=["value"])
-        .withColumn("before", F.col("before_split") + F.sum("toggles").over(in_split) - F.col("toggles"))
-        .withColumn("starts_record", F.col("before") % 2 == 0)
-        .where(~(F.col("starts_record") & F.col("value").isin("", "\r")))
-        .withColumn("place", F.count_if("starts_record").over(in_split))
-    )
 
+def _mark_record_bounds(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts`` and ``ends`` a record, that is, starts and ends outside quotes.
 
-def _misquoted_files(lines: DataFrame) -> set[str]:
-    """Large files in which counting quotes misleads, as with an inch mark in an unquoted cell."""
-    stray = F.col("starts_record") & ~F.col("value").rlike(_ENDS_IN_QUOTED_CELL)
-    files = (
-        lines.where(F.col("toggles") == 1)
-        .groupBy("source_file")
-        .agg((F.bool_or(stray) | (F.count("*") % 2 == 1)).alias("misquoted"))
-        .where("misquoted")
-    )
-    return {row.source_file for row in files.collect()}
+    Each split is followed for both ways in which it may begin. Chaining the splits then tells which one holds.
+    """
+    ends_in_quotes = F.col("value").rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)
+    in_split, in_file = Window.partitionBy("stored_name", "split").orderBy("line"), Window.partitionBy("stored_name")
+    lines = stage(_follow_quotes(lines.withColumn("effect", F.array(*ends_in_quotes)), in_split))
+    splits = lines.groupBy("stored_name", "split").agg(F.max_by("after", "line").alias("effect"))
+    splits = _follow_quotes(splits, in_file.orderBy("split"))
+    entries = splits.selectExpr("stored_name", "split", "int(before[0]) AS entry")
+    entered = join_lookup(lines, stage(entries), ["stored_name", "split"], "inner", spread_by=["line"])
+    return entered.withColumns({"starts": F.expr("NOT before[entry]"), "ends": F.expr("NOT after[entry]")})
 
 
-def _join_lines(lines: DataFrame, width: int) -> DataFrame:
-    is_whole = F.col("starts_record") & (F.col("toggles") == 0)
-    # The count stays at the same odd number from the line that opens a record to the one that closes it.
-    spanning = (
-        lines.where(~is_whole)
-        .groupBy("source_file", F.expr("before DIV 2"))
-        .agg(F.sort_array(F.collect_list(F.struct("split", "line", "place", "value"))).alias("parts"))
-        .selectExpr("source_file", "parts[0].split", "parts[0].place", r"array_join(parts.value, '\n')")
-    )
-    # The parser is much slower on short records than on long ones, so all are padded.
-    padded = F.concat(F.expr(rf"IF(endswith(value, '\r'), {_without_cr('value')}, value)"), F.lit("," * width))
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's ``effect`` into that of all steps ``before`` and ``after`` it is taken.
+
+    An effect is a pair: whether text ends in quotes if it begins outside them, and if it begins inside. So a step
+    keeps the state, flips it or sets it, and the last setting and the flips since decide.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    setting = F.expr("IF(effect[0] = effect[1], effect[0] <> flipped, NULL)")
     return (
-        lines.where(is_whole)
-        .select("source_file", "split", "place", "value")
-        .union(spanning)
-        .withColumn("cells", F.from_csv(padded, text_schema(positions(width)), CSV_DIALECT))
-        .select("source_file", "split", "place", "cells.*")
+        steps.withColumn("flipped", F.count_if(F.expr("effect[0] AND NOT effect[1]")).over(so_far) % 2 == 1)
+        .withColumn("setting", F.last(setting, ignorenulls=True).over(so_far))
+        .withColumn("after", F.expr("array(coalesce(setting, false) <> flipped, coalesce(setting, true) <> flipped)"))
+        .withColumn("before", F.coalesce(F.lag("after").over(order), F.lit([False, True])))
+        .drop("effect", "flipped", "setting")
     )

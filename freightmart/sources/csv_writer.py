@@ -32,18 +32,18 @@ def export_csv(rows: DataFrame, folder: str, file_name: Column, columns: Sequenc
 def write_csv_files(records: DataFrame, headers: DataFrame, folder: str) -> None:
     """Write one file per row of ``headers (file_name, columns)``: the inverse of ``read_csv_files``.
 
-    ``records`` has ``source_file``, ``line_no`` and text cells. A header name without such a cell gives an
-    empty column, and a file without columns is written empty.
+    ``records`` has ``source_file``, ``line_no`` and text cells, as columns or as the one map ``cells``. A header
+    name without such a cell gives an empty column, and a file without columns holds just a line end.
     """
     cells = [name for name in records.columns if name not in FEED_ORDER]
-    layouts = headers.where(F.size("columns") > 0).selectExpr(
-        "file_name AS source_file",
-        f"transform(columns, name -> int(array_position(array({sql_strings(cells)}), name))) AS _indexes",
-    )
-    records = records.select(*FEED_ORDER, F.array(F.lit(None), *cells).alias("_cells"))
+    picks = "columns"
+    if cells != ["cells"]:
+        picks = f"transform(columns, name -> int(array_position(array({sql_strings(cells)}), name)))"
+        records = records.select(*FEED_ORDER, F.array(F.lit(None), *cells).alias("cells"))
+    layouts = headers.where(F.size("columns") > 0).selectExpr("file_name AS source_file", f"{picks} AS picks")
     records = join_lookup(records, layouts, ["source_file"], "inner", spread_by=["line_no"])
     # The number of cells differs from file to file, which rules out ``to_csv``. Quoting all of them is always safe.
-    escaped = F.expr("""transform(_indexes, index -> replace(_cells[index], '"', '""'))""")
+    escaped = F.expr("""transform(picks, pick -> replace(cells[pick], '"', '""'))""")
     text = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
     lines = _lines(records, F.col("source_file"), F.col("line_no"), text)
     write_text_files(lines.union(_header_lines(headers)), folder)
@@ -51,10 +51,9 @@ def write_csv_files(records: DataFrame, headers: DataFrame, folder: str) -> None
 
 def _header_lines(headers: DataFrame) -> DataFrame:
     quoted = r"""IF(name RLIKE '[",\r\n]', concat('"', replace(name, '"', '""'), '"'), name)"""
-    text = F.expr(f"nullif(array_join(transform(columns, name -> {quoted}), ','), '')")
+    text = F.expr(f"array_join(transform(columns, name -> {quoted}), ',')")
     return _lines(headers, F.col("file_name"), F.lit(_HEADER_POSITION), text)
 
 
 def _lines(rows: DataFrame, file_name: Column, position: Column, text: Column) -> DataFrame:
-    ended = F.coalesce(F.concat(text, F.lit("\n")), F.lit(""))
-    return rows.select(file_name.alias("file_name"), position.cast("long").alias("position"), ended.alias("text"))
+    return rows.select(file_name.alias("file_name"), position.cast("long").alias("position"), text.alias("text"))

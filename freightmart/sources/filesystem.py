@@ -1,18 +1,14 @@
 """Small metadata operations on any file system that Spark is configured to reach."""
 
 import re
-import uuid
-from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-
-class FileEntry(NamedTuple):
-    name: str
-    size_bytes: int
-    modified_millis: int
+# Where superseded files of earlier runs are put, beside what replaced them. The library never deletes those.
+RETIRED_FOLDER = "_retired"
 
 
 def escape_glob(path: str) -> str:
@@ -20,17 +16,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def path_of_uri(uri: str) -> str:
-    """Turn an encoded file URI, as Spark reports it, into the form that ``qualify`` gives."""
-    return unquote(uri).replace(":///", ":/", 1)
+def arrow_location(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The same place for pyarrow, which lists a folder in one call and can be used inside tasks."""
+    if qualified_path.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), qualified_path.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", qualified_path), safe=":/@"))
 
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, path: str) -> JavaObject:
@@ -40,43 +37,45 @@ class FileSystem:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def list_files(self, folder: str) -> list[FileEntry]:
-        """The files directly in a folder, empty ones included."""
-        return [
-            FileEntry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path(folder))
-            if status.isFile()
-        ]
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def measure(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder and their bytes. Both are zero if there is no such folder."""
+        if not self.exists(folder):
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in the folder that matches a glob pattern, if any."""
-        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def subfolders(self, folder: str) -> list[str]:
+        statuses = self._fs.listStatus(self._path(folder))
+        return [status.getPath().getName() for status in statuses if status.isDirectory()]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        """The content of a small file, which is empty if there is no such file."""
+        if not self.exists(path):
+            return ""
         stream = self._fs.open(self._path(path))
         try:
             return stream.readAllBytes().decode()
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file to a name that is not taken."""
-        if self._fs.exists(self._path(target)):
+        """Rename a file or folder to a name that is not taken."""
+        if self.exists(target):
             raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -1,31 +1,46 @@
 """The eight tables of the freight star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
+from freightmart.concurrency import run_together
+from freightmart.functions.text import quote_name, sql_strings
 from freightmart.schemas import STAR_TABLES
-from freightmart.sources.catalog import create_namespace, quote_name
-from freightmart.sources.dataset import table_path
+from freightmart.sources.dataset import read_table
 from freightmart.sources.filesystem import FileSystem
 from freightmart.sources.scratch import new_scratch_path
-from freightmart.sources.stored_table import StoredTable
+from freightmart.sources.stored_table import Partitioning, StoredTable
+
+# Facts lie in one folder per month, sorted by id so that a search for recent ids skips nearly all row groups.
+BY_MONTH = Partitioning("ship_month", DateType(), "trunc(date_key, 'month')", ("shipment_id",))
 
 
 class StarSchema:
     """The tables under ``location``, by name: ``star["fact_shipment"].read()``.
 
-    With a ``namespace``, which is created if absent, they can also be queried in SQL as ``<namespace>.<table>``.
+    With a ``namespace``, which is created if absent, they are catalog tables that SQL can read and insert into.
+    The folder remembers its namespace, so later writers keep the catalog current without being told.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
-        self.spark = spark
-        self.location = FileSystem(spark, location).qualify(location)
-        self.namespace = namespace
-        if namespace:
-            create_namespace(spark, namespace, self.location)
+        self.spark, self.files = spark, FileSystem(spark, location)
+        self.location = self.files.qualify(location)
+        remembered = self.files.read_text(f"{self.location}/_namespace") or None
+        self.namespace = namespace or remembered
+        if self.namespace:
+            place = sql_strings([self.location])
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(self.namespace)} LOCATION {place}")
+        if self.namespace != remembered:
+            self.files.write_text(f"{self.location}/_namespace", namespace)
 
     def __getitem__(self, name: str) -> StoredTable:
-        view = f"{quote_name(self.namespace)}.{name}" if self.namespace else None
-        return StoredTable(self.spark, f"{self.location}/{name}", STAR_TABLES[name], view)
+        partitioning = BY_MONTH if name == "fact_shipment" else None
+        return StoredTable(self.spark, f"{self.location}/{name}", STAR_TABLES[name], partitioning, self.sql_name(name))
+
+    def sql_name(self, name: str) -> str | None:
+        return f"{quote_name(self.namespace)}.{name}" if self.namespace else None
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """All versions of the warehouses and of the carriers."""
@@ -43,9 +58,9 @@ def create_star_schema(spark: SparkSession, location: str, namespace: str | None
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> StarSchema:
     """A star schema in scratch space, for trying a job without touching the dataset.
 
-    The named tables start with the dataset's rows, sharing its files; the others start empty.
+    The named tables start with the dataset's rows; the others start empty.
     """
-    star = StarSchema(spark, new_scratch_path(spark, "star"))
-    for name in STAR_TABLES:
-        star[name].create(adopt=[table_path(data_dir, name)] if name in names else [])
+    star = create_star_schema(spark, new_scratch_path(spark, "star"))
+    if names:
+        run_together(spark, *(partial(star[name].append, read_table(spark, data_dir, name)) for name in names))
     return star

@@ -1,73 +1,80 @@
-"""Parquet tables that a failed write cannot damage.
+"""Tables as plain Parquet folders, which any Parquet reader can open and the catalog can list.
 
-Spark's own overwrite removes a folder before it writes the new rows, and cannot read that folder
-meanwhile. So every write here goes to a new folder, and only then a small numbered JSON file names the
-paths that now make up the table. Data files are never changed or removed. One job writes at a time.
+Spark's own overwrite removes a folder before it writes the new rows, and cannot read that folder meanwhile. So new
+content is written beside the table and then renamed into place, as a whole or partition by partition. Renames that
+were cut short are finished when the table is next opened. One job uses a table at a time.
 """
 
-import json
+import random
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from freightmart.functions.text import sql_strings
 from freightmart.operators.joins import join_lookup, join_null_safe, within_range_of
-from freightmart.sources.catalog import point_view_at
-from freightmart.sources.filesystem import FileSystem, escape_glob, path_of_uri
+from freightmart.sources.filesystem import RETIRED_FOLDER, FileSystem, escape_glob
 
 _Filter = Callable[[DataFrame], DataFrame]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The last known files and bytes of each table that holds only what this process wrote. No other files are deleted.
+_own_content: dict[str, tuple[int, int]] = {}
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    paths: Sequence[str] = ()
-    batch_id: int = -1
-    schema: dict | None = None
+
+class Partitioning(NamedTuple):
+    """A column that only names folders, the SQL expression that gives it, and the order of rows within them."""
+
+    column: str
+    data_type: DataType
+    expression: str
+    order: tuple[str, ...] = ()
 
 
 class StoredTable:
-    """The table under ``location``. Without a ``schema`` it must exist already.
-
-    If ``view`` names a catalog view, each write points it at the new rows, for SQL users.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, view: str | None = None):
-        self._spark = spark
-        self._files = FileSystem(spark, location)
-        self._view = view
-        self.location = self._files.qualify(location)
-        self.schema = schema.toNullable() if schema else StructType.fromJson(self._existing().schema)
-
-    def create(self, adopt: Sequence[str] = ()) -> "StoredTable":
-        """Create the table if it is absent, starting from the Parquet paths in ``adopt``, which stay as they are."""
-        version = self._current()
-        if version.number == 0:
-            self._publish(version, [self._files.qualify(path) for path in adopt])
-        elif self._view:
-            point_view_at(self._spark, self._view, self.schema, version.paths)
+    """The table in the folder ``location``. With a ``catalog_name``, SQL sees it and every write to it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        catalog_name: str | None = None,
+    ):
+        self._spark, self._files, self._catalog_name = spark, FileSystem(spark, location), catalog_name
+        self.location, self.schema, self.partitioning = self._files.qualify(location), schema.toNullable(), partitioning
+        self._parent, _, self._name = self.location.rpartition("/")
+        self._layout = StructType([*self.schema, *([StructField(*partitioning[:2])] if partitioning else [])])
+
+    def create(self) -> "StoredTable":
+        """Create the table if it is absent."""
+        self._finish_switch()
+        self._files.make_folder(self.location)
+        self._update_catalog()
         return self
 
-    def paths(self) -> list[str]:
-        """The Parquet files and folders that hold the current rows."""
-        return list(self._existing().paths)
+    def size(self) -> tuple[int, int]:
+        """The number of the table's files and their bytes."""
+        self._finish_switch()
+        return self._files.measure(self.location)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what this DataFrame reads."""
-        return self._scan(self.paths())
+    def read(self, with_partition: bool = False) -> DataFrame:
+        """The current rows. The DataFrame is valid until rows of the table are replaced."""
+        self._finish_switch()
+        rows = self._spark.read.schema(self._layout).parquet(escape_glob(self.location))
+        return rows if with_partition or not self.partitioning else rows.drop(self.partitioning.column)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows and return them as stored. A stream's ``batch_id`` that was added before adds nothing."""
-        version = self._current()
-        if batch_id is not None and batch_id <= version.batch_id:
-            return self._scan([])
-        folder = self._write(rows)
-        self._publish(version, [*version.paths, folder], batch_id)
-        return self._scan([folder])
+    def append(self, rows: DataFrame) -> None:
+        is_own = self.size() == _own_content.get(self.location, (0, 0))
+        # Under an attempt number of its own, the write cannot pick up the finished tasks of one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": random.getrandbits(31)}
+        self._writer(self._laid_out(rows)).options(**attempt).mode("append").parquet(self.location)
+        self._written(is_own)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows, unique by key, whose key the table lacks. Stored rows win."""
@@ -75,90 +82,119 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as stored."""
-        version = self._current()
-        folder = self._write(rows)
-        self._publish(version, [folder])
-        return self._scan([folder])
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Add rows, dropping the stored ones whose unique key is in ``replacing`` (by default, in the rows)."""
-        keys = (rows if replacing is None else replacing).select(*key)
-        self._rewrite(
+        self._switch_to(self._writer(self._laid_out(rows)), "table")
+        return self.read()
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable = (), **options) -> None:
+        """Replace the partitions that the rows name in their partition column, and empty those of other values."""
+        self._switch_to(self._writer(rows).options(**options), "partitions", emptied)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add rows, dropping the stored ones with the same unique key."""
+        keys = rows.select(*key)
+        self.rewrite(
             lambda stored: join_null_safe(within_range_of(stored, keys, key[0]), keys, key, "left_semi"),
             lambda stored: join_null_safe(stored, keys, key, "left_anti"),
             rows,
         )
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, *, spread_by: Sequence[str]) -> None:
-        """Add rows, dropping all stored rows that equal a row of ``groups`` in its columns."""
+    def replace_groups(self, groups: DataFrame, rows: DataFrame | None, *, spread_by: Sequence[str]) -> None:
+        """Add rows, if any, dropping all stored rows that equal a row of ``groups`` in its columns."""
         join = partial(join_lookup, lookup=groups, on=groups.columns, spread_by=spread_by)
-        self._rewrite(partial(join, how="left_semi"), partial(join, how="left_anti"), rows)
+        self.rewrite(partial(join, how="left_semi"), partial(join, how="left_anti"), rows)
 
     def keep_groups(self, groups: DataFrame, *, spread_by: Sequence[str]) -> None:
         """Drop all stored rows that equal no row of ``groups`` in its columns."""
         join = partial(join_lookup, lookup=groups, on=groups.columns, spread_by=spread_by)
-        self._rewrite(partial(join, how="left_anti"), partial(join, how="left_semi"))
+        self.rewrite(partial(join, how="left_anti"), partial(join, how="left_semi"))
 
-    def _rewrite(self, dropped: _Filter, kept: _Filter, additions: DataFrame | None = None) -> None:
-        """Drop some rows and add others, rewriting only the data files that hold a dropped row."""
-        version = self._current()
-        touched = self._files_holding(dropped, version.paths)
+    def rewrite(self, dropped: _Filter, kept: _Filter, additions: DataFrame | None = None) -> None:
+        """Drop some rows and add others in one step. Partitions that neither lose nor gain a row are left alone."""
+        stored = self.read(with_partition=True)
+        partition = F.col(self.partitioning.column) if self.partitioning else F.lit(0)
+        touched = _values(dropped(stored), partition) if self.size()[1] else set()
         if not touched:
             if additions is not None:
                 self.append(additions)
-            return
-        rows = kept(self._scan(sorted(touched)))
-        if additions is not None:
-            rows = rows.unionByName(additions.select(*self.schema.names))
-        self._publish(version, [*self._paths_without(version.paths, touched), self._write(rows)])
-
-    def _files_holding(self, wanted: _Filter, paths: Sequence[str]) -> set[str]:
-        if not paths:
-            return set()
-        located = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
-        # At most one name per data file: a part of the listing that Spark holds for the scan anyway.
-        return {path_of_uri(uri) for (uri,) in wanted(located).select("_file").distinct().collect()}
-
-    def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
-        broken_up = [path for path in paths if any(f"{file}/".startswith(f"{path}/") for file in files)]
-        siblings = {path_of_uri(uri) for uri in self._scan(broken_up).inputFiles()} - files
-        return [path for path in paths if path not in broken_up] + sorted(siblings)
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self._spark.createDataFrame([], self.schema).limit(0)
-        return self._spark.read.schema(self.schema).parquet(*map(escape_glob, paths))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
-        return folder
-
-    def _current(self) -> _Version:
-        name = self._files.last_name(f"{self.location}/versions", "*.json")
-        if name is None:
-            return _Version()
-        stored = json.loads(self._files.read_text(f"{self.location}/versions/{name}"))
-        paths = [path if ":/" in path else f"{self.location}/{path}" for path in stored["paths"]]
-        return _Version(int(name.removesuffix(".json")), paths, stored["batch_id"], stored["schema"])
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if version.number == 0:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return version
-
-    def _publish(self, previous: _Version, paths: Sequence[str], batch_id: int | None = None) -> None:
-        content = {
-            "paths": [path.removeprefix(f"{self.location}/") for path in paths],
-            "batch_id": previous.batch_id if batch_id is None else batch_id,
-            "schema": self.schema.jsonValue(),
-        }
-        self._files.publish_text(f"{self.location}/versions/{previous.number + 1:010d}.json", json.dumps(content))
-        if self._view:
-            point_view_at(self._spark, self._view, self.schema, paths)
+        elif not self.partitioning:
+            self.replace(kept(stored) if additions is None else kept(stored).unionByName(self._laid_out(additions)))
+        else:
+            added = stored.limit(0) if additions is None else self._with_partition(additions)
+            touched |= _values(added, partition)
+            rows = kept(stored.where(in_partitions(partition, touched)))
+            self.replace_partitions(self._clustered(rows.unionByName(added)), touched)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.expr(self.partitioning.expression).alias(self.partitioning.column))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Few large files per partition. Spark splits a partition that is too large for one task."""
+        column, *_, order = self.partitioning
+        return rows.hint("rebalance", column).sortWithinPartitions(column, *order)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._clustered(self._with_partition(rows)) if self.partitioning else rows.select(*self.schema.names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(self._layout).write.partitionBy(self._layout.names[len(self.schema) :])
+
+    def _switch_to(self, writer: DataFrameWriter, extent: str, emptied: Iterable = ()) -> None:
+        is_own = self.size() == _own_content.get(self.location, (0, 0))
+        work = self._beside(uuid.uuid4().hex)
+        try:
+            writer.parquet(work)
+            for value in emptied:
+                label = _NULL_PARTITION if value is None else value
+                self._files.make_folder(f"{work}/{self.partitioning.column}={label}")
+        except BaseException:
+            self._files.remove_folder(work)
+            raise
+        self._files.move(work, self._beside(f"next-{extent}"))
+        self._finish_switch(work if is_own else None)
+        self._files.remove_folder(work)
+        self._written(is_own or extent == "table")
+
+    def _finish_switch(self, superseded: str | None = None) -> None:
+        """Move finished content, if any is waiting, into the table, and what it supersedes out of it."""
+        files = self._files
+        superseded = superseded or f"{self._parent}/{RETIRED_FOLDER}/{self._name}-{uuid.uuid4().hex}"
+        if files.exists(waiting := self._beside("next-table")):
+            if files.exists(self.location):
+                files.move(self.location, superseded)
+            files.move(waiting, self.location)
+        elif self.partitioning and files.exists(waiting := self._beside("next-partitions")):
+            for name in files.subfolders(waiting):
+                if files.exists(f"{self.location}/{name}"):
+                    files.move(f"{self.location}/{name}", f"{superseded}/{name}")
+                if files.measure(f"{waiting}/{name}")[0]:
+                    files.move(f"{waiting}/{name}", f"{self.location}/{name}")
+            files.move(waiting, f"{superseded}/_emptied")
+
+    def _beside(self, suffix: str) -> str:
+        return f"{self._parent}/_{self._name}.{suffix}"
+
+    def _written(self, is_own: bool) -> None:
+        if is_own:
+            _own_content[self.location] = self._files.measure(self.location)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if name := self._catalog_name:
+            partitions = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
+            storage = f"USING parquet {partitions} LOCATION {sql_strings([self.location])}"
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._layout.toDDL()}) {storage}")
+            self._spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if self.partitioning else f"REFRESH TABLE {name}")
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Store the rows as the whole content of the table at ``location``, and return them as stored."""
+    """Store the rows as the whole content of the Parquet folder ``location``, and return them as stored."""
     return StoredTable(rows.sparkSession, location, rows.schema).replace(rows)
+
+
+def in_partitions(partition: Column, values: set) -> Column:
+    """Like ``isin``, with null as a value like any other."""
+    return partition.isin(values) | (partition.isNull() & F.lit(None in values))
+
+
+def _values(rows: DataFrame, partition: Column) -> set:
+    return {value for (value,) in rows.select(partition).distinct().collect()}

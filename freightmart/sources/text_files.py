@@ -1,96 +1,60 @@
 """Writing text files under exact names, which Spark's own writers cannot do."""
 
-import re
 import shutil
 import uuid
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from urllib.parse import quote
+from collections import defaultdict
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightmart.sources.filesystem import FileSystem
+from freightmart.sources.filesystem import FileSystem, arrow_location
 
-_ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+def write_text_files(lines: DataFrame, folder: str) -> list[str]:
+    """Write each ``text`` as a line of the file ``file_name`` in the folder, by ``position``. Returns the names.
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Write the ``text`` of ``lines`` to the file ``file_name`` in the folder, in ``position`` order.
-
-    The lines are sorted into even ranges, so a large file is formatted, sorted and written as many pieces
-    in parallel. Executors then chain each file's pieces as plain bytes and give the result its name in one
-    rename, which replaces an earlier file of that name. Other files in the folder are left alone.
-
-    Every task attempt writes under names of its own in a hidden work folder, so a lost or repeated task does
-    no harm.
+    Spark sorts the lines into even ranges and writes them as pieces into a hidden work folder. A file of one piece
+    is then just renamed; the pieces of a larger one are first chained by an executor. A file replaces an earlier
+    one of its name, and other files in the folder are left alone.
     """
     spark = lines.sparkSession
-    files = FileSystem(spark, folder)
-    work_folder = f"{files.qualify(folder)}/_pieces-{uuid.uuid4().hex}"
-    files.make_folder(work_folder)
-    try:
-        location = _arrow_location(work_folder)
-        (
-            lines.repartitionByRange("file_name", "position")
-            .sortWithinPartitions("file_name", "position")
-            .mapInArrow(_piece_writer(*location), "file_name string, position long, piece string")
-            # The rows are tiny but stand for much work, so they must not be merged into few tasks.
-            .repartition(spark.sparkContext.defaultParallelism, "file_name")
-            .groupBy("file_name")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"].alias("pieces"))
-            .mapInArrow(_file_assembler(*location), "file_name string")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
-    finally:
-        files.remove_folder(work_folder)
-
-
-def _arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), path.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", path), safe=":/@"))
-
-
-def _piece_writer(files: arrow_fs.FileSystem, work_folder: str) -> _ArrowTask:
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            encoded = pc.run_end_encode(batch["file_name"])
-            ends = encoded.run_ends.to_pylist()
-            for name, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
-                yield name, batch.slice(start, end - start)
-
-    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, parts in groupby(runs(batches), key=lambda run: run[0]):
-            if name in (None, "", ".", "..") or "/" in name:
-                raise ValueError(f"{name!r} is not a plain file name")
-            piece = f"{work_folder}/{uuid.uuid4().hex}"
-            with files.open_output_stream(piece) as stream:
-                for _, part in parts:
-                    stream.write("".join(part["text"].to_numpy(zero_copy_only=False)).encode())
-                    position = part["position"][0].as_py()
-            yield pa.record_batch({"file_name": [name], "position": [position], "piece": [piece]})
-
-    return write_pieces
-
+    hadoop_files = FileSystem(spark, folder)
+    work_folder = f"{hadoop_files.qualify(folder)}/_pieces-{uuid.uuid4().hex}"
+    files, work_path = arrow_location(work_folder)
 
-def _file_assembler(files: arrow_fs.FileSystem, work_folder: str) -> _ArrowTask:
-    folder = work_folder.rpartition("/")[0]
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.to_pylist():
-                draft = f"{work_folder}/{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as stream:
-                    for piece in file["pieces"]:
-                        with files.open_input_stream(piece) as source:
-                            shutil.copyfileobj(source, stream)
-                files.move(draft, f"{folder}/{file['file_name']}")
-            yield batch.select(["file_name"])
-
-    return assemble
+            for name, (whole, *more) in zip(*batch.to_pydict().values()):
+                target = f"{work_path.rpartition('/')[0]}/{name}"
+                if more:
+                    pieces, whole = [whole, *more], f"{work_path}/{uuid.uuid4().hex}"
+                    with files.open_output_stream(whole) as stream:
+                        for piece in pieces:
+                            with files.open_input_file(piece) as source:
+                                shutil.copyfileobj(source, stream)
+                # An earlier attempt of this task may have moved the file already.
+                if files.get_file_info(whole).is_file or not files.get_file_info(target).is_file:
+                    files.move(whole, target)
+            yield batch
+
+    is_plain = F.col("file_name").rlike(r"\A(?!\.\.?\z)[^/]+\z")
+    checked = F.when(is_plain, F.col("file_name")).otherwise(F.raise_error(F.lit("a name is not a plain file name")))
+    try:
+        ranges = lines.withColumn("file_name", checked).repartitionByRange("file_name", "position")
+        ranges = ranges.sortWithinPartitions("file_name", "position").select("file_name", "text")
+        ranges.write.partitionBy("file_name").text(work_folder, compression="none")
+        pieces = defaultdict(list)
+        for info in files.get_file_info(arrow_fs.FileSelector(work_path, recursive=True)):
+            if info.base_name.startswith("part-"):
+                pieces[unquote(info.path.split("/")[-2].removeprefix("file_name="))].append(info.path)
+        if pieces:
+            ordered = [sorted(paths, key=lambda path: (len(path), path)) for paths in pieces.values()]
+            work = spark.createDataFrame(pa.table({"file_name": list(pieces), "pieces": ordered}))
+            work.mapInArrow(put_in_place, work.schema).write.format("noop").mode("append").save()
+        return list(pieces)
+    finally:
+        hadoop_files.remove_folder(work_folder)

@@ -1,6 +1,6 @@
 """Validating, keying and pricing shipment files as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,11 +12,15 @@ from freightmart.quality.rules import CLEAN
 from freightmart.schemas import FACT_SHIPMENT, FEED_CELLS, FEED_ORDER
 from freightmart.settings import STANDARD_LOAD, LoadSettings
 from freightmart.sources.dataset import read_tables
-from freightmart.sources.scratch import stage
-from freightmart.sources.stored_table import StoredTable
+from freightmart.streaming.batch_log import BatchLog
 from freightmart.streaming.runner import start_stream
 
 
+def staged_facts(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The table ``facts`` of ``start_shipment_load``."""
+    return BatchLog(spark, f"{output_dir}/facts", FACT_SHIPMENT)
+
+
 def start_shipment_load(
     feed: DataFrame, data_dir: str, output_dir: str, settings: LoadSettings = STANDARD_LOAD, interval: str | None = None
 ) -> StreamingQuery:
@@ -27,7 +31,7 @@ def start_shipment_load(
     ledger, and an id may recur under another file.
     """
     spark = feed.sparkSession
-    facts = StoredTable(spark, f"{output_dir}/facts", FACT_SHIPMENT).create()
+    facts = staged_facts(spark, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         landing, warehouses, carriers = read_tables(spark, data_dir, "landing_files", "dim_warehouse", "dim_carrier")
@@ -35,11 +39,11 @@ def start_shipment_load(
         files = files.selectExpr("file_name AS source_file", "true AS accepted")
         rows = join_lookup(batch, files, ["source_file"], "left", spread_by=["line_no"])
         reason = F.when(F.col("accepted"), F.col("verdict")).otherwise("file_not_accepted")
-        rows = stage(assess_rows(rows, warehouses, carriers, settings).withColumn("reason", reason))
+        rows = assess_rows(rows, warehouses, carriers, settings).withColumn("reason", reason)
 
         is_clean = F.col("reason") == CLEAN
         others = rows.where(~is_clean).select(*FEED_ORDER, *FEED_CELLS, "reason")
-        facts.append(project_fact(rows.where(is_clean)), batch_id)
-        StoredTable(spark, f"{output_dir}/set_aside", others.schema).append(others, batch_id)
+        facts.add(project_fact(rows.where(is_clean)), batch_id)
+        BatchLog(spark, f"{output_dir}/set_aside", others.schema).add(others, batch_id)
 
     return start_stream(feed, "append", output_dir, store, interval)

@@ -4,25 +4,44 @@ There are no watermarks, because a record counts however late it comes. Every jo
 does not depend on the order of arrival, so Spark combines a hot key's records before it shuffles them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.dimensions.lookups import star_join
 from freightmart.dimensions.masters import usable_records
 from freightmart.dimensions.versions import history_of_states
 from freightmart.feed import rows_of_files
-from freightmart.functions.cells import as_timestamp, is_exception, null_missing_cells
+from freightmart.functions.cells import as_day, is_exception, null_missing_cells
 from freightmart.functions.dates import month_of
 from freightmart.operators.joins import join_lookup, within_range_of
-from freightmart.quality.files import accepted_files
+from freightmart.quality.files import accepted_files, split_headers
 from freightmart.quality.rules import SHIPMENT_IN_FILE, count_verdicts, first_copies
 from freightmart.reports.totals import fact_totals
-from freightmart.schemas import FEED_ORDER
-from freightmart.sources.stored_table import StoredTable, write_table
+from freightmart.schemas import FEED_ORDER, ROW_COUNTS
+from freightmart.sources.dataset import read_table
+from freightmart.sources.stored_table import write_table
+from freightmart.streaming.batch_log import BatchLog, newest_by
 from freightmart.streaming.runner import start_stream
 
+_COUNTS = f"source_file string, {', '.join(f'{name} long' for name in ROW_COUNTS)}"
+_STATUS = """
+    shipment_id string, reports long, first_status string, latest_status string, latest_file string,
+    exception_flag boolean
+"""
+
+
+def quality_counts(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The table ``counts`` of ``start_dq_summary``."""
+    return BatchLog(spark, f"{output_dir}/counts", StructType.fromDDL(_COUNTS), newest_by(["source_file"]))
+
+
+def shipment_statuses(spark: SparkSession, output_dir: str) -> BatchLog:
+    """The table ``status`` of ``start_latest_status``."""
+    return BatchLog(spark, f"{output_dir}/status", StructType.fromDDL(_STATUS), newest_by(["shipment_id"]))
+
 
 def start_dq_summary(
     feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, output_dir: str, interval: str | None = None
@@ -32,15 +51,16 @@ def start_dq_summary(
     A record with a lower line number can displace one that was counted already. So the table ``first_copies``
     holds the verdict for each id of a file, and the files that a batch touches are counted again from it.
     """
+    spark = feed.sparkSession
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        def of_touched_files(logged: DataFrame) -> DataFrame:
+            nearby, files = within_range_of(logged, changed, "source_file"), changed.select("source_file").distinct()
+            return join_lookup(nearby, files, ["source_file"], "left_semi", spread_by=["shipment_id"])
 
-    def store(changed: DataFrame, _: int) -> None:
-        copies = _table_for(changed, f"{output_dir}/first_copies")
-        copies.upsert(changed, SHIPMENT_IN_FILE)
-        files = changed.select("source_file").distinct()
-        nearby = within_range_of(copies.read(), changed, "source_file")
-        touched = join_lookup(nearby, files, ["source_file"], "left_semi", spread_by=["shipment_id"])
-        counts = count_verdicts(touched, F.sum("copies"))
-        _table_for(counts, f"{output_dir}/counts").upsert(counts, ["source_file"], replacing=files)
+        copies = BatchLog(spark, f"{output_dir}/first_copies", changed.schema, newest_by(SHIPMENT_IN_FILE))
+        copies.add(changed, batch_id)
+        quality_counts(spark, output_dir).add(count_verdicts(copies.read(of_touched_files), F.sum("copies")), batch_id)
 
     return start_stream(first_copies(feed, warehouses, carriers), "update", output_dir, store, interval)
 
@@ -72,16 +92,12 @@ def start_latest_status(feed: DataFrame, output_dir: str, interval: str | None =
         )
         .withColumn("exception_flag", is_exception("latest_status"))
     )
-
-    def store(changed: DataFrame, _: int) -> None:
-        _table_for(changed, f"{output_dir}/status").upsert(changed, ["shipment_id"])
-
-    return start_stream(statuses, "update", output_dir, store, interval)
+    return start_stream(statuses, "update", output_dir, shipment_statuses(feed.sparkSession, output_dir).add, interval)
 
 
 def start_exception_alerts(
     feed: DataFrame,
-    headers: DataFrame,
+    data_dir: str,
     output_dir: str,
     window_days: int = 7,
     min_rows: int = 10,
@@ -89,30 +105,30 @@ def start_exception_alerts(
 ) -> StreamingQuery:
     """Keep in the table ``alerts`` the windows in which at least half of a warehouse's rows are exceptions.
 
-    A window starts on every day. Late rows count, and withdraw an alert that no longer holds. Only rows of
-    files that ``headers`` shows as accepted are used, so it must list a file before its rows arrive.
+    A window starts on every day. Late rows count, and withdraw an alert that no longer holds. Only rows of files
+    that the dataset's ``landing_files`` shows as accepted are used. That listing is read anew for every batch, and
+    must have a file by the time its rows arrive. The alerts follow from the table ``days``, of counts per day.
     """
-    windows = (
-        null_missing_cells(rows_of_files(feed, accepted_files(headers)))
-        .where(F.col("warehouse").isNotNull())
-        .withColumn("shipped_at", as_timestamp("shipment_date"))
-        .groupBy("warehouse", F.window("shipped_at", f"{window_days} days", "1 day"))
-        .agg(F.count("*").alias("window_rows"), F.count_if(is_exception()).alias("exception_count"))
-        .select(
-            "warehouse",
-            F.col("window.start").cast("date").alias("window_first_day"),
-            F.date_sub(F.col("window.end").cast("date"), 1).alias("window_last_day"),
-            "window_rows",
-            "exception_count",
-        )
-    )
+    spark = feed.sparkSession
+    sums = [F.sum(name).alias(name) for name in ("window_rows", "exception_count")]
     is_alert = (F.col("window_rows") >= min_rows) & (F.col("exception_count") * 2 >= F.col("window_rows"))
 
-    def store(changed: DataFrame, _: int) -> None:
-        alerts = _table_for(changed, f"{output_dir}/alerts")
-        alerts.upsert(changed.where(is_alert), ["warehouse", "window_first_day"], replacing=changed)
+    def per_day(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("warehouse", "day").agg(*sums)
 
-    return start_stream(windows, "update", output_dir, store, interval)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        files = accepted_files(split_headers(read_table(spark, data_dir, "landing_files")))
+        counts = per_day(rows_of_files(batch, files).dropna().withColumn("window_rows", F.lit(1)))
+        days = BatchLog(spark, f"{output_dir}/days", counts.schema, per_day)
+        days.add(counts, batch_id)
+        first_days = F.sequence(F.date_sub("day", window_days - 1), "day")
+        windows = days.read().withColumn("window_first_day", F.explode(first_days))
+        last_day = F.date_add("window_first_day", window_days - 1).alias("window_last_day")
+        alerts = windows.groupBy("warehouse", "window_first_day", last_day).agg(*sums).where(is_alert)
+        write_table(alerts, f"{output_dir}/alerts")
+
+    needed = "warehouse", as_day("shipment_date").alias("day"), is_exception().cast("int").alias("exception_count")
+    return start_stream(null_missing_cells(feed).select(*FEED_ORDER, *needed), "append", output_dir, store, interval)
 
 
 def start_carrier_versions(master: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -128,7 +144,3 @@ def start_carrier_versions(master: DataFrame, output_dir: str, interval: str | N
         write_table(history_of_states(all_states, CARRIER), f"{output_dir}/history")
 
     return start_stream(states, "complete", output_dir, store, interval)
-
-
-def _table_for(rows: DataFrame, location: str) -> StoredTable:
-    return StoredTable(rows.sparkSession, location, rows.schema)
