@@ -3,16 +3,17 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightmart.plans.exchange import scan_shipments
+from freightmart.plans.exchange import export_feed, measure_export, scan_shipments
+from freightmart.schemas import CARRIER_MASTER, WAREHOUSE_MASTER
 from freightmart.sources.csv_reader import list_folder, read_csv_files
-from freightmart.sources.csv_records import scan_records
+from freightmart.sources.csv_records import scan_large_files
 from freightmart.sources.csv_writer import export_csv, write_csv_files
 from tests.brute_force import parse_csv
-from tests.builders import frame, rows_of, write_shipments
+from tests.builders import feed_of, frame, largest_partition_share, rows_of, write_shipments
 
 RECORDS = "source_file string, line_no long, a string, b string"
 
@@ -27,6 +28,12 @@ ODD_FILES = {
     "repeated_name.csv": "a,a,B, b\n1,2,3,4\n",
     "wide.csv": ",".join(f"c{index}" for index in range(70)) + ",b\n" + "," * 70 + "far\n",
     "inch_marks.csv": 'a,b\n5" pipe,1\nplain,2\n7" pipe,3\n',
+    "unnamed_columns.csv": "a" + "," * 31 + "b\n1" + "," * 31 + "2\n",
+    "quoted_returns.csv": 'a,b\n"1\r","2\r"\n"3\r","4\r"\r\n5,"\r"',
+    "inch_mark_and_break.csv": 'a,b\n5" pipe,"x\ny"\n' * 60,
+    "_underscore.csv": "a,b\n1,2\n",
+    ".dot": "a,b\n1,2\n",
+    "at_10:00.csv": "a,b\n1,2\n",
     "header_only.csv": "a,b",
     "empty.csv": "",
 }
@@ -40,7 +47,7 @@ def small_splits(spark):
 
 
 def random_cell(draw):
-    return "".join(draw.choices(["x", "é", "📦", " ", ",", '"', "\n", "\r\n", "\\", "NA"], k=draw.randrange(5)))
+    return "".join(draw.choices(["x", "é", "📦", " ", ",", '"', "\n", "\r\n", "\r", "\\", "NA"], k=draw.randrange(5)))
 
 
 def random_file(draw, records):
@@ -55,7 +62,7 @@ def read_folder(spark, folder, **options):
     return read_csv_files(list_folder(spark, str(folder)), str(folder), StructType.fromDDL(RECORDS), **options)
 
 
-@pytest.mark.parametrize("split_above_bytes", [None, 0], ids=["whole", "split"])
+@pytest.mark.parametrize("split_above_bytes", [10**6, 0], ids=["whole", "split"])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, small_splits, split_above_bytes):
     contents = ODD_FILES | {"random.csv": random_file(random.Random(0), 800)}
     for name, content in contents.items():
@@ -71,16 +78,19 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, small_splits, spli
     ]
 
 
-def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, small_splits):
-    size = (tmp_path / "large.csv").write_bytes(random_file(random.Random(1), 800).encode())
-    records = scan_records(spark, str(tmp_path), {"large.csv": size}, width=4, split_above_bytes=1000)
-    assert records.select("split").distinct().count() > 10
+def test_a_large_file_with_line_breaks_and_a_stray_quote_is_shared_among_tasks(
+    spark, tmp_path, small_splits, as_if_huge
+):
+    (tmp_path / "large.csv").write_bytes(('5" pipe\n' + random_file(random.Random(1), 800)).encode())
+    assert largest_partition_share(scan_large_files(spark, [str(tmp_path / "large.csv")])) < 0.25
 
 
 def test_files_without_a_required_column_give_no_records(spark, tmp_path):
     (tmp_path / "whole.csv").write_text("a,b\n1,2\n")
     (tmp_path / "short.csv").write_text("a\n1\n")
-    assert rows_of(read_folder(spark, tmp_path, required=["b"]).records) == [("whole.csv", 1, "1", "2")]
+    records = read_folder(spark, tmp_path, required=["b"]).records
+    assert rows_of(records) == [("whole.csv", 1, "1", "2")]
+    assert [path.rpartition("/")[2] for path in records.inputFiles()] == ["whole.csv"]
 
 
 def test_files_left_out_of_the_listing_are_not_opened(spark, tmp_path):
@@ -126,6 +136,15 @@ def test_an_export_replaces_its_own_files_and_no_others(spark, tmp_path):
     assert parse_csv((tmp_path / "out.csv").read_text()) == (["a", "b"], [{"a": text, "b": None}])
 
 
+def test_a_second_export_leaves_and_reports_only_its_own_days(spark, tmp_path):
+    write_shipments(tmp_path / "shipments_foreign.csv", {})
+    masters = frame(spark, CARRIER_MASTER, []), frame(spark, WAREHOUSE_MASTER, [])
+    for shipment_date in "unknown", "2026-07-01":
+        export_feed(feed_of(spark, {"shipment_date": shipment_date}), *masters, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("*.csv")) == ["shipments_2026_07_01.csv", "shipments_foreign.csv"]
+    assert rows_of(measure_export(spark, str(tmp_path)), "file_name", "row_count") == [("shipments_2026_07_01.csv", 1)]
+
+
 def test_a_file_name_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="not a plain file name"):
+    with pytest.raises(PySparkException, match="not a plain file name"):
         export_csv(spark.range(1), str(tmp_path / "out"), F.lit("../escape.csv"), ["id"], F.col("id"))

@@ -1,17 +1,42 @@
+import json
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from freightmart.dimensions.jobs import load_dim_date
 from freightmart.plans import commit
+from freightmart.plans.calendar_extension import load_with_extension, trace_files
 from freightmart.plans.corrections import reload_files, upsert_corrections
 from freightmart.plans.incremental_load import LoadStopped, run_load
 from freightmart.plans.tolerant_load import SET_ASIDE_TABLE, run_tolerant_load
+from freightmart.quality.jobs import replay_quarantine
 from freightmart.quality.monitoring import ledger_totals, reconcile_ledger
-from freightmart.schemas import PROCESSED_FILES, ROW_COUNTS, STANDARD_CELLS
+from freightmart.quality.regional_dates import REGIONAL_FORMATS
+from freightmart.schemas import (
+    CARRIER_MASTER,
+    PROCESSED_FILES,
+    ROW_COUNTS,
+    SHIPMENT_QUARANTINE,
+    STANDARD_CELLS,
+    WAREHOUSE_MASTER,
+)
+from freightmart.settings import Calendar, LoadSettings
 from freightmart.sources.star_schema import StarSchema
 from freightmart.sources.stored_table import StoredTable
-from tests.builders import RUN_TIME, facts_of, feed_of, frame, headers_of, rows_of, seeded_star, write_shipments
+from tests.brute_force import parse_csv
+from tests.builders import (
+    RUN_TIME,
+    VALID_CELLS,
+    facts_of,
+    feed_of,
+    frame,
+    headers_of,
+    rows_of,
+    seeded_star,
+    write_shipments,
+)
 
 WRITTEN_TABLES = ("fact_shipment", "shipment_quarantine", "dq_run_summary", "processed_files")
 
@@ -124,7 +149,7 @@ def test_a_load_that_dies_at_any_write_can_be_run_again(spark, star, landing, mo
     facts, quarantine, audit, ledger = (star[name].read() for name in WRITTEN_TABLES)
     assert rows_of(facts, "shipment_id", "currency_code") == [("A1", "EUR"), ("OLD", "INR")]
     assert rows_of(quarantine, "shipment_id") == [("A3",)]
-    assert rows_of(audit, *ROW_COUNTS) == [(4, 1, 1, 1, 1)]
+    assert rows_of(audit, "run_id", *ROW_COUNTS) == [(1, 4, 1, 1, 1, 1)]
     assert rows_of(ledger_totals(ledger, facts, earlier_ledger)) == [
         ("shipments_a.csv", True, 1, 1, Decimal("2.5")),
         ("shipments_old.csv", False, 1, 1, Decimal("2.5")),
@@ -146,7 +171,7 @@ def test_a_tolerant_load_sets_aside_what_would_stop_it(spark, star):
     loaded = contents(star)
     assert run_tolerant_load(headers, feed, star, RUN_TIME).count() == 0
     assert contents(star) == loaded
-    set_aside = StoredTable(spark, f"{star.location}/{SET_ASIDE_TABLE}").read()
+    set_aside = spark.read.parquet(f"{star.location}/{SET_ASIDE_TABLE}")
     assert rows_of(set_aside, "line_no", "shipment_date") == [(1, "soon"), (2, "2026-07-01"), (4, "2026-07-01")]
     findings = reconcile_ledger(*(star[name].read() for name in ("processed_files", "dq_run_summary", "fact_shipment")))
     assert rows_of(findings.groupBy("finding").count()) == [("no_audit", 1), ("ok", 4)]
@@ -156,17 +181,99 @@ def test_a_correction_replaces_the_whole_fact_and_merging_again_changes_nothing(
     resent = {"shipment_id": "OLD", "source_file": "shipments_resend.csv", "shipping_cost": None}
     feed = feed_of(spark, {"shipment_id": "OLD", "shipping_cost": "5"}, resent, {"shipment_id": "NEW"})
     headers = headers_of(spark, "shipments_a.csv", "shipments_resend.csv")
-    assert rows_of(upsert_corrections(headers, feed, star), "shipment_id", "merge_action", "freight_cost_local") == [
+    result = upsert_corrections(headers, feed, star, RUN_TIME)
+    assert rows_of(result, "shipment_id", "merge_action", "freight_cost_local") == [
         ("A1", "kept", 1000),
         ("F0003", "kept", 1000),
         ("NEW", "inserted", 1000),
         ("OLD", "updated", None),
     ]
     merged = contents(star)
-    upsert_corrections(headers, feed, star)
+    assert [row[2] for row in merged["processed_files"]] == [2, 1, 1]
+    upsert_corrections(headers, feed, star, datetime(2026, 8, 2))
     assert contents(star) == merged
 
 
+def test_a_load_after_a_merge_keeps_every_shipment(spark, star, landing):
+    run_load(str(landing), star, RUN_TIME)
+    resent = {"shipment_id": "A1", "source_file": "shipments_resend.csv"}
+    write_shipments(landing / "shipments_resend.csv", resent)
+    upsert_corrections(headers_of(spark, "shipments_resend.csv"), feed_of(spark, resent), star, RUN_TIME)
+    run_load(str(landing), star, RUN_TIME).raise_if_stopped()
+    stored = rows_of(star["fact_shipment"].read(), "shipment_id", "source_file")
+    assert stored == [("A1", "shipments_resend.csv"), ("OLD", "shipments_old.csv")]
+
+
+def test_an_idle_rerun_reads_no_facts_unless_they_changed(spark, star, landing, monkeypatch):
+    run_load(str(landing), star, RUN_TIME)
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "rewrite")
+        assert run_load(str(landing), star, RUN_TIME).facts.inputFiles() == []
+    star["fact_shipment"].append(facts_of(spark, {"source_file": "unledgered.csv"}))
+    run_load(str(landing), star, RUN_TIME)
+    assert rows_of(star["fact_shipment"].read(), "shipment_id") == [("A1",), ("OLD",)]
+
+
+def test_a_file_waits_until_the_stored_calendar_has_its_days(star, landing):
+    for first, last in (1, 2), (4, 31):
+        load_dim_date(star, Calendar(date(2026, 7, first), date(2026, 7, last)))
+    for name, shipped in ("b", "2026-07-03"), ("c", "2027-01-05"), ("d", "2027-01-06"):
+        write_shipments(landing / f"shipments_{name}.csv", {"shipment_id": name, "shipment_date": shipped})
+    runs = load_with_extension(str(landing), star, RUN_TIME, date(2027, 1, 5))
+    assert [rows_of(run.faults, "raw_value") for run in runs] == [[("2026-07-03",)], [("2027-01-06",)]]
+    assert [row[1:] for row in rows_of(trace_files(star, runs))] == [
+        (1, 0, 1, date(2026, 7, 1)),
+        (2, 1, 1, date(2026, 7, 3)),
+        (2, 0, 1, date(2027, 1, 5)),
+        (None, 1, 0, None),
+    ]
+
+
+def test_each_file_is_loaded_in_the_date_format_of_its_first_readable_date(star, landing):
+    for name, first in ("b", "13/07/2026"), ("c", "07/13/2026T08:00:00"):
+        dates = first, "02/03/2026"
+        write_shipments(
+            landing / f"shipments_{name}.csv", *({"shipment_id": name + day, "shipment_date": day} for day in dates)
+        )
+    facts = run_load(str(landing), star, RUN_TIME, LoadSettings(date_formats=REGIONAL_FORMATS)).facts
+    days = [f"{day:%m-%d}" for _, day in rows_of(facts, "source_file", "date_key")]
+    assert days == ["07-01", "03-02", "07-13", "02-03", "07-13"]
+
+
+def test_replays_lose_no_row_or_cell_and_the_correction_of_a_repeated_id_loads(spark, star, tmp_path):
+    def replay(*held):
+        rows = [(cells["shipment_id"], None, json.dumps(VALID_CELLS | cells), name, None) for name, cells in held]
+        star["shipment_quarantine"].append(frame(spark, SHIPMENT_QUARANTINE, rows))
+        replay_quarantine(star, frame(spark, WAREHOUSE_MASTER, []), frame(spark, CARRIER_MASTER, []), str(folder))
+
+    folder = tmp_path / "released"
+    replay(
+        ("shipments_a.csv", {"shipment_id": "Q1", "status": "Lost"}), ("shipments_resend.csv", {"shipment_id": "Q1"})
+    )
+    replay(("shipments_a.csv", {"shipment_id": "Q2", "dock": "seven"}))
+    records = [record for path in folder.iterdir() for record in parse_csv(path.read_text())[1]]
+    assert Counter((record["shipment_id"], record.get("dock")) for record in records) == {
+        ("Q1", None): 2,
+        ("Q2", "seven"): 1,
+    }
+    assert star["shipment_quarantine"].read().count() == 0
+    assert rows_of(run_load(str(folder), star, RUN_TIME).facts, "shipment_id", "exception_flag") == [
+        ("Q1", False),
+        ("Q2", False),
+    ]
+
+
+def test_an_id_moves_between_reloaded_files_unless_its_own_still_has_it(spark, star):
+    star["fact_shipment"].append(facts_of(spark, {"shipment_id": "STAYS"}))
+    star["processed_files"].append(frame(spark, PROCESSED_FILES, [("shipments_b.csv", None, 0)]))
+    claims = ("b", "OLD"), ("b", "STAYS"), ("old", "STAYS")
+    feed = feed_of(spark, *({"source_file": f"shipments_{file}.csv", "shipment_id": name} for file, name in claims))
+    headers = headers_of(spark, "shipments_b.csv", "shipments_old.csv")
+    changes = rows_of(reload_files(headers, feed, star, RUN_TIME), "source_file", "shipment_id", "change_kind")
+    assert changes == [("shipments_b.csv", "OLD", "added"), ("shipments_old.csv", "OLD", "removed")]
+    assert reload_files(headers, feed, star, RUN_TIME).count() == 0
+
+
 def test_a_resent_file_replaces_only_its_own_facts(spark, star):
     feed = feed_of(spark, *({"source_file": "shipments_old.csv", "shipment_id": name} for name in ("N1", "N2", "A1")))
     changes = reload_files(headers_of(spark, "shipments_old.csv"), feed, star, RUN_TIME)

@@ -6,13 +6,14 @@ import pytest
 
 from freightmart.billing import queries as billing
 from freightmart.dimensions import queries as dimensions
-from freightmart.plans.assessment import assess_rows
+from freightmart.plans import assessment
+from freightmart.quality import constraints
 from freightmart.quality import queries as quality
 from freightmart.reports import queries as reports
 from freightmart.schemas import SHIPMENT_FEED
 from freightmart.sources.csv_reader import list_folder, read_csv_files
 from freightmart.sources.dataset import read_tables
-from tests.builders import write_shipments
+from tests.builders import feed_of, write_shipments
 
 
 @pytest.fixture
@@ -58,9 +59,18 @@ def test_duplicates_are_thinned_out_before_the_shuffle(spark, sample_dir, explai
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
-def test_the_load_assesses_rows_in_place_with_code_the_jvm_compiles(spark, sample_dir, tmp_path, explain):
+def test_the_load_assesses_rows_in_place_with_code_the_jvm_compiles(spark, sample_dir, tmp_path, explain, monkeypatch):
+    staged = []
+    monkeypatch.setattr(assessment, "stage", lambda rows: staged.append(rows) or rows)
     write_shipments(tmp_path / "shipments_a.csv", {}, {})
     records = read_csv_files(list_folder(spark, str(tmp_path)), str(tmp_path), SHIPMENT_FEED).records
-    assessed = assess_rows(records, *read_tables(spark, sample_dir, "dim_warehouse", "dim_carrier"))
-    assert "Exchange" not in steps_above_first_scan(explain(assessed))
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(assessed, "codegen")))) < 8000
+    assessment.assess_rows(records, *read_tables(spark, sample_dir, "dim_warehouse", "dim_carrier"))
+    plan = explain(*staged)
+    assert "Exchange" not in steps_above_first_scan(plan)
+    assert (plan.count("FileScan text"), plan.count("from_csv("), plan.count("regexp_extract_all(")) == (1, 1, 1)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(*staged, "codegen")))) < 8000
+
+
+def test_the_search_for_taken_ids_pushes_their_range_into_the_scan(spark, sample_dir, explain):
+    stored = constraints._near_ids(*read_tables(spark, sample_dir, "fact_shipment"), feed_of(spark, {}, {}))
+    assert "GreaterThanOrEqual(shipment_id,S1),LessThanOrEqual(shipment_id,S2)" in explain(stored, "formatted")

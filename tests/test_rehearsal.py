@@ -12,7 +12,6 @@ from freightmart.plans.rehearsal import generate_shipments
 from freightmart.schemas import ROW_COUNTS, STANDARD_CELLS
 from freightmart.sources.database import embedded_database
 from freightmart.sources.star_schema import StarSchema
-from freightmart.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.builders import dimensions, frame, rows_of, seeded_star, write_shipments
 
@@ -82,10 +81,10 @@ def test_fifteen_damaged_days_from_bootstrap_to_reports(spark, tmp_path):
 
     counts = {day: (1000, 1000, 0, 0, 0) for day in range(1, 16) if day != 5}
     counts |= {1: (1010, 1000, 0, 0, 10), 2: (1000, 980, 0, 20, 0)}
-    assert rows_of(StoredTable(spark, str(reports / "dq_breakdown")).read(), "source_file", *ROW_COUNTS) == [
+    assert rows_of(spark.read.parquet(str(reports / "dq_breakdown")), "source_file", *ROW_COUNTS) == [
         (f"shipments_2026_07_{day:02}.csv", *row) for day, row in counts.items()
     ]
-    growth = StoredTable(spark, str(reports / "month_over_month_growth")).read()
+    growth = spark.read.parquet(str(reports / "month_over_month_growth"))
     assert rows_of(growth) == [(date(2026, 7, 1), 13_980, None, None)]
     facts = StarSchema(spark, str(star))["fact_shipment"].read()
     assert rows_of(facts.select("currency_code").distinct()) == [("INR",)]
@@ -104,3 +103,19 @@ def test_a_stopped_load_fails_the_command_unless_told_to_keep_going(spark, tmp_p
     with embedded_database(spark) as database:
         assert run("transfer", star=star, url=database.url) == 0
         assert rows_of(database.read("fact_shipment"), "shipment_id") == [("SOUND",)]
+
+
+def test_a_bootstrap_without_a_master_list_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="carrier_master.csv"):
+        run("bootstrap", star=tmp_path / "star", masters=tmp_path)
+
+
+def test_the_maintenance_commands(spark, tmp_path, awkward_dir):
+    star = tmp_path / "star"
+    tables = "--tables", "fact_shipment", "processed_files", "dim_warehouse", "dim_carrier"
+    assert run("migrate", *tables, star=star, namespace="maintained", dataset=awkward_dir) == 0
+    assert run("extend-calendar", star=star, through="2025-01-10") == 0
+    assert spark.table("maintained.dim_date").count() == 10
+    assert run("compact", star=star) == 0
+    assert run("roll-back", star=star, since="2000-01-01") == 0
+    assert spark.table("maintained.processed_files").where("processed_at IS NOT NULL").count() == 0

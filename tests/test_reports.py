@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from freightmart.plans.publish import publish_reports
 from freightmart.reports import customers, queries
 from freightmart.schemas import DQ_RUN_SUMMARY
-from freightmart.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.builders import dimensions, facts_of, frame, rows_of
 
@@ -124,5 +123,5 @@ def test_publishing_again_replaces_the_reports(spark, tmp_path):
     for facts in facts_of(spark, {}, {}, {"carrier_key": 2}), facts_of(spark, {"carrier_key": 2}):
         publish_reports(facts, *dimensions(spark), frame(spark, DQ_RUN_SUMMARY, []), str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 5
-    published = StoredTable(spark, str(tmp_path / "top_carriers")).read()
+    published = spark.read.parquet(str(tmp_path / "top_carriers"))
     assert rows_of(published, "carrier_name", "total_shipments") == [("Slow & Sons, Ltd", 1)]

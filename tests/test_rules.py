@@ -8,7 +8,6 @@ from freightmart.plans.assessment import assess_rows
 from freightmart.plans.incremental_load import run_load
 from freightmart.quality import jobs, queries
 from freightmart.quality.rules import clean_rows, tag_verdicts
-from freightmart.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.builders import RUN_TIME, dimensions, feed_of, frame, headers_of, rows_of, seeded_star, write_shipments
 
@@ -55,8 +54,8 @@ def test_validating_a_folder_counts_each_rule_and_keeps_the_rows(spark, tmp_path
         ("b.csv", "shipment_id,carrier", *[None] * 6),
         ("c.csv", "", *[0] * 6),
     ]
-    assert rows_of(StoredTable(spark, str(tmp_path / "out/clean")).read(), "line_no", "weight_kg") == [(1, "2.5")]
-    assert StoredTable(spark, str(tmp_path / "out/removed")).read().count() == 4
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/clean")), "line_no", "weight_kg") == [(1, "2.5")]
+    assert spark.read.parquet(str(tmp_path / "out/removed")).count() == 4
 
 
 def test_quarantined_rows_load_once_their_carrier_is_known(spark, tmp_path):

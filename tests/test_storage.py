@@ -1,12 +1,16 @@
-import shutil
+from contextlib import suppress
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from freightmart.sources.scratch import new_scratch_path, scratch_scope, stage
+from freightmart.sources.filesystem import FileSystem
+from freightmart.sources.scratch import new_scratch_path, scratch_scope, stage, tidies_up
 from freightmart.sources.star_schema import StarSchema, create_star_schema
 from freightmart.sources.stored_table import StoredTable
 from tests.builders import facts_of, frame, rows_of
@@ -21,20 +25,36 @@ def table(spark, tmp_path):
     return table
 
 
-def test_a_table_that_was_never_created_cannot_be_read(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        StoredTable(spark, str(tmp_path))
-
-
 def test_creating_again_keeps_the_rows(table):
     assert table.create().read().count() == 3
 
 
-def test_a_table_can_be_replaced_by_a_query_on_itself(table):
-    before = table.read()
-    table.replace(before.where("key > 1"))
+def test_a_table_replaced_by_a_query_on_itself_leaves_no_superseded_files(table, tmp_path):
+    table.replace(table.read().where("key > 1"))
     assert rows_of(table.read(), "key") == [(2,), (3,)]
-    assert before.count() == 3
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 2
+
+
+def test_superseded_files_that_this_run_did_not_write_are_set_aside_and_not_deleted(table, tmp_path):
+    pq.write_table(pa.table({"key": [9], "label": ["z"]}), f"{table.location.removeprefix('file:')}/foreign.parquet")
+    table.replace(table.read().where("key > 2"))
+    assert rows_of(table.read(), "key") == [(3,), (9,)]
+    assert len(list(tmp_path.glob("_retired/*/foreign.parquet"))) == 1
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3])
+@pytest.mark.parametrize("is_whole", [True, False])
+def test_a_switch_that_is_cut_short_is_finished_when_the_table_is_next_read(
+    spark, tmp_path, monkeypatch, renames, is_whole
+):
+    facts = create_star_schema(spark, str(tmp_path))["fact_shipment"]
+    facts.append(facts_of(spark, {}, {"date_key": None}))
+    corrected = facts_of(spark, {"customer_id": "new"}, {"customer_id": "new"})
+    move, allowed = FileSystem.move, iter(range(renames))
+    with monkeypatch.context() as patch, suppress(StopIteration):
+        patch.setattr(FileSystem, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        facts.replace(corrected) if is_whole else facts.upsert(corrected, ["shipment_id"])
+    assert rows_of(facts.read()) == rows_of(corrected)
 
 
 def test_a_failed_write_leaves_the_old_rows(table):
@@ -45,11 +65,13 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, None)]
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, table):
-    files_before = set(table.read().inputFiles())
-    table.upsert(frame(spark, COLUMNS, [(2, "new"), (4, "d")]), ["key"])
-    assert rows_of(table.read()) == [(1, "a"), (2, "new"), (3, None), (4, "d")]
-    assert len(files_before - set(table.read().inputFiles())) == 1
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
+    facts = create_star_schema(spark, str(tmp_path))["fact_shipment"]
+    facts.append(facts_of(spark, {"date_key": None}, {"date_key": date(2026, 2, 1)}, {"date_key": date(2026, 3, 1)}))
+    files_before = set(facts.read().inputFiles())
+    facts.upsert(facts_of(spark, {"date_key": date(2026, 2, 2)}), ["shipment_id"])
+    assert rows_of(facts.read(), "date_key") == [(date(2026, 2, 1),), (date(2026, 2, 2),), (date(2026, 3, 1),)]
+    assert ["ship_month=2026-03-01" in path for path in files_before & set(facts.read().inputFiles())] == [True]
 
 
 def test_groups_are_replaced_and_kept_with_null_as_a_group(spark, table):
@@ -65,24 +87,6 @@ def test_stored_rows_win_over_inserted_ones(spark, table):
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, None), (4, "d")]
 
 
-def test_a_repeated_batch_is_appended_once(spark, table):
-    for batch_id in 0, 0, 1, 1:
-        table.append(frame(spark, COLUMNS, [(10 + batch_id, "batch")]), batch_id)
-    assert rows_of(table.read().where("label = 'batch'"), "key") == [(10,), (11,)]
-
-
-def test_a_copied_table_stands_on_its_own(spark, table, tmp_path):
-    copy = shutil.copytree(table.location.removeprefix("file:"), tmp_path / "copy")
-    assert all(str(copy) in path for path in StoredTable(spark, str(copy)).paths())
-
-
-def test_a_view_follows_the_table(spark, table):
-    followed = StoredTable(spark, table.location, view="followed").create()
-    assert spark.table("followed").count() == 3
-    followed.upsert(frame(spark, COLUMNS, [(2, "new")]), ["key"])
-    assert rows_of(spark.sql("SELECT * FROM followed")) == [(1, "a"), (2, "new"), (3, None)]
-
-
 def test_a_star_schema_can_be_written_under_a_namespace_that_the_catalog_lacks(spark, tmp_path):
     star = StarSchema(spark, create_star_schema(spark, str(tmp_path)).location, "reopened")
     star["fact_shipment"].append(facts_of(spark, {}))
@@ -112,6 +116,18 @@ def test_a_kept_result_lives_until_the_enclosing_scope_ends(spark):
     assert not is_stored(kept)
 
 
+def test_a_job_leaves_only_what_its_result_reads(spark):
+    steps = []
+
+    @tidies_up
+    def job(rows):
+        steps.append(stage(rows))
+        return stage(steps[0]).groupBy().count()
+
+    assert rows_of(job(spark.range(3))) == [(3,)]
+    assert not is_stored(steps[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     settings = {"spark.checkpoint.dir": "hdfs:/shared/"}
     cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -2,12 +2,11 @@ from datetime import date
 from decimal import Decimal
 
 from freightmart import schemas
-from freightmart.sources.stored_table import StoredTable
-from freightmart.streaming import views
+from freightmart.streaming import batch_log, views
 from freightmart.streaming.load import start_shipment_load
 from freightmart.streaming.runner import stream_folder
 from tests.awkward_data import write_dataset
-from tests.builders import CARRIERS, RUN_TIME, WAREHOUSES, dimensions, facts_of, feed_of, frame, headers_of, rows_of
+from tests.builders import CARRIERS, RUN_TIME, WAREHOUSES, dimensions, facts_of, feed_of, frame, rows_of
 
 
 class Stream:
@@ -28,18 +27,21 @@ class Stream:
         self._start(source, str(self._output)).awaitTermination()
 
     def table(self, name, *columns):
-        return rows_of(StoredTable(self._spark, str(self._output / name)).read(), *columns)
+        if log := {"counts": views.quality_counts, "status": views.shipment_statuses}.get(name):
+            return rows_of(log(self._spark, str(self._output)).read(), *columns)
+        return rows_of(self._spark.read.parquet(str(self._output / name)), *columns)
 
 
-def test_every_row_is_stored_once_as_a_fact_or_set_aside(spark, tmp_path):
-    def list_files(*names):
-        listing = [(name, ",".join(schemas.STANDARD_CELLS), RUN_TIME) for name in names]
-        write_dataset(tmp_path, {"landing_files": listing, "dim_warehouse": WAREHOUSES, "dim_carrier": CARRIERS})
+def list_files(folder, *names):
+    listing = [(name, ",".join(schemas.STANDARD_CELLS), RUN_TIME) for name in names]
+    return write_dataset(folder, {"landing_files": listing, "dim_warehouse": WAREHOUSES, "dim_carrier": CARRIERS})
+
 
+def test_every_row_is_stored_once_as_a_fact_or_set_aside(spark, tmp_path):
     stream = Stream(spark, tmp_path, lambda feed, output: start_shipment_load(feed, str(tmp_path), output))
-    list_files("shipments_a.csv")
+    list_files(tmp_path, "shipments_a.csv")
     stream.deliver(feed_of(spark, {}, {"shipment_id": "S1"}, {"shipment_date": "soon"}, {"source_file": "notes.csv"}))
-    list_files("shipments_a.csv", "shipments_b.csv")
+    list_files(tmp_path, "shipments_a.csv", "shipments_b.csv")
     stream.deliver(feed_of(spark, {"source_file": "shipments_b.csv"}))
     assert stream.table("facts", "source_file", "shipment_id") == [("shipments_a.csv", "S1"), ("shipments_b.csv", "S1")]
     assert stream.table("set_aside", "line_no", "reason") == [(2, "duplicate"), (3, "unfit"), (4, "file_not_accepted")]
@@ -72,8 +74,8 @@ def test_an_older_report_that_comes_late_does_not_overwrite_a_newer_one(spark, t
 
 
 def test_late_rows_withdraw_an_alert(spark, tmp_path):
-    headers = headers_of(spark, "shipments_a.csv")
-    stream = Stream(spark, tmp_path, lambda feed, output: views.start_exception_alerts(feed, headers, output))
+    listed = list_files(tmp_path, "shipments_a.csv")
+    stream = Stream(spark, tmp_path, lambda feed, output: views.start_exception_alerts(feed, listed, output))
     stream.deliver(feed_of(spark, *[{"status": "Lost"}] * 5, *[{}] * 5, {"source_file": "unlisted.csv"}))
     assert len(stream.table("alerts")) == 7
     stream.deliver(feed_of(spark, {"shipment_date": "2026-06-30"}))
@@ -94,3 +96,31 @@ def test_a_back_dated_change_is_spliced_into_the_history(spark, tmp_path):
         (date(2026, 7, 20), date(2026, 7, 29), "Tin", False),
         (date(2026, 7, 30), None, "Gold", True),
     ]
+
+
+def test_a_running_alert_stream_counts_a_file_listed_after_its_start(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    feed = stream_folder(spark, str(inbox), schemas.SHIPMENT_FEED)
+    running = views.start_exception_alerts(feed, list_files(tmp_path), str(tmp_path / "output"), interval="0 seconds")
+    try:
+        list_files(tmp_path, "shipments_a.csv")
+        feed_of(spark, *[{"status": "Lost"}] * 10).coalesce(1).write.mode("append").parquet(str(inbox))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert spark.read.parquet(str(tmp_path / "output/alerts")).count() == 7
+
+
+def test_a_scattered_batch_writes_only_its_own_rows_and_the_log_is_compacted(spark, tmp_path, monkeypatch):
+    def logged():
+        return rows_of(spark.read.parquet(str(tmp_path / "output/status")).groupBy("batch_id").count())
+
+    monkeypatch.setattr(batch_log, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    stream = Stream(spark, tmp_path, views.start_latest_status)
+    stream.deliver(feed_of(spark, *[{}] * 1000))
+    stream.deliver(feed_of(spark, {"shipment_id": "S1"}, {"shipment_id": "S500"}, {"shipment_id": "S999"}))
+    assert logged() == [(0, 1000), (1, 3)]
+    for _ in range(2):
+        stream.deliver(feed_of(spark, {}))
+    assert logged() == [(1, 1000), (2, 1), (3, 1)]
+    assert stream.table("status", "reports")[996:] == [(1,), (2,), (2,), (4,)]
