@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from freightmart.llm.arrays import offsets_of, pack_lists
 from freightmart.llm.corpus import corpus_job, keyed_texts
-from freightmart.operators.joins import broadcast_if_small, join_lookup
+from freightmart.operators.joins import join_salted
 from freightmart.sources.scratch import stage
 
 # A sentence ends with a line break, an ideographic stop, or . ! ? before white space, closing marks aside.
@@ -55,13 +55,12 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
         .agg(F.min(rank).alias("first_rank"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    firsts, counts = repeated.drop("count"), repeated.drop("first_rank")
-    matched = join_lookup(openers, firsts, ["hash", "words"], "inner", spread_by=["doc_key"], counts=counts)
+    matched = join_salted(openers, repeated.drop("count"), repeated.drop("first_rank"), "inner", spread_by=["doc_key"])
     cut = "doc_key", F.struct("start", "stop").alias("cut")
     cuts = matched.where(rank > F.col("first_rank")).select(*cut).union(spans.where("seen_above").select(*cut))
     cuts = stage(cuts.groupBy("doc_key").agg(F.collect_set("cut").alias("cuts")))
 
-    marked = texts.join(broadcast_if_small(cuts), "doc_key", "left")
+    marked = texts.join(cuts, "doc_key", "left")
     return marked.withColumn("trimmed", _without(F.col("text"), F.col("cuts"))).select("doc_key.doc_id", "trimmed.*")
 
 
