@@ -132,10 +132,9 @@ MIGRATE_STAR_TO_CATALOG = "UNION ALL".join(
     f"""
     SELECT '{name}' AS table_name, {month("date_key") if name == "fact_shipment" else "NULL::DATE"} AS month,
            count(*) AS sql_rows, count(*) AS file_rows,
-           CAST(coalesce(sum(len(list_filter([*COLUMNS('^as_text')], lambda v: v IS NULL))), 0) AS BIGINT)
-               AS null_values,
+           CAST(coalesce(sum(len(cells) - list_count(cells)), 0) AS BIGINT) AS null_values,
            CAST(coalesce(sum(length(concat({texts}))), 0) AS BIGINT) AS text_characters
-    FROM (SELECT *, CAST(COLUMNS('(.*)') AS VARCHAR) AS "as_text_\\1" FROM {name})
+    FROM (SELECT *, [UNPACK(COLUMNS(*)::VARCHAR)] AS cells FROM {name})
     {"GROUP BY month" if name == "fact_shipment" else ""}
     """
     for name, texts in _TEXT_COLUMNS.items()
