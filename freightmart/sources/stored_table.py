@@ -5,14 +5,17 @@ content is written beside the table and then renamed into place, as a whole or p
 were cut short are finished when the table is next opened. One job uses a table at a time.
 """
 
+import io
 import random
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from freightmart.functions.text import sql_strings
@@ -54,8 +57,9 @@ class StoredTable:
     def create(self) -> "StoredTable":
         """Create the table if it is absent."""
         self._finish_switch()
+        is_new = not self._files.exists(self.location)
         self._files.make_folder(self.location)
-        self._update_catalog()
+        self._written(is_new)
         return self
 
     def size(self) -> tuple[int, int]:
@@ -70,7 +74,7 @@ class StoredTable:
         return rows if with_partition or not self.partitioning else rows.drop(self.partitioning.column)
 
     def append(self, rows: DataFrame) -> None:
-        is_own = self.size() == _own_content.get(self.location, (0, 0))
+        is_own = self._is_own()
         # Under an attempt number of its own, the write cannot pick up the finished tasks of one that was killed.
         attempt = {"mapreduce.job.application.attempt.id": random.getrandbits(31)}
         self._writer(self._laid_out(rows)).options(**attempt).mode("append").parquet(self.location)
@@ -139,7 +143,7 @@ class StoredTable:
         return rows.to(self._layout).write.partitionBy(self._layout.names[len(self.schema) :])
 
     def _switch_to(self, writer: DataFrameWriter, extent: str, emptied: Iterable = ()) -> None:
-        is_own = self.size() == _own_content.get(self.location, (0, 0))
+        is_own = self._is_own()
         work = self._beside(uuid.uuid4().hex)
         try:
             writer.parquet(work)
@@ -173,11 +177,23 @@ class StoredTable:
     def _beside(self, suffix: str) -> str:
         return f"{self._parent}/_{self._name}.{suffix}"
 
+    def _is_own(self) -> bool:
+        return self.size() == _own_content.get(self.location) or not self._files.exists(self.location)
+
     def _written(self, is_own: bool) -> None:
+        if self._catalog_name and not self._files.measure(self.location)[1]:
+            self._write_schema_file()
         if is_own:
             _own_content[self.location] = self._files.measure(self.location)
         self._update_catalog()
 
+    def _write_schema_file(self) -> None:
+        """A file without rows, from which plain Parquet readers learn the columns of an empty table."""
+        content = io.BytesIO()
+        pq.write_table(to_arrow_schema(self.schema).empty_table(), content)
+        partition = f"/{self.partitioning.column}={_NULL_PARTITION}" if self.partitioning else ""
+        self._files.write_bytes(f"{self.location}{partition}/schema.parquet", content.getvalue())
+
     def _update_catalog(self) -> None:
         if name := self._catalog_name:
             partitions = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from freightmart.plans.maintenance import compact_facts, migrate_to_catalog, roll_back_loads, take_inventory
@@ -28,7 +29,8 @@ def test_sql_and_plain_readers_see_migrated_tables_and_later_writes(spark, tmp_p
         ("fact_shipment", JANUARY, 1, 1, 2, 36),
         ("processed_files", None, 0, 0, 0, 0),
     ]
-    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 2
+    assert spark.read.parquet(str(tmp_path / "dq_run_summary")).schema == STAR_TABLES["dq_run_summary"]
 
     spark.sql("INSERT INTO migrated.processed_files VALUES ('by_sql.csv', NULL, 1)")
     spark.sql("INSERT INTO migrated.fact_shipment (shipment_id, exception_flag) VALUES ('by sql', false)")
