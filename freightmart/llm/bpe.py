@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freightmart.llm.arrays import offsets_of, pack_lists
+from freightmart.llm.arrays import offsets_of, pack_lists, slices_by_size
 from freightmart.llm.corpus import corpus_job, keyed_texts
 from freightmart.session import session_setting
 from freightmart.sources.scratch import stage
 
 # A word is a stretch whose tokens do not depend on its neighbours: Latin-1 letters before another ASCII character,
 # or else everything up to the next ASCII white space. Normalizing and any finer split are left to the tokenizer.
-_WORD = r"[a-zA-Z\xC0-\xD6\xD8-\xF6\xF8-\xFF]++(?![^\x00-\x7F])|[^ \t-\r]++"
+# The letters are listed one by one, which Java matches twice as fast as ranges.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_WORD = rf"(?>[{_LETTERS}]+)(?![^\x00-\x7F])|[^ \t-\r]+"
 
 # Made-up text with the kinds of word boundaries at which tokenizers differ.
 _PROBE = "It's 42,  isn't it?\nÉcole_2b (x'd) naïve… end."
@@ -44,45 +47,44 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 25
     No special tokens are added and nothing is truncated or padded. Null and empty texts have no ids. Rows with a
     null or repeated id each get the ids of their own text. ``broadcast_words`` does not change the result.
     """
+    definition = _read_tokenizer(tokenizer_path)
     texts = keyed_texts(docs)
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     table = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    table = stage(table.withColumn("ids", _encode_words(table, _read_tokenizer(tokenizer_path))))
+    table = stage(table.withColumn("ids", _encode_words(table, definition)))
     short = table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     frequent = F.broadcast(stage(short.where(F.col("count") > _count_below_top(short, broadcast_words)).drop("count")))
 
-    rare = stage(
-        texts.select("doc_key", F.posexplode(words).alias("position", "word"))
-        .join(frequent, "word", "left_anti")
-        .join(table, "word")
-        .groupBy("doc_key")
-        .agg(F.array_join(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"], " ").alias("rare_ids"))
-    )
-    # Zipping puts a document's rare ids on the row of its first word only.
-    slots = F.posexplode(F.arrays_zip(words.alias("word"), F.array("rare_ids").alias("rare_ids")))
+    placed = texts.select("doc_key", F.posexplode_outer(words).alias("position", "word"))
+    rare = stage(placed.join(frequent, "word", "left_anti").join(table, "word").select("doc_key", "position", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    rare = stage(rare.groupBy("doc_key").agg(F.array_join(in_order, " ").alias("rare_ids")))
+
+    # Until a document has met its rare words, an unused id holds their places.
+    gap = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    ids_or_gap = F.when(F.col("position").isNotNull(), F.coalesce("ids", F.lit(str(gap))))
     return (
-        texts.withColumn("text", _zstd("text", compress=True))
+        placed.join(frequent, "word", "left")
+        .select("doc_key.*", "position", ids_or_gap.alias("ids"))
+        .mapInArrow(partial(_pack_ids, gap), f"{_id_column(docs)}, text_hash long, tokens long, packed binary")
+        .withColumn("doc_key", F.struct("doc_id", "text_hash"))
         .join(rare, "doc_key", "left")
-        .withColumn("text", _zstd("text", compress=False).cast("string"))
-        .select("doc_key.doc_id", slots.alias("position", "slot"))
-        .join(frequent, F.col("slot.word") == F.col("word"), "left")
-        .select("doc_id", "position", "ids", "slot.rare_ids")
-        .mapInArrow(_join_up_ids, f"{_id_column(docs)}, ids array<int>")
+        .mapInArrow(partial(_fill_gaps, gap), f"{_id_column(docs)}, ids array<int>")
     )
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """One row ``(doc_id, ids, decoded)`` per row of ``encoded``, with the text of its ids, special tokens included.
+    """One row ``(doc_id, ids, id_bytes, decoded)`` per row of ``encoded``: the text of its ids, special ones too.
 
-    Null and unknown ids are left out, and a null list counts as empty. The vocabulary is of fixed size and
-    broadcast, so nothing is shuffled.
+    Null and unknown ids are left out, and a null list counts as empty. ``id_bytes`` has the ids as little-endian
+    32-bit integers, as training loaders read them. The vocabulary is of fixed size and broadcast: nothing is shuffled.
     """
     vocabulary = Tokenizer.from_str(_read_tokenizer(tokenizer_path)).get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     return (
         encoded.select("doc_id", F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
         .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(_join_up_pieces, f"{_id_column(encoded)}, ids array<int>, decoded string")
+        .mapInArrow(_join_up_pieces, f"{_id_column(encoded)}, ids array<int>, id_bytes binary, decoded string")
     )
 
 
@@ -96,18 +98,6 @@ def store_tokenized(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
-def ids_sha256(ids: Column) -> Column:
-    """The SHA-256 digest, in hexadecimal, of a list of ids written as little-endian 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        offsets = (4 * offsets_of(lists.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-    return F.sha2(as_bytes(ids), 256)
-
-
 def _read_tokenizer(path: str) -> str:
     """The tokenizer's definition without truncation and padding, if it can work word by word."""
     settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
@@ -146,17 +136,6 @@ def _count_below_top(table: DataFrame, words: int) -> int:
     return 0
 
 
-def _zstd(column: str, compress: bool) -> Column:
-    """Pack or unpack texts for their one shuffle, which is a third smaller than with Spark's default codec."""
-
-    @F.arrow_udf("binary")
-    def convert(values: pa.Array) -> pa.Array:
-        step = zstandard.ZstdCompressor(level=1).compress if compress else zstandard.ZstdDecompressor().decompress
-        return pa.array(map(step, values.to_pylist()), pa.binary())
-
-    return convert(F.col(column).cast("binary"))
-
-
 def _id_column(rows: DataFrame) -> str:
     return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
@@ -187,17 +166,37 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
         yield finished(waiting)
 
 
-def _join_up_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The positions that the broadcast left without ids take those of the document's rare words, in order."""
+def _split_ids(by_word: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words, end to end, and how many each word has."""
+    lists = pc.split_pattern(pc.if_else(pc.equal(by_word, ""), None, by_word), ",")
+    return lists.flatten().cast(pa.int32()).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _pack_ids(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, with its ids compressed for the shuffle."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for rows, starts in _whole_documents(batches):
-        rare_ids = rows["rare_ids"].take(starts)
-        has_rare_words = np.repeat(np.asarray(rare_ids.is_valid()), np.diff(starts, append=len(rows)))
-        is_rare = pc.and_(rows["ids"].is_null(), has_rare_words)
-        by_word = pc.replace_with_mask(rows["ids"], is_rare, pc.split_pattern(rare_ids, " ").flatten())
-        by_word = pc.split_pattern(pc.if_else(pc.equal(by_word, ""), None, by_word), ",")
-        lengths = np.add.reduceat(by_word.value_lengths().fill_null(0).to_numpy(), starts)
-        ids = pack_lists(by_word.flatten().cast(pa.int32()), lengths)
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids})
+        ids, counts = _split_ids(rows["ids"])
+        tokens = np.add.reduceat(counts, starts, dtype=np.int64)
+        narrow = ids.astype(np.min_scalar_type(gap))
+        packed = [compress(of_doc.tobytes()) for of_doc in np.split(narrow, tokens.cumsum()[:-1])]
+        keys = {name: rows[name].take(starts) for name in ("doc_id", "text_hash")}
+        yield pa.record_batch(keys | {"tokens": tokens, "packed": packed})
+
+
+def _fill_gaps(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack each document's ids, and put those of its rare words into the gaps, in order."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for part in slices_by_size(batch["tokens"].to_numpy(), _ITEMS_AT_A_TIME):
+            docs = batch[part]
+            ids = np.frombuffer(b"".join(map(decompress, docs["packed"].to_pylist())), np.min_scalar_type(gap))
+            widths = np.ones(len(ids), np.int64)
+            rare_ids, widths[ids == gap] = _split_ids(pc.split_pattern(docs["rare_ids"], " ").flatten())
+            ids = np.repeat(ids.astype(np.int32), widths)
+            ids[ids == gap] = rare_ids
+            lengths = np.diff(offsets_of(widths)[offsets_of(docs["tokens"].to_numpy())])
+            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": pack_lists(ids, lengths)})
 
 
 def _join_up_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,5 +204,6 @@ def _join_up_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         is_known = rows["piece"].is_valid()
         lengths = np.add.reduceat(np.asarray(is_known), starts, dtype=np.int64)
         ids, pieces = (pack_lists(rows[name].filter(is_known), lengths) for name in ("id", "piece"))
-        decoded = pc.binary_join(pieces, " ")
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids, "decoded": decoded})
+        id_bytes = [of_doc.values.to_numpy().astype("<u4").tobytes() for of_doc in ids]
+        texts = {"id_bytes": id_bytes, "decoded": pc.binary_join(pieces, " ")}
+        yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids} | texts)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm.bpe import decode_ids, encode_texts, ids_sha256, store_tokenized
+from freightmart.llm.bpe import decode_ids, encode_texts, store_tokenized
 from freightmart.llm.corpus import corpus_job, read_corpus_table, with_findings
 from freightmart.llm.decontamination import flag_contamination
 from freightmart.llm.near_duplicates import near_duplicate_classes
@@ -95,7 +95,7 @@ def encode_and_decode(docs: DataFrame, keep_ids: bool = True, tokenizer_path: st
     digests = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256(F.col("ids")).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
