@@ -82,7 +82,6 @@ def measure(token_lists: pa.ListArray, lexicon: Lexicon) -> dict[str, np.ndarray
     hits = {"insult": places(is_insult)} | {f"level_{level}": places(strengths >= level) for level in _STRENGTH_LEVELS}
     pronouns = places(pc.is_in(words, pa.array(SECOND_PERSON)))
     return {
-        "tokens": lengths.astype(float),
         **{f"{name}_count": count(tokens) for name, tokens in hits.items()},
         **{f"{name}_density": rate(tokens) for name, tokens in hits.items()},
         "lexicon_density": rate(places(is_insult | (strengths >= _STRENGTH_LEVELS[1]))),
