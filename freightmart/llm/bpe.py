@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freightmart.llm.arrays import offsets_of, pack_lists, slices_by_size
+from freightmart.llm.arrays import offsets_of, pack_lists, slices_by_size, unpack_lists
 from freightmart.llm.corpus import corpus_job, keyed_texts
 from freightmart.session import session_setting
 from freightmart.sources.scratch import stage
@@ -55,19 +56,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 25
     short = table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     frequent = F.broadcast(stage(short.where(F.col("count") > _count_below_top(short, broadcast_words)).drop("count")))
 
-    placed = texts.select("doc_key", F.posexplode_outer(words).alias("position", "word"))
+    placed = texts.select("doc_key", F.posexplode(words).alias("position", "word"))
     rare = stage(placed.join(frequent, "word", "left_anti").join(table, "word").select("doc_key", "position", "ids"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare = stage(rare.groupBy("doc_key").agg(F.array_join(in_order, " ").alias("rare_ids")))
 
     # Until a document has met its rare words, an unused id holds their places.
     gap = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-    ids_or_gap = F.when(F.col("position").isNotNull(), F.coalesce("ids", F.lit(str(gap))))
+    join_frequent = partial(_join_frequent_words, docs.sparkSession.sparkContext.broadcast(frequent.toArrow()), gap)
     return (
-        placed.join(frequent, "word", "left")
-        .select("doc_key.*", "position", ids_or_gap.alias("ids"))
-        .mapInArrow(partial(_pack_ids, gap), f"{_id_column(docs)}, text_hash long, tokens long, packed binary")
-        .withColumn("doc_key", F.struct("doc_id", "text_hash"))
+        texts.select("doc_key", words.alias("words"))
+        .mapInArrow(join_frequent, f"doc_key struct<{_id_column(docs)}, text_hash long>, tokens long, packed binary")
         .join(rare, "doc_key", "left")
         .mapInArrow(partial(_fill_gaps, gap), f"{_id_column(docs)}, ids array<int>")
     )
@@ -89,7 +88,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def store_tokenized(rows: DataFrame) -> DataFrame:
-    """Stage the result of encoding or decoding. Evaluating it in any other way gives the same, but more slowly.
+    """Stage a result of ``decode_ids``. Evaluating it in any other way gives the same, but more slowly.
 
     Spark measures an Arrow batch after every row, which costs several times more than a row of one token does.
     The usual limit on the number of rows stays.
@@ -172,16 +171,20 @@ def _split_ids(by_word: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().cast(pa.int32()).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
 
 
-def _pack_ids(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document, with its ids compressed for the shuffle."""
+def _join_frequent_words(table: Broadcast, gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side hash join of each document's words with the table. The ids are compressed for the shuffle."""
+    known = table.value["word"].combine_chunks()
+    ids, counts = _split_ids(pa.concat_arrays([*table.value["ids"].chunks, pa.array([str(gap)])]))
+    ids_by_word = pack_lists(ids.astype(np.min_scalar_type(gap)), counts)
     compress = zstandard.ZstdCompressor(level=1).compress
-    for rows, starts in _whole_documents(batches):
-        ids, counts = _split_ids(rows["ids"])
-        tokens = np.add.reduceat(counts, starts, dtype=np.int64)
-        narrow = ids.astype(np.min_scalar_type(gap))
-        packed = [compress(of_doc.tobytes()) for of_doc in np.split(narrow, tokens.cumsum()[:-1])]
-        keys = {name: rows[name].take(starts) for name in ("doc_id", "text_hash")}
-        yield pa.record_batch(keys | {"tokens": tokens, "packed": packed})
+    for batch in batches:
+        for part in slices_by_size(batch["words"].value_lengths().to_numpy(), 4 * _ITEMS_AT_A_TIME):
+            words = batch["words"][part]
+            joined = ids_by_word.take(pc.index_in(words.flatten(), known).fill_null(len(known)))
+            ids, counts = unpack_lists(joined)
+            bounds = offsets_of(counts)[offsets_of(words.value_lengths().to_numpy())]
+            packed = [compress(of_doc.tobytes()) for of_doc in np.split(ids, bounds[1:-1])]
+            yield pa.record_batch({"doc_key": batch["doc_key"][part], "tokens": np.diff(bounds), "packed": packed})
 
 
 def _fill_gaps(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +199,7 @@ def _fill_gaps(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             ids = np.repeat(ids.astype(np.int32), widths)
             ids[ids == gap] = rare_ids
             lengths = np.diff(offsets_of(widths)[offsets_of(docs["tokens"].to_numpy())])
-            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": pack_lists(ids, lengths)})
+            yield pa.record_batch({"doc_id": docs["doc_key"].field("doc_id"), "ids": pack_lists(ids, lengths)})
 
 
 def _join_up_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
