@@ -146,10 +146,13 @@ def test_the_calendar_includes_both_ends(spark):
 
 def test_bootstrapping_twice_gives_the_same_typed_tables(spark, tmp_path):
     masters = write_lines(tmp_path / "masters/carrier_master.csv", CARRIER_HEADER, "K1,Swift,Premium,2026-07-01,True")
+    write_lines(tmp_path / "masters/warehouse_master.csv", ",".join(WAREHOUSE.master_cells))
     seeded = dict.fromkeys(STAR_TABLES, 0) | {"dim_carrier": 1, "dim_currency": 2, "dim_date": 730}
     for _ in range(2):
         star = bootstrap(spark, "freight", str(tmp_path / "star"), masters)
         assert dict(rows_of(describe_tables(star), "table_name", "row_count")) == seeded
     for name, schema in STAR_TABLES.items():
-        assert spark.table(f"freight.{name}").schema.simpleString() == schema.simpleString()
+        assert spark.table(f"freight.{name}").drop("ship_month").schema.simpleString() == schema.simpleString()
+    fact_columns = spark.catalog.listColumns("freight.fact_shipment")
+    assert [column.name for column in fact_columns if column.isPartition] == ["ship_month"]
     assert rows_of(spark.sql("SELECT carrier_key, carrier_name FROM freight.dim_carrier")) == [(1, "Swift")]

@@ -71,7 +71,7 @@ def test_quarantined_rows_load_once_their_carrier_is_known(spark, tmp_path):
 
     new_carrier = ("carrier_master_update.csv", 1, "K3", "Newcomer", "Economy", "2026-07-01", None, "True")
     masters = frame(spark, schemas.WAREHOUSE_MASTER, []), frame(spark, schemas.CARRIER_MASTER, [new_carrier])
-    jobs.replay_quarantine(star, *masters, landing, RUN_TIME)
+    jobs.replay_quarantine(star, *masters, landing)
     assert rows_of(star["shipment_quarantine"].read(), "shipment_id", "reason") == [("S2", "unknown_warehouse")]
 
     star["dim_carrier"].append(frame(spark, schemas.DIM_CARRIER, [{"carrier_key": 3, "carrier_name": "Newcomer"}]))
