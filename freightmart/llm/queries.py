@@ -90,9 +90,14 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @corpus_job
 def encode_and_decode(docs: DataFrame, keep_ids: bool = True, tokenizer_path: str | None = None) -> DataFrame:
-    """Rows ``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``. The default tokenizer is in ``TOKENIZER_DIR``."""
+    """Rows ``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``. The default tokenizer is in ``TOKENIZER_DIR``.
+
+    Ids that are to be kept are stored before they are decoded, so that a task needs one Python worker and not two.
+    Otherwise they pass straight to the decoder and take no room on disk.
+    """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    digests = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path).select(
+    encoded = encode_texts(docs, tokenizer_path)
+    digests = decode_ids(stage(encoded) if keep_ids else encoded, tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
