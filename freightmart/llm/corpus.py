@@ -18,21 +18,27 @@ from freightmart.sources.scratch import tidies_up
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# On its way to Python, a batch is held several times over outside the executor's heap.
+_ARROW_BATCH_BYTES = 16 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(data_dir, name)))
 
 
 def corpus_job[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Keep the disk use of a job that stages its steps low. The job's first argument is a DataFrame.
+    """Keep the disk and memory use of a job that stages its steps low. The job's first argument is a DataFrame.
 
     A staged step's shuffle files go as soon as its table is written, and the tables when the job returns,
-    but for those that its result reads.
+    but for those that its result reads. Such a step hands its texts to Python in small batches.
     """
 
     @wraps(job)
     def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
-        with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        with (
+            session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+            session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)),
+        ):
             result = tidies_up(job)(rows, *arguments, **options)
         # A DataFrame remembers that setting, and the caller may well evaluate the result more than once.
         return result.select("*")
