@@ -33,7 +33,7 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]++(?:[@$!*]++[\p{L}\p{M}\p{N}]++)*+|[!?]"
 
 _STRENGTH_LEVELS = 2.0, 3.0, 4.0, 5.0, 6.5
 _NEARBY_TOKENS = 4
-_TOKENS_AT_A_TIME = 1 << 20
+_BYTES_AT_A_TIME = 1 << 21
 
 
 def tokens_of(text: Column) -> Column:
@@ -41,15 +41,19 @@ def tokens_of(text: Column) -> Column:
 
 
 def toxicity_features(tokens: Column, lexicon: Lexicon) -> Column:
-    """The values of ``measure`` as one array per text."""
+    """The values of ``measure`` as one array per text.
+
+    A text's tokens reach Python as one line, which takes far less memory than a list, and are split a few at a time.
+    """
 
     @F.arrow_udf("array<double>")
-    def features(token_lists: pa.Array) -> pa.Array:
-        parts = slices_by_size(token_lists.value_lengths().to_numpy(), _TOKENS_AT_A_TIME)
-        table = np.vstack([np.column_stack([*measure(token_lists[part], lexicon).values()]) for part in parts])
+    def features(lines: pa.Array) -> pa.Array:
+        parts = slices_by_size(pc.binary_length(lines).to_numpy(), _BYTES_AT_A_TIME)
+        measured = (measure(_split_lines(lines[part]), lexicon) for part in parts)
+        table = np.vstack([np.column_stack([*by_name.values()]) for by_name in measured])
         return pack_lists(table.ravel(), np.full(*table.shape))
 
-    return features(tokens)
+    return features(F.array_join(tokens, " "))
 
 
 def measure(token_lists: pa.ListArray, lexicon: Lexicon) -> dict[str, np.ndarray]:
@@ -94,6 +98,12 @@ def measure(token_lists: pa.ListArray, lexicon: Lexicon) -> dict[str, np.ndarray
     }
 
 
+def _split_lines(lines: pa.StringArray) -> pa.ListArray:
+    """The tokens of each line. An empty line has none."""
+    token_lists = pc.split_pattern(lines, " ")
+    return pc.if_else(pc.equal(lines, ""), pa.scalar([], token_lists.type), token_lists)
+
+
 def _near(tokens: np.ndarray, others: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Those of the tokens that have one of the others close by in the same text."""
     spaced, spaced_others = (places + owners[places] * _NEARBY_TOKENS for places in (tokens, others))
