@@ -5,6 +5,7 @@ a row is identified by its id together with its text, so every row is judged by
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,18 @@ from freightmart.sources.scratch import tidies_up
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# On its way to Python, a batch is held several times over outside the executor's heap.
-_ARROW_BATCH_BYTES = 16 * 1024 * 1024
+# Each thread of a vectored read keeps a buffer as large as a row group's texts outside the executor's heap.
+_READ_OPTIONS = {"parquet.hadoop.vectored.io.enabled": "false"}
+
+_JOB_SETTINGS = _READ_OPTIONS | {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python, a batch is held several times over, also outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(escape_glob(table_path(data_dir, name)))
+    return spark.read.options(**_READ_OPTIONS).parquet(escape_glob(table_path(data_dir, name)))
 
 
 def corpus_job[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
@@ -35,10 +42,9 @@ def corpus_job[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arg
 
     @wraps(job)
     def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
-        with (
-            session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-            session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)),
-        ):
+        with ExitStack() as settings:
+            for name, value in _JOB_SETTINGS.items():
+                settings.enter_context(session_setting(rows.sparkSession, name, value))
             result = tidies_up(job)(rows, *arguments, **options)
         # A DataFrame remembers that setting, and the caller may well evaluate the result more than once.
         return result.select("*")
