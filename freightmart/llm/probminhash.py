@@ -16,7 +16,7 @@ from freightmart.llm.arrays import owners_of, unpack_lists
 _GAMMA, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _ARRIVALS_PER_STEP = 1 << 14
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 class Shingles(NamedTuple):
