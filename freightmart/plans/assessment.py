@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightmart.dimensions.static import stored_calendar
 from freightmart.facts import enrich
 from freightmart.operators.codegen import split_generated_code, where_computed
+from freightmart.operators.notes import with_row_ids
 from freightmart.quality.constraints import fact_limits, passes
 from freightmart.quality.rules import CLEAN, clean_rows, tag_duplicates, tag_own_verdicts
 from freightmart.settings import STANDARD_LOAD, LoadSettings
@@ -27,13 +28,14 @@ def assess_rows(
 ) -> DataFrame:
     """All rows, keyed, enriched and tagged. A clean row that the fact table would refuse becomes ``unfit``.
 
-    The feed is read and staged once, and repeated ids are then found from the staged keys alone.
+    The feed is read and staged once, with row ids, and repeated ids are then found from the staged keys alone.
     """
     verdict = F.col("verdict")
     is_unfit = (verdict == CLEAN) & ~passes(fact_limits(settings.calendar))
     rows = enrich(split_generated_code(tag_own_verdicts(feed, warehouses, carriers)), settings)
     rows = rows.withColumn("verdict", F.when(is_unfit, UNFIT).otherwise(verdict))
-    return tag_duplicates(stage(rows.drop("exchange_rate", "used_fallback", "surcharged_cost"))).drop("first_line_no")
+    rows = stage(with_row_ids(rows.drop("exchange_rate", "used_fallback", "surcharged_cost")))
+    return tag_duplicates(rows).drop("first_line_no")
 
 
 def storable_rows(

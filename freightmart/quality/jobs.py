@@ -11,6 +11,7 @@ from freightmart.dimensions.kinds import CARRIER, WAREHOUSE
 from freightmart.functions.text import text_array
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import join_lookup
+from freightmart.operators.notes import ROW_ID, with_row_ids
 from freightmart.quality import rules
 from freightmart.quality.files import check_required_columns
 from freightmart.quality.quarantine import RELEASED, listed_names, quarantine_rows, recheck_quarantine
@@ -35,8 +36,8 @@ def split_feed(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, outp
     """Write the rows with their verdicts to the tables ``clean`` and ``removed``, and return both as stored."""
     is_clean = F.col("verdict") == rules.CLEAN
     with scratch_scope(feed.sparkSession):
-        tagged = stage(rules.tag_own_verdicts(feed, warehouses, carriers).select(*FEED_ORDER, *FEED_CELLS, "verdict"))
-        tagged = rules.tag_duplicates(tagged)
+        tagged = rules.tag_own_verdicts(feed, warehouses, carriers).select(*FEED_ORDER, *FEED_CELLS, "verdict")
+        tagged = rules.tag_duplicates(stage(with_row_ids(tagged))).drop(ROW_ID)
         clean, removed = run_together(
             feed.sparkSession,
             lambda: write_table(tagged.where(is_clean), f"{output_dir}/clean"),

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from freightmart.dimensions.lookups import lookup_keys
 from freightmart.functions.cells import as_number, null_missing_cells
 from freightmart.operators.groups import first_per_group, mark_repeats
+from freightmart.operators.key_filter import possible_repeats
+from freightmart.operators.notes import ROW_ID, attach_notes, with_row_ids
 from freightmart.schemas import ROW_COUNTS
+from freightmart.sources.scratch import stage
 
 DUPLICATE = "duplicate"
 MISSING_CUSTOMER = "missing_customer"
@@ -81,13 +84,16 @@ def tag_own_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame
 
 def tag_verdicts(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add keys, the ``verdict`` of all four rules, and the ``first_line_no`` of the row's id in its file."""
-    return tag_duplicates(tag_own_verdicts(feed, warehouses, carriers))
+    return tag_duplicates(stage(with_row_ids(tag_own_verdicts(feed, warehouses, carriers)))).drop(ROW_ID)
 
 
 def tag_duplicates(rows: DataFrame) -> DataFrame:
-    """Add ``first_line_no`` and overrule the ``verdict`` of later copies. This reads the rows' keys once more."""
-    verdict = F.when(F.col("line_no") > F.col("first_line_no"), DUPLICATE).otherwise(F.col("verdict"))
-    return _with_first_line(rows).withColumn("verdict", verdict)
+    """Add ``first_line_no`` and overrule the ``verdict`` of later copies, in rows that were staged with row ids."""
+    first = F.col("first_line_no")
+    keys = possible_repeats(rows.select(*SHIPMENT_IN_FILE, "line_no", ROW_ID), SHIPMENT_IN_FILE)
+    rows = attach_notes(rows, _with_first_line(keys).where(F.col("line_no") > first), "first_line_no")
+    verdict = F.when(first.isNotNull(), DUPLICATE).otherwise(F.col("verdict"))
+    return rows.withColumns({"verdict": verdict, "first_line_no": F.coalesce(first, "line_no")})
 
 
 def unknown_master_rows(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
