@@ -15,6 +15,7 @@ from freightmart.functions.dates import in_calendar
 from freightmart.operators.codegen import where_computed
 from freightmart.operators.groups import mark_repeats
 from freightmart.operators.joins import fits_broadcast, within_range_of
+from freightmart.operators.key_filter import possible_repeats
 from freightmart.schemas import FACT_SHIPMENT, FEED_ORDER, TEXT_SIZES
 from freightmart.settings import STANDARD_CALENDAR, Calendar
 from freightmart.sources.scratch import stage
@@ -88,20 +89,18 @@ def check_primary_key(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """
     candidates = candidates.select(*FEED_ORDER, "shipment_id")
     stored = _near_ids(stored.select("source_file", "shipment_id"), candidates)
-    claims = candidates.unionByName(stored, allowMissingColumns=True)
+    claims = possible_repeats(candidates.unionByName(stored, allowMissingColumns=True), ["shipment_id"])
 
     is_new, has_id = F.col("line_no").isNotNull(), F.col("shipment_id").isNotNull()
     first_claim = F.min(F.struct(is_new.alias("is_new"), "source_file")).alias("holder")
-    violation = (
-        F.when(~has_id, "missing_id")
-        .when(~F.col("holder.is_new"), "already_loaded")
-        .when(F.col("holder.source_file") != F.col("source_file"), "repeated_across_files")
-    )
+    in_other_file = F.col("holder.source_file") != F.col("source_file")
+    violation = F.when(~F.col("holder.is_new"), "already_loaded").when(in_other_file, "repeated_across_files")
     return (
-        mark_repeats(claims, ["shipment_id"], first_claim, spread_by=["source_file"])
-        .withColumns({"violation": violation, "held_by": F.when(has_id, F.col("holder.source_file"))})
-        .where(is_new & F.col("violation").isNotNull())
+        mark_repeats(claims.where(has_id), ["shipment_id"], first_claim, spread_by=["source_file"])
+        .withColumns({"violation": violation, "held_by": F.col("holder.source_file")})
         .drop("holder")
+        .unionByName(candidates.where(~has_id).withColumn("violation", F.lit("missing_id")), allowMissingColumns=True)
+        .where(is_new & F.col("violation").isNotNull())
     )
 
 
