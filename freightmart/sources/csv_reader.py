@@ -17,9 +17,10 @@ from functools import reduce
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightmart.functions.text import sql_strings
+from freightmart.functions.text import text_array
 from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
@@ -82,9 +83,10 @@ def read_csv_files(
     if not accepted:
         return CsvFiles(headers.drop("stored_name"), spark.createDataFrame([], schema).limit(0))
 
-    small = [file["path"] for file in accepted if file["size_bytes"] <= split_above_bytes]
+    small = {file["path"]: file["size_bytes"] for file in accepted if file["size_bytes"] <= split_above_bytes}
     large = [file["path"] for file in accepted if file["size_bytes"] > split_above_bytes]
-    scans = [scan(spark, paths) for scan, paths in ((scan_small_files, small), (scan_large_files, large)) if paths]
+    scans = [scan_small_files(spark, list(small), sum(small.values()))] if small else []
+    scans += [scan_large_files(spark, large)] if large else []
     layouts = {tuple(file["columns"]) for file in accepted}
     return CsvFiles(headers.drop("stored_name"), _bind_cells(reduce(DataFrame.union, scans), headers, layouts, cells))
 
@@ -125,21 +127,25 @@ def _read_headers(listing: DataFrame, folder: str) -> DataFrame:
 def _bind_cells(
     records: DataFrame, headers: DataFrame, layouts: set[tuple[str, ...]], cells: Sequence[str]
 ) -> DataFrame:
-    """Pick each cell from among the few positions that it has in any of the layouts."""
+    """Pick each cell from among the few positions that it has in any of the layouts.
+
+    The row per file is kept short: the records are shuffled if these rows are too large to broadcast.
+    """
     found = {name: sorted({layout.index(name) for layout in layouts if name in layout}) for name in cells}
     width = 1 + max((places[-1] for places in found.values() if places), default=0)
-    places = headers.selectExpr(
+    places = headers.select(
         "stored_name",
-        "file_name AS source_file",
-        *(f"int(array_position(columns, {sql_strings([name])})) - 1 AS `{name}`" for name in cells),
+        F.nullif("file_name", "stored_name").alias("_renamed"),
+        F.transform(text_array(cells), lambda name: F.array_position("columns", name).cast("int") - 1).alias("_places"),
     )
     picked = []
-    for name, candidates in found.items():
+    for index, (name, candidates) in enumerate(found.items()):
         choices = " ".join(f"WHEN {place} THEN _cells.c{place}" for place in candidates)
-        picked.append(f"nullif(CASE `{name}` {choices} END, '') `{name}`" if choices else f"string(NULL) `{name}`")
+        cell = f"nullif(CASE get(_places, {index}) {choices} END, '')" if choices else "string(NULL)"
+        picked.append(f"{cell} `{name}`")
     return (
         join_lookup(records.where("line_no > 0"), places, ["stored_name"], "inner", spread_by=["line_no"])
         .withColumn("_cells", parse_cells("record", width, max(map(len, layouts)) + _SURPLUS_CELLS))
-        .selectExpr("source_file", "bigint(line_no) AS line_no", *picked)
+        .selectExpr("coalesce(_renamed, stored_name) AS source_file", "bigint(line_no) AS line_no", *picked)
         .transform(split_generated_code)
     )

@@ -4,6 +4,7 @@ Records end with LF or CRLF, but not inside a quoted cell. A byte-order mark and
 file reader cannot do this: it takes one kind of line end per file, and one task per file if cells hold line breaks.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -26,6 +27,10 @@ _CELL = rf'(?:{_OPENED}"?)?+[^,\n]*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _ENDS_IN_QUOTES = rf"\A(?:{_CELL},)*+{_OPENED}\z"
 
+# One task reads small files of about this many bytes, and opening a file counts as a few more.
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_BYTES_PER_OPENING = 16 * 1024
+
 
 def positions(width: int) -> list[str]:
     """Column names for cells that are known only by their position."""
@@ -44,10 +49,15 @@ def parse_cells(record: str, width: int, max_columns: int) -> Column:
     return F.from_csv(padded, text_schema(positions(width)), CSV_DIALECT | {"maxColumns": str(max_columns + width)})
 
 
-def scan_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``(stored_name, line_no, record)`` for files that each fit a task. The header is record 0."""
+def scan_small_files(spark: SparkSession, paths: Sequence[str], total_bytes: int) -> DataFrame:
+    """``(stored_name, line_no, record)`` for files that each fit a task. The header is record 0.
+
+    Spark counts each file as 4 MB or more, and by itself would start a task for every few dozen, however small.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((total_bytes + len(paths) * _BYTES_PER_OPENING) / (cores * _BYTES_PER_TASK))
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1)).alias("line_no", "record")
-    return _load_text(spark, paths, wholetext=True).select("stored_name", records)
+    return _load_text(spark, paths, wholetext=True).coalesce(tasks).select("stored_name", records)
 
 
 def scan_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
