@@ -1,6 +1,7 @@
 """Deciding which feed rows can become facts."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from freightmart.operators.notes import with_row_ids
 from freightmart.quality.constraints import fact_limits, passes
 from freightmart.quality.rules import CLEAN, clean_rows, tag_duplicates, tag_own_verdicts
 from freightmart.settings import STANDARD_LOAD, LoadSettings
-from freightmart.sources.scratch import stage
+from freightmart.sources import scratch
 from freightmart.sources.star_schema import StarSchema
 
 UNFIT = "unfit"
 
+# The assessed feed has every cell as text and as a value. It is a load's largest write, and worth packing tightly.
+stage = partial(scratch.stage, compression="zstd", **{"parquet.compression.codec.zstd.level": 1})
+
 
 def with_stored_calendar(settings: LoadSettings, star: StarSchema) -> LoadSettings:
     """Allow exactly the days of the star schema's ``dim_date``, unless that is empty."""

@@ -78,15 +78,15 @@ def tidies_up[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable
     return scoped
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, **options) -> DataFrame:
     """Compute the rows once, store them as Parquet and read them back, by default in their own session.
 
     This cuts the lineage in a way that outlives any executor. Later steps also get column pruning and
-    the true size for choosing their joins.
+    the true size for choosing their joins. ``options`` go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
     path = new_scratch_path(spark, "stage")
-    rows.write.options(**STAGING_OPTIONS).parquet(path)
+    rows.write.options(**STAGING_OPTIONS | options).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
