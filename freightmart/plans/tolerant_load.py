@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightmart.concurrency import run_together
 from freightmart.feed import rows_of_files
-from freightmart.operators.joins import fits_broadcast
+from freightmart.operators.notes import ROW_ID, attach_notes
 from freightmart.plans.assessment import assess_rows, with_stored_calendar
 from freightmart.plans.commit import commit_files, discard_leftovers, prepare_audit
 from freightmart.quality import rules
@@ -36,14 +36,9 @@ def run_tolerant_load(
     rows = assess_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
 
     verdict = F.col("verdict")
-    taken = check_primary_key(rows.where(verdict == rules.CLEAN), star["fact_shipment"].read())
-    taken = stage(taken.select(*FEED_ORDER, "violation"))
-    if fits_broadcast(taken):
-        rows = rows.join(F.broadcast(taken), list(FEED_ORDER), "left")
-    else:
-        # Several writes read these rows, and each would repeat the shuffle.
-        rows = stage(rows.join(taken, list(FEED_ORDER), "left"))
-    rows = rows.withColumn("verdict", F.when(F.col("violation").isNotNull(), "id_taken").otherwise(verdict))
+    taken = check_primary_key(rows.where(verdict == rules.CLEAN), star["fact_shipment"].read(), [ROW_ID])
+    rows = attach_notes(rows, taken.withColumn("taken", F.lit(1)), "taken")
+    rows = rows.withColumn("verdict", F.when(F.col("taken").isNotNull(), "id_taken").otherwise(verdict))
 
     outcome = (
         F.when(verdict == rules.CLEAN, "loaded")

@@ -82,12 +82,12 @@ def list_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _one_row_each(where_computed(rows, ~passes(checks)), findings).select(*FEED_ORDER, "finding.*")
 
 
-def check_primary_key(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def check_primary_key(candidates: DataFrame, stored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The candidates, one per file and ``shipment_id``, whose id is missing or held by another file.
 
-    A stored fact holds its id; otherwise the earliest file by name does.
+    A stored fact holds its id; otherwise the earliest file by name does. The ``carried`` columns are kept too.
     """
-    candidates = candidates.select(*FEED_ORDER, "shipment_id")
+    candidates = candidates.select(*FEED_ORDER, "shipment_id", *carried)
     stored = _near_ids(stored.select("source_file", "shipment_id"), candidates)
     claims = possible_repeats(candidates.unionByName(stored, allowMissingColumns=True), ["shipment_id"])
 
