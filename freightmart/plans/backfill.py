@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from freightmart.facts import project_fact
 from freightmart.feed import rows_of_files
 from freightmart.operators.groups import mark_repeats
+from freightmart.operators.key_filter import possible_repeats
+from freightmart.operators.notes import ROW_ID, attach_notes
 from freightmart.plans.assessment import assess_rows
 from freightmart.quality.files import accepted_files
 from freightmart.quality.rules import CLEAN
@@ -29,7 +31,9 @@ def backfill_facts(
     several files report belongs to the first. The few losing copies are found from the key columns alone.
     """
     rows = assess_rows(rows_of_files(feed, accepted_files(headers, settings)), warehouses, carriers, settings)
-    first_file = F.min("source_file").alias("first_file")
-    rows = mark_repeats(rows.where(F.col("verdict") == CLEAN), ["shipment_id"], first_file, spread_by=["source_file"])
-    facts = project_fact(rows.where("first_file IS NULL OR first_file = source_file"))
+    rows = rows.where(F.col("verdict") == CLEAN)
+    claims = possible_repeats(rows.select("shipment_id", "source_file", ROW_ID), ["shipment_id"])
+    claims = mark_repeats(claims, ["shipment_id"], F.min("source_file").alias("first_file"), spread_by=["source_file"])
+    losers = claims.where("first_file <> source_file").withColumn("lost", F.lit(1))
+    facts = project_fact(attach_notes(rows, losers, "lost").where("lost IS NULL"))
     return StoredTable(feed.sparkSession, location, FACT_SHIPMENT, BY_MONTH).replace(facts)
