@@ -1,31 +1,53 @@
 """Writing text files under exact names, which Spark's own writers cannot do."""
 
+import math
 import shutil
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import unquote
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightmart.sources.filesystem import FileSystem, arrow_location
 
+# What one task sorts and writes, so that its share stays in memory however large the input is.
+_LINES_PER_TASK = 500_000
+_FILES_PER_TASK = 2_000
+
 
 def write_text_files(lines: DataFrame, folder: str) -> list[str]:
     """Write each ``text`` as a line of the file ``file_name`` in the folder, by ``position``. Returns the names.
 
-    Spark sorts the lines into even ranges and writes them as pieces into a hidden work folder. A file of one piece
-    is then just renamed; the pieces of a larger one are first chained by an executor. A file replaces an earlier
-    one of its name, and other files in the folder are left alone.
+    Spark deals out and sorts the lines, and each task writes its share as pieces into a hidden work folder. Once all
+    are written, a file of one piece is just renamed; the pieces of a larger one are first chained by an executor. A
+    file replaces an earlier one of its name, and other files in the folder are left alone.
     """
     spark = lines.sparkSession
     hadoop_files = FileSystem(spark, folder)
     work_folder = f"{hadoop_files.qualify(folder)}/_pieces-{uuid.uuid4().hex}"
     files, work_path = arrow_location(work_folder)
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            names = pc.run_end_encode(batch["file_name"])
+            for name, bounds in zip(names.values.to_pylist(), pairwise([0, *names.run_ends.to_pylist()])):
+                yield name, pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "")[0].as_buffer()
+
+    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt, pieces = f"{work_path}/{uuid.uuid4().hex}", {}
+        files.create_dir(attempt)
+        for name, texts in groupby(runs(batches), itemgetter(0)):
+            pieces[name] = f"{attempt}/{len(pieces)}"
+            with files.open_output_stream(pieces[name]) as stream:
+                for _, text in texts:
+                    stream.write(text)
+        if pieces:
+            yield pa.record_batch({"file_name": list(pieces), "piece": list(pieces.values())})
+
     def put_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, (whole, *more) in zip(*batch.to_pydict().values()):
@@ -39,22 +61,40 @@ def write_text_files(lines: DataFrame, folder: str) -> list[str]:
                 # An earlier attempt of this task may have moved the file already.
                 if files.get_file_info(whole).is_file or not files.get_file_info(target).is_file:
                     files.move(whole, target)
-            yield batch
+            yield batch.select(["file_name"])
 
-    is_plain = F.col("file_name").rlike(r"\A(?!\.\.?\z)[^/]+\z")
-    checked = F.when(is_plain, F.col("file_name")).otherwise(F.raise_error(F.lit("a name is not a plain file name")))
     try:
-        ranges = lines.withColumn("file_name", checked).repartitionByRange("file_name", "position")
-        ranges = ranges.sortWithinPartitions("file_name", "position").select("file_name", "text")
-        ranges.write.partitionBy("file_name").text(work_folder, compression="none")
-        pieces = defaultdict(list)
-        for info in files.get_file_info(arrow_fs.FileSelector(work_path, recursive=True)):
-            if info.base_name.startswith("part-"):
-                pieces[unquote(info.path.split("/")[-2].removeprefix("file_name="))].append(info.path)
-        if pieces:
-            ordered = [sorted(paths, key=lambda path: (len(path), path)) for paths in pieces.values()]
-            work = spark.createDataFrame(pa.table({"file_name": list(pieces), "pieces": ordered}))
-            work.mapInArrow(put_in_place, work.schema).write.format("noop").mode("append").save()
-        return list(pieces)
+        hadoop_files.make_folder(work_folder)
+        written = (
+            _sorted_shares(lines)
+            .mapInArrow(write_pieces, "file_name string, piece string")
+            .withColumn("share", F.spark_partition_id())
+            .repartition(spark.sparkContext.defaultParallelism, "file_name")
+            .groupBy("file_name")
+            .agg(F.sort_array(F.collect_list(F.struct("share", "piece")))["piece"].alias("pieces"))
+            .mapInArrow(put_in_place, "file_name string")
+        )
+        return written.toArrow()["file_name"].to_pylist()
     finally:
         hadoop_files.remove_folder(work_folder)
+
+
+def _sorted_shares(lines: DataFrame) -> DataFrame:
+    """``(file_name, text)`` with line ends, in order, in partitions of bounded size.
+
+    Ranges cost a sampling pass over the whole text, so they are used only if some file is too long for one task.
+    """
+    sizes = lines.groupBy("file_name").count()
+    file_count, line_count, longest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first()
+    needed = math.ceil(max(line_count / _LINES_PER_TASK, file_count / _FILES_PER_TASK))
+    tasks = max(needed, min(file_count, lines.sparkSession.sparkContext.defaultParallelism), 1)
+
+    is_plain = F.col("file_name").rlike(r"\A(?!\.\.?\z)[^/]+\z")
+    checked = F.when(is_plain, F.col("file_name")).otherwise(F.raise_error(F.lit("a name is not a plain file name")))
+    lines = lines.withColumn("file_name", checked)
+    if longest > _LINES_PER_TASK:
+        shares = lines.repartitionByRange(tasks, "file_name", "position")
+    else:
+        shares = lines.repartition(tasks, "file_name")
+    ended = F.concat_ws("", "text", F.lit("\n")).alias("text")
+    return shares.sortWithinPartitions("file_name", "position").select("file_name", ended)
