@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightmart.operators.joins import join_null_safe
 from freightmart.sources.scratch import stage
 
 # The most 64-bit words in a filter: 13 bits a key for five million keys.
@@ -21,6 +22,16 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stage(_sift(rows, keys, repeated)[0])
 
 
+def join_few(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Like ``join_null_safe``, but only the rows that may have a match are shuffled.
+
+    The key columns must have the same types on both sides. ``how`` is inner, left, left_semi or left_anti.
+    """
+    possible, unmatched = _sift(rows, on, few.select(F.xxhash64(*on).alias("_hash")))
+    joined = join_null_safe(possible, few, on, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def _sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may have a ``_hash`` of ``hashes``, and those whose keys certainly have none."""
     word = F.pmod("_hash", F.lit(_FILTER_WORDS))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from freightmart.facts import project_fact
 from freightmart.feed import rows_of_files
-from freightmart.operators.groups import first_per_group
+from freightmart.operators.groups import first_per_group, mark_repeats
 from freightmart.operators.joins import join_lookup
-from freightmart.plans.assessment import storable_rows, with_stored_calendar
+from freightmart.operators.key_filter import join_few, possible_repeats
+from freightmart.operators.notes import ROW_ID, attach_notes
+from freightmart.plans.assessment import assess_rows, storable_rows, with_stored_calendar
 from freightmart.plans.commit import ledger_rows
 from freightmart.quality.files import accepted_files
-from freightmart.quality.rules import for_every_file
+from freightmart.quality.rules import CLEAN, for_every_file
 from freightmart.settings import STANDARD_LOAD, LoadSettings
 from freightmart.sources.scratch import stage
 from freightmart.sources.star_schema import StarSchema
@@ -31,15 +33,28 @@ def upsert_corrections(
     """
     table, ledger = star["fact_shipment"], star["processed_files"]
     files, stored = accepted_files(headers, settings), table.read().select("shipment_id", "source_file")
-    rows = storable_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
-    winners = stage(project_fact(first_per_group(rows, ["shipment_id"], [F.desc("source_file")])))
-    was_stored = stored.select("shipment_id", F.lit("updated").alias("merge_action"))
-    actions = stage(winners.select("shipment_id").join(was_stored, "shipment_id", "left").fillna("inserted"))
-
-    merged = stored.join(winners, "shipment_id", "left_anti").union(winners.select(*stored.columns))
+    rows = assess_rows(rows_of_files(feed, files), *star.dimensions(), with_stored_calendar(settings, star))
+    winners = project_fact(_last_reports(rows.where(F.col("verdict") == CLEAN)))
+
+    # Afterwards a fact's file tells whether it was inserted or kept. Only the stored facts in ``met`` are exceptions.
+    names = files.select(F.col("file_name").alias("source_file"), F.lit(True).alias("in_feed"))
+    met = stage(
+        join_lookup(stored, names, ["source_file"], "left", spread_by=["shipment_id"])
+        .join(winners.select("shipment_id", F.lit("updated").alias("merge_action")), "shipment_id", "left")
+        .where("in_feed OR merge_action IS NOT NULL")
+        .fillna({"merge_action": "kept"})
+    )
+    merged = met.where("merge_action = 'kept'").select("source_file").union(winners.select("source_file"))
     ledger.insert_missing(ledger_rows(_facts_per_file(merged, files), run_time), ["file_name"])
-    table.upsert(winners, ["shipment_id"])
-    return table.read().join(actions, "shipment_id", "left").fillna({"merge_action": "kept"})
+    table.upsert(winners, ["shipment_id"], replaced=met.where("merge_action = 'updated'"))
+
+    by_file = F.when(F.col("in_feed"), "inserted").otherwise("kept")
+    return (
+        join_lookup(table.read(), names, ["source_file"], "left", spread_by=["shipment_id"])
+        .transform(join_few, met.select("shipment_id", "merge_action").distinct(), ["shipment_id"], "left")
+        .withColumn("merge_action", F.coalesce("merge_action", by_file))
+        .drop("in_feed")
+    )
 
 
 def reload_files(
@@ -69,6 +84,15 @@ def reload_files(
     return changes
 
 
+def _last_reports(rows: DataFrame) -> DataFrame:
+    """Each shipment's assessed row from the last file that has one. The others are found from the keys alone."""
+    claims = possible_repeats(rows.select("shipment_id", "source_file", ROW_ID), ["shipment_id"])
+    last = F.max(F.struct("source_file", ROW_ID)).alias("last")
+    claims = mark_repeats(claims, ["shipment_id"], last, spread_by=["source_file"])
+    losers = claims.where(F.col("last")[ROW_ID] != F.col(ROW_ID)).withColumn("lost", F.lit(1))
+    return attach_notes(rows, losers, "lost").where("lost IS NULL")
+
+
 def _facts_per_file(facts: DataFrame, files: DataFrame) -> DataFrame:
     return for_every_file(facts.groupBy("source_file").agg(F.count("*").alias("rows_loaded")), files)
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from freightmart.functions.text import sql_strings
 from freightmart.operators.joins import join_lookup, join_null_safe, within_range_of
+from freightmart.operators.key_filter import join_few
 from freightmart.sources.filesystem import RETIRED_FOLDER, FileSystem, escape_glob
 
 _Filter = Callable[[DataFrame], DataFrame]
@@ -93,12 +94,15 @@ class StoredTable:
         """Replace the partitions that the rows name in their partition column, and empty those of other values."""
         self._switch_to(self._writer(rows).options(**options), "partitions", emptied)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows, dropping the stored ones with the same unique key."""
-        keys = rows.select(*key)
+    def upsert(self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> None:
+        """Add rows, dropping the stored ones with the same unique key.
+
+        A caller that has found those stored keys passes them as ``replaced``, which keeps other rows out of the joins.
+        """
+        keys, join = (rows.select(*key), join_null_safe) if replaced is None else (replaced.select(*key), join_few)
         self.rewrite(
-            lambda stored: join_null_safe(within_range_of(stored, keys, key[0]), keys, key, "left_semi"),
-            lambda stored: join_null_safe(stored, keys, key, "left_anti"),
+            lambda stored: join(within_range_of(stored, keys, key[0]), keys, key, "left_semi"),
+            lambda stored: join(stored, keys, key, "left_anti"),
             rows,
         )
 
