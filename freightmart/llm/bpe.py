@@ -26,13 +26,13 @@ from tokenizers import Tokenizer
 from freightmart.llm.arrays import offsets_of, pack_lists, slices_by_size, unpack_lists
 from freightmart.llm.corpus import corpus_job, keyed_texts
 from freightmart.session import session_setting
-from freightmart.sources.scratch import stage
+from freightmart.sources.scratch import stage, tidies_up
 
 # A word is a stretch whose tokens do not depend on its neighbours: Latin-1 letters before another ASCII character,
 # or else everything up to the next ASCII white space. Normalizing and any finer split are left to the tokenizer.
-# The letters are listed one by one, which Java matches twice as fast as ranges.
+# Java matches listed characters faster than ranges, and a possessive run much faster than an atomic group.
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
-_WORD = rf"(?>[{_LETTERS}]+)(?![^\x00-\x7F])|[^ \t-\r]+"
+_WORD = rf"[{_LETTERS}]++(?![^\x00-\x7F])|[^ \t\n\x0B\f\r]++"
 
 # Made-up text with the kinds of word boundaries at which tokenizers differ.
 _PROBE = "It's 42,  isn't it?\nÉcole_2b (x'd) naïve… end."
@@ -40,6 +40,13 @@ _PROBE = "It's 42,  isn't it?\nÉcole_2b (x'd) naïve… end."
 _LONGEST_BROADCAST_WORD = 32
 _ITEMS_AT_A_TIME = 1 << 18
 
+# Texts reach Python in rows of at most this many characters, so a limit on a batch's rows also bounds its bytes.
+_STRETCH_LENGTH = 512
+_STRETCHES_AT_A_TIME = 1 << 13
+
+# Handing a row to Python costs far more than a broadcast join does, so this many neighbouring ids share one.
+_IDS_PER_ROW = 8
+
 
 @corpus_job
 def encode_texts(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000) -> DataFrame:
@@ -52,26 +59,30 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 25
     texts = keyed_texts(docs)
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     table = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    table = stage(table.withColumn("ids", _encode_words(table, definition)))
+    # A task meets many more words than Spark's first, small hash table holds, and would look most of them up twice.
+    with session_setting(docs.sparkSession, "spark.sql.codegen.aggregate.map.twolevel.enabled", "false"):
+        table = stage(table.withColumn("ids", _encode_words(table, definition)))
     short = table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     frequent = F.broadcast(stage(short.where(F.col("count") > _count_below_top(short, broadcast_words)).drop("count")))
 
     placed = texts.select("doc_key", F.posexplode(words).alias("position", "word"))
-    rare = stage(placed.join(frequent, "word", "left_anti").join(table, "word").select("doc_key", "position", "ids"))
+    rare = stage(_without_words(placed, frequent).join(table, "word").select("doc_key", "position", "ids"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare = stage(rare.groupBy("doc_key").agg(F.array_join(in_order, " ").alias("rare_ids")))
 
     # Until a document has met its rare words, an unused id holds their places.
     gap = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
     join_frequent = partial(_join_frequent_words, docs.sparkSession.sparkContext.broadcast(frequent.toArrow()), gap)
+    stretches = F.regexp_extract_all(F.array_join(words, " "), F.lit(f"(?s).{{1,{_STRETCH_LENGTH}}}"), 0)
     return (
-        texts.select("doc_key", words.alias("words"))
+        texts.select("doc_key", F.posexplode_outer(stretches).alias("position", "stretch"))
         .mapInArrow(join_frequent, f"doc_key struct<{_id_column(docs)}, text_hash long>, tokens long, packed binary")
         .join(rare, "doc_key", "left")
         .mapInArrow(partial(_fill_gaps, gap), f"{_id_column(docs)}, ids array<int>")
     )
 
 
+@tidies_up
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row ``(doc_id, ids, id_bytes, decoded)`` per row of ``encoded``: the text of its ids, special ones too.
 
@@ -80,18 +91,30 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     vocabulary = Tokenizer.from_str(_read_tokenizer(tokenizer_path)).get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    return (
-        encoded.select("doc_id", F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(_join_up_pieces, f"{_id_column(encoded)}, ids array<int>, id_bytes binary, decoded string")
+    pieces = F.broadcast(stage(encoded.sparkSession.createDataFrame(pieces)))
+
+    slots = range(_IDS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    rows = (
+        encoded.select("doc_id", F.col("ids").cast("array<int>"))
+        .select("*", F.posexplode(starts).alias("position", "start"))
+        .select("doc_id", "position", *(F.get("ids", F.col("start") + slot).alias(f"id{slot}") for slot in slots))
     )
+    for slot in slots:
+        rows = rows.join(pieces.toDF(f"known{slot}", f"piece{slot}"), F.expr(f"id{slot} = known{slot}"), "left")
+    return rows.select(
+        "doc_id",
+        "position",
+        F.array(*(f"known{slot}" for slot in slots)).alias("ids"),
+        F.concat_ws(" ", *(f"piece{slot}" for slot in slots)).alias("pieces"),
+    ).mapInArrow(_join_up_pieces, f"{_id_column(encoded)}, ids array<int>, id_bytes binary, decoded string")
 
 
 def store_tokenized(rows: DataFrame) -> DataFrame:
     """Stage a result of ``decode_ids``. Evaluating it in any other way gives the same, but more slowly.
 
-    Spark measures an Arrow batch after every row, which costs several times more than a row of one token does.
-    The usual limit on the number of rows stays.
+    Spark measures an Arrow batch after every row, which costs more than a row of a few tokens does.
+    The usual limit on the number of rows stays. It also bounds the batches of text in ``encode_texts``.
     """
     with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
         return stage(rows)
@@ -135,11 +158,22 @@ def _count_below_top(table: DataFrame, words: int) -> int:
     return 0
 
 
+def _without_words(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows whose ``word`` is not in the small table.
+
+    Spark looks up a number much faster than a text. So the hash is the join's only key, and the words are then
+    compared as a range, which Spark does not take for a second key.
+    """
+    listed = table.select(F.xxhash64("word").alias("hash"), F.col("word").alias("listed"))
+    is_listed = (F.xxhash64("word") == F.col("hash")) & F.col("word").between(F.col("listed"), F.col("listed"))
+    return rows.join(F.broadcast(listed), is_listed, "left_anti")
+
+
 def _id_column(rows: DataFrame) -> str:
     return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_documents(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows with a ``position`` into batches of whole documents, and say at which rows those start.
 
     A broadcast join leaves rows in their task and their order, so the rows of a document still follow each other.
@@ -157,7 +191,7 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
 
     waiting = []
     for batch in batches:
-        if sum(map(len, waiting)) >= _ITEMS_AT_A_TIME and len(starts := np.flatnonzero(positions_of(batch) == 0)):
+        if sum(map(len, waiting)) >= min_rows and len(starts := np.flatnonzero(positions_of(batch) == 0)):
             yield finished([*waiting, batch[: starts[0]]])
             waiting, batch = [], batch[starts[0] :]
         waiting.append(batch)
@@ -177,14 +211,15 @@ def _join_frequent_words(table: Broadcast, gap: int, batches: Iterator[pa.Record
     ids, counts = _split_ids(pa.concat_arrays([*table.value["ids"].chunks, pa.array([str(gap)])]))
     ids_by_word = pack_lists(ids.astype(np.min_scalar_type(gap)), counts)
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        for part in slices_by_size(batch["words"].value_lengths().to_numpy(), 4 * _ITEMS_AT_A_TIME):
-            words = batch["words"][part]
-            joined = ids_by_word.take(pc.index_in(words.flatten(), known).fill_null(len(known)))
-            ids, counts = unpack_lists(joined)
-            bounds = offsets_of(counts)[offsets_of(words.value_lengths().to_numpy())]
-            packed = [compress(of_doc.tobytes()) for of_doc in np.split(ids, bounds[1:-1])]
-            yield pa.record_batch({"doc_key": batch["doc_key"][part], "tokens": np.diff(bounds), "packed": packed})
+    for rows, starts in _whole_documents(batches, _STRETCHES_AT_A_TIME):
+        stretches = pack_lists(rows["stretch"], np.diff(starts, append=len(rows)))
+        words = pc.split_pattern(pc.binary_join(stretches, ""), " ")
+        ids, counts = unpack_lists(ids_by_word.take(pc.index_in(words.flatten(), known).fill_null(len(known))))
+        bounds = offsets_of(counts)[offsets_of(words.value_lengths().fill_null(0).to_numpy())]
+        packed = [compress(of_doc.tobytes()) for of_doc in np.split(ids, bounds[1:-1])]
+        yield pa.record_batch({"doc_key": rows["doc_key"].take(starts), "tokens": np.diff(bounds), "packed": packed})
+    # The worker outlives the task, and Arrow would keep the freed memory for it.
+    pa.default_memory_pool().release_unused()
 
 
 def _fill_gaps(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +238,11 @@ def _fill_gaps(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _join_up_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, starts in _whole_documents(batches):
-        is_known = rows["piece"].is_valid()
-        lengths = np.add.reduceat(np.asarray(is_known), starts, dtype=np.int64)
-        ids, pieces = (pack_lists(rows[name].filter(is_known), lengths) for name in ("id", "piece"))
+    for rows, starts in _whole_documents(batches, _ITEMS_AT_A_TIME // _IDS_PER_ROW):
+        ids = rows["ids"].flatten()
+        known = np.asarray(ids.is_valid()).reshape(-1, _IDS_PER_ROW).sum(axis=1)
+        ids = pack_lists(ids.drop_null(), np.add.reduceat(known, starts))
+        pieces = pack_lists(rows["pieces"].filter(known > 0), np.add.reduceat(known > 0, starts, dtype=np.int64))
         id_bytes = [of_doc.values.to_numpy().astype("<u4").tobytes() for of_doc in ids]
         texts = {"id_bytes": id_bytes, "decoded": pc.binary_join(pieces, " ")}
         yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "ids": ids} | texts)

@@ -6,8 +6,10 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+from freightmart.llm import bpe
 from freightmart.llm.bpe import decode_ids, encode_texts
 from freightmart.llm.queries import encode_and_decode
+from freightmart.session import session_setting
 from tests.builders import frame, rows_of
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
 
@@ -56,12 +58,37 @@ def test_digests_cover_very_long_and_empty_texts(spark, tokenizer):
     assert rows_of(encode_and_decode(documents(spark, rows), keep_ids=False)) == expected
 
 
+def test_long_texts_reach_python_in_small_batches(spark, tokenizer, monkeypatch):
+    join, oversized = bpe._join_frequent_words, spark.sparkContext.accumulator(0)
+
+    def measuring(table, gap, batches):
+        batches = list(batches)
+        oversized.add(sum(batch.nbytes > 40_000 for batch in batches))
+        yield from join(table, gap, batches)
+
+    monkeypatch.setattr(bpe, "_join_frequent_words", measuring)
+    draw = random.Random(0)
+    rows = [(number, "".join(draw.choices(FRAGMENTS, k=20_000))) for number in range(4)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        digests = encode_and_decode(documents(spark, rows), keep_ids=False)
+    ids = [ids_of(tokenizer, text) for _, text in rows]
+    expected = [hashlib.sha256(struct.pack(f"<{len(of_doc)}I", *of_doc)).hexdigest() for of_doc in ids]
+    assert rows_of(digests, "doc_id", "ids_sha256") == list(enumerate(expected))
+    assert oversized.value == 0
+
+
 def test_decoding_leaves_out_null_and_unknown_ids(spark, path):
     rows = [(1, [320, None, 99_999, 49_407]), (1, [320]), (None, None), (2, [])]
     decoded = decode_ids(with_clashing_columns(frame(spark, "doc_id long, ids array<int>", rows)), path)
     assert rows_of(decoded, "doc_id", "decoded") == [(None, ""), (1, "a</w>"), (1, "a</w> <|endoftext|>"), (2, "")]
 
 
+def test_runs_of_unknown_ids_of_any_length_leave_no_trace(spark, path):
+    rows = [(length, [99_999] * length + [320] + [None] * length + [320] + [-1] * length) for length in range(20)]
+    decoded = decode_ids(frame(spark, "doc_id long, ids array<int>", rows), path)
+    assert rows_of(decoded, "ids", "decoded") == [([320, 320], "a</w> a</w>")] * 20
+
+
 def test_an_empty_table(spark):
     assert encode_and_decode(documents(spark, [])).count() == 0
 
