@@ -31,13 +31,16 @@ _RULE_COUNTS = {
     "rows_clean": rules.CLEAN,
 }
 
+# Most cells repeat a few names. Staged plainly, the feed would take twice the space of both outputs together.
+_PACKED_CELLS = {"parquet.enable.dictionary": True, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 def split_feed(feed: DataFrame, warehouses: DataFrame, carriers: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows with their verdicts to the tables ``clean`` and ``removed``, and return both as stored."""
     is_clean = F.col("verdict") == rules.CLEAN
     with scratch_scope(feed.sparkSession):
         tagged = rules.tag_own_verdicts(feed, warehouses, carriers).select(*FEED_ORDER, *FEED_CELLS, "verdict")
-        tagged = rules.tag_duplicates(stage(with_row_ids(tagged))).drop(ROW_ID)
+        tagged = rules.tag_duplicates(stage(with_row_ids(tagged), **_PACKED_CELLS)).drop(ROW_ID)
         clean, removed = run_together(
             feed.sparkSession,
             lambda: write_table(tagged.where(is_clean), f"{output_dir}/clean"),

@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from freightmart.quality.jobs import split_feed
 from freightmart.schemas import FEED_CELLS, FEED_ORDER
+from freightmart.sources.filesystem import FileSystem
 from tests.builders import dimensions, feed_of, rows_of
 from tests.growth import only_keys_move, shuffles_of_writes
 
@@ -11,3 +14,19 @@ def test_splitting_a_feed_shuffles_only_keys(spark, tmp_path):
     expected = [(1, "clean", 1), (2, "clean", 2), (3, "duplicate", 1)]
     assert rows_of(tagged, "line_no", "verdict", "first_line_no") == expected
     assert only_keys_move(seen)
+
+
+def test_splitting_a_feed_needs_no_more_scratch_space_than_its_outputs(spark, tmp_path, monkeypatch):
+    scratch_bytes, remove = [], FileSystem.remove_folder
+
+    def measuring(files, folder):
+        scratch_bytes.append(files.measure(folder)[1])
+        remove(files, folder)
+
+    monkeypatch.setattr(FileSystem, "remove_folder", measuring)
+    varied = "customer_id", "origin_city", "destination_city", "vehicle_type", "status", "remarks"
+    cells = {name: F.expr(f"concat('{name} ', pmod(hash(id, '{name}'), 30))") for name in varied}
+    cells |= {"line_no": F.col("id"), "shipment_id": F.expr("concat('S', id)")}
+    feed = spark.range(50_000, numPartitions=1).crossJoin(feed_of(spark, {})).withColumns(cells).drop("id")
+    assert split_feed(feed, *dimensions(spark), str(tmp_path)).count() == 50_000
+    assert 0 < sum(scratch_bytes) <= FileSystem(spark, str(tmp_path)).measure(str(tmp_path))[1]
