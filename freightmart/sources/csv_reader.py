@@ -26,7 +26,7 @@ from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
 from freightmart.sources.csv_records import parse_cells, scan_large_files, scan_small_files
 from freightmart.sources.filesystem import FileSystem, arrow_location
-from freightmart.sources.scratch import new_scratch_path
+from freightmart.sources.scratch import new_scratch_path, stage
 
 # Spark hides files whose names start with _ or a dot, fails on a colon, and takes other endings for compression.
 _SCANNABLE_NAME = re.compile(r"[^_.:][^:]*\.csv", re.IGNORECASE)
@@ -76,19 +76,20 @@ def read_csv_files(
     """
     spark = listing.sparkSession
     cells = [name for name in schema.names if name not in FEED_ORDER]
-    # Spark plans a scan from a local list of its files, so one row per file is needed here.
-    files = _read_headers(listing, folder).toArrow()
-    headers = spark.createDataFrame(files.select(["file_name", "columns", "stored_name"]))
-    accepted = [file for file in files.to_pylist() if file["columns"] and set(required) <= set(file["columns"])]
-    if not accepted:
-        return CsvFiles(headers.drop("stored_name"), spark.createDataFrame([], schema).limit(0))
-
-    small = {file["path"]: file["size_bytes"] for file in accepted if file["size_bytes"] <= split_above_bytes}
-    large = [file["path"] for file in accepted if file["size_bytes"] > split_above_bytes]
+    files = stage(_read_headers(listing, folder))
+    headers = files.select("file_name", "columns")
+    accepted = files.where((F.size("columns") > 0) & (F.size(F.array_except(text_array(required), "columns")) == 0))
+    # Spark plans a scan from a local list of its files, so each path is needed here, but each layout only once.
+    sizes = dict(zip(*accepted.select("path", "size_bytes").toArrow().to_pydict().values()))
+    if not sizes:
+        return CsvFiles(headers, spark.createDataFrame([], schema).limit(0))
+
+    small = {path: size for path, size in sizes.items() if size <= split_above_bytes}
+    large = [path for path in sizes if path not in small]
     scans = [scan_small_files(spark, list(small), sum(small.values()))] if small else []
     scans += [scan_large_files(spark, large)] if large else []
-    layouts = {tuple(file["columns"]) for file in accepted}
-    return CsvFiles(headers.drop("stored_name"), _bind_cells(reduce(DataFrame.union, scans), headers, layouts, cells))
+    layouts = {tuple(columns) for (columns,) in accepted.select("columns").distinct().collect()}
+    return CsvFiles(headers, _bind_cells(reduce(DataFrame.union, scans), accepted, layouts, cells))
 
 
 def _read_headers(listing: DataFrame, folder: str) -> DataFrame:
@@ -138,6 +139,8 @@ def _bind_cells(
         F.nullif("file_name", "stored_name").alias("_renamed"),
         F.transform(text_array(cells), lambda name: F.array_position("columns", name).cast("int") - 1).alias("_places"),
     )
+    # These rows join the paths in the plan, so that the records depend on no file but their own.
+    places = records.sparkSession.createDataFrame(places.toArrow())
     picked = []
     for index, (name, candidates) in enumerate(found.items()):
         choices = " ".join(f"WHEN {place} THEN _cells.c{place}" for place in candidates)
