@@ -24,7 +24,7 @@ from freightmart.functions.text import text_array
 from freightmart.operators.codegen import split_generated_code
 from freightmart.operators.joins import join_lookup
 from freightmart.schemas import FEED_ORDER
-from freightmart.sources.csv_records import parse_cells, scan_large_files, scan_small_files
+from freightmart.sources.csv_records import parse_cells, positions, scan_large_files, scan_small_files
 from freightmart.sources.filesystem import FileSystem, arrow_location
 from freightmart.sources.scratch import new_scratch_path, stage
 
@@ -128,12 +128,11 @@ def _read_headers(listing: DataFrame, folder: str) -> DataFrame:
 def _bind_cells(
     records: DataFrame, headers: DataFrame, layouts: set[tuple[str, ...]], cells: Sequence[str]
 ) -> DataFrame:
-    """Pick each cell from among the few positions that it has in any of the layouts.
+    """Pick each cell by its position in the record's own file, with code that does not grow with the layouts.
 
     The row per file is kept short: the records are shuffled if these rows are too large to broadcast.
     """
-    found = {name: sorted({layout.index(name) for layout in layouts if name in layout}) for name in cells}
-    width = 1 + max((places[-1] for places in found.values() if places), default=0)
+    width = 1 + max((layout.index(name) for layout in layouts for name in cells if name in layout), default=0)
     places = headers.select(
         "stored_name",
         F.nullif("file_name", "stored_name").alias("_renamed"),
@@ -141,14 +140,11 @@ def _bind_cells(
     )
     # These rows join the paths in the plan, so that the records depend on no file but their own.
     places = records.sparkSession.createDataFrame(places.toArrow())
-    picked = []
-    for index, (name, candidates) in enumerate(found.items()):
-        choices = " ".join(f"WHEN {place} THEN _cells.c{place}" for place in candidates)
-        cell = f"nullif(CASE get(_places, {index}) {choices} END, '')" if choices else "string(NULL)"
-        picked.append(f"{cell} `{name}`")
+    picked = [f"nullif(get(_cells, get(_places, {index})), '') `{name}`" for index, name in enumerate(cells)]
     return (
         join_lookup(records.where("line_no > 0"), places, ["stored_name"], "inner", spread_by=["line_no"])
         .withColumn("_cells", parse_cells("record", width, max(map(len, layouts)) + _SURPLUS_CELLS))
+        .withColumn("_cells", F.array(*(f"_cells.{position}" for position in positions(width))))
         .selectExpr("coalesce(_renamed, stored_name) AS source_file", "bigint(line_no) AS line_no", *picked)
         .transform(split_generated_code)
     )

@@ -1,6 +1,9 @@
+import re
+
 from freightmart.plans.exchange import scan_shipments
+from freightmart.schemas import FEED_CELLS
 from freightmart.session import session_setting
-from tests.builders import write_shipments
+from tests.builders import rows_of, write_shipments
 
 
 def test_small_files_share_tasks_by_their_true_size(spark, tmp_path):
@@ -11,3 +14,13 @@ def test_small_files_share_tasks_by_their_true_size(spark, tmp_path):
         records = scan_shipments(spark, str(tmp_path))
         assert records.rdd.getNumPartitions() == cores
         assert records.count() == cores * 5
+
+
+def test_files_of_many_layouts_are_scanned_with_code_the_jvm_compiles(spark, tmp_path, capsys):
+    for shift in range(len(FEED_CELLS)):
+        write_shipments(tmp_path / f"{shift}.csv", {}, columns=FEED_CELLS[shift:] + FEED_CELLS[:shift])
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        records = scan_shipments(spark, str(tmp_path))
+        records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    assert rows_of(records, "shipment_id", "weight_kg", "remarks") == [("S1", 2.5, None)] * len(FEED_CELLS)
