@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -47,6 +48,9 @@ _STRETCHES_AT_A_TIME = 1 << 13
 # Handing a row to Python costs far more than a broadcast join does, so this many neighbouring ids share one.
 _IDS_PER_ROW = 8
 
+# A batch of ids takes Python a second or so. A worker that neither reads nor writes for this long is stuck.
+_SILENT_WORKER_SECONDS = 60
+
 
 @corpus_job
 def encode_texts(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000) -> DataFrame:
@@ -110,16 +114,40 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ).mapInArrow(_join_up_pieces, f"{_id_column(encoded)}, ids array<int>, id_bytes binary, decoded string")
 
 
+def store_encoded(rows: DataFrame) -> DataFrame:
+    """Stage a result of ``encode_texts``. A task whose Python worker gets stuck is run again."""
+    with _retrying_stuck_workers(rows.sparkSession):
+        return stage(rows)
+
+
 def store_tokenized(rows: DataFrame) -> DataFrame:
     """Stage a result of ``decode_ids``. Evaluating it in any other way gives the same, but more slowly.
 
     Spark measures an Arrow batch after every row, which costs more than a row of a few tokens does.
     The usual limit on the number of rows stays. It also bounds the batches of text in ``encode_texts``.
+    A task whose Python worker gets stuck is run again.
     """
-    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)):
+    with (
+        session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)),
+        _retrying_stuck_workers(rows.sparkSession),
+    ):
         return stage(rows)
 
 
+@contextmanager
+def _retrying_stuck_workers(spark: SparkSession) -> Iterator[None]:
+    """End a Python worker that has fallen silent, so that its task is retried as after any other failure.
+
+    By default Spark waits for ever, and one such task holds up the whole job. Only the wait for the worker counts,
+    not the time that a task spends on its input and output. This suits only steps that work in bounded batches.
+    """
+    with (
+        session_setting(spark, "spark.sql.execution.pyspark.udf.idleTimeoutSeconds", str(_SILENT_WORKER_SECONDS)),
+        session_setting(spark, "spark.sql.execution.pyspark.udf.killOnIdleTimeout", "true"),
+    ):
+        yield
+
+
 def _read_tokenizer(path: str) -> str:
     """The tokenizer's definition without truncation and padding, if it can work word by word."""
     settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightmart.llm.bpe import decode_ids, encode_texts, store_tokenized
+from freightmart.llm.bpe import decode_ids, encode_texts, store_encoded, store_tokenized
 from freightmart.llm.corpus import corpus_job, read_corpus_table, with_findings
 from freightmart.llm.decontamination import flag_contamination
 from freightmart.llm.near_duplicates import near_duplicate_classes
@@ -97,7 +97,7 @@ def encode_and_decode(docs: DataFrame, keep_ids: bool = True, tokenizer_path: st
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = encode_texts(docs, tokenizer_path)
-    digests = decode_ids(stage(encoded) if keep_ids else encoded, tokenizer_path).select(
+    digests = decode_ids(store_encoded(encoded) if keep_ids else encoded, tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),

@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -77,6 +78,25 @@ def test_long_texts_reach_python_in_small_batches(spark, tokenizer, monkeypatch)
     assert oversized.value == 0
 
 
+@pytest.mark.parametrize(
+    ("step", "keep_ids"), [("_join_up_pieces", True), ("_join_up_pieces", False), ("_fill_gaps", True)]
+)
+def test_a_stuck_worker_fails_its_task_instead_of_holding_up_the_job(spark, monkeypatch, step, keep_ids):
+    work = getattr(bpe, step)
+
+    def stuck(*arguments):
+        for batch in work(*arguments):
+            time.sleep(30)
+            yield batch
+
+    monkeypatch.setattr(bpe, step, stuck)
+    monkeypatch.setattr(bpe, "_SILENT_WORKER_SECONDS", 3, raising=False)
+    # A local session gives each task one attempt, so the failure that a cluster would retry reaches the caller.
+    with pytest.raises(Exception, match="Python worker .*(idle timeout|exited unexpectedly)"):
+        encode_and_decode(documents(spark, [(1, "Two parcels arrived.")]), keep_ids)
+    assert spark.conf.get("spark.sql.execution.pyspark.udf.killOnIdleTimeout") == "false"
+
+
 def test_decoding_leaves_out_null_and_unknown_ids(spark, path):
     rows = [(1, [320, None, 99_999, 49_407]), (1, [320]), (None, None), (2, [])]
     decoded = decode_ids(with_clashing_columns(frame(spark, "doc_id long, ids array<int>", rows)), path)
